@@ -94,7 +94,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:<31}{query.__doc__.splitlines()[0]}")
         return
     if args.command == "run":
-        for option in _query_options(args).keys() - inspect.signature(QUERIES[args.query]).parameters:
+        accepted = inspect.signature(QUERIES[args.query]).parameters
+        for option in _query_options(args).keys() - accepted:
             parser.error(f"{args.query} takes no --{option.replace('_', '-')}")
 
     logging.basicConfig(format="%(message)s")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options for Spark's CSV parser: a quote is escaped by doubling, and nothing else is an escape.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # An RFC 4180 field. Possessive quantifiers keep the match linear on long or broken lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
@@ -15,12 +18,14 @@ def is_csv_record(line: Column, n_fields: int) -> Column:
 
     Spark's CSV parser repairs stray and unclosed quotes silently, so they are caught here.
     """
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z")
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z")
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), well_quoted).otherwise(n_commas == n_fields - 1)
 
 
 def csv_record(line: Column, names: Sequence[str]) -> Column:
     """The unquoted, untrimmed text fields of a valid line, as a struct."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), DOUBLED_QUOTES)
 
 
 def parse_time(text: Column) -> Column:

@@ -9,6 +9,7 @@ from trialmetry.ml.examples import Examples
 from trialmetry.operators import significance
 from trialmetry.operators.conversion import tier_conversion
 from trialmetry.operators.feature_matrix import count_maps, feature_matrix, sparse_usage
+from trialmetry.schemas import ACTIVITY
 from trialmetry.sources.folders import checkpointed, write_table
 from trialmetry.threads import in_parallel
 
@@ -19,10 +20,11 @@ def cross_validate(
     """Report the forest's mean AUC over the folds, and return the held-out scores behind it."""
     scores = forest.out_of_fold_scores(Examples.of(count_maps(events)), settings)
     aucs = checkpointed(forest.fold_aucs(scores))
-    spread = aucs.agg(F.avg("fold_auc").alias("mean_auc"), F.stddev_pop("fold_auc").alias("std_auc"))
+    auc = F.col("fold_auc")
+    spread = aucs.agg(F.avg(auc).alias("mean_auc"), F.stddev_pop(auc).alias("std_auc"))
     report(spread, target, "cross_validation")
     one_row_per_fold = F.broadcast(aucs)
-    return scores.join(one_row_per_fold, "fold", "left").select(*scores.columns, "fold_auc")
+    return scores.join(one_row_per_fold, "fold", "left").select(*scores.columns, auc)
 
 
 def publish_conversion_report(
@@ -34,22 +36,22 @@ def publish_conversion_report(
     """
     examples = Examples.of(count_maps(events))
     usage, profiles = sparse_usage(examples.rows), feature_matrix(examples.rows, activities=[])
+    tests = significance.activity_chi_squared(usage)
+    lifts = significance.activity_lift(usage)
 
-    def chi_squared_with_lift() -> DataFrame:
-        lifts = significance.activity_lift(usage)
-        return significance.activity_chi_squared(usage).join(lifts, "activity_name")
+    def publish(name: str, table: DataFrame) -> DataFrame:
+        return write_table(table, f"{target}/{name}")
+
+    def held_out_aucs() -> DataFrame:
+        return forest.fold_aucs(forest.out_of_fold_scores(examples, settings))
 
-    builders = {
-        "correlation": lambda: significance.activity_correlation(usage),
-        "chi_squared": chi_squared_with_lift,
-        "tiers": lambda: tier_conversion(profiles),
-        "importance": lambda: forest.feature_importance(examples, settings),
-        "fold_auc": lambda: forest.fold_aucs(forest.out_of_fold_scores(examples, settings)),
-    }
     correlation, chi_squared, tiers, importance, aucs = in_parallel(
         events.sparkSession,
-        lambda name: write_table(builders[name](), f"{target}/{name}"),
-        builders,
+        lambda: publish("correlation", significance.activity_correlation(usage)),
+        lambda: publish("chi_squared", tests.join(lifts, ACTIVITY)),
+        lambda: publish("tiers", tier_conversion(profiles)),
+        lambda: publish("importance", forest.feature_importance(examples, settings)),
+        lambda: publish("fold_auc", held_out_aucs()),
     )
     findings = {
         "n_orgs": (profiles, F.count("*")),

@@ -12,7 +12,7 @@ from trialmetry.functions.goals import flag_columns, funnel_stage
 from trialmetry.functions.times import month_label, week_start
 from trialmetry.operators.changes import latest_updates, narrowed_to, unseen_events
 from trialmetry.operators.cleaning import attributed, org_events
-from trialmetry.operators.organisations import org_profiles, settled_attributes
+from trialmetry.operators.organisations import goal_profiles, settled_attributes
 from trialmetry.schemas import ACTIVITY, ATTRIBUTES, EVENT_COLUMNS, ORG
 from trialmetry.sources.batch_tables import BATCH, AppendTable, UpsertTable
 from trialmetry.sources.event_log import EventLog
@@ -221,7 +221,7 @@ class ActivationStatus:
         )
 
     def _status(self, raw: DataFrame) -> DataFrame:
-        return org_profiles(org_events(raw), self._goals).select(
+        return goal_profiles(raw, self._goals).select(
             ORG,
             funnel_stage(flag_columns(self._goals)).alias("stage"),
             "converted",

@@ -1,4 +1,4 @@
-"""Jobs that turn raw CSV exports into typed and clean events, and events into the feature matrix."""
+"""Jobs that turn raw CSV exports into typed rows, clean events and the feature matrix."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from trialmetry.operators.feature_matrix import activity_catalogue, count_maps,
 from trialmetry.schemas import EVENT_COLUMNS
 from trialmetry.sources import exports, raw_csv
 from trialmetry.sources.folders import checkpointed, fresh_folder, write_table
+from trialmetry.threads import in_parallel
 
 CLEAN_EXPORT = "clean_events"
 MATRIX_EXPORT = "feature_matrix"
@@ -19,8 +20,12 @@ MATRIX_EXPORT = "feature_matrix"
 def ingest_csv(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
     """Land well-formed lines in ``target/raw_events`` and the others in ``target/quarantine``."""
     lines = raw_csv.read_lines(spark, input_dir)
-    write_table(raw_csv.rejected_lines(lines), f"{target}/quarantine")
-    return write_table(raw_csv.accepted_events(lines), f"{target}/raw_events")
+    landed, _ = in_parallel(
+        spark,
+        lambda: write_table(raw_csv.accepted_events(lines), f"{target}/raw_events"),
+        lambda: write_table(raw_csv.rejected_lines(lines), f"{target}/quarantine"),
+    )
+    return landed
 
 
 def export_clean_events(clean: DataFrame, target: str) -> DataFrame:
@@ -30,19 +35,26 @@ def export_clean_events(clean: DataFrame, target: str) -> DataFrame:
     return exports.read_clean_events(clean.sparkSession, folder)
 
 
+def _nulls_and_duplicates(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    return raw.agg(
+        F.count("*").alias("n_rows"),
+        (F.count("*") - clean.count()).alias("n_duplicates_removed"),
+        *(F.count_if(F.col(name).isNull()).alias(f"n_null_{name}") for name in EVENT_COLUMNS),
+    )
+
+
 def clean_csv(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
     """The cleaning job: ingest, audit, drop exact duplicates, add trial context and export."""
     raw = ingest_csv(spark, input_dir, target)
     clean = write_table(clean_events(raw), fresh_folder(spark, "clean-events"))
-    parsing = raw.agg(
-        F.count("*").alias("n_rows"),
-        (F.count("*") - clean.count()).alias("n_duplicates_removed"),
-        *(F.count_if(F.col(name).isNull()).alias(f"n_null_{name}") for name in EVENT_COLUMNS),
+    exported, *_ = in_parallel(
+        spark,
+        lambda: export_clean_events(clean, target),
+        lambda: report(_nulls_and_duplicates(raw, clean), target, "nulls_and_duplicates"),
+        lambda: report(quality.conversion_consistency(clean), target, "conversion_consistency"),
+        lambda: report(quality.out_of_window_report(clean), target, "out_of_window"),
     )
-    report(parsing, target, "nulls_and_duplicates")
-    report(quality.conversion_consistency(clean), target, "conversion_consistency")
-    report(quality.out_of_window_report(clean), target, "out_of_window")
-    return export_clean_events(clean, target)
+    return exported
 
 
 def export_feature_matrix(events: DataFrame, target: str, goals: Goals = GOALS) -> DataFrame:

@@ -1,20 +1,19 @@
 """Figures that a job reports about its own run."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame
 
-from trialmetry.sources.local import collect_small, small_frame
+from trialmetry.sources.folders import write_text
+from trialmetry.sources.local import collect_small
 
 log = logging.getLogger("trialmetry")
 
-MAX_REPORT_ROWS = 100
-
 
 def report(figures: DataFrame, target: str, name: str) -> None:
-    """Log a few rows of figures, and keep them as JSON in ``target/reports/name``."""
-    rows = collect_small(figures, MAX_REPORT_ROWS, f"rows in the report {name}")
-    for row in rows:
-        log.info("%s: %s", name, row.asDict())
-    stored = small_frame(figures.sparkSession, rows, figures.schema.toDDL()).coalesce(1)
-    stored.write.mode("overwrite").json(f"{target}/reports/{name}", ignoreNullFields=False)
+    """Log one row of figures, and keep it as ``target/reports/name.json``."""
+    (row,) = collect_small(figures, 1, f"row in the report {name}")
+    text = json.dumps(row.asDict())
+    log.info("%s: %s", name, text)
+    write_text(figures.sparkSession, f"{target}/reports/{name}.json", text + "\n")

@@ -20,13 +20,14 @@ def step_counts(paths: DataFrame) -> DataFrame:
         F.concat(nowhere, "path").alias("state"), F.concat("path", nowhere).alias("next")
     )
     ends = F.col("next").isNull()
+    onward = F.when(~ends, F.struct("next", "n"))
     return (
         paths.select("converted", F.inline(steps))
         .groupBy("state", "next")
         .agg(F.count("*").alias("n"), F.count_if(ends & F.col("converted")).alias("n_converting"))
         .groupBy("state")
         .agg(
-            F.map_from_entries(F.collect_list(F.when(~ends, F.struct("next", "n")))).alias("onward"),
+            F.map_from_entries(F.collect_list(onward)).alias("onward"),
             F.sum("n").alias("n_steps"),
             F.sum("n_converting").alias("n_converting"),
         )

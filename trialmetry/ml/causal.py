@@ -5,7 +5,7 @@ Achievers are compared with similar organisations by overlap weights (Li, Morgan
 the covariates capture why organisations meet a goal; an A/B test remains the proof.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,7 +89,8 @@ def goal_effects(events: DataFrame, goals: Goals = GOALS, landmark_days: int = 1
         .where(F.col("trial_start").isNotNull() & ~F.coalesce(converted_early, F.lit(False)))
         .withColumn("converted", has_converted())
     )
-    n_orgs, *n_achievers = orgs.agg(F.count("*"), *(F.count_if(_achieved(g)) for g in goals)).first()
+    achievers = (F.count_if(_achieved(goal)) for goal in goals)
+    n_orgs, *n_achievers = orgs.agg(F.count("*"), *achievers).first()
     contested = {goal for goal, count in zip(goals, n_achievers) if 0 < count < n_orgs}
 
     def effect(goal: Goal) -> DataFrame:
@@ -100,4 +101,5 @@ def goal_effects(events: DataFrame, goals: Goals = GOALS, landmark_days: int = 1
             propensity = probability(*model, covariates)
         return _weighted_comparison(orgs, goal, propensity)
 
-    return reduce(DataFrame.union, in_parallel(events.sparkSession, effect, goals))
+    effects = in_parallel(events.sparkSession, *(partial(effect, goal) for goal in goals))
+    return reduce(DataFrame.union, effects)

@@ -53,7 +53,7 @@ class Examples:
         return bool(self.users) and 0 < self.n_converted < self.n_orgs
 
     def in_fixed_order(self, rows: DataFrame) -> DataFrame:
-        """Lay ``rows`` out by organisation alone, so that seeded sampling repeats on any cluster."""
-        spread = min(8, math.ceil(self.n_orgs / 4_000))
+        """Lay ``rows`` out by organisation alone, so that seeded sampling repeats anywhere."""
+        spread = min(8, math.ceil(self.n_orgs / 1_500))
         partitions = max(1, spread, math.ceil(self.n_orgs / ROWS_PER_PARTITION))
         return checkpointed(rows.repartition(partitions, ORG).sortWithinPartitions(ORG))

@@ -1,7 +1,7 @@
 """A random forest that predicts conversion from activity counts: importances and held-out AUC."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,18 +22,29 @@ class ForestSettings:
     """Each further level of depth doubles the model and the statistics shuffled to grow it."""
 
     trees: int = 300
-    max_depth: int = 6
+    max_depth: int = 5
     seed: int = 42
     folds: int = 5
 
 
+class _Model(RandomForestClassificationModel):
+    """Leaves the single trees in the JVM. PySpark would wrap each one, which takes seconds."""
+
+    trees = None
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Model:
+        return _Model(java_model)
+
+
 def _with_features(rows: DataFrame, examples: Examples) -> DataFrame:
     # MLlib needs at least one feature; without any activity it gets a constant one.
     features = array_to_vector(count_array(examples.activities or [""]))
     return examples.in_fixed_order(rows.withColumn("features", features).drop("counts"))
 
 
-def _fit(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel | None:
+def _fit(rows: DataFrame, settings: ForestSettings) -> _Model | None:
     """A forest in which both outcomes weigh the same in total; ``None`` if one is missing.
 
     Each row weighs as much as the other outcome has rows. Whole weights add up exactly in any
@@ -43,7 +54,7 @@ def _fit(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificatio
     n_converted, n_others = rows.agg(F.count_if(converted), F.count_if(~converted)).first()
     if not (n_converted and n_others):
         return None
-    forest = RandomForestClassifier(
+    forest = _Classifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         seed=settings.seed,
@@ -93,7 +104,8 @@ def out_of_fold_scores(
             return held_out.withColumn("score", F.lit(None).cast("double"))
         return model.transform(held_out).withColumn("score", vector_to_array("probability")[1])
 
-    folds = in_parallel(rows.sparkSession, score, range(1, settings.folds + 1))
+    numbers = range(1, settings.folds + 1)
+    folds = in_parallel(rows.sparkSession, *(partial(score, number) for number in numbers))
     columns = (ORG, "converted", "fold", "score")
     return checkpointed(reduce(DataFrame.union, (fold.select(*columns) for fold in folds)))
 

@@ -26,12 +26,13 @@ def fit_logistic(
     label: Column,
     features: Column,
     penalty: float = RIDGE_PENALTY,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-4,
 ) -> tuple[float, list[float]]:
     """The intercept and weights of a ridge model on an array of features, taken as they are."""
+    inputs = {"label": label.cast("double"), "features": array_to_vector(features)}
     model = LogisticRegression(
         family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=1_000
-    ).fit(rows.select(label.cast("double").alias("label"), array_to_vector(features).alias("features")))
+    ).fit(rows.withColumns(inputs))
     return model.intercept, model.coefficients.toArray().tolist()
 
 
@@ -43,11 +44,11 @@ def probability(intercept: float | None, weights: Sequence[float], features: Col
 
 
 def odds_ratios(examples: Examples) -> DataFrame:
-    """How each activity's ``ln(1 + count)`` changes the odds of conversion, the others held fixed."""
+    """How each activity's ``ln(1 + count)`` changes the odds of conversion, all else equal."""
     rows = []
     if examples.learnable:
         features = log_count_array(examples.activities)
-        _, weights = fit_logistic(examples.rows, F.col("converted"), features, tolerance=1e-14)
+        _, weights = fit_logistic(examples.rows, F.col("converted"), features, tolerance=1e-12)
         rows = zip(examples.users, examples.users.values(), map(math.exp, weights))
     schema = "activity_name string, n_orgs_using bigint, odds_ratio double"
     return small_frame(examples.rows.sparkSession, rows, schema)

@@ -1,7 +1,7 @@
 """Which organisations an onboarding nudge would move, learned from the A/B tests.
 
 Every arm gets a ridge model of each outcome, and uplift is the treated prediction minus the control
-one. A ridge model needs only sums of products, so one aggregation fits all arms, outcomes and folds.
+one. A ridge model needs only sums of products, so one aggregation fits all of them.
 """
 
 from collections import defaultdict

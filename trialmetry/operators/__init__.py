@@ -9,7 +9,8 @@ Parameter names say which frame an operator expects:
 ``events``
     Clean rows that have an organisation, from ``cleaning.org_events``.
 ``profiles``
-    One row per organisation, from ``organisations.org_profiles``.
+    One row per organisation, from ``organisations.org_profiles``. Operators that read only goal
+    flags and the outcome also take the cheaper ``organisations.goal_profiles``.
 ``usage``
     One row per organisation and activity, from ``organisations.activity_usage``.
 """

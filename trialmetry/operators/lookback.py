@@ -37,7 +37,7 @@ def usage_before_conversion(
 ) -> DataFrame:
     """Per distinct conversion: events, distinct activities and last event in the ``span`` before.
 
-    The span includes its start and excludes ``converted_at``. ``events`` must be distinct and timed.
+    The span includes its start but not ``converted_at``. ``events`` must be distinct and timed.
     """
     converted_at = F.col("converted_at")
     ends = [{"at": converted_at - interval(span), "side": -1}, {"at": converted_at, "side": 1}]

@@ -13,6 +13,7 @@ from trialmetry.functions.labels import engagement_tier
 from trialmetry.functions.reports import report_total
 from trialmetry.functions.stats import TwoByTwo
 from trialmetry.functions.times import trial_day, whole_days_between
+from trialmetry.operators.cleaning import org_events
 from trialmetry.schemas import ACTIVITY, ATTRIBUTES, ORG
 
 LAST_TRIAL_DAY = 30
@@ -70,6 +71,19 @@ def org_profiles(events: DataFrame, goals: Goals = GOALS) -> DataFrame:
     return totals.select(*profile_columns(goals))
 
 
+def goal_profiles(raw: DataFrame, goals: Goals = GOALS) -> DataFrame:
+    """The outcome, dates and goal flags of ``org_profiles``, for a much smaller shuffle.
+
+    Times matter to a flag only for telling apart the events of a goal that needs several. All
+    other rows drop theirs, and so collapse to a few per organisation before they are shuffled.
+    """
+    repeated = F.col(ACTIVITY).isin([goal.activity for goal in goals if goal.min_events > 1])
+    evidence = org_events(raw.withColumn("event_ts", F.when(repeated, F.col("event_ts"))))
+    return org_profiles(evidence, goals).select(
+        ORG, *ATTRIBUTES, "days_to_convert", *flag_columns(goals), "trial_activated"
+    )
+
+
 def _usage_by(events: DataFrame, key: str) -> DataFrame:
     counts = events.groupBy(ORG, key).agg(
         F.count("*").alias("event_count"),

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmetry.functions.parsing import parse_as
 from trialmetry.functions.reports import as_rows
 from trialmetry.functions.stats import percent
-from trialmetry.functions.times import micros, micros_between
-from trialmetry.operators.ordered import with_previous
+from trialmetry.functions.times import interval, micros, micros_between, time_block
+from trialmetry.operators.ordered import BLOCK_WIDTH
 from trialmetry.schemas import ACTIVITY, ATTRIBUTES, EVENT_COLUMNS, EVENT_TYPES, ORG
 
 
@@ -92,10 +92,21 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
 
 
 def near_duplicates(raw: DataFrame, within: timedelta = timedelta(seconds=1)) -> DataFrame:
-    """Per activity: its exact copies, and its firings that follow another one too closely."""
-    timed = _with_copies(raw.dropna(subset=[ORG, ACTIVITY, "event_ts"]))
-    gaps = with_previous(timed, [ORG, ACTIVITY], "event_ts").withColumn(
-        "gap", micros_between("previous.event_ts", "event_ts")
+    """Per activity: its exact copies, and its firings that follow another one too closely.
+
+    Each organisation is cut into blocks of time. The last moments of a block are repeated at the
+    start of the next, so every block can be judged on its own.
+    """
+    width = max(BLOCK_WIDTH, 100 * within)
+    own_block = time_block("event_ts", width)
+    next_block = time_block(F.col("event_ts") + interval(within), width)
+    reach = F.array_distinct(F.array(own_block, next_block))
+    in_block = Window.partitionBy(ORG, ACTIVITY, "block").orderBy("event_ts")
+    gaps = (
+        _with_copies(raw.dropna(subset=[ORG, ACTIVITY, "event_ts"]))
+        .select("*", F.posexplode(reach).alias("blocks_ahead", "block"))
+        .withColumn("gap", micros_between(F.lag("event_ts").over(in_block), "event_ts"))
+        .where(F.col("blocks_ahead") == 0)
     )
     gap = F.col("gap")
     return (

@@ -61,10 +61,11 @@ def activity_overlap(raw: DataFrame) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG2_SKETCH_SLOTS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return (
-        earlier.join(later, "position")
-        .select("activity_a", "activity_b", either.alias("approx_either"), both.alias("approx_both"))
-        .withColumn("approx_both", F.least("approx_both", "approx_either"))
+    return earlier.join(later, "position").select(
+        "activity_a",
+        "activity_b",
+        either.alias("approx_either"),
+        F.least(both, either).alias("approx_both"),
     )
 
 

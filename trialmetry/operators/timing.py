@@ -166,5 +166,5 @@ def time_ordered_funnel(events: DataFrame, goals: Goals = GOALS) -> DataFrame:
             for k in (0, *(goal.number for goal in goals))
         )
     )
-    hours = F.col("median") / times.micros(times.HOUR)
-    return sizes.join(medians, "stage", "left").select("stage", "n_orgs", hours.alias("median_hours"))
+    hours = (F.col("median") / times.micros(times.HOUR)).alias("median_hours")
+    return sizes.join(medians, "stage", "left").select("stage", "n_orgs", hours)

@@ -1,7 +1,7 @@
 """Named queries over a folder of input tables.
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that publish something
-also take a ``target`` folder; without one they write to a new folder under ``spark.checkpoint.dir``.
+also take a ``target``; without one they write to a new folder under ``spark.checkpoint.dir``.
 
 Where plain SQL can state a result, a constant beside the query does so in DuckDB's dialect. It is
 written for clarity, not for speed, and the tests hold the query to it.

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators import conversion
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import EXPORTED_AT, load_profiles
+from trialmetry.plans.inputs import EXPORTED_AT, load_goal_profiles, load_profiles
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline conversion, activation, conversion with and without it, and the median days."""
-    return conversion.headline_kpis(load_profiles(spark, data_dir))
+    return conversion.headline_kpis(load_goal_profiles(spark, data_dir))
 
 
 HEADLINE_KPIS_SQL = f"""
@@ -116,5 +116,6 @@ steps AS (
     SELECT trial_day, (SELECT count(*) FROM trials WHERE duration >= trial_day) AS n_at_risk,
            n_converted, n_censored
     FROM exits)
-SELECT *, 1 - product(1 - n_converted / n_at_risk) OVER (ORDER BY trial_day) AS cumulative_conversion
+SELECT *,
+       1 - product(1 - n_converted / n_at_risk) OVER (ORDER BY trial_day) AS cumulative_conversion
 FROM steps"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmetry.operators import engagement, retention
 from trialmetry.operators.organisations import daily_usage
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import load_events, load_profiles, load_usage
+from trialmetry.plans.inputs import load_events, load_profiles, load_rows, load_usage
 
 
 def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,8 @@ DAILY_ENGAGEMENT_SQL = f"""
 WITH {sql.LOG}
 SELECT o.converted, trial_day, count(*) AS event_count,
        count(*) / (SELECT count(*) FROM orgs WHERE orgs.converted = o.converted) AS events_per_org
-FROM log JOIN orgs o USING (organization_id) WHERE trial_day <= 30 GROUP BY o.converted, trial_day"""
+FROM log JOIN orgs o USING (organization_id) WHERE trial_day <= 30
+GROUP BY o.converted, trial_day"""
 
 
 def daily_engagement_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ _ORG_WEEKS = """org_weeks AS (
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of organisations active in each trial week, for converters and the rest."""
-    return retention.weekly_retention(daily_usage(load_events(spark, data_dir)))
+    return retention.weekly_retention(daily_usage(load_rows(spark, data_dir)))
 
 
 WEEKLY_RETENTION_SQL = f"""
@@ -111,7 +112,7 @@ FROM org_weeks GROUP BY ALL"""
 
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention by sign-up week and trial week, with organisations that lapsed or came back."""
-    return retention.cohort_retention_matrix(load_events(spark, data_dir))
+    return retention.cohort_retention_matrix(load_rows(spark, data_dir))
 
 
 COHORT_RETENTION_MATRIX_SQL = f"""
@@ -129,7 +130,7 @@ FROM weeks WHERE trial_start IS NOT NULL GROUP BY ALL"""
 
 def rolling_active_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and four-weekly active organisations by date, with stickiness."""
-    return retention.rolling_active_orgs(load_events(spark, data_dir))
+    return retention.rolling_active_orgs(load_rows(spark, data_dir))
 
 
 ROLLING_ACTIVE_ORGS_SQL = """

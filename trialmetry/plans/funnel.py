@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators import funnel, timing
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import load_events, load_profiles
+from trialmetry.plans.inputs import load_events, load_goal_profiles
 
 
 def goal_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many organisations met each goal on its own, and how many met all five."""
-    return funnel.goal_completion(load_profiles(spark, data_dir))
+    return funnel.goal_completion(load_goal_profiles(spark, data_dir))
 
 
 GOAL_COMPLETION_SQL = f"""
@@ -24,7 +24,7 @@ FROM labels LEFT JOIN met USING (goal_no) GROUP BY goal"""
 
 def goals_completed_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisations by their number of goals met, with conversion against the baseline."""
-    return funnel.goals_completed_breakdown(load_profiles(spark, data_dir))
+    return funnel.goals_completed_breakdown(load_goal_profiles(spark, data_dir))
 
 
 GOALS_COMPLETED_BREAKDOWN_SQL = f"""
@@ -39,7 +39,7 @@ FROM orgs GROUP BY n_goals"""
 
 def sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations left after each goal, and the drop from the stage before."""
-    return funnel.sequential_funnel(load_profiles(spark, data_dir))
+    return funnel.sequential_funnel(load_goal_profiles(spark, data_dir))
 
 
 SEQUENTIAL_FUNNEL_SQL = f"""
@@ -55,7 +55,7 @@ FROM sizes"""
 
 def bottleneck_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where organisations stall: how many have each goal as their first unmet one."""
-    return funnel.bottleneck_distribution(load_profiles(spark, data_dir))
+    return funnel.bottleneck_distribution(load_goal_profiles(spark, data_dir))
 
 
 BOTTLENECK_DISTRIBUTION_SQL = f"""
@@ -117,7 +117,8 @@ def activation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 ACTIVATION_CURVE_SQL = f"""
 WITH {sql.LOG}, {_REACHED},
 activations AS (
-    SELECT organization_id, max(reached_at) AS done_at FROM reached GROUP BY ALL HAVING count(*) = 5),
+    SELECT organization_id, max(reached_at) AS done_at
+    FROM reached GROUP BY ALL HAVING count(*) = 5),
 grid AS (
     SELECT strftime(trial_start, '%Y-%m') AS trial_start_month, unnest(range(31))::INT AS trial_day,
            if(done_at < trial_start, 0, floor({sql.days("trial_start", "done_at")})) AS done_day
@@ -144,7 +145,8 @@ passes(organization_id, stage, before_at, passed_at) AS (
     UNION ALL
     SELECT p.organization_id, m.goal_no, if(p.stage > 0, p.passed_at, NULL),
            [t FOR t IN m.times IF t > p.passed_at][m.k]
-    FROM passes p JOIN moments m ON m.organization_id = p.organization_id AND m.goal_no = p.stage + 1
+    FROM passes p
+    JOIN moments m ON m.organization_id = p.organization_id AND m.goal_no = p.stage + 1
     WHERE p.passed_at IS NOT NULL)
 SELECT stage::INT AS stage, count(passed_at) AS n_orgs,
        median(24 * {sql.days("before_at", "passed_at")}) AS median_hours

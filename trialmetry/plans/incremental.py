@@ -94,7 +94,8 @@ TRIAL_STATUS_HISTORY_SQL = """
 WITH states AS (
     SELECT *, row(converted, converted_at, trial_start, trial_end) AS state FROM trial_updates
     WHERE organization_id IS NOT NULL AND updated_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY organization_id, updated_at ORDER BY update_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY organization_id, updated_at ORDER BY update_id DESC) = 1),
 changes AS (
     FROM states
     QUALIFY state IS DISTINCT FROM

@@ -53,7 +53,8 @@ def feature_matrix_reload(
 FEATURE_MATRIX_RELOAD_SQL = f"""
 WITH {sql.LOG},
 cells AS (
-    SELECT organization_id, unnest((SELECT list(DISTINCT activity_name) FROM usage)) AS activity_name
+    SELECT organization_id,
+           unnest((SELECT list(DISTINCT activity_name) FROM usage)) AS activity_name
     FROM orgs)
 SELECT organization_id, activity_name, coalesce(n, 0) AS event_count
 FROM cells LEFT JOIN usage USING (organization_id, activity_name)"""

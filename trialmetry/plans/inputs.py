@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmetry.operators.cleaning import org_events
-from trialmetry.operators.organisations import activity_usage, org_profiles
+from trialmetry.operators.cleaning import attributed, org_events, with_trial_context
+from trialmetry.operators.organisations import activity_usage, goal_profiles, org_profiles
 from trialmetry.sources.folders import fresh_folder
 from trialmetry.sources.raw_csv import restore_exports
 from trialmetry.sources.tables import Tables
@@ -21,6 +21,16 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return org_events(Tables(spark, data_dir).trial_events())
 
 
+def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows with their copies, for results that only ask whether something happened."""
+    return with_trial_context(attributed(Tables(spark, data_dir).trial_events()))
+
+
+def load_goal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organisation's outcome and goal flags."""
+    return goal_profiles(Tables(spark, data_dir).trial_events())
+
+
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per organisation."""
     return org_profiles(load_events(spark, data_dir))

@@ -11,7 +11,8 @@ from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT, csv_folder, loa
 from trialmetry.sources.folders import fresh_folder
 from trialmetry.sources.tables import Tables
 from trialmetry.streaming import conversions, dormancy, goals, ingest, usage
-from trialmetry.streaming.feeds import RecordedFeed, replay, run_to_end
+from trialmetry.streaming.feeds import run_to_end
+from trialmetry.streaming.replay import RecordedFeed, replay
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> RecordedFeed:
@@ -103,7 +104,8 @@ moments AS (
     FROM on_time WHERE organization_id IS NOT NULL GROUP BY organization_id, event_ts
     WINDOW w AS (PARTITION BY organization_id ORDER BY event_ts)),
 spells AS (
-    SELECT *, count(*) FILTER (returns) OVER (PARTITION BY organization_id ORDER BY event_ts) AS spell
+    SELECT *,
+           count(*) FILTER (returns) OVER (PARTITION BY organization_id ORDER BY event_ts) AS spell
     FROM moments)
 SELECT organization_id, max(event_ts) AS quiet_since, min(event_ts) AS spell_start,
        count(*) AS n_moments

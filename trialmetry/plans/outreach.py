@@ -57,7 +57,8 @@ so_far AS (
 SELECT organization_id, nudge, due_at, sum(n)::BIGINT AS events_so_far,
        count(*) FILTER (n >= k)::INT AS goals_so_far
 FROM so_far LEFT JOIN goals USING (activity_name) GROUP BY organization_id, nudge, due_at
-HAVING nudge = 'trial_ending_email' OR count(*) FILTER (activity_name = 'PunchClock.PunchedIn') = 0"""
+HAVING nudge = 'trial_ending_email'
+    OR count(*) FILTER (activity_name = 'PunchClock.PunchedIn') = 0"""
 
 
 def weekly_usage_digest(spark: SparkSession, data_dir: str) -> DataFrame:

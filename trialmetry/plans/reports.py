@@ -10,6 +10,7 @@ from trialmetry.plans import adoption, conversion, engagement, funnel
 from trialmetry.plans.inputs import load_events, output_folder
 from trialmetry.sources.folders import fresh_folder, write_table
 from trialmetry.sources.tables import Tables
+from trialmetry.threads import in_parallel
 
 
 def conversion_driver_report(
@@ -25,8 +26,11 @@ def product_metrics_report(
     """Write both CSV exports, and publish the nine product metrics from them as one long table."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, target)
     clean = write_table(clean_events(tables.trial_events()), fresh_folder(spark, "clean-events"))
-    export_clean_events(clean, folder)
-    export_feature_matrix(attributed(clean), folder)
+    in_parallel(
+        spark,
+        lambda: export_clean_events(clean, folder),
+        lambda: export_feature_matrix(attributed(clean), folder),
+    )
     return publish_product_metrics(spark, folder, folder, tables.module_maps()["metrics"])
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators import experiments, significance
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import load_profiles, load_usage
+from trialmetry.plans.inputs import load_goal_profiles, load_usage
 from trialmetry.sources.tables import Tables
 
 # Every organisation's count of every activity, zeros included.
@@ -56,8 +56,10 @@ ACTIVITY_CHI_SQUARED_SQL = f"""
 WITH {sql.LOG}, {_DENSE},
 cells AS (
     SELECT activity_name,
-           count(*) FILTER (n > 0 AND converted) AS a, count(*) FILTER (n > 0 AND NOT converted) AS b,
-           count(*) FILTER (n = 0 AND converted) AS c, count(*) FILTER (n = 0 AND NOT converted) AS d
+           count(*) FILTER (n > 0 AND converted) AS a,
+           count(*) FILTER (n > 0 AND NOT converted) AS b,
+           count(*) FILTER (n = 0 AND converted) AS c,
+           count(*) FILTER (n = 0 AND NOT converted) AS d
     FROM dense GROUP BY ALL)
 SELECT activity_name, a AS used_converted, b AS used_not_converted, c AS unused_converted,
        d AS unused_not_converted, chi2, {sql.CHI2_TAIL} AS p_value, p_value < 0.05 AS significant
@@ -91,14 +93,15 @@ TOP_ACTIVITY_LIFT_SQL = f"FROM ({ACTIVITY_LIFT_SQL}) WHERE lift_rank <= 12"
 
 
 def goal_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each goal's completion, conversion with and without it, and whether the gap is significant."""
-    return significance.goal_evaluation(load_profiles(spark, data_dir))
+    """Each goal's completion, conversion with and without it, and the gap's significance."""
+    return significance.goal_evaluation(load_goal_profiles(spark, data_dir))
 
 
 GOAL_EVALUATION_SQL = f"""
 WITH {sql.LOG},
 flags AS (
-    SELECT converted, unnest(range(1, 6)) AS goal_no, unnest([g1, g2, g3, g4, g5]) AS met FROM orgs),
+    SELECT converted, unnest(range(1, 6)) AS goal_no, unnest([g1, g2, g3, g4, g5]) AS met
+    FROM orgs),
 cells AS (
     SELECT goals.goal_no,
            count(*) FILTER (met AND converted) AS a, count(*) FILTER (met AND NOT converted) AS b,
@@ -113,13 +116,13 @@ FROM (SELECT *, {sql.YATES} AS chi2 FROM cells)"""
 
 def bootstrap_goal_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap intervals for the conversion gap between each goal's achievers and the rest."""
-    return significance.bootstrap_goal_intervals(load_profiles(spark, data_dir))
+    return significance.bootstrap_goal_intervals(load_goal_profiles(spark, data_dir))
 
 
 def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each A/B test arm's goal, activation and conversion rates against control."""
     assignments = Tables(spark, data_dir).experiment_assignments()
-    return experiments.experiment_readout(assignments, load_profiles(spark, data_dir))
+    return experiments.experiment_readout(assignments, load_goal_profiles(spark, data_dir))
 
 
 EXPERIMENT_READOUT_SQL = f"""

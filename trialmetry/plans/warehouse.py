@@ -1,5 +1,7 @@
 """The warehouse layers and the figures that summarise them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.config import ModuleRules
@@ -14,8 +16,9 @@ from trialmetry.sources.warehouse import Warehouse
 
 
 def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
-    """Without a target, tables go to preview schemas and leave the real ones as they are."""
-    return Warehouse(spark, output_folder(spark, target), "" if target else "preview_")
+    """Without a target, a run gets preview schemas of its own and leaves the real ones alone."""
+    prefix = "" if target else f"preview_{uuid.uuid4().hex[:12]}_"
+    return Warehouse(spark, output_folder(spark, target), prefix)
 
 
 def _staged(tables: Tables, rules: ModuleRules = ()) -> DataFrame:

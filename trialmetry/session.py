@@ -26,7 +26,7 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for a block. A stream started inside keeps them for as long as it runs."""
+    """Change SQL settings for a block. A stream started inside keeps them while it runs."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialmetry.sources.folders import complete_children, is_complete, mark_complete
+from trialmetry.sources.folders import complete_children, is_complete, literal_path, mark_complete
 from trialmetry.sources.local import small_frame
 
 BATCH = "batch"
@@ -34,19 +34,30 @@ class AppendTable:
         """The number after the last committed batch."""
         return max(self.batches(), default=-1) + 1
 
+    def holds(self, batch: int) -> bool:
+        """Whether the batch is committed."""
+        return is_complete(self.spark, self._folder_of(batch))
+
     def commit(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as this batch, unless it is stored already."""
-        folder = f"{self.folder}/{BATCH}={batch}"
-        if not is_complete(self.spark, folder):
+        if not self.holds(batch):
+            folder = self._folder_of(batch)
             rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
             mark_complete(self.spark, folder)
 
+    def sink(self, rows: DataFrame, batch: int) -> None:
+        """Commit a micro-batch. A repeated one still runs, so that its stream saves its state."""
+        if self.holds(batch):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.commit(rows, batch)
+
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in the column ``batch``."""
         empty = small_frame(self.spark, [], f"{self.schema}, {BATCH} bigint")
         if not batches:
             return empty
-        folders = [f"{self.folder}/{BATCH}={batch}" for batch in batches]
+        folders = [literal_path(self._folder_of(batch)) for batch in batches]
         reader = self.spark.read.schema(empty.schema).option("basePath", self.folder)
         return reader.parquet(*folders).select(*empty.columns)
 
@@ -54,6 +65,9 @@ class AppendTable:
         """All committed rows."""
         return self.scan(self.batches()).drop(BATCH)
 
+    def _folder_of(self, batch: int) -> str:
+        return f"{self.folder}/{BATCH}={batch}"
+
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertTable(AppendTable):

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmetry.functions.quoting import sql_string
-from trialmetry.operators.cleaning import packed_events
-from trialmetry.schemas import EVENTS
+from trialmetry.operators.changes import narrowed_to
+from trialmetry.schemas import EVENT_COLUMNS, EVENTS
 from trialmetry.sources.folders import complete_children, mark_complete
 
 
@@ -31,7 +31,7 @@ class EventLog:
         self._table = f"event_log_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._table} (event struct<{EVENTS}>, load_week date) "
-            f"USING parquet CLUSTERED BY (event) SORTED BY (event) INTO {buckets} BUCKETS "
+            f"USING parquet CLUSTERED BY (event) INTO {buckets} BUCKETS "
             f"LOCATION {sql_string(location)}"
         )
 
@@ -41,7 +41,9 @@ class EventLog:
 
     def missing(self, raw: DataFrame) -> DataFrame:
         """The distinct events of ``raw`` that the log does not hold, packed in ``event``."""
-        return packed_events(raw).join(self._spark.table(self._table), "event", "left_anti")
+        load = raw.select(F.struct(*EVENT_COLUMNS).alias("event"))
+        stored = narrowed_to(self._spark.table(self._table), load, ["event"])
+        return load.distinct().join(stored, "event", "left_anti")
 
     def merge(self, raw: DataFrame, load_week: date | None) -> None:
         """Insert the missing events. Repeating an interrupted merge completes it."""

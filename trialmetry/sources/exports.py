@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from trialmetry import schemas
+from trialmetry.functions.parsing import DOUBLED_QUOTES
 from trialmetry.functions.quoting import sql_name
 from trialmetry.operators.feature_matrix import column_activity
 
 _DIALECT = {
+    **DOUBLED_QUOTES,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -1,7 +1,9 @@
 """Folders on the cluster's shared file system, and results kept in them."""
 
+import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,10 +54,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder is fully written, so that readers and restarts can trust it."""
-    file_system, marker = _locate(spark, f"{folder}/{_COMPLETE}")
-    file_system.create(marker).close()
+    write_text(spark, f"{folder}/{_COMPLETE}", "")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -64,8 +72,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def literal_path(folder: str) -> str:
+    """The folder's name with the characters escaped that readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+
+
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that were marked complete."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{_COMPLETE}")
+    file_system, pattern = _locate(spark, f"{literal_path(folder)}/*/{_COMPLETE}")
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]

@@ -14,8 +14,9 @@ from trialmetry.operators.cleaning import attributed, with_trial_context
 from trialmetry.operators.lookback import usage_before_conversion
 from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
 from trialmetry.sources.batch_tables import BATCH, AppendTable, UpsertTable
-from trialmetry.sources.folders import checkpointed
-from trialmetry.streaming.feeds import CATCH_UP, Trigger, distinct_on_time, writer
+from trialmetry.sources.folders import is_complete
+from trialmetry.streaming import feeds
+from trialmetry.streaming.feeds import CATCH_UP, Trigger
 
 
 def _arrivals(spark: SparkSession, target: str) -> AppendTable:
@@ -35,25 +36,27 @@ def _context(spark: SparkSession, target: str) -> UpsertTable:
     return UpsertTable(spark, f"{target}/conversion_context", schema, key=[ORG, "converted_at"])
 
 
-def _changed_context(arrivals: DataFrame, batch: int, span: timedelta) -> DataFrame:
-    """The context of the conversions that arrived in this batch or may have gained events in it."""
+def _affected(arrivals: DataFrame, batch: int, span: timedelta) -> DataFrame:
+    """The conversions that arrived in this batch, or may have gained events in it."""
     is_new, end = F.col(BATCH) == batch, F.col("converted_at")
-    start = end - interval(span)
-    events = arrivals.where(F.col("week").isNotNull())
     news = (
-        events.where(is_new)
+        arrivals.where(is_new & F.col("week").isNotNull())
         .groupBy(ORG)
         .agg(F.min("event_ts").alias("oldest"), F.max("event_ts").alias("newest"))
     )
-    affected = checkpointed(
+    return (
         arrivals.where(F.col("week").isNull())
         .join(news, ORG, "left")
-        .where(is_new | (F.col("oldest") < end) & (F.col("newest") >= start))
+        .where(is_new | (F.col("oldest") < end) & (F.col("newest") >= end - interval(span)))
         .select(ORG, end)
     )
-    weeks = affected.agg(week_start(F.min(start)), week_start(F.max(end))).first()
-    relevant = narrowed_to(events.where(F.col("week").between(*weeks)), affected, [ORG])
-    return usage_before_conversion(affected, relevant, span)
+
+
+def _events_near(conversions: DataFrame, arrivals: DataFrame, span: timedelta) -> DataFrame:
+    """The stored events that these conversions may need, read only from the weeks concerned."""
+    first, last = F.min("converted_at") - interval(span), F.max("converted_at")
+    weeks = conversions.agg(F.unix_date(week_start(first)), F.unix_date(week_start(last))).first()
+    return narrowed_to(arrivals.where(F.unix_date("week").between(*weeks)), conversions, [ORG])
 
 
 def start_conversion_context(
@@ -69,19 +72,24 @@ def start_conversion_context(
     event in its state for ever. Both sides go to a table instead, of which each batch reads only
     the weeks that it needs. Either stream may run ahead of the other.
     """
-    conversions = updates.where("converted").select(ORG, "converted_at").dropna().dropDuplicates()
-    events = distinct_on_time(attributed(deliveries)).select(
+    conversions = feeds.thinned(updates.where("converted").select(ORG, "converted_at").dropna())
+    events = feeds.first_arrivals(feeds.on_time_events(attributed(deliveries)), "event_ts").select(
         ORG, ACTIVITY, "event_ts", week_start("event_ts").alias("week")
     )
+    log, context = _arrivals(updates.sparkSession, target), _context(updates.sparkSession, target)
 
     def update(rows: DataFrame, batch: int) -> None:
-        arrivals = _arrivals(rows.sparkSession, target)
-        arrivals.commit(rows, batch)
-        changed = _changed_context(arrivals.scan(arrivals.batches()), batch, span)
-        _context(rows.sparkSession, target).commit(changed, batch)
+        log.sink(rows, batch)
+        arrivals = log.scan(log.batches())
+        affected = _affected(arrivals, batch, span).persist()
+        try:
+            recent = _events_near(affected, arrivals, span)
+            context.commit(usage_before_conversion(affected, recent, span), batch)
+        finally:
+            affected.unpersist()
 
-    both = events.unionByName(conversions, allowMissingColumns=True)
-    return [writer(both, target, "conversion_context", trigger).foreachBatch(update).start()]
+    both = events.unionByName(conversions.dropDuplicates(), allowMissingColumns=True)
+    return [feeds.start_stream(both, target, "conversion_context", trigger, update)]
 
 
 def read_conversion_context(spark: SparkSession, target: str) -> DataFrame:
@@ -104,14 +112,17 @@ def start_conversion_scores(
     """Upsert the stored model's score for new trials as their first-week events arrive.
 
     Nothing is dropped for lateness, so the state holds every first-week event of those trials.
-    On a cluster, keep it in the RocksDB state store.
+    On a cluster, keep it in the RocksDB state store. The state also counts the model's activities,
+    so a target sticks to the model that it started with.
     """
-    spark = deliveries.sparkSession
-    model = FirstWeekModel.load(spark, model_dir)
+    spark, pinned = deliveries.sparkSession, f"{target}/model_in_use"
+    if not is_complete(spark, pinned):
+        FirstWeekModel.load(spark, model_dir).save(spark, pinned)
+    model = FirstWeekModel.load(spark, pinned)
+    wanted = in_first_week() & (F.col("trial_start") >= moment(trials_from))
+    events = with_trial_context(attributed(deliveries)).where(wanted).select(*EVENT_COLUMNS)
     scores = (
-        with_trial_context(attributed(deliveries))
-        .where(in_first_week() & (F.col("trial_start") >= moment(trials_from)))
-        .select(*EVENT_COLUMNS)
+        feeds.thinned(events)
         .dropDuplicates()
         .groupBy(ORG)
         .agg(
@@ -119,8 +130,8 @@ def start_conversion_scores(
             model.score(events_of, F.count("*")).alias("score"),
         )
     )
-    stream = writer(scores, target, "conversion_scores", trigger).outputMode("update")
-    return [stream.foreachBatch(_scores(spark, target).commit).start()]
+    upsert = _scores(spark, target).sink
+    return [feeds.start_stream(scores, target, "conversion_scores", trigger, upsert)]
 
 
 def read_conversion_scores(spark: SparkSession, target: str) -> DataFrame:

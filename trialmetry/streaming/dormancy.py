@@ -9,14 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from trialmetry.functions.times import epoch_micros, micros
 from trialmetry.operators.cleaning import attributed
 from trialmetry.schemas import ORG
-from trialmetry.session import temporary_settings
-from trialmetry.streaming.feeds import CATCH_UP, MAX_DELAY, Trigger, on_time, writer
+from trialmetry.streaming import feeds
+from trialmetry.streaming.feeds import CATCH_UP, MAX_DELAY, Trigger
 
 _ALERTS = (
     "organization_id string, quiet_since timestamp_ntz, spell_start timestamp_ntz, n_moments bigint"
 )
-# Merges moments into spells before the shuffle, so a busy organisation arrives as a few rows.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SETTINGS = {
+    # Merge moments into spells before the shuffle, so a busy organisation arrives as a few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Close spells as soon as the watermark moves, without waiting for more data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
 
 
 def start_dormancy_alerts(
@@ -34,8 +38,8 @@ def start_dormancy_alerts(
     # they decide the boundary cases exactly.
     clock = F.timestamp_millis(epoch_micros("event_ts"))
     spells = (
-        attributed(deliveries.where(on_time()))
-        .select(ORG, "event_ts", clock.alias("clock"))
+        feeds.thinned(attributed(deliveries).where(feeds.on_time()).select(ORG, "event_ts"))
+        .withColumn("clock", clock)
         .withWatermark("clock", f"{micros(MAX_DELAY) + 1} milliseconds")
         .dropDuplicates()
         .groupBy(ORG, F.session_window("clock", f"{micros(silence)} milliseconds"))
@@ -46,9 +50,7 @@ def start_dormancy_alerts(
         )
         .drop("session_window")
     )
-    stream = writer(spells, target, "dormancy_alerts", trigger).format("parquet")
-    with temporary_settings(deliveries.sparkSession, _MERGE_EARLY):
-        return [stream.start(f"{target}/dormancy_alerts")]
+    return [feeds.start_stream(spells, target, "dormancy_alerts", trigger, settings=_SETTINGS)]
 
 
 def read_dormancy_alerts(spark: SparkSession, target: str) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Feeds as folders of Parquet files, and the replay of a recorded feed into such a folder."""
+"""What the streaming jobs share: the rule for lateness, deduplication, and starting a query."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from trialmetry.functions.times import epoch_micros, micros, micros_between
 from trialmetry.schemas import EVENT_COLUMNS
-from trialmetry.sources.folders import make_folder
+from trialmetry.session import temporary_settings
 
 # Arguments of ``DataStreamWriter.trigger``; ``{"processingTime": "1 minute"}`` keeps a job running.
 Trigger = Mapping[str, object]
@@ -18,6 +19,11 @@ CATCH_UP: Trigger = {"availableNow": True}
 
 MAX_DELAY = timedelta(hours=72)
 
+# Expired deduplication state can wait for the next batch with data; it emits nothing.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A query copies the session's settings as it starts, so only one may start at a time.
+_STARTING = threading.Lock()
+
 
 def on_time() -> Column:
     """Whether a delivery arrived no earlier than its event and at most ``MAX_DELAY`` after it."""
@@ -25,27 +31,55 @@ def on_time() -> Column:
     return F.coalesce(delay.between(0, micros(MAX_DELAY)), F.lit(False))
 
 
-def with_event_clock(rows: DataFrame, time: Column | str, slack: timedelta) -> DataFrame:
-    """Add ``time`` as the watermarked column ``clock``; watermarks need a zoned timestamp.
+def thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, ahead of a streaming ``dropDuplicates``.
 
-    In arrival order, no on-time event lies more than ``MAX_DELAY`` behind an earlier one. Waiting
-    ``slack`` longer than that therefore bounds the state without ever dropping such an event.
+    Unlike its batch counterpart, that shuffles every row, so an event that a client resends in a
+    loop would otherwise pile up in a single task.
     """
-    delay = f"{micros(MAX_DELAY + slack)} microseconds"
-    clocked = rows.withColumn("clock", F.timestamp_micros(epoch_micros(time)))
-    return clocked.withWatermark("clock", delay)
 
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
 
-def distinct_on_time(deliveries: DataFrame) -> DataFrame:
-    """The stream of on-time events, each once."""
-    clocked = with_event_clock(deliveries.where(on_time()), "event_ts", timedelta(seconds=1))
-    return clocked.select("clock", *EVENT_COLUMNS).dropDuplicates().drop("clock")
 
+def on_time_events(deliveries: DataFrame) -> DataFrame:
+    """The event columns of the on-time deliveries, with most of their copies gone."""
+    return thinned(deliveries.where(on_time()).select(*EVENT_COLUMNS))
 
-def writer(rows: DataFrame, target: str, name: str, trigger: Trigger) -> DataStreamWriter:
-    """A stream writer that keeps its checkpoint in ``target/checkpoints/name``."""
-    checkpoint = f"{target}/checkpoints/{name}"
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+def first_arrivals(
+    rows: DataFrame, time: str, slack: timedelta = timedelta(seconds=1)
+) -> DataFrame:
+    """Each distinct row once, with ``time`` added as the watermarked column ``clock``.
+
+    In arrival order, no on-time event lies more than ``MAX_DELAY`` behind an earlier one. Waiting
+    ``slack`` longer than that therefore bounds the state without ever dropping such an event.
+    """
+    delay = f"{micros(MAX_DELAY + slack)} microseconds"
+    clocked = rows.withColumn("clock", F.timestamp_micros(epoch_micros(time)))
+    return clocked.withWatermark("clock", delay).dropDuplicates()
+
+
+def start_stream(
+    rows: DataFrame,
+    target: str,
+    name: str,
+    trigger: Trigger,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
+    settings: Mapping[str, str] = _NO_IDLE_BATCHES,
+) -> StreamingQuery:
+    """Hand each batch's new and changed rows to ``on_batch``, or append them to ``target/name``."""
+    writer = rows.writeStream.option("checkpointLocation", f"{target}/checkpoints/{name}")
+    if on_batch:
+        writer = writer.outputMode("update").foreachBatch(on_batch)
+    else:
+        writer = writer.format("parquet").option("path", f"{target}/{name}")
+    with _STARTING, temporary_settings(rows.sparkSession, settings):
+        return writer.trigger(**trigger).start()
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
@@ -56,43 +90,3 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@dataclass(frozen=True)
-class RecordedFeed:
-    """The rows of a feed, with the column that says when each arrived and a folder to play into."""
-
-    rows: DataFrame
-    arrival: str
-    folder: str
-
-    def stream(self) -> DataFrame:
-        """Whatever is delivered to the folder, as a stream."""
-        spark = self.rows.sparkSession
-        make_folder(spark, self.folder)
-        return spark.readStream.schema(self.rows.schema).parquet(self.folder)
-
-    def slices(self, count: int) -> list[DataFrame]:
-        """The rows in ``count`` equal periods of arrival. Undated rows go in the first."""
-        arrival = epoch_micros(self.arrival)
-        first, last = self.rows.agg(F.min(arrival), F.max(arrival)).first()
-        period = F.zeroifnull(F.floor((arrival - first) / (F.lit(last) - first + 1) * count))
-        return [self.rows.where(F.least(period, F.lit(count - 1)) == n) for n in range(count)]
-
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the folder."""
-        rows.write.mode("append").parquet(self.folder)
-
-
-def replay(
-    feeds: Sequence[RecordedFeed], start: Callable[..., Sequence[StreamingQuery]], slices: int = 2
-) -> None:
-    """Backfill a streaming job from recorded feeds, oldest slice first.
-
-    ``start`` gets one stream per feed. The job catches up and stops after each slice, so a batch
-    never sees part of a slice and its watermark cannot run ahead of rows still to come.
-    """
-    for parts in zip(*(feed.slices(slices) for feed in feeds)):
-        for feed, rows in zip(feeds, parts):
-            feed.deliver(rows)
-        run_to_end(start(*(feed.stream() for feed in feeds)))

@@ -14,7 +14,7 @@ from trialmetry.functions.goals import all_met, funnel_stage, goal_met, number_m
 from trialmetry.operators.cleaning import attributed
 from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
 from trialmetry.sources.batch_tables import AppendTable, UpsertTable
-from trialmetry.streaming.feeds import CATCH_UP, Trigger, writer
+from trialmetry.streaming.feeds import CATCH_UP, Trigger, start_stream
 
 _PROGRESS = (
     "organization_id string, goals_completed int, funnel_stage int, activated_at timestamp_ntz, "
@@ -85,8 +85,7 @@ def start_goal_progress(
         activated = progress.scan([batch]).where(F.col("activated_in_batch") == batch)
         _notices(rows.sparkSession, target).commit(activated.select(ORG, "activated_at"), batch)
 
-    stream = writer(attributed(deliveries), target, "goal_progress", trigger)
-    return [stream.foreachBatch(update).start()]
+    return [start_stream(attributed(deliveries), target, "goal_progress", trigger, update)]
 
 
 def read_goal_progress(spark: SparkSession, target: str) -> DataFrame:

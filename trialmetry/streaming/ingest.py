@@ -8,7 +8,8 @@ from trialmetry import schemas
 from trialmetry.operators.cleaning import with_trial_context
 from trialmetry.sources import raw_csv
 from trialmetry.sources.batch_tables import AppendTable
-from trialmetry.streaming.feeds import CATCH_UP, Trigger, distinct_on_time, on_time, writer
+from trialmetry.streaming import feeds
+from trialmetry.streaming.feeds import CATCH_UP, Trigger
 
 _MANIFEST = (
     "path string, n_accepted bigint, n_rejected bigint, n_null_event_ts bigint, "
@@ -37,7 +38,7 @@ def start_csv_ingest(
     trigger: Trigger = CATCH_UP,
     files_per_batch: int = 1_000,
 ) -> list[StreamingQuery]:
-    """Watch ``input_dir``, land or quarantine each line of a new file, and list it in the manifest."""
+    """Watch ``input_dir``, land or quarantine each line of a new file, and keep a manifest."""
 
     def land(lines: DataFrame, batch: int) -> None:
         accepted, time = F.col("accepted"), F.col("event_ts")
@@ -58,7 +59,7 @@ def start_csv_ingest(
             parsed.unpersist()
 
     lines = raw_csv.stream_lines(spark, input_dir, files_per_batch)
-    return [writer(lines, target, "csv_ingest", trigger).foreachBatch(land).start()]
+    return [feeds.start_stream(lines, target, "csv_ingest", trigger, land)]
 
 
 def read_manifest(spark: SparkSession, target: str) -> DataFrame:
@@ -78,14 +79,12 @@ def read_manifest(spark: SparkSession, target: str) -> DataFrame:
 def start_cleaning(
     deliveries: DataFrame, target: str, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Append each on-time event once, with its trial context, and set all other deliveries aside."""
-    outputs = {
-        "clean_events": with_trial_context(distinct_on_time(deliveries)),
-        "mistimed_deliveries": deliveries.where(~on_time()),
-    }
+    """Append each on-time event once, with its trial context, and set other deliveries aside."""
+    events = feeds.first_arrivals(feeds.on_time_events(deliveries), "event_ts").drop("clock")
+    mistimed = deliveries.where(~feeds.on_time())
     return [
-        writer(rows, target, name, trigger).format("parquet").start(f"{target}/{name}")
-        for name, rows in outputs.items()
+        feeds.start_stream(with_trial_context(events), target, "clean_events", trigger),
+        feeds.start_stream(mistimed, target, "mistimed_deliveries", trigger),
     ]
 
 

@@ -1,18 +1,17 @@
 """Live hourly usage of each product module."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmetry.config import ModuleRules
 from trialmetry.functions.modules import first_module
-from trialmetry.functions.times import hour_start
+from trialmetry.functions.times import HOUR, hour_start
 from trialmetry.operators.cleaning import attributed
 from trialmetry.schemas import EVENT_COLUMNS, ORG
 from trialmetry.sources.batch_tables import UpsertTable
-from trialmetry.streaming.feeds import CATCH_UP, Trigger, on_time, with_event_clock, writer
+from trialmetry.streaming import feeds
+from trialmetry.streaming.feeds import CATCH_UP, Trigger
 
 
 def _table(spark: SparkSession, target: str) -> UpsertTable:
@@ -28,21 +27,21 @@ def start_hourly_usage(
     Streams cannot count distinct values, so each delivery is split into one row for the event and
     one for its organisation's visit. After one deduplication, both figures are plain counts.
     """
-    rows = attributed(deliveries.where(on_time())).select(
+    rows = feeds.on_time_events(attributed(deliveries)).select(
         hour_start("event_ts").alias("hour_start"),
         first_module(rules).alias("module_name"),
         ORG,
         F.explode(F.array(F.struct(*EVENT_COLUMNS[1:]), F.lit(None))).alias("event"),
     )
+    is_visit = F.col("event").isNull()
     figures = (
-        with_event_clock(rows, "hour_start", slack=timedelta(hours=1))
-        .dropDuplicates()
+        feeds.first_arrivals(rows, "hour_start", slack=2 * HOUR)
         .groupBy("clock", "hour_start", "module_name")
-        .agg(F.count("event").alias("n_events"), F.count_if(F.col("event").isNull()).alias("n_orgs"))
+        .agg(F.count_if(~is_visit).alias("n_events"), F.count_if(is_visit).alias("n_orgs"))
         .drop("clock")
     )
-    stream = writer(figures, target, "hourly_usage", trigger).outputMode("update")
-    return [stream.foreachBatch(_table(deliveries.sparkSession, target).commit).start()]
+    upsert = _table(deliveries.sparkSession, target).sink
+    return [feeds.start_stream(figures, target, "hourly_usage", trigger, upsert)]
 
 
 def read_hourly_usage(spark: SparkSession, target: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Runs independent Spark actions side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_THREADS = 8
 
-def in_parallel(spark: SparkSession, action: Callable, items: Iterable, width: int = 5) -> list:
-    """``action(item)`` for each item, in order. Job groups and tags carry over to the threads."""
-    with ThreadPoolExecutor(width) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The result of each action, in order. Job groups and tags carry over to the threads."""
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [result.result() for result in pending]
