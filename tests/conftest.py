@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.samples import messy_tables, write_tables
 from trialmetry.session import build_session
 
 
@@ -25,3 +26,14 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    """A folder of small tables full of nulls, copies, odd text and boundary cases."""
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture
+def target(tmp_path):
+    return str(tmp_path / "target")
