@@ -116,7 +116,9 @@ ODD_NAMES = [
     'Report."Hours, weekly".Opened',
     "back`tick.and\\slash'${spark.master}%_",
     "two\nlines",
-    "#7:hash",
+    "#hash",
+    "7:engagement_tier",
+    "engagement_tier",
     "null",
     "Übergabe.～",
     "Übergabe.\U0001f600",

@@ -10,13 +10,13 @@ from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, fetch
-from tests.samples import ODD_NAMES, csv_line, event_frame, seven_trials
+from tests.samples import G1, ODD_NAMES, csv_line, event_frame, seven_trials
 from trialmetry.jobs import ingest
 from trialmetry.operators.cleaning import clean_events, org_events
 from trialmetry.operators.feature_matrix import matrix_cells
 from trialmetry.plans.ingest import ingest_event_csv
 from trialmetry.schemas import EXPORT_LINES
-from trialmetry.sources import raw_csv
+from trialmetry.sources import exports, raw_csv
 from trialmetry.sources.local import small_frame
 
 
@@ -105,3 +105,15 @@ def test_matrix_header_keeps_any_activity_name(spark, target):
     ingest.export_feature_matrix(org_events(event_frame(spark, seven_trials())), target)
     matrix = ingest.export_feature_matrix(org_events(event_frame(spark, rows)), target)
     assert_rows(matrix_cells(matrix), [("org", name, 1) for name in AWKWARD])
+
+
+def test_exports_written_by_pandas_are_read_too(spark, tmp_path, target):
+    events = org_events(event_frame(spark, seven_trials()))
+    matrix = ingest.export_feature_matrix(events, target)
+    assert G1 in matrix.columns
+    for rows, read in ((events, exports.read_clean_events), (matrix, exports.read_feature_matrix)):
+        table = rows.toArrow().to_pandas().rename(columns={"organization_id": "ORGANIZATION_ID"})
+        file = str(tmp_path / f"{read.__name__}.csv")
+        table.to_csv(file, index=False)
+        assert read(spark, file).dtypes == rows.dtypes
+        assert_rows(read(spark, file), rows)

@@ -252,6 +252,20 @@ def test_early_scores_rank_later_trials_and_are_calibrated(run, data_root):
     assert np.mean(scores) == pytest.approx(training_rate, abs=0.05)
 
 
+def test_calibration_counts_finished_trials_by_band(run, messy_dir):
+    ended = "SELECT organization_id, converted FROM orgs WHERE trial_end <= TIMESTAMP '2024-05-01'"
+    outcomes, bands = dict(from_log(messy_dir, ended)), defaultdict(list)
+    for org, _, score in run("early_conversion_scores", messy_dir):
+        if org in outcomes:
+            bands[int(score * 10) / 10].append((score, outcomes[org]))
+    expected = [
+        (band, len(trials), sum(y for _, y in trials), *np.mean(trials, axis=0))
+        for band, trials in bands.items()
+    ]
+    assert len(expected) > 1
+    assert_rows(run("early_score_calibration", messy_dir), expected)
+
+
 def test_early_scores_ignore_a_trials_outcome_and_later_events(spark):
     past = [r for n in range(1, 9) for r in trial(f"o{n}", {G1: range(n)}, converts=n // 5 or None)]
     plain = trial("plain", {G1: [0, 7]}, TRAINING_SPLIT)

@@ -1,5 +1,6 @@
 """Publishing tables safely, and restarting a build."""
 
+import os
 import uuid
 from pathlib import Path
 from unittest import mock
@@ -47,6 +48,13 @@ def test_a_new_build_replaces_the_table_while_its_readers_finish(spark, publish,
     assert_rows(first, [("old",)])
 
 
+def test_a_relative_root_with_odd_characters(spark, target, prefix):
+    root = os.path.relpath(f"{target}/it's 100%20 odd")
+    for value in ("created", "moved"):
+        rows = small_frame(spark, [(value,)], "id string")
+        assert_rows(Warehouse(spark, root, prefix).publish("marts.t", rows), rows)
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, publish, prefix):
     spark.sql(f"CREATE SCHEMA {prefix}marts")
     spark.range(1).write.saveAsTable(f"{prefix}marts.t")

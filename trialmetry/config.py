@@ -5,6 +5,7 @@ Operators take these as arguments, so another product only has to supply its own
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 
 @dataclass(frozen=True)
@@ -115,6 +116,9 @@ EXTRA_COUNTERS = {
     "shift_assignments_changed": "Scheduling.Shift.AssignmentChanged",
 }
 
+# The longest that a delivery may take and still count as on time in the live jobs.
+MAX_DELAY = timedelta(hours=72)
+
 # Engagement tiers as the activation mart and as the analyses label them.
 MART_TIERS = Tiers(((1, 1, "Minimal"), (2, 3, "Low"), (4, 6, "Medium")), otherwise="High")
 ANALYSIS_TIERS = Tiers(

@@ -71,7 +71,8 @@ class ActivityCounts:
 
     def start(self) -> None:
         """Write the counts of the history, unless they are stored already."""
-        self._counts.commit(self._totals(self._tallies(org_events(self._history), added=0)), 0)
+        counts = self._tally(org_events(self._history))
+        self._counts.commit(counts.withColumn("added_events", F.lit(0).cast("long")), 0)
 
     def upsert(self, feed: DataFrame) -> None:
         """Add the feed's unseen events to the counts, writing only the rows that change."""
@@ -93,35 +94,33 @@ class ActivityCounts:
     def _count_accepted(self) -> None:
         """Fold in the batch of accepted events that the counts do not reflect yet, if any."""
         batch = self._counts.next_batch()
-        if batch in self._accepted.batches():
-            fresh = self._tallies(self._accepted.scan([batch]), added=1)
-            merged = self._totals(
-                self._counts.read().unionByName(fresh, allowMissingColumns=True)
+        if not self._accepted.holds(batch):
+            return
+        events = self._accepted.scan([batch])
+        stored = narrowed_to(self._counts.read(), events, [ORG, ACTIVITY])
+        added = self._tally(events).withColumns(
+            {"added_events": F.col("event_count"), "changed": F.lit(True)}
+        )
+        merged = (
+            added.unionByName(stored, allowMissingColumns=True)
+            .groupBy(ORG, ACTIVITY)
+            .agg(
+                F.sum("event_count").alias("event_count"),
+                F.min("first_event_ts").alias("first_event_ts"),
+                F.max("last_event_ts").alias("last_event_ts"),
+                F.sum("added_events").alias("added_events"),
+                F.max("changed").alias("changed"),
             )
-            self._counts.commit(merged, batch)
-
-    @staticmethod
-    def _tallies(events: DataFrame, added: int) -> DataFrame:
-        return events.select(
-            ORG,
-            ACTIVITY,
-            F.lit(1).alias("event_count"),
-            F.col("event_ts").alias("first_event_ts"),
-            F.col("event_ts").alias("last_event_ts"),
-            F.lit(added).alias("added_events"),
-            F.lit(True).alias("touched"),
         )
+        self._counts.commit(merged.where("changed").drop("changed"), batch)
 
     @staticmethod
-    def _totals(tallies: DataFrame) -> DataFrame:
-        totals = tallies.groupBy(ORG, ACTIVITY).agg(
-            F.sum("event_count").alias("event_count"),
-            F.min("first_event_ts").alias("first_event_ts"),
-            F.max("last_event_ts").alias("last_event_ts"),
-            F.sum("added_events").alias("added_events"),
-            F.max("touched").alias("touched"),
+    def _tally(events: DataFrame) -> DataFrame:
+        return events.groupBy(ORG, ACTIVITY).agg(
+            F.count("*").alias("event_count"),
+            F.min("event_ts").alias("first_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
         )
-        return totals.where("touched").drop("touched")
 
 
 class OrganisationTable:

@@ -113,11 +113,36 @@ def _log_odds(successes: int, trials: int) -> float | None:
     return math.log(successes / (trials - successes))
 
 
+def _scored_trials(events: DataFrame, split: datetime) -> DataFrame:
+    maps = checkpointed(count_maps(events, in_first_week()))
+    score = FirstWeekModel.train(maps, before=split).score(count_of, F.col("total_events"))
+    return maps.where(F.col("trial_start") >= moment(split)).withColumn("score", score)
+
+
 def early_scores(events: DataFrame, split: datetime) -> DataFrame:
     """Score the trials that started at or after ``split``, learning only from earlier ones."""
-    maps = checkpointed(count_maps(events, in_first_week()))
-    model = FirstWeekModel.train(maps, before=split)
-    volume = F.col("total_events")
-    return maps.where(F.col("trial_start") >= moment(split)).select(
-        ORG, volume.alias("first_week_events"), model.score(count_of, volume).alias("score")
+    volume = F.col("total_events").alias("first_week_events")
+    return _scored_trials(events, split).select(ORG, volume, "score")
+
+
+def score_calibration(
+    events: DataFrame, split: datetime, as_of: datetime, bands: int = 10
+) -> DataFrame:
+    """A backtest of ``early_scores``: predicted against actual conversion, per band of scores.
+
+    Only trials that had ended by ``as_of`` count, since running ones have had no fair chance yet.
+    """
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1))
+    n_converted = F.count_if("converted")
+    return (
+        _scored_trials(events, split)
+        .where((F.col("trial_end") <= moment(as_of)) & F.col("score").isNotNull())
+        .groupBy((band / bands).alias("min_score"))
+        .agg(
+            F.count("*").alias("n_orgs"),
+            n_converted.alias("n_converted"),
+            F.avg("score").alias("mean_score"),
+            (n_converted / F.count("*")).alias("conv_rate"),
+        )
+        .orderBy("min_score")
     )

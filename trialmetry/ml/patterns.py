@@ -12,7 +12,7 @@ from trialmetry.sources.folders import checkpointed
 from trialmetry.sources.local import small_frame
 
 # PrefixSpan keeps splitting the work across the cluster until a task's share is this small.
-MAX_ITEMS_PER_TASK = 4_000_000
+MAX_ITEMS_PER_TASK = 1_000_000
 
 
 def _min_support(n_rows: int, min_orgs: int, min_share: float) -> float | None:

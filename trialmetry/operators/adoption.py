@@ -37,6 +37,7 @@ def conversion_by_activity(usage: DataFrame, min_orgs: int = 10) -> DataFrame:
             users.overall_rate.alias("baseline_rate"),
             (users.rate > users.overall_rate).alias("above_baseline"),
         )
+        .orderBy(F.desc("conv_rate"), ACTIVITY)
     )
 
 
@@ -51,7 +52,8 @@ def module_adoption(usage: DataFrame, rules: ModuleRules) -> DataFrame:
     )
     users = users_against_rest()
     rest_rate = F.zeroifnull(users.other_rate)
-    return audiences(module_usage, "module_name").select(
+    modules = audiences(module_usage, "module_name").orderBy(users.size.desc(), "module_name")
+    return modules.select(
         "module_name",
         users.size.alias("n_orgs_using"),
         users.share.alias("adoption"),

@@ -44,11 +44,14 @@ def headline_kpis(profiles: DataFrame) -> DataFrame:
 
 
 def _conversion_by(profiles: DataFrame, segment: str) -> DataFrame:
+    """One row per segment. They are few, so one task sorts them without another shuffle."""
     return (
         profiles.dropna(subset=segment)
         .groupBy(segment)
         .agg(F.count("*").alias("n_orgs"), F.count_if("converted").alias("n_converted"))
         .withColumn("conv_rate", F.col("n_converted") / F.col("n_orgs"))
+        .coalesce(1)
+        .orderBy(segment)
     )
 
 

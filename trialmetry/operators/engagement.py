@@ -27,6 +27,7 @@ def daily_engagement(daily: DataFrame) -> DataFrame:
         .agg(F.sum("event_count").alias("event_count"), F.count_if("counts_org").alias("n_orgs"))
         .select("converted", "trial_day", "event_count", per_org.alias("events_per_org"))
         .dropna(subset="trial_day")
+        .orderBy("converted", "trial_day")
     )
 
 

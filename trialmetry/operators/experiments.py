@@ -5,20 +5,51 @@ from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goals
 from trialmetry.functions.reports import as_rows
-from trialmetry.functions.stats import TwoByTwo
+from trialmetry.functions.stats import TwoByTwo, chi_squared_tail
 from trialmetry.schemas import ORG
 
 CONTROL = "control"
+# Arms this unequal are taken for a broken split rather than for chance.
+MISMATCH_LEVEL = 0.001
 
 
-def experiment_members(assignments: DataFrame) -> DataFrame:
-    """One row per organisation and experiment, leaving out those shown more than one arm."""
+def _assigned(assignments: DataFrame) -> DataFrame:
+    """One row per organisation and experiment; ``arm`` is null if it was shown more than one."""
     return (
         assignments.dropna(subset=[ORG, "experiment", "arm"])
         .groupBy(ORG, "experiment")
-        .agg(F.min("arm").alias("arm"), F.max("arm").alias("last_arm"))
-        .where(F.col("arm") == F.col("last_arm"))
-        .drop("last_arm")
+        .agg(F.when(F.min("arm") == F.max("arm"), F.min("arm")).alias("arm"))
+    )
+
+
+def experiment_members(assignments: DataFrame) -> DataFrame:
+    """One row per organisation and experiment, leaving out those shown more than one arm."""
+    return _assigned(assignments).dropna(subset="arm")
+
+
+def assignment_audit(assignments: DataFrame) -> DataFrame:
+    """Per experiment: organisations shown several arms, and a test that the arms are equally large.
+
+    A sample ratio mismatch means that the arms were not filled at random, in which case a readout
+    may only show who was put where.
+    """
+    size = F.when(F.col("arm").isNotNull(), F.col("count"))
+    n_arms, n_members = F.count(size), F.zeroifnull(F.sum(size))
+    chi2 = F.when(n_arms > 1, n_arms * F.var_pop(size) / F.avg(size))
+    return (
+        _assigned(assignments)
+        .groupBy("experiment", "arm")
+        .count()
+        .groupBy("experiment")
+        .agg(
+            n_arms.alias("n_arms"),
+            n_members.alias("n_members"),
+            (F.sum("count") - n_members).alias("n_in_several_arms"),
+            F.min(size).alias("smallest_arm"),
+            F.max(size).alias("largest_arm"),
+            chi_squared_tail(chi2, n_arms - 1).alias("p_value"),
+        )
+        .withColumn("ratio_mismatch", F.coalesce(F.col("p_value") < MISMATCH_LEVEL, F.lit(False)))
     )
 
 

@@ -1,11 +1,12 @@
-"""The wide feature matrix: each organisation's profile and one count column per activity.
+"""The wide feature matrix: each organisation's profile, with one count column per activity.
 
-A count column is named ``POSITION:ACTIVITY``. The position keeps names apart that differ only in
-letter case, and keeps an activity called ``converted`` from shadowing that column.
+The count columns stand between ``trial_active_days`` and ``engagement_tier`` and are named after
+their activities. A name that Spark could confuse with another column, such as one that differs
+only in letter case, is written as ``POSITION:NAME`` instead.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,8 @@ from trialmetry.sources.local import collect_small
 # Spark's own limit for pivots. The long tables have no limit on the number of activities.
 MAX_ACTIVITIES = 10_000
 
-_COUNT_COLUMN = re.compile(r"\d+:(.*)", re.DOTALL)
-
-
-def column_activity(column: str) -> str | None:
-    """The activity that a column of the matrix counts, or ``None`` for any other column."""
-    match = _COUNT_COLUMN.fullmatch(column)
-    return match and match[1]
+_BEFORE_COUNTS, _AFTER_COUNTS = "trial_active_days", "engagement_tier"
+_POSITION = re.compile(r"\A[0-9]+:")
 
 
 def count_maps(events: DataFrame, counted: Column | None = None) -> DataFrame:
@@ -63,26 +59,52 @@ def activity_catalogue(maps: DataFrame) -> dict[str, int]:
     return dict(sorted(collect_small(users, MAX_ACTIVITIES, "distinct activities")))
 
 
+def sparse_usage(maps: DataFrame) -> DataFrame:
+    """The ``count_maps`` as a ``usage`` frame; an organisation without any keeps a null row."""
+    entries = F.posexplode_outer("counts").alias("position", ACTIVITY, "event_count")
+    return (
+        maps.select(ORG, has_converted().alias("converted"), entries)
+        .withColumn("counts_org", F.zeroifnull("position") == 0)
+        .drop("position")
+    )
+
+
+def _column_names(activities: Sequence[str], reserved: Sequence[str]) -> Iterator[str]:
+    taken = {"", *(name.lower() for name in reserved)}
+    for position, activity in enumerate(activities, 1):
+        plain = activity.isascii() and not _POSITION.match(activity)
+        yield activity if plain and activity.lower() not in taken else f"{position}:{activity}"
+        taken.add(activity.lower())
+
+
 def feature_matrix(maps: DataFrame, activities: Sequence[str], goals: Goals = GOALS) -> DataFrame:
-    """The profile of each organisation, followed by a zero-filled column for each activity."""
+    """The profile of each organisation, with a zero-filled column for each activity."""
     flags = {goal.flag: count_of(goal.activity) >= goal.min_events for goal in goals}
+    profiles = maps.withColumns(flags).select(*profile_columns(goals), "counts")
+    names = profiles.columns[:-1]
     cells = (
-        count_of(activity).alias(f"{position}:{activity}")
-        for position, activity in enumerate(activities, 1)
+        count_of(activity).alias(name)
+        for activity, name in zip(activities, _column_names(activities, names))
     )
-    return maps.withColumns(flags).select(*profile_columns(goals), *cells)
+    split = names.index(_AFTER_COUNTS)
+    return profiles.select(*names[:split], *cells, *names[split:])
+
+
+def count_columns(header: Sequence[str]) -> dict[str, str]:
+    """The count columns among a matrix's column names, each with the activity that it counts."""
+    columns = header[header.index(_BEFORE_COUNTS) + 1 : header.index(_AFTER_COUNTS)]
+    return {column: _POSITION.sub("", column) for column in columns}
 
 
 def matrix_profiles(matrix: DataFrame) -> DataFrame:
     """The matrix without its count columns."""
-    return matrix.select(*(name for name in matrix.columns if column_activity(name) is None))
+    return matrix.drop(*count_columns(matrix.columns))
 
 
 def _cells(matrix: DataFrame) -> Column:
     cells = (
-        F.struct(F.lit(activity).alias(ACTIVITY), F.col(sql_name(name)).alias("event_count"))
-        for name in matrix.columns
-        if (activity := column_activity(name)) is not None
+        F.struct(F.lit(activity).alias(ACTIVITY), F.col(sql_name(column)).alias("event_count"))
+        for column, activity in count_columns(matrix.columns).items()
     )
     return F.array(*cells).cast(f"array<struct<{ACTIVITY} string, event_count bigint>>")
 
@@ -92,16 +114,6 @@ def matrix_cells(matrix: DataFrame) -> DataFrame:
     return matrix.select(ORG, F.inline(_cells(matrix)))
 
 
-def sparse_usage(maps: DataFrame) -> DataFrame:
-    """The ``count_maps`` as a ``usage`` frame; an organisation without any keeps a null row."""
-    entries = F.posexplode_outer("counts").alias("position", ACTIVITY, "event_count")
-    return (
-        maps.select(ORG, has_converted().alias("converted"), entries)
-        .withColumn("counts_org", F.zeroifnull("position") == 0)
-        .drop("position")
-    )
-
-
 def matrix_usage(matrix: DataFrame) -> DataFrame:
     """The non-zero cells of the matrix as a ``usage`` frame."""
     used = F.filter(_cells(matrix), lambda cell: cell.event_count > 0)

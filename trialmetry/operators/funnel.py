@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goals
@@ -16,7 +16,7 @@ from trialmetry.functions.goals import (
 )
 from trialmetry.functions.reports import as_rows, report_total
 from trialmetry.functions.stats import percent
-from trialmetry.schemas import ORG
+from trialmetry.schemas import ACTIVITY, ORG
 
 
 def goal_completion(profiles: DataFrame, goals: Goals = GOALS) -> DataFrame:
@@ -47,6 +47,7 @@ def goals_completed_breakdown(profiles: DataFrame, goals: Goals = GOALS) -> Data
             (n_converted / n_orgs).alias("conv_rate"),
             (n_converted / n_orgs < baseline).alias("below_baseline"),
         )
+        .orderBy("goals_completed_n")
     )
 
 
@@ -76,6 +77,7 @@ def bottleneck_distribution(profiles: DataFrame, goals: Goals = GOALS) -> DataFr
         profiles.groupBy(bottleneck.alias("first_bottleneck"))
         .agg(F.count("*").alias("n_orgs"))
         .withColumn("pct", percent(F.col("n_orgs"), report_total("n_orgs")))
+        .orderBy(F.desc("n_orgs"), "first_bottleneck")
     )
 
 
@@ -85,8 +87,8 @@ def in_window_activation(
     """Goal completion when only events inside the trial, or in its first days, count."""
     windows = {"n_any_time": None, "n_within_trial": F.col("event_within_trial")}
     windows |= {f"n_first_{n}_days": F.col("days_into_trial").between(0, n) for n in first_days}
-    flags = events.where(F.col("activity_name").isin([goal.activity for goal in goals]))
-    flags = flags.groupBy(ORG).agg(
+    goal_events = events.where(F.col(ACTIVITY).isin([goal.activity for goal in goals]))
+    flags = goal_events.groupBy(ORG).agg(
         *(
             goal_met(goal, counted).alias(f"{window}_{goal.number}")
             for window, counted in windows.items()
@@ -94,7 +96,7 @@ def in_window_activation(
         )
     )
 
-    def n_meeting(required: Goals, window: str):
+    def n_meeting(required: Goals, window: str) -> Column:
         return F.count_if(all_met([F.col(f"{window}_{goal.number}") for goal in required]))
 
     lines = {f"G{goal.number}": [goal] for goal in goals} | {f"All {len(goals)}": goals}

@@ -34,9 +34,8 @@ def activity_correlation(usage: DataFrame) -> DataFrame:
     inputs = ("n_all", "n_all_converted", "total", "total_converted", "total_of_squares")
     r = stats.point_biserial(*map(F.col, inputs))
     p_value = stats.correlation_p_value(F.col("correlation"), F.col("n_all"))
-    return _with_verdict(
-        sums.withColumn("correlation", r).select(ACTIVITY, "correlation", p_value.alias("p_value"))
-    )
+    ranked = sums.withColumn("correlation", r).orderBy(F.desc_nulls_last("correlation"), ACTIVITY)
+    return _with_verdict(ranked.select(ACTIVITY, "correlation", p_value.alias("p_value")))
 
 
 def activity_chi_squared(usage: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from trialmetry.jobs.conversion_report import cross_validate
 from trialmetry.ml import causal, forest, logistic, recommendations, segments, uplift
 from trialmetry.ml.examples import Examples
 from trialmetry.operators.feature_matrix import count_maps
-from trialmetry.plans.inputs import TRAINING_SPLIT, load_events, output_folder
+from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT, load_events, output_folder
 from trialmetry.sources.tables import Tables
 
 
@@ -40,6 +40,16 @@ def early_conversion_scores(
     return logistic.early_scores(load_events(spark, data_dir), split)
 
 
+def early_score_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    split: datetime = TRAINING_SPLIT,
+    as_of: datetime = EXPORTED_AT,
+) -> DataFrame:
+    """Whether first-week scores came true: predicted and actual conversion of finished trials."""
+    return logistic.score_calibration(load_events(spark, data_dir), split, as_of)
+
+
 def org_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four usage segments learned from the activity mix."""
     return segments.usage_clusters(_examples(spark, data_dir))

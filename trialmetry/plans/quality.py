@@ -1,9 +1,9 @@
-"""Audits of the event log."""
+"""Audits of the event log and of the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmetry.operators import quality
-from trialmetry.operators.cleaning import clean_events
+from trialmetry.operators import feed_quality, quality
+from trialmetry.operators.cleaning import clean_events, org_events
 from trialmetry.plans import sql_parts as sql
 from trialmetry.sources import raw_csv
 from trialmetry.sources.tables import Tables
@@ -128,3 +128,45 @@ WITH {sql.LOG}
 SELECT count(*) AS n_rows, 10 AS n_columns, count(DISTINCT organization_id) AS n_orgs,
        count(DISTINCT activity_name) AS n_activities
 FROM clean"""
+
+
+def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late deliveries arrive each day, and so how many the live jobs set aside."""
+    return feed_quality.lateness_report(Tables(spark, data_dir).event_deliveries())
+
+
+FEED_LATENESS_REPORT_SQL = """
+SELECT received_at::DATE AS received_on, count(*) AS n_deliveries,
+       count(*) FILTER (received_at BETWEEN event_ts AND event_ts + INTERVAL 1 HOUR)
+           AS n_within_hour,
+       count(*) FILTER (received_at BETWEEN event_ts AND event_ts + INTERVAL 72 HOUR) AS n_on_time,
+       count(*) FILTER (received_at > event_ts + INTERVAL 72 HOUR) AS n_late,
+       count(*) FILTER (received_at < event_ts) AS n_early,
+       count(*) FILTER (event_ts IS NULL) AS n_untimed, n_on_time / n_deliveries AS on_time_share
+FROM event_deliveries GROUP BY received_on"""
+
+
+def attribute_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often live events carry other trial attributes than the account system held then."""
+    tables = Tables(spark, data_dir)
+    events = org_events(tables.event_deliveries())
+    return feed_quality.attribute_drift(events, tables.trial_updates())
+
+
+ATTRIBUTE_DRIFT_REPORT_SQL = f"""
+WITH live AS (
+    SELECT DISTINCT {sql.EVENT_COLUMNS} FROM event_deliveries
+    WHERE organization_id IS NOT NULL AND event_ts IS NOT NULL),
+paired AS (
+    SELECT *, (SELECT u FROM trial_updates u
+               WHERE u.organization_id = live.organization_id AND updated_at <= event_ts
+               ORDER BY updated_at DESC, update_id DESC LIMIT 1) AS account
+    FROM live)
+SELECT event_ts::DATE AS event_date, count(*) AS n_events, count(account) AS n_compared,
+       count(account) FILTER (converted IS DISTINCT FROM account.converted) AS n_other_converted,
+       count(account) FILTER (converted_at IS DISTINCT FROM account.converted_at)
+           AS n_other_converted_at,
+       count(account) FILTER (trial_start IS DISTINCT FROM account.trial_start)
+           AS n_other_trial_start,
+       count(account) FILTER (trial_end IS DISTINCT FROM account.trial_end) AS n_other_trial_end
+FROM paired GROUP BY event_date"""

@@ -62,7 +62,7 @@ cells AS (
            count(*) FILTER (n = 0 AND NOT converted) AS d
     FROM dense GROUP BY ALL)
 SELECT activity_name, a AS used_converted, b AS used_not_converted, c AS unused_converted,
-       d AS unused_not_converted, chi2, {sql.CHI2_TAIL} AS p_value, p_value < 0.05 AS significant
+       d AS unused_not_converted, chi2, {sql.chi2_tail()} AS p_value, p_value < 0.05 AS significant
 FROM (SELECT *, {sql.YATES} AS chi2 FROM cells) WHERE chi2 IS NOT NULL"""
 
 
@@ -110,7 +110,7 @@ cells AS (
     FROM goals LEFT JOIN flags USING (goal_no) GROUP BY ALL)
 SELECT goal_no, a + b AS n_achieved, (a + b) / nullif(a + b + c + d, 0) AS completion_rate,
        a / nullif(a + b, 0) AS conv_achieved, c / nullif(c + d, 0) AS conv_not,
-       {sql.CHI2_TAIL} AS p_value, p_value < 0.05 AS significant
+       {sql.chi2_tail()} AS p_value, p_value < 0.05 AS significant
 FROM (SELECT *, {sql.YATES} AS chi2 FROM cells)"""
 
 
@@ -146,5 +146,30 @@ cells AS (
       ON control.experiment = arms.experiment AND control.outcome = arms.outcome
      AND control.arm = 'control' AND arms.arm <> 'control')
 SELECT experiment, arm, outcome, a + b AS n_orgs, a AS n_success, a / (a + b) AS success_rate,
-       success_rate - c / (c + d) AS rate_diff, if(c IS NULL, NULL, {sql.CHI2_TAIL}) AS p_value
+       success_rate - c / (c + d) AS rate_diff, if(c IS NULL, NULL, {sql.chi2_tail()}) AS p_value
 FROM (SELECT *, {sql.YATES} AS chi2 FROM cells)"""
+
+
+def experiment_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each A/B test can be trusted: mixed exposure and unequal arms."""
+    return experiments.assignment_audit(Tables(spark, data_dir).experiment_assignments())
+
+
+EXPERIMENT_ASSIGNMENT_AUDIT_SQL = f"""
+WITH shown AS (
+    SELECT organization_id, experiment, list(DISTINCT arm) AS arms FROM experiment_assignments
+    WHERE organization_id IS NOT NULL AND experiment IS NOT NULL AND arm IS NOT NULL GROUP BY ALL),
+splits AS (
+    SELECT experiment, count(*) FILTER (len(arms) = 1) AS n_members,
+           count(*) FILTER (len(arms) > 1) AS n_in_several_arms,
+           coalesce(map_values(histogram(arms[1]) FILTER (len(arms) = 1))::BIGINT[], []) AS sizes
+    FROM shown GROUP BY experiment),
+tested AS (
+    SELECT *,
+           list_sum([pow(n - n_members / len(sizes), 2) FOR n IN sizes]) / list_avg(sizes) AS chi2
+    FROM splits)
+SELECT experiment, len(sizes) AS n_arms, n_members, n_in_several_arms,
+       list_min(sizes) AS smallest_arm, list_max(sizes) AS largest_arm,
+       if(n_arms > 1, {sql.chi2_tail("len(sizes) - 1")}, NULL) AS p_value,
+       coalesce(p_value < 0.001, false) AS ratio_mismatch
+FROM tested"""

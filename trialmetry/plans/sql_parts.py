@@ -63,15 +63,18 @@ def first_module(rule_set: str, activity: str) -> str:
                 WHERE rule_set = '{rule_set}' AND {matches(activity)})"""
 
 
+def chi2_tail(degrees: str = "1") -> str:
+    """The upper tail of the column ``chi2``, by the series of the incomplete gamma function."""
+    power = f"(k + ({degrees}) / 2)"
+    return f"""CASE WHEN chi2 > 0 THEN greatest(0, 1 - list_sum(
+        [exp({power} * ln(chi2 / 2) - chi2 / 2 - lgamma({power} + 1))
+         FOR k IN range(ceil(chi2)::BIGINT + 200)])) ELSE 1 END"""
+
+
 # Yates' statistic of the columns a, b, c and d; null if a margin is empty.
 YATES = """(a + b + c + d) * pow(greatest(abs(a * d - b * c) - (a + b + c + d) / 2, 0), 2)
            / nullif((a + b)::DOUBLE * (c + d) * (a + c) * (b + d), 0)"""
 
-# The upper tail of the column chi2 at one degree of freedom, by the incomplete gamma series.
-CHI2_TAIL = """CASE WHEN chi2 > 0 THEN greatest(0, 1 - list_sum(
-        [exp((k + 0.5) * ln(chi2 / 2) - chi2 / 2 - lgamma(k + 1.5))
-         FOR k IN range(ceil(chi2)::BIGINT + 200)])) ELSE 1 END"""
-
 GOALS = """goals(goal_no, activity_name, k, title) AS (VALUES
     (1, 'Scheduling.Shift.Created', 3, 'Core Scheduling'),
     (2, 'Mobile.Schedule.Loaded', 3, 'Schedule Visibility'),

@@ -12,6 +12,7 @@ DEFAULTS = {
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -21,7 +22,12 @@ def build_session(
     builder = SparkSession.builder.appName("trialmetry")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    # Spark's default of 200 shuffle partitions mostly adds overhead on a single machine.
+    if context.master.startswith("local") and not context.getConf().contains(_PARTITIONS):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 @contextmanager

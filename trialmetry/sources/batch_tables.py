@@ -94,9 +94,13 @@ class UpsertTable(AppendTable):
         return self._newest(rows) if len(batches) > 1 else rows.drop(BATCH)
 
     def _needed(self, as_of: int | None) -> list[int]:
-        batches = [batch for batch in self.batches() if as_of is None or batch <= as_of]
-        snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
-        return [batch for batch in batches if batch >= snapshot]
+        last = self.next_batch() - 1 if as_of is None else as_of
+        needed = []
+        for batch in filter(self.holds, range(last, -1, -1)):
+            needed.append(batch)
+            if batch % self.snapshot_every == 0:
+                break
+        return needed
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trialmetry.functions.quoting import sql_string
 from trialmetry.operators.changes import narrowed_to
 from trialmetry.schemas import EVENT_COLUMNS, EVENTS
-from trialmetry.sources.folders import complete_children, mark_complete
+from trialmetry.sources.folders import absolute, complete_children, mark_complete
 
 
 class EventLog:
@@ -25,7 +25,7 @@ class EventLog:
         if layouts:
             buckets = int(layouts[0].removesuffix("-buckets"))
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        location = f"{folder}/{buckets}-buckets"
+        location = absolute(spark, f"{folder}/{buckets}-buckets")
         mark_complete(spark, location)
         self._spark = spark
         self._table = f"event_log_{hashlib.sha256(location.encode()).hexdigest()[:16]}"

@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampNTZType
 from trialmetry import schemas
 from trialmetry.functions.parsing import DOUBLED_QUOTES
 from trialmetry.functions.quoting import sql_name
-from trialmetry.operators.feature_matrix import column_activity
+from trialmetry.operators.feature_matrix import count_columns
 
 _DIALECT = {
     **DOUBLED_QUOTES,
@@ -24,7 +24,7 @@ _DIALECT = {
 # token is something else, so it gets two code points that Unicode reserves as never being text.
 _READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\ufdd0\ufdd1"}
 
-# The feature matrix's columns that are neither activity counts nor flags.
+# The feature matrix's columns that are neither activity counts, durations nor flags.
 _PROFILE_TYPES = {
     "organization_id": "string",
     "trial_start": "timestamp_ntz",
@@ -34,10 +34,10 @@ _PROFILE_TYPES = {
     "unique_acts": "bigint",
     "first_event_ts": "timestamp_ntz",
     "last_event_ts": "timestamp_ntz",
-    "days_to_convert": "int",
-    "trial_active_days": "int",
     "engagement_tier": "string",
 }
+# Whole numbers that can be missing, which other tools tend to write as 30.0.
+_DURATIONS = ("days_to_convert", "trial_active_days")
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
@@ -55,14 +55,11 @@ def read_clean_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN_EVENTS).options(**_READING).csv(folder)
 
 
-def _matrix_type(column: str) -> str:
-    if column_activity(column) is not None:
-        return "bigint"
-    return _PROFILE_TYPES.get(column, "boolean")
-
-
 def read_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The exported feature matrix with its types. Its header tells the activities and goals."""
-    header = spark.read.options(**_READING).csv(folder).columns
-    schema = ", ".join(f"{sql_name(column)} {_matrix_type(column)}" for column in header)
-    return spark.read.schema(schema).options(**_READING).csv(folder)
+    header = [schemas.ORG, *spark.read.options(**_READING).csv(folder).columns[1:]]
+    types = _PROFILE_TYPES | dict.fromkeys(_DURATIONS, "double")
+    types |= dict.fromkeys(count_columns(header), "bigint")
+    schema = ", ".join(f"{sql_name(column)} {types.get(column, 'boolean')}" for column in header)
+    matrix = spark.read.schema(schema).options(**_READING).csv(folder)
+    return matrix.withColumns({name: F.col(name).cast("int") for name in _DURATIONS})

@@ -48,6 +48,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, folder: str) -> str:
+    """The folder in full. The catalog would resolve a relative one against its own directory."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents if they are missing."""
     file_system, path = _locate(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.functions.quoting import sql_string
 from trialmetry.operators.quality import require_key
-from trialmetry.sources.folders import is_complete, mark_complete
+from trialmetry.sources.folders import absolute, is_complete, mark_complete
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Warehouse:
 
     def folder(self, table: str) -> str:
         """Where this build keeps ``schema.table``."""
-        return "/".join([self.root, *table.split("."), self.build_id])
+        return absolute(self.spark, "/".join([self.root, *table.split("."), self.build_id]))
 
     def publish(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Replace ``schema.table`` with ``rows``, unless ``key`` is null or repeated in them."""
@@ -52,7 +52,7 @@ class Warehouse:
 
     def _create_schema(self, table: str) -> None:
         schema = table.split(".")[0]
-        location = sql_string(f"{self.root}/{schema}")
+        location = sql_string(absolute(self.spark, f"{self.root}/{schema}"))
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.catalog_name(schema)} LOCATION {location}"
         )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trialmetry.config import MAX_DELAY
 from trialmetry.functions.times import epoch_micros, micros
 from trialmetry.operators.cleaning import attributed
 from trialmetry.schemas import ORG
 from trialmetry.streaming import feeds
-from trialmetry.streaming.feeds import CATCH_UP, MAX_DELAY, Trigger
+from trialmetry.streaming.feeds import CATCH_UP, Trigger
 
 _ALERTS = (
     "organization_id string, quiet_since timestamp_ntz, spell_start timestamp_ntz, n_moments bigint"

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trialmetry.config import MAX_DELAY
 from trialmetry.functions.times import epoch_micros, micros, micros_between
 from trialmetry.schemas import EVENT_COLUMNS
 from trialmetry.session import temporary_settings
@@ -17,8 +18,6 @@ from trialmetry.session import temporary_settings
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
-MAX_DELAY = timedelta(hours=72)
-
 # Expired deduplication state can wait for the next batch with data; it emits nothing.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # A query copies the session's settings as it starts, so only one may start at a time.

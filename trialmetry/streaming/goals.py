@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trialmetry import schemas
 from trialmetry.config import GOALS, Goals
 from trialmetry.functions.goals import all_met, funnel_stage, goal_met, number_met
+from trialmetry.operators.changes import narrowed_to
 from trialmetry.operators.cleaning import attributed
 from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
 from trialmetry.sources.batch_tables import AppendTable, UpsertTable
@@ -81,7 +82,8 @@ def start_goal_progress(
 
     def update(rows: DataFrame, batch: int) -> None:
         progress = _progress(rows.sparkSession, target)
-        progress.commit(_advance(progress.read(as_of=batch - 1), rows, batch, goals), batch)
+        stored = narrowed_to(progress.read(as_of=batch - 1), rows, [ORG])
+        progress.commit(_advance(stored, rows, batch, goals), batch)
         activated = progress.scan([batch]).where(F.col("activated_in_batch") == batch)
         _notices(rows.sparkSession, target).commit(activated.select(ORG, "activated_at"), batch)
 
