@@ -1,5 +1,6 @@
 """Stored tables stay right through stops, replays and feeds that arrive out of order."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -49,6 +50,18 @@ def test_weekly_loads_resume_and_replay(spark, messy_dir, target):
     assert_rows(stored, fetch(messy_dir, union))
 
 
+def test_files_left_by_a_killed_merge_never_enter_the_log(spark, tmp_path):
+    load = event_frame(spark, trial("a", {G1: [0, 1, 2]}))
+    EventLog(spark, str(tmp_path / "finished"), buckets=2).merge(load, None)
+    # What a merge leaves behind if its tasks finish but the process dies before the job commits.
+    leftovers = tmp_path / "killed/2-buckets/_temporary/0/task_0001_m_000000"
+    shutil.copytree(tmp_path / "finished/2-buckets", leftovers)
+
+    log = EventLog(spark, str(tmp_path / "killed"), buckets=2)
+    log.merge(load, None)
+    assert_rows(log.read().drop("load_week"), load)
+
+
 def test_counts_survive_a_stop_and_overlapping_feeds(spark, messy_dir, target):
     tables = Tables(spark, messy_dir)
     feed, counts = tables.event_deliveries(), ActivityCounts(tables.trial_events(), target)

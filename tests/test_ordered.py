@@ -80,7 +80,7 @@ def test_strict_funnel(spark, width):
             passed = times[goal.min_events - 1]
             expected.append((org, goal.number, passed))
     assert {stage for _, stage, _ in expected} == {1, 2, 3, 4, 5}
-    result = stages_passed(small_frame(spark, rows, STEPS), block_width=width)
+    result = stages_passed(small_frame(spark, rows, STEPS), width=width)
     assert_rows(result.drop("micros_taken"), expected)
 
 

@@ -1,6 +1,7 @@
 """Jobs that bring stored tables up to date from the feeds instead of rebuilding them.
 
 Each can be stopped and repeated at any point, and applying the same feed twice changes nothing.
+A table takes one writer at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,7 +180,7 @@ class ActivationStatus:
 
     def start(self, history: DataFrame) -> None:
         """Write the status of every organisation in the log, unless it is stored already."""
-        self._rows.commit(self._status(history).hint("rebalance", "month"), 0)
+        self._rows.commit(self._status(history), 0)
         months = self._rows.scan([0]).select("month", F.col(BATCH).alias("current_batch"))
         self._months.commit(months.distinct(), 0)
 
@@ -194,7 +195,7 @@ class ActivationStatus:
         months = [row.month for row in collect_small(affected.distinct(), MAX_PERIODS, "months")]
         kept = stored.where(F.col("month").isin(months)).join(touched, ORG, "left_anti")
         batch = self._rows.next_batch()
-        self._rows.commit(kept.unionByName(fresh).hint("rebalance", "month"), batch)
+        self._rows.commit(kept.unionByName(fresh), batch)
         switch = small_frame(self._spark, [(month, batch) for month in months], self._MONTHS)
         self._months.commit(switch.coalesce(1), self._months.next_batch())
 

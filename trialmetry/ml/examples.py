@@ -52,8 +52,11 @@ class Examples:
         """Whether there are features and both outcomes occur."""
         return bool(self.users) and 0 < self.n_converted < self.n_orgs
 
-    def in_fixed_order(self, rows: DataFrame) -> DataFrame:
-        """Lay ``rows`` out by organisation alone, so that seeded sampling repeats anywhere."""
-        spread = min(8, math.ceil(self.n_orgs / 1_500))
-        partitions = max(1, spread, math.ceil(self.n_orgs / ROWS_PER_PARTITION))
+    def in_fixed_order(self, rows: DataFrame, spread: int = 1) -> DataFrame:
+        """Lay ``rows`` out by organisation alone, so that seeded sampling repeats anywhere.
+
+        Even a few thousand rows go to as many as ``spread`` partitions, for fits that are costly.
+        """
+        at_least = max(1, min(spread, self.n_orgs // 1_000))
+        partitions = max(at_least, math.ceil(self.n_orgs / ROWS_PER_PARTITION))
         return checkpointed(rows.repartition(partitions, ORG).sortWithinPartitions(ORG))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmetry.functions.times import moment
-from trialmetry.ml.examples import Examples, log_count_array
+from trialmetry.ml.examples import ROWS_PER_PARTITION, Examples, log_count_array
 from trialmetry.operators.feature_matrix import count_maps, count_of
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed, is_complete, mark_complete
@@ -30,9 +30,11 @@ def fit_logistic(
 ) -> tuple[float, list[float]]:
     """The intercept and weights of a ridge model on an array of features, taken as they are."""
     inputs = {"label": label.cast("double"), "features": array_to_vector(features)}
+    # Every iteration is a Spark job, so needless partitions would be paid for many times over.
+    compact = rows.coalesce(math.ceil(rows.count() / ROWS_PER_PARTITION))
     model = LogisticRegression(
         family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=1_000
-    ).fit(rows.withColumns(inputs))
+    ).fit(compact.withColumns(inputs))
     return model.intercept, model.coefficients.toArray().tolist()
 
 

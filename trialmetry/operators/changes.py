@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialmetry.functions.times import time_block
 from trialmetry.operators.cleaning import packed_events
-from trialmetry.operators.ordered import BLOCK_WIDTH, with_previous, with_running
+from trialmetry.operators.ordered import block_width, with_previous, with_running
 from trialmetry.schemas import ATTRIBUTES, EVENT_COLUMNS, ORG
 
 # Eight bytes each: 32 MB of keys.
@@ -57,7 +57,7 @@ def status_history(updates: DataFrame) -> DataFrame:
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
         .select(ORG, "valid_from", "state", F.lit(1).alias("versions"))
     )
-    block = time_block("valid_from", BLOCK_WIDTH)
+    block = time_block("valid_from", block_width(updates))
     versions = with_running(changes, [ORG], block, ["valid_from"], {"versions": F.sum}).select(
         ORG, F.col("running_versions").alias("version_no"), "state.*", "valid_from"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trialmetry.config import MAX_DELAY
 from trialmetry.functions.times import HOUR, micros, micros_between, time_block
-from trialmetry.operators.ordered import BLOCK_WIDTH, with_running
+from trialmetry.operators.ordered import block_width, with_running
 from trialmetry.schemas import ATTRIBUTES, ORG
 
 
@@ -45,7 +45,7 @@ def with_account_state(events: DataFrame, updates: DataFrame) -> DataFrame:
         .unionByName(states.distinct(), allowMissingColumns=True)
         .withColumn("is_event", F.col("state").isNull())
     )
-    block = time_block("event_ts", BLOCK_WIDTH)
+    block = time_block("event_ts", block_width(events))
     return (
         with_running(timeline, [ORG], block, ["event_ts", "is_event"], {"state": F.max})
         .where("is_event")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trialmetry.functions.reports import as_rows
 from trialmetry.functions.times import interval, time_block
-from trialmetry.operators.ordered import BLOCK_WIDTH, with_running
+from trialmetry.operators.ordered import block_width, with_running
 from trialmetry.schemas import ACTIVITY, ORG
 
 
@@ -51,7 +51,7 @@ def usage_before_conversion(
     measures = {"events": F.sum, "recent": F.sum, "event_ts": F.max}
     # At equal times a reading comes first, so it sees only what happened strictly before it.
     readings = with_running(
-        timeline, [ORG], time_block("at", BLOCK_WIDTH), ["at", "is_usage"], measures
+        timeline, [ORG], time_block("at", block_width(events)), ["at", "is_usage"], measures
     ).where(~F.col("is_usage"))
 
     def at_conversion(name: str) -> Column:

@@ -10,10 +10,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmetry.functions.times import time_block
+from trialmetry.functions.times import DAY, HOUR, time_block
 
-# Spreads one organisation's 30-day trial over 8,640 blocks.
-BLOCK_WIDTH = timedelta(minutes=5)
+
+def block_width(rows: DataFrame) -> timedelta:
+    """A width of time that spreads one 30-day trial over all shuffle partitions several times."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(HOUR, 30 * DAY / (8 * partitions))
 
 
 def with_previous(
@@ -21,7 +24,7 @@ def with_previous(
     keys: Sequence[str],
     time: str,
     carry: Sequence[str] = (),
-    block_width: timedelta = BLOCK_WIDTH,
+    width: timedelta | None = None,
 ) -> DataFrame:
     """Add the struct ``previous``: ``time`` and ``carry`` of the key's row before, like ``lag``.
 
@@ -30,7 +33,7 @@ def with_previous(
     """
     current = F.struct(time, *carry)
     in_block = Window.partitionBy(*keys, "_block").orderBy(time, *carry)
-    marked = rows.withColumn("_block", time_block(time, block_width)).withColumns(
+    marked = rows.withColumn("_block", time_block(time, width or block_width(rows))).withColumns(
         {
             "previous": F.lag(current).over(in_block),
             "_closes_block": F.lead(time).over(in_block).isNull(),

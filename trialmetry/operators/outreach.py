@@ -11,7 +11,7 @@ from trialmetry.config import GOALS, Goals
 from trialmetry.functions import times
 from trialmetry.functions.goals import events_of, first_unmet, goal_met, number_met
 from trialmetry.functions.reports import as_rows, report_total
-from trialmetry.operators.ordered import BLOCK_WIDTH
+from trialmetry.operators.ordered import block_width
 from trialmetry.operators.organisations import settled, settled_attributes
 from trialmetry.schemas import ACTIVITY, ORG
 
@@ -74,7 +74,8 @@ def _with_settled_dates(events: DataFrame) -> DataFrame:
     many tasks, and its dates are copied only to the blocks in which it has events.
     """
     dates = ("trial_start", "converted_at")
-    salted = events.withColumn("block", F.zeroifnull(times.time_block("event_ts", BLOCK_WIDTH)))
+    block = times.time_block("event_ts", block_width(events))
+    salted = events.withColumn("block", F.zeroifnull(block))
     per_block = (
         salted.groupBy(ORG, "block")
         .agg(*(settled(name).alias(name) for name in dates))

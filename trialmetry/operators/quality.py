@@ -9,7 +9,7 @@ from trialmetry.functions.parsing import parse_as
 from trialmetry.functions.reports import as_rows
 from trialmetry.functions.stats import percent
 from trialmetry.functions.times import interval, micros, micros_between, time_block
-from trialmetry.operators.ordered import BLOCK_WIDTH
+from trialmetry.operators.ordered import block_width
 from trialmetry.schemas import ACTIVITY, ATTRIBUTES, EVENT_COLUMNS, EVENT_TYPES, ORG
 
 
@@ -97,7 +97,7 @@ def near_duplicates(raw: DataFrame, within: timedelta = timedelta(seconds=1)) ->
     Each organisation is cut into blocks of time. The last moments of a block are repeated at the
     start of the next, so every block can be judged on its own.
     """
-    width = max(BLOCK_WIDTH, 100 * within)
+    width = max(block_width(raw), 10 * within)
     own_block = time_block("event_ts", width)
     next_block = time_block(F.col("event_ts") + interval(within), width)
     reach = F.array_distinct(F.array(own_block, next_block))

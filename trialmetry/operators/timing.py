@@ -1,6 +1,7 @@
 """When organisations reach their goals. Events without a time do not count here."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from trialmetry.config import GOALS, Goal, Goals
 from trialmetry.functions import times
 from trialmetry.functions.reports import as_rows
-from trialmetry.operators.ordered import BLOCK_WIDTH, exact_median
+from trialmetry.operators.ordered import block_width, exact_median
 from trialmetry.operators.organisations import LAST_TRIAL_DAY, settled
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
@@ -100,36 +101,42 @@ def _timeline(*keys: str) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _with_tally(steps: DataFrame, goal: Goal, mark: Column, timeline: WindowSpec) -> DataFrame:
-    """Add the goal's events so far (``seen``) and since the last marked row (``since_mark``)."""
-    seen = F.col("seen")
-    return steps.withColumn(
-        "seen", F.count_if(F.col("goal_no") == goal.number).over(timeline)
-    ).withColumn("since_mark", seen - F.max(F.when(mark, seen)).over(timeline))
+def _serves(goal: Goal) -> Column:
+    return F.col("goal_no") == goal.number
 
 
-def _decisive_steps(steps: DataFrame, goals: Goals, block_width: timedelta) -> DataFrame:
+def _with_tallies(steps: DataFrame, goals: Goals, timeline: WindowSpec) -> DataFrame:
+    """Add ``seen``: for each goal in order, its number of events so far."""
+    tallies = (F.count_if(_serves(goal)).over(timeline) for goal in goals)
+    return steps.withColumn("seen", F.array(*tallies))
+
+
+def _since_last(mark: Column, seen: Column, timeline: WindowSpec) -> Column:
+    """How far a tally has risen since the last marked row; null before the first."""
+    return seen - F.max(F.when(mark, seen)).over(timeline)
+
+
+def _decisive_steps(steps: DataFrame, goals: Goals, width: timedelta) -> DataFrame:
     """Thin each block of time to the few events that could decide a stage, whatever came before.
 
     A goal needing k events is decided by the first k after the previous stage was passed. That
     happened either before the block or at an event kept for the previous goal.
     """
     in_block = _timeline(ORG, "block")
-    marked = steps.withColumns(
-        {"block": times.time_block("event_ts", block_width), "kept": F.lit(False)}
+    blocked = steps.withColumn("block", times.time_block("event_ts", width))
+    seen, kept = F.col("seen"), F.col("kept")
+    marked = _with_tallies(blocked, goals, in_block).withColumn(
+        "kept", _serves(goals[0]) & (seen[0] <= goals[0].min_events)
     )
-    previous = F.lit(False)
-    for goal in goals:
-        this_goal = F.col("goal_no") == goal.number
-        needed = this_goal & (F.coalesce("since_mark", "seen") <= goal.min_events)
-        marked = _with_tally(marked, goal, previous, in_block)
-        marked = marked.withColumn("kept", F.col("kept") | needed)
-        previous = F.col("kept") & this_goal
+    for position, (previous, goal) in enumerate(pairwise(goals), 1):
+        fresh = _since_last(kept & _serves(previous), seen[position], in_block)
+        needed = F.coalesce(fresh, seen[position]) <= goal.min_events
+        marked = marked.withColumn("kept", kept | _serves(goal) & needed)
     return marked.where("kept").select(*steps.columns)
 
 
 def stages_passed(
-    events: DataFrame, goals: Goals = GOALS, block_width: timedelta = BLOCK_WIDTH
+    events: DataFrame, goals: Goals = GOALS, width: timedelta | None = None
 ) -> DataFrame:
     """When each organisation passed each stage of the strict funnel, and how long that took.
 
@@ -137,14 +144,14 @@ def stages_passed(
     ``micros_taken`` is null for the first stage.
     """
     in_org = _timeline(ORG)
-    steps = _decisive_steps(_goal_events(events, goals), goals, block_width)
-    steps = steps.withColumn("passed", F.lit(False))
-    previous, tally = F.lit(False), F.col("seen")
-    for goal in goals:
-        this_goal = F.col("goal_no") == goal.number
-        steps = _with_tally(steps, goal, previous, in_org)
-        steps = steps.withColumn("passed", F.col("passed") | this_goal & (tally == goal.min_events))
-        previous, tally = F.col("passed") & this_goal, F.col("since_mark")
+    steps = _decisive_steps(_goal_events(events, goals), goals, width or block_width(events))
+    seen, passed = F.col("seen"), F.col("passed")
+    steps = _with_tallies(steps, goals, in_org).withColumn(
+        "passed", _serves(goals[0]) & (seen[0] == goals[0].min_events)
+    )
+    for position, (previous, goal) in enumerate(pairwise(goals), 1):
+        fresh = _since_last(passed & _serves(previous), seen[position], in_org)
+        steps = steps.withColumn("passed", passed | _serves(goal) & (fresh == goal.min_events))
     passed_before = F.lag("event_ts").over(Window.partitionBy(ORG).orderBy("event_ts"))
     return steps.where("passed").select(
         ORG,

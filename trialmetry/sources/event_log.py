@@ -1,6 +1,7 @@
 """The stored log of distinct events, laid out so that merging a load never shuffles it."""
 
 import hashlib
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from trialmetry.functions.quoting import sql_string
 from trialmetry.operators.changes import narrowed_to
 from trialmetry.schemas import EVENT_COLUMNS, EVENTS
+from trialmetry.session import temporary_settings
 from trialmetry.sources.folders import absolute, complete_children, mark_complete
 
 
@@ -48,4 +50,7 @@ class EventLog:
     def merge(self, raw: DataFrame, load_week: date | None) -> None:
         """Insert the missing events. Repeating an interrupted merge completes it."""
         rows = self.missing(raw).withColumn("load_week", F.lit(load_week).cast("date"))
-        rows.write.insertInto(self._table)
+        # An attempt id of its own keeps the commit from adopting the files of a killed merge.
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        with temporary_settings(self._spark, attempt):
+            rows.write.insertInto(self._table)

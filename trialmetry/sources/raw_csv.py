@@ -34,8 +34,8 @@ def restore_exports(export_lines: DataFrame, folder: str) -> None:
     """Add archived exports to ``folder`` as CSV text again, a large one in many parts."""
     (
         export_lines.where(F.col("line_no") != 1)
+        .repartitionByRange("file_name", "line_no")
         .select(_folder_name(F.col("file_name")).alias("export"), "line_text")
-        .hint("rebalance", "export")
         .write.mode("append")
         .partitionBy("export")
         .text(folder)

@@ -84,8 +84,9 @@ def start_stream(
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
     """Wait for all queries. If one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
