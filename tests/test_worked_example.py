@@ -125,6 +125,12 @@ def test_tiers_differ_beyond_a_hundred_activities(spark):
     assert values(mart, "engagement_tier", "organization_id") == ["High", "High"]
 
 
+def test_goals_can_be_limited_to_the_trial(spark):
+    staged = marts.staging_events(clean_events(event_frame(spark, seven_trials())), [])
+    scored = marts.goals_mart(marts.org_activity_counts(staged), counted="events_within_trial")
+    assert values(scored, "goals_completed_count", "organization_id") == [5, 4, 0, 1, 2, 4, 4]
+
+
 def test_other_goals_flow_through_marts_and_funnels(spark):
     goals = [
         replace(GOALS[0], min_events=1),

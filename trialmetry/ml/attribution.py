@@ -4,11 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmetry.operators.feature_matrix import MAX_ACTIVITIES
 from trialmetry.sources.local import collect_small, small_frame
 
-# The chain has one state per activity, however many organisations walk it.
-MAX_STATES = 2_000
-
 
 def step_counts(paths: DataFrame) -> DataFrame:
     """Per ``state``: the map ``onward`` of steps to other activities, all steps, and conversions.
@@ -37,12 +35,12 @@ def step_counts(paths: DataFrame) -> DataFrame:
 def removal_effects(paths: DataFrame) -> DataFrame:
     """For each activity on the ``adoption_paths``: conversion with and without passing through it.
 
-    Spark reduces the paths to step counts. With the chain's fundamental matrix V, a walk from the
-    start visits state j with probability V[start, j] / V[j, j], so one inversion serves all
-    activities and walks of any length.
+    Spark reduces the paths to a chain with one state per activity, however many organisations
+    walk it. With its fundamental matrix V, a walk from the start visits state j with probability
+    V[start, j] / V[j, j], so one inversion serves all activities and walks of any length.
     """
     schema = "activity_name string, conv_with double, conv_without double"
-    states = collect_small(step_counts(paths), MAX_STATES, "distinct activities")
+    states = collect_small(step_counts(paths), MAX_ACTIVITIES + 1, "states")
     states.sort(key=lambda row: (row.state is not None, row.state))
     index = {row.state: position for position, row in enumerate(states)}
     rows = []

@@ -59,6 +59,7 @@ def sequential_funnel(profiles: DataFrame, goals: Goals = GOALS) -> DataFrame:
         as_rows(
             {
                 "stage": k,
+                "label": goals[k - 1].requirement if k else "Signed up",
                 "n_orgs": count,
                 "pct_of_start": percent(count, reached[0]),
                 "n_dropped": before - count,

@@ -59,18 +59,25 @@ def org_activity_counts(staged: DataFrame, early_days: Sequence[int] = (7, 14))
     return counts.withColumns(attributes).selectExpr("*", _DAYS_TO_CONVERT)
 
 
-def _counter(activity: str) -> Column:
-    return F.sum(F.when(F.col(ACTIVITY) == activity, F.col("event_count")).otherwise(0))
+def _counter(activity: str, counted: str) -> Column:
+    return F.sum(F.when(F.col(ACTIVITY) == activity, F.col(counted)).otherwise(0))
 
 
 def goals_mart(
-    counts: DataFrame, goals: Goals = GOALS, extra_counters: Mapping[str, str] = EXTRA_COUNTERS
+    counts: DataFrame,
+    goals: Goals = GOALS,
+    extra_counters: Mapping[str, str] = EXTRA_COUNTERS,
+    counted: str = "event_count",
 ) -> DataFrame:
-    """One row per organisation: its usage counters and the goals that they meet."""
+    """One row per organisation: its usage counters and the goals that they meet.
+
+    Counters add up the column ``counted``. With ``events_within_trial``, for example, a goal has
+    to be met inside the trial.
+    """
     counters = {goal.counter: goal.activity for goal in goals} | dict(extra_counters)
     totals = counts.groupBy(ORG).agg(
         *settled_attributes(),
-        *(_counter(activity).alias(name) for name, activity in counters.items()),
+        *(_counter(activity, counted).alias(name) for name, activity in counters.items()),
         F.count(ACTIVITY).alias("unique_activities_used"),
         F.sum("event_count").alias("total_events"),
     )

@@ -39,7 +39,7 @@ FROM orgs GROUP BY n_goals"""
 
 def sequential_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations left after each goal, and the drop from the stage before."""
-    return funnel.sequential_funnel(load_goal_profiles(spark, data_dir))
+    return funnel.sequential_funnel(load_goal_profiles(spark, data_dir)).drop("label")
 
 
 SEQUENTIAL_FUNNEL_SQL = f"""

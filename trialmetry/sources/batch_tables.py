@@ -42,7 +42,8 @@ class AppendTable:
         """Store ``rows`` as this batch, unless it is stored already."""
         if not self.holds(batch):
             folder = self._folder_of(batch)
-            rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*self.partition_by).parquet(folder)
             mark_complete(self.spark, folder)
 
     def sink(self, rows: DataFrame, batch: int) -> None:

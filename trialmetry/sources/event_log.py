@@ -44,8 +44,10 @@ class EventLog:
     def missing(self, raw: DataFrame) -> DataFrame:
         """The distinct events of ``raw`` that the log does not hold, packed in ``event``."""
         load = raw.select(F.struct(*EVENT_COLUMNS).alias("event"))
-        stored = narrowed_to(self._spark.table(self._table), load, ["event"])
-        return load.distinct().join(stored, "event", "left_anti")
+        stored = self._spark.table(self._table)
+        if stored.isEmpty():
+            return load.distinct()
+        return load.distinct().join(narrowed_to(stored, load, ["event"]), "event", "left_anti")
 
     def merge(self, raw: DataFrame, load_week: date | None) -> None:
         """Insert the missing events. Repeating an interrupted merge completes it."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.functions.quoting import sql_string
 from trialmetry.operators.quality import require_key
-from trialmetry.sources.folders import absolute, is_complete, mark_complete
+from trialmetry.sources.folders import absolute, is_complete, mark_complete, write_table
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,9 @@ class Warehouse:
         """Replace ``schema.table`` with ``rows``, unless ``key`` is null or repeated in them."""
         folder = self.folder(table)
         if not is_complete(self.spark, folder):
-            rows.write.mode("overwrite").parquet(folder)
+            stored = write_table(rows.sortWithinPartitions(key) if key else rows, folder)
             if key:
-                require_key(self.spark.read.schema(rows.schema).parquet(folder), key)
+                require_key(stored, key)
             mark_complete(self.spark, folder)
         self._switch(table, rows)
         return self.spark.table(self.catalog_name(table))
