@@ -17,7 +17,7 @@ from trialmetry.operators.feature_matrix import count_maps, count_of
 from trialmetry.plans import live
 from trialmetry.plans.ingest import INGEST_EVENT_CSV_SQL
 from trialmetry.plans.inputs import EXPORTED_AT
-from trialmetry.plans.sql_parts import CSV_LINES, ON_TIME
+from trialmetry.plans.sql_parts import CSV_LINES, LOG, ON_TIME, with_context
 from trialmetry.sources.local import small_frame
 from trialmetry.sources.raw_csv import restore_exports
 from trialmetry.sources.tables import Tables
@@ -144,3 +144,16 @@ def test_live_scores_equal_batch_scores(spark, feed, tmp_path, target):
     )
     assert expected.count() > 30
     assert_rows(conversions.read_conversion_scores(spark, target), expected)
+
+
+def test_scores_of_new_trials_stay_near_the_training_rate(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    training = "SELECT avg(converted::INT) FROM orgs WHERE trial_start < TIMESTAMP '2024-03-01'"
+    ((rate,),) = fetch(folder, f"WITH {LOG} {training}")
+    first_weeks = f"""SELECT organization_id, count(*) FROM ({with_context("event_deliveries")})
+        WHERE organization_id IS NOT NULL AND activity_name IS NOT NULL
+          AND days_into_trial BETWEEN 0 AND 7 AND trial_start >= TIMESTAMP '2024-05-01'
+        GROUP BY ALL"""
+    rows = live.stream_conversion_scores(spark, folder).collect()
+    assert_rows([row[:2] for row in rows], fetch(folder, first_weeks))
+    assert sum(row.score for row in rows) / len(rows) == pytest.approx(rate, abs=0.1)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmetry.config import ANALYSIS_TIERS
+from trialmetry.functions.labels import engagement_tier
 from trialmetry.jobs.reporting import report
 from trialmetry.ml import forest
 from trialmetry.ml.examples import Examples
 from trialmetry.operators import significance
 from trialmetry.operators.conversion import tier_conversion
-from trialmetry.operators.feature_matrix import count_maps, feature_matrix, sparse_usage
+from trialmetry.operators.feature_matrix import count_maps, sparse_usage
 from trialmetry.schemas import ACTIVITY
 from trialmetry.sources.folders import checkpointed, write_table
 from trialmetry.threads import in_parallel
@@ -35,7 +37,8 @@ def publish_conversion_report(
     The log is read once; all methods work from its per-organisation counts.
     """
     examples = Examples.of(count_maps(events))
-    usage, profiles = sparse_usage(examples.rows), feature_matrix(examples.rows, activities=[])
+    tier = engagement_tier(F.col("unique_acts"), ANALYSIS_TIERS)
+    usage, profiles = sparse_usage(examples.rows), examples.rows.withColumn("engagement_tier", tier)
     tests = significance.activity_chi_squared(usage)
     lifts = significance.activity_lift(usage)
 

@@ -29,7 +29,7 @@ def log_count_array(activities: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Examples:
-    """Checkpointed ``count_maps`` with a definite outcome, and the figures that describe them."""
+    """The outcomes and counts of ``count_maps``, checkpointed, with figures that describe them."""
 
     rows: DataFrame
     users: dict[str, int]
@@ -38,7 +38,8 @@ class Examples:
 
     @classmethod
     def of(cls, maps: DataFrame) -> "Examples":
-        rows = checkpointed(maps.withColumn("converted", has_converted()))
+        outcome = has_converted().alias("converted")
+        rows = checkpointed(maps.select(ORG, outcome, "counts", "total_events", "unique_acts"))
         n_orgs, n_converted = rows.agg(F.count("*"), F.count_if("converted")).first()
         return cls(rows, activity_catalogue(rows), n_orgs, n_converted)
 

@@ -11,6 +11,7 @@ from trialmetry.config import GOALS, Goals
 from trialmetry.functions import times
 from trialmetry.functions.goals import events_of, first_unmet, goal_met, number_met
 from trialmetry.functions.reports import as_rows, report_total
+from trialmetry.operators.cleaning import org_events
 from trialmetry.operators.ordered import block_width
 from trialmetry.operators.organisations import settled, settled_attributes
 from trialmetry.schemas import ACTIVITY, ORG
@@ -32,13 +33,19 @@ NUDGES = (
 
 
 def trial_health(
-    events: DataFrame,
+    raw: DataFrame,
     as_of: datetime,
     goals: Goals = GOALS,
     quiet_after: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """The unconverted trials running at ``as_of``, judged only by their events before it."""
+    """The unconverted trials running at ``as_of``, counting only their events before it.
+
+    A row whose own trial has ended or converted rules its organisation out. Such rows are most of
+    a long log; they drop their event times, and so collapse before the shuffle.
+    """
     now = times.moment(as_of)
+    over = F.least("trial_end", "converted_at") <= now
+    events = org_events(raw.withColumn("event_ts", F.when(over, None).otherwise(F.col("event_ts"))))
     past = F.col("event_ts") < now
     orgs = events.groupBy(ORG).agg(
         *settled_attributes(),

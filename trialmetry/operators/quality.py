@@ -95,7 +95,7 @@ def near_duplicates(raw: DataFrame, within: timedelta = timedelta(seconds=1)) ->
     """Per activity: its exact copies, and its firings that follow another one too closely.
 
     Each organisation is cut into blocks of time. The last moments of a block are repeated at the
-    start of the next, so every block can be judged on its own.
+    start of the next, so every block can be handled on its own.
     """
     width = max(block_width(raw), 10 * within)
     own_block = time_block("event_ts", width)

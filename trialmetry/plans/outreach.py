@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmetry.operators import outreach
 from trialmetry.plans import sql_parts as sql
 from trialmetry.plans.inputs import load_events, load_profiles
+from trialmetry.sources.tables import Tables
 
 
 def running_trial_health(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 20)
 ) -> DataFrame:
     """The trials running at a moment: progress, next goal, days left and recent silence."""
-    return outreach.trial_health(load_events(spark, data_dir), as_of)
+    return outreach.trial_health(Tables(spark, data_dir).trial_events(), as_of)
 
 
 RUNNING_TRIAL_HEALTH_SQL = f"""

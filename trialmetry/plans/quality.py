@@ -71,7 +71,7 @@ def conversion_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONVERSION_CONSISTENCY_SQL = """
-WITH judged AS (
+WITH flagged AS (
     SELECT DISTINCT *, converted AND converted_at IS NULL AS no_ts,
            NOT converted AND converted_at IS NOT NULL AS stray_ts
     FROM trial_events)
@@ -79,7 +79,7 @@ SELECT count(*) FILTER (no_ts) AS converted_no_ts,
        count(*) FILTER (stray_ts) AS not_converted_with_ts,
        count(*) FILTER (converted IS NULL) AS unknown_flag,
        count(DISTINCT organization_id) FILTER (no_ts OR stray_ts) AS n_orgs_affected
-FROM judged"""
+FROM flagged"""
 
 
 def out_of_window_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def restore_exports(export_lines: DataFrame, folder: str) -> None:
     )
 
 
-def _judged(lines: DataFrame) -> DataFrame:
+def _screened(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     return lines.where(line != "").withColumn("accepted", is_csv_record(line, len(EVENT_COLUMNS)))
 
@@ -51,12 +51,12 @@ def _data_lines(reader, folder: str) -> DataFrame:
     text = reader.schema("line_text string").option("recursiveFileLookup", True).text(folder)
     header = F.col("line_text").rlike(_HEADER_PATTERN) & ~F.col("path").rlike(_PART_PATTERN)
     lines = text.select(F.col("_metadata.file_path").alias("path"), "line_text")
-    return _judged(lines.where(~header))
+    return _screened(lines.where(~header))
 
 
 def archived_lines(export_lines: DataFrame) -> DataFrame:
     """The archive's lines but headers and empty ones, with whether each is ``accepted``."""
-    return _judged(export_lines.where(F.col("line_no") != 1))
+    return _screened(export_lines.where(F.col("line_no") != 1))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
