@@ -11,7 +11,8 @@ from tests.compare import assert_rows
 from tests.samples import csv_line, seven_trials
 from trialmetry.jobs import layers
 from trialmetry.operators.quality import KeyViolation
-from trialmetry.sources.folders import shared_folder
+from trialmetry.sources.exports import write_export
+from trialmetry.sources.folders import shared_folder, write_table
 from trialmetry.sources.local import collect_small, small_frame
 from trialmetry.sources.raw_csv import HEADER
 from trialmetry.sources.warehouse import Warehouse
@@ -94,6 +95,16 @@ def test_a_stopped_build_resumes_and_new_input_starts_another(spark, tmp_path, t
     assert {row.n_orgs for row in build().collect()} == {8}
 
 
+@pytest.mark.parametrize("write", [write_table, write_export])
+def test_somebody_elses_folder_is_never_replaced(spark, tmp_path, write):
+    notes = tmp_path / "summary" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(notes.parent))
+    assert notes.read_text() == "keep"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

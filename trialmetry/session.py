@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Deduplication overflows the small first-level hash map at once, so probing it only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,6 +12,7 @@ from trialmetry import schemas
 from trialmetry.functions.parsing import DOUBLED_QUOTES
 from trialmetry.functions.quoting import sql_name
 from trialmetry.operators.feature_matrix import count_columns
+from trialmetry.sources.folders import claim
 
 _DIALECT = {
     **DOUBLED_QUOTES,
@@ -47,6 +48,7 @@ def write_export(rows: DataFrame, folder: str) -> None:
         for field in rows.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
+    claim(rows.sparkSession, folder)
     rows.withColumns(times).write.mode("overwrite").options(**_DIALECT).csv(folder)
 
 

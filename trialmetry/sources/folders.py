@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and results kept in them."""
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -39,6 +40,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier version, and return what was stored."""
+    claim(rows.sparkSession, folder)
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -67,6 +69,24 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Mark a new folder as an output of this library, and refuse one that somebody else made.
+
+    The mark lies beside the folder, where replacing the output does not touch it.
+    """
+    parent, name = posixpath.split(folder.rstrip("/"))
+    mark = posixpath.join(parent, f".{name}.trialmetry")
+    if not _exists(spark, mark):
+        if _exists(spark, folder):
+            raise FileExistsError(f"{folder} is not an earlier output, so it is not replaced.")
+        write_text(spark, mark, "")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder is fully written, so that readers and restarts can trust it."""
     write_text(spark, f"{folder}/{_COMPLETE}", "")
@@ -74,8 +94,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a folder was marked complete."""
-    file_system, marker = _locate(spark, f"{folder}/{_COMPLETE}")
-    return file_system.exists(marker)
+    return _exists(spark, f"{folder}/{_COMPLETE}")
 
 
 def literal_path(folder: str) -> str:
