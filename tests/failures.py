@@ -1,6 +1,7 @@
 """Stops a job at the worst moments: just before or just after a written batch comes to count."""
 
 from contextlib import contextmanager
+from posixpath import dirname
 from unittest import mock
 
 import pytest
@@ -10,10 +11,10 @@ from trialmetry.sources import batch_tables, folders
 
 @contextmanager
 def stop_at_commit(folder_suffix: str, committed: bool = False):
-    """Expect the block to fail when it marks such a folder complete."""
+    """Expect the block to fail when it marks an attempt in such a folder complete."""
 
     def mark_complete(spark, folder):
-        fatal = folder.endswith(folder_suffix)
+        fatal = dirname(folder).endswith(folder_suffix)
         if committed or not fatal:
             folders.mark_complete(spark, folder)
         if fatal:

@@ -1,11 +1,16 @@
-"""The command line, from raw CSV files to published metrics."""
+"""The command line, from raw CSV files to published metrics and live tables."""
+
+import shutil
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import csv_line, module_rules, seven_trials, write_tables
+from tests.samples import G1, G3, csv_line, module_rules, seven_trials, write_tables
 from trialmetry.cli import main
+from trialmetry.config import read_goals
 from trialmetry.plans.catalogue import QUERIES, stated_sql
+from trialmetry.sources.outputs import read_table
 from trialmetry.sources.raw_csv import HEADER
 
 
@@ -15,6 +20,29 @@ def tables(tmp_path):
     return write_tables(folder, trial_events=seven_trials(), module_rules=module_rules())
 
 
+@pytest.fixture
+def csv_dir(tmp_path):
+    folder = tmp_path / "inbox" / "exports"
+    folder.mkdir(parents=True)
+    (folder / "log.csv").write_text("\n".join([HEADER, *map(csv_line, seven_trials())]))
+    return str(folder)
+
+
+@pytest.fixture
+def live(spark, messy_dir, tmp_path, target):
+    """Runs a live job over an inbox that holds the messy feeds, and returns its table."""
+    inbox, saved = tmp_path / "inbox", str(tmp_path / "saved")
+    for feed in ("event_deliveries", "trial_updates"):
+        (inbox / feed).mkdir(parents=True)
+        shutil.copy(f"{messy_dir}/{feed}.parquet", inbox / feed)
+
+    def run(*arguments):
+        main(["live", *arguments, "--input", str(inbox), "--target", target, "--save", saved])
+        return spark.read.parquet(saved)
+
+    return run
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -33,10 +61,54 @@ def test_an_option_that_the_query_lacks_is_refused(tables, capsys):
     assert "headline_kpis takes no --as-of" in capsys.readouterr().err
 
 
-def test_clean_then_metrics(spark, tables, tmp_path, target):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "log.csv").write_text("\n".join([HEADER, *map(csv_line, seven_trials())]))
-    main(["clean", "--input", str(tmp_path / "in"), "--target", target])
+def test_clean_then_metrics(spark, tables, csv_dir, target):
+    main(["clean", "--input", csv_dir, "--target", target])
     main(["metrics", "--input", target, "--target", target])
-    metrics = spark.read.parquet(f"{target}/product_metrics")
+    metrics = read_table(spark, f"{target}/product_metrics")
     assert_matches_sql(metrics, tables, stated_sql("product_metrics_report"))
+
+
+def test_metrics_with_goals_from_a_file(spark, csv_dir, tmp_path, target):
+    goals = tmp_path / "goals.toml"
+    goals.write_text(
+        f'[[goal]]\ntitle = "Plan a week"\nactivity = "{G1}"\nmin_events = 3\n'
+        f'[[goal]]\ntitle = "Clock in!"\nactivity = "{G3}"\n'
+    )
+    for command, folder in (("clean", csv_dir), ("metrics", target)):
+        main([command, "--input", folder, "--target", target, "--goals", str(goals)])
+    rates = read_table(spark, f"{target}/product_metrics").where("metric = 'goal_completion'")
+    expected = [("G1 Plan a week", 6 / 7), ("G2 Clock in!", 5 / 7), ("All 2", 5 / 7)]
+    assert_rows(rates.drop("metric"), expected)
+
+
+@pytest.mark.parametrize("text", ["", '[[goal]]\ntitle = "a"\nactivity = "b"\nmin_events = 0'])
+def test_a_file_without_usable_goals_is_refused(tmp_path, text):
+    (tmp_path / "goals.toml").write_text(text)
+    with pytest.raises(ValueError):
+        read_goals(str(tmp_path / "goals.toml"))
+
+
+@pytest.mark.parametrize(
+    "job, query",
+    [
+        ("clean_events", "stream_clean_events"),
+        ("goal_progress", "stream_goal_progress"),
+        ("hourly_usage", "stream_hourly_module_usage"),
+        ("dormancy_alerts", "stream_dormancy_alerts"),
+        ("conversion_context", "stream_conversion_context"),
+    ],
+)
+def test_a_live_job_catches_up_with_its_inbox(live, messy_dir, target, job, query):
+    assert_matches_sql(live(job, "--rules", messy_dir), messy_dir, stated_sql(query))
+    assert "RocksDB" in Path(target, "checkpoints", job, "offsets", "0").read_text()
+
+
+def test_live_ingestion_of_exports(live, csv_dir):
+    assert_rows(live("csv_ingest").select("file_name", "n_accepted"), [("log.csv", 53)])
+
+
+def test_clean_then_train_then_score_live(live, csv_dir, target):
+    main(["clean", "--input", csv_dir, "--target", target])
+    main(["train", "--input", target, "--target", target, "--before", "2024-04-01"])
+    scores = [row.score for row in live("conversion_scores").collect()]
+    assert len(set(scores)) > 10 and all(0 < score < 1 for score in scores)

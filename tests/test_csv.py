@@ -18,6 +18,7 @@ from trialmetry.plans.ingest import ingest_event_csv
 from trialmetry.schemas import EXPORT_LINES
 from trialmetry.sources import exports, raw_csv
 from trialmetry.sources.local import small_frame
+from trialmetry.sources.outputs import read_table
 
 
 def split_strictly(line: str) -> list[str | None] | None:
@@ -61,12 +62,12 @@ def test_whole_files_with_headers(spark, tmp_path, target):
 
     for _ in range(2):
         assert_rows(ingest.ingest_csv(spark, str(folder), target), seven_trials())
-        assert_rows(spark.read.parquet(f"{target}/quarantine"), [("a b+c%.csv", 'x,"open')])
+        assert_rows(read_table(spark, f"{target}/quarantine"), [("a b+c%.csv", 'x,"open')])
 
 
 def test_every_line_is_skipped_rejected_or_landed(spark, messy_dir, target):
     n_landed = ingest_event_csv(spark, messy_dir, target).count()
-    n_rejected = spark.read.parquet(f"{target}/quarantine").count()
+    n_rejected = read_table(spark, f"{target}/quarantine").count()
     sql = "SELECT count(*) FROM export_lines WHERE line_no <> 1 AND line_text <> ''"
     assert n_rejected > 0
     assert [(n_landed + n_rejected,)] == fetch(messy_dir, sql)

@@ -21,6 +21,7 @@ from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans import sql_parts as sql
 from trialmetry.plans.catalogue import QUERIES, stated_sql
 from trialmetry.plans.inputs import TRAINING_SPLIT
+from trialmetry.sources.outputs import read_table
 
 
 def from_log(folder: str, statement: str) -> list[tuple]:
@@ -184,7 +185,7 @@ def test_a_fold_has_no_scores_if_the_others_lack_an_outcome(spark):
 
 def test_conversion_report_agrees_with_its_tables(spark, run, messy_dir, target):
     (summary,) = run("conversion_driver_report", messy_dir, target)
-    tables = {path.name: spark.read.parquet(str(path)) for path in Path(target).iterdir()}
+    tables = {path.name: read_table(spark, str(path)) for path in Path(target).iterdir()}
     assert_matches_sql(tables["correlation"], messy_dir, stated_sql("activity_correlation"))
     assert_matches_sql(tables["tiers"], messy_dir, stated_sql("tier_conversion"))
     ranking = run("forest_feature_importance", messy_dir)

@@ -8,11 +8,11 @@ from unittest import mock
 import pytest
 
 from tests.compare import assert_rows
-from tests.samples import csv_line, seven_trials
+from tests.samples import csv_line, seven_trials, write_tables
 from trialmetry.jobs import layers
 from trialmetry.operators.quality import KeyViolation
-from trialmetry.sources.exports import write_export
-from trialmetry.sources.folders import shared_folder, write_table
+from trialmetry.plans.inputs import lasting_csv_folder
+from trialmetry.sources.folders import shared_folder
 from trialmetry.sources.local import collect_small, small_frame
 from trialmetry.sources.raw_csv import HEADER
 from trialmetry.sources.warehouse import Warehouse
@@ -95,14 +95,13 @@ def test_a_stopped_build_resumes_and_new_input_starts_another(spark, tmp_path, t
     assert {row.n_orgs for row in build().collect()} == {8}
 
 
-@pytest.mark.parametrize("write", [write_table, write_export])
-def test_somebody_elses_folder_is_never_replaced(spark, tmp_path, write):
-    notes = tmp_path / "summary" / "notes.txt"
-    notes.parent.mkdir()
-    notes.write_text("keep")
-    with pytest.raises(FileExistsError):
-        write(spark.range(1), str(notes.parent))
-    assert notes.read_text() == "keep"
+def test_an_archive_is_restored_again_only_if_it_changed(spark, tmp_path, target):
+    lines = [("a.csv", number, "org,,,,,,") for number in (2, 3)]
+    tables = write_tables(tmp_path / "tables", export_lines=lines[:1])
+    first = lasting_csv_folder(spark, tables, target)
+    assert lasting_csv_folder(spark, tables, target) == first
+    write_tables(tables, export_lines=lines)
+    assert spark.read.text(lasting_csv_folder(spark, tables, target)).count() == 2
 
 
 def test_a_cluster_must_name_its_shared_folder():

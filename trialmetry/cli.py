@@ -1,4 +1,4 @@
-"""The command line: named queries over a folder of tables, and jobs over folders of CSV files."""
+"""The command line: named queries over tables, batch jobs over CSV files, and live jobs."""
 
 import argparse
 import inspect
@@ -8,13 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmetry.config import METRICS_MODULES, STAGING_MODULES, ModuleRules
+from trialmetry.config import GOALS, METRICS_MODULES, STAGING_MODULES, ModuleRules, read_goals
 from trialmetry.jobs import conversion_report, ingest, layers, metrics_report
+from trialmetry.ml.logistic import FirstWeekModel, in_first_week
 from trialmetry.operators.cleaning import attributed
+from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans.catalogue import QUERIES
 from trialmetry.session import build_session
 from trialmetry.sources.exports import read_clean_events
 from trialmetry.sources.tables import Tables
+from trialmetry.streaming.feeds import CATCH_UP
+from trialmetry.streaming.inbox import LIVE_JOBS, LiveSettings, run_live_job
 
 _QUERY_OPTIONS = ("target", "as_of", "split")
 
@@ -23,66 +27,96 @@ def _query_options(args: argparse.Namespace) -> dict[str, object]:
     return {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name)) is not None}
 
 
+def _module_map(spark: SparkSession, folder: str | None, name: str, default: ModuleRules):
+    return Tables(spark, folder).module_maps()[name] if folder else default
+
+
+def _exported_events(spark: SparkSession, folder: str) -> DataFrame:
+    return attributed(read_clean_events(spark, f"{folder}/{ingest.CLEAN_EXPORT}"))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     return QUERIES[args.query](spark, args.input, **_query_options(args))
 
 
-def _module_map(spark: SparkSession, folder: str | None, name: str, default: ModuleRules):
-    return Tables(spark, folder).module_maps()[name] if folder else default
-
-
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean a folder of raw CSV files, and export the clean events and the feature matrix."""
     clean = ingest.clean_csv(spark, args.input, args.target)
-    ingest.export_feature_matrix(attributed(clean), args.target)
+    ingest.export_feature_matrix(attributed(clean), args.target, args.goals)
     return clean
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build all warehouse layers from a folder of raw CSV files."""
     rules = _module_map(spark, args.rules, "staging", STAGING_MODULES)
-    return layers.build_warehouse(spark, args.input, args.target, rules)
+    return layers.build_warehouse(spark, args.input, args.target, rules, args.goals)
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the nine product metrics from the exports that the clean command wrote."""
     rules = _module_map(spark, args.rules, "metrics", METRICS_MODULES)
-    return metrics_report.publish_product_metrics(spark, args.input, args.target, rules)
+    return metrics_report.publish_product_metrics(spark, args.input, args.target, rules, args.goals)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the conversion analysis from the exports that the clean command wrote."""
-    clean = read_clean_events(spark, f"{args.input}/{ingest.CLEAN_EXPORT}")
-    return conversion_report.publish_conversion_report(attributed(clean), args.target)
+    events = _exported_events(spark, args.input)
+    return conversion_report.publish_conversion_report(events, args.target)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a first-week model in TARGET/model, from the exports that the clean command wrote."""
+    first_weeks = count_maps(_exported_events(spark, args.input), in_first_week())
+    return FirstWeekModel.train(first_weeks, args.before).save(spark, f"{args.target}/model")
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a live job over an inbox, from where it last stopped."""
+    trigger = {"processingTime": args.every} if args.every else CATCH_UP
+    rules = _module_map(spark, args.rules, "staging", STAGING_MODULES)
+    settings = LiveSettings(trigger, args.goals, rules, args.model, args.trials_from)
+    return run_live_job(spark, args.job, args.input, args.target, settings)
+
+
+_MOMENT = {"type": datetime.fromisoformat, "metavar": "DATE"}
+_OPTIONS = {
+    "query": {"choices": QUERIES, "metavar": "QUERY"},
+    "job": {"choices": LIVE_JOBS},
+    "--as-of": {**_MOMENT, "help": "the report's moment"},
+    "--split": {**_MOMENT, "help": "learn from trials started before this and score the others"},
+    "--before": {**_MOMENT, "required": True, "help": "learn from trials started before this"},
+    "--goals": {"type": read_goals, "default": GOALS, "help": "a TOML file of other goals"},
+    "--rules": {"help": "a folder that holds module_rules.parquet"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'; else catch up once"},
+    "--model": {"help": "the folder of the model to score with; TARGET/model by default"},
+    "--trials-from": {**_MOMENT, "default": datetime.min, "help": "score no earlier trials"},
+}
+# Each command, with its options beyond the ones that all of them take.
+_COMMANDS = {
+    "run": (_run, ["query", "--as-of", "--split"]),
+    "clean": (_clean, ["--goals"]),
+    "warehouse": (_warehouse, ["--goals", "--rules"]),
+    "metrics": (_metrics, ["--goals", "--rules"]),
+    "analyse": (_analyse, []),
+    "train": (_train, ["--before"]),
+    "live": (_live, ["job", "--every", "--goals", "--rules", "--model", "--trials-from"]),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trialmetry", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
-    jobs = {
-        "run": _run,
-        "clean": _clean,
-        "warehouse": _warehouse,
-        "metrics": _metrics,
-        "analyse": _analyse,
-    }
-    for name, job in jobs.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+    for name, (action, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
         command.add_argument("--input", required=True, help="the folder to read")
-        command.add_argument("--target", required=job is not _run, help="the folder to publish to")
+        command.add_argument("--target", required=name != "run", help="the folder to publish to")
         command.add_argument("--save", help="a new folder in which to keep the result as Parquet")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
-        if job is _run:
-            command.add_argument("query", choices=QUERIES, metavar="QUERY")
-            command.add_argument("--as-of", type=datetime.fromisoformat, help="the report's moment")
-            command.add_argument(
-                "--split", type=datetime.fromisoformat, help="learn from trials started before this"
-            )
-        if job in (_warehouse, _metrics):
-            command.add_argument("--rules", help="a folder that holds module_rules.parquet")
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
     return parser
 
 
@@ -101,7 +135,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("trialmetry").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = args.job(spark, args)
+    result = args.action(spark, args)
     if args.save:
         result.write.parquet(args.save)
         result = spark.read.parquet(args.save)

@@ -3,9 +3,12 @@
 Operators take these as arguments, so another product only has to supply its own values.
 """
 
+import re
+import tomllib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import Path
 
 
 @dataclass(frozen=True)
@@ -155,3 +158,23 @@ METRICS_MODULES = (
     ModuleRule("contains", "Timesheets", "Payroll&Finance"),
     ModuleRule("contains", "Communication", "Communication"),
 )
+
+
+def _described_goal(number: int, title: str, activity: str, min_events: int = 1) -> Goal:
+    if min_events < 1:
+        raise ValueError(f"The goal {title} must need at least one event.")
+    flag = "_".join([f"goal_{number}", *re.findall("[a-z0-9]+", title.lower())])
+    requirement = f"Goal {number}: {title} (≥{min_events})"
+    return Goal(number, activity, min_events, flag, f"{flag}_events", title, requirement)
+
+
+def read_goals(file: str) -> Goals:
+    """The ``[[goal]]`` tables of a TOML file, in funnel order.
+
+    Each has a ``title``, from which its column names follow, an ``activity``, and ``min_events``
+    if it needs more than one.
+    """
+    tables = tomllib.loads(Path(file).read_text(encoding="utf-8")).get("goal")
+    if not tables:
+        raise ValueError(f"{file} defines no goal.")
+    return tuple(_described_goal(number, **table) for number, table in enumerate(tables, 1))

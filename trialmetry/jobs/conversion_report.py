@@ -12,7 +12,8 @@ from trialmetry.operators import significance
 from trialmetry.operators.conversion import tier_conversion
 from trialmetry.operators.feature_matrix import count_maps, sparse_usage
 from trialmetry.schemas import ACTIVITY
-from trialmetry.sources.folders import checkpointed, write_table
+from trialmetry.sources.folders import checkpointed
+from trialmetry.sources.outputs import write_table
 from trialmetry.threads import in_parallel
 
 

@@ -10,7 +10,8 @@ from trialmetry.operators.cleaning import clean_events
 from trialmetry.operators.feature_matrix import activity_catalogue, count_maps, feature_matrix
 from trialmetry.schemas import EVENT_COLUMNS
 from trialmetry.sources import exports, raw_csv
-from trialmetry.sources.folders import checkpointed, fresh_folder, write_table
+from trialmetry.sources.folders import checkpointed, fresh_folder
+from trialmetry.sources.outputs import write_table
 from trialmetry.threads import in_parallel
 
 CLEAN_EXPORT = "clean_events"

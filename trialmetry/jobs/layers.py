@@ -15,7 +15,7 @@ from trialmetry.operators.cleaning import clean_events
 from trialmetry.operators.quality import table_profile
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources import raw_csv
-from trialmetry.sources.folders import write_table
+from trialmetry.sources.outputs import write_table
 from trialmetry.sources.warehouse import Warehouse
 
 QUARANTINE = "staging.rejected_lines"

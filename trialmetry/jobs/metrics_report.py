@@ -13,7 +13,8 @@ from trialmetry.operators.cleaning import attributed
 from trialmetry.operators.feature_matrix import matrix_profiles, matrix_usage
 from trialmetry.operators.organisations import daily_usage
 from trialmetry.sources import exports
-from trialmetry.sources.folders import checkpointed, write_table
+from trialmetry.sources.folders import checkpointed
+from trialmetry.sources.outputs import write_table
 
 # For each metric, the columns that name an item and the column that holds its value.
 _LAYOUT = {

@@ -13,7 +13,18 @@ from trialmetry.schemas import ORG
 from trialmetry.sources.folders import checkpointed
 
 # A forest keeps one draw per tree for each row, so its partitions are sized in rows, not bytes.
-ROWS_PER_PARTITION = 100_000
+MAX_ROWS_PER_PARTITION = 100_000
+# Smaller inputs still spread over up to this many tasks.
+SPREAD = 8
+
+
+def partitions_for(n_rows: int, min_rows: int) -> int:
+    """How many partitions to train on, if fewer than ``min_rows`` rows are not worth a task.
+
+    Every iteration of a fit is a Spark job, so needless partitions are paid for many times over.
+    The number depends on the rows alone, so seeded fits repeat on any cluster.
+    """
+    return max(1, min(SPREAD, n_rows // min_rows), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
 def count_array(activities: Sequence[str]) -> Column:
@@ -53,11 +64,7 @@ class Examples:
         """Whether there are features and both outcomes occur."""
         return bool(self.users) and 0 < self.n_converted < self.n_orgs
 
-    def in_fixed_order(self, rows: DataFrame, spread: int = 1) -> DataFrame:
-        """Lay ``rows`` out by organisation alone, so that seeded sampling repeats anywhere.
-
-        Even a few thousand rows go to as many as ``spread`` partitions, for fits that are costly.
-        """
-        at_least = max(1, min(spread, self.n_orgs // 1_000))
-        partitions = max(at_least, math.ceil(self.n_orgs / ROWS_PER_PARTITION))
+    def in_fixed_order(self, rows: DataFrame, min_rows: int) -> DataFrame:
+        """Lay ``rows`` out by organisation alone, so that seeded sampling repeats anywhere."""
+        partitions = partitions_for(self.n_orgs, min_rows)
         return checkpointed(rows.repartition(partitions, ORG).sortWithinPartitions(ORG))

@@ -38,10 +38,10 @@ class _Classifier(RandomForestClassifier):
         return _Model(java_model)
 
 
-def _with_features(rows: DataFrame, examples: Examples, spread: int) -> DataFrame:
+def _with_features(rows: DataFrame, examples: Examples, min_rows: int) -> DataFrame:
     # MLlib needs at least one feature; without any activity it gets a constant one.
     features = array_to_vector(count_array(examples.activities or [""]))
-    return examples.in_fixed_order(rows.withColumn("features", features).drop("counts"), spread)
+    return examples.in_fixed_order(rows.withColumn("features", features).drop("counts"), min_rows)
 
 
 def _fit(rows: DataFrame, settings: ForestSettings) -> _Model | None:
@@ -71,7 +71,8 @@ def feature_importance(
     """Activities ranked by their share of the impurity decrease of a forest fitted on everyone."""
     importances = [0.0] * len(examples.users)
     if examples.learnable:
-        rows = _with_features(examples.rows.select(ORG, "converted", "counts"), examples, spread=8)
+        orgs = examples.rows.select(ORG, "converted", "counts")
+        rows = _with_features(orgs, examples, min_rows=1_000)
         importances = _fit(rows, settings).featureImportances.toArray()
     table = small_frame(
         examples.rows.sparkSession,
@@ -96,7 +97,7 @@ def out_of_fold_scores(
     """Each organisation's ``fold``, and its ``score`` from a forest fitted on the other folds."""
     orgs = examples.rows.select(ORG, "converted", "counts")
     dealt = with_stratified_folds(orgs, settings.folds, settings.seed)
-    rows = _with_features(dealt, examples, spread=2)
+    rows = _with_features(dealt, examples, min_rows=4_000)
 
     def score(fold: int) -> DataFrame:
         held_out = rows.where(F.col("fold") == fold)

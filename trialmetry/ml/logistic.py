@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmetry.functions.times import moment
-from trialmetry.ml.examples import ROWS_PER_PARTITION, Examples, log_count_array
+from trialmetry.ml.examples import Examples, log_count_array, partitions_for
 from trialmetry.operators.feature_matrix import count_maps, count_of
 from trialmetry.schemas import ACTIVITY, ORG
-from trialmetry.sources.folders import checkpointed, is_complete, mark_complete
+from trialmetry.sources.folders import checkpointed
 from trialmetry.sources.local import small_frame
+from trialmetry.sources.outputs import read_table, write_table
 
 # The objective is the mean log loss plus half of this times the sum of squared weights.
 RIDGE_PENALTY = 0.01
@@ -30,8 +31,7 @@ def fit_logistic(
 ) -> tuple[float, list[float]]:
     """The intercept and weights of a ridge model on an array of features, taken as they are."""
     inputs = {"label": label.cast("double"), "features": array_to_vector(features)}
-    # Every iteration is a Spark job, so needless partitions would be paid for many times over.
-    compact = rows.coalesce(math.ceil(rows.count() / ROWS_PER_PARTITION))
+    compact = rows.coalesce(partitions_for(rows.count(), min_rows=2_000))
     model = LogisticRegression(
         family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=1_000
     ).fit(compact.withColumns(inputs))
@@ -89,16 +89,15 @@ class FirstWeekModel:
         features = _first_week_features(self.activities, count, total)
         return probability(self.intercept, self.weights, features)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Replace the model stored in ``folder``, and return it as one row."""
         row = small_frame(spark, [(self.activities, self.weights, self.intercept)], self._SCHEMA)
-        row.write.mode("overwrite").parquet(folder)
-        mark_complete(spark, folder)
+        return write_table(row, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FirstWeekModel":
-        if not is_complete(spark, folder):
-            raise FileNotFoundError(f"There is no stored model in {folder}.")
-        return cls(*spark.read.schema(cls._SCHEMA).parquet(folder).first())
+        """The model that was last saved to ``folder``."""
+        return cls(*read_table(spark, folder).first())
 
 
 def _first_week_features(

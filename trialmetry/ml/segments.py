@@ -1,5 +1,8 @@
 """Usage segments learned from the activity mix, as an alternative to the engagement tiers."""
 
+from collections.abc import Iterable, Sequence
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -19,8 +22,12 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _distance_to(centre: list[float]) -> Column:
-    return F.sqrt(_total(F.zip_with("point", F.lit(centre), lambda a, b: (a - b) * (a - b))))
+def _distance_to(centre: Column) -> Column:
+    return F.sqrt(_total(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))))
+
+
+def _vectors(vectors: Iterable[Sequence[float]]) -> Column:
+    return F.array(*(F.lit(np.array(vector)) for vector in vectors)).cast("array<array<double>>")
 
 
 def _tier_cost(points: DataFrame) -> float:
@@ -32,48 +39,38 @@ def _tier_cost(points: DataFrame) -> float:
     return tiers.agg(F.sum((F.col("n") - 1) * _total(vector_to_array("variances")))).first()[0]
 
 
-def _centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """k-means centres. It starts afresh until no cluster is empty and it beats the tiers."""
+def _with_clusters(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add ``cluster`` by k-means. It starts afresh until none is empty and it beats the tiers."""
     distinct = points.select("point").distinct().take(k + 1)
     if len(distinct) <= k:
-        return sorted(row.point for row in distinct)
-    cost_to_beat, attempts = _tier_cost(points), []
+        centres = _vectors(sorted(row.point for row in distinct))
+        return points.withColumn("cluster", F.array_position(centres, F.col("point")))
+    cost_to_beat, attempts = _tier_cost(points), {}
     for start in range(MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-3).fit(points)
+        means = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-3, predictionCol="cluster")
+        model = means.fit(points)
         n_empty = k - sum(size > 0 for size in model.summary.clusterSizes)
         cost = model.summary.trainingCost
-        attempts.append((n_empty, cost, [centre.tolist() for centre in model.clusterCenters()]))
+        attempts[n_empty, cost] = model
         if n_empty == 0 and cost <= cost_to_beat:
             break
-    return min(attempts)[-1]
+    return attempts[min(attempts)].transform(points)
 
 
 def usage_clusters(examples: Examples, k: int = 4, seed: int = 42) -> DataFrame:
     """Each organisation's cluster, numbered from the largest, and its distance to their mean."""
     point = log_count_array(examples.activities or [""])
     points = examples.in_fixed_order(
-        examples.rows.select(ORG, "unique_acts", point.alias("point"))
-    ).withColumn("features", array_to_vector("point"))
-
-    distances = F.array(*map(_distance_to, _centres(points, k, seed))).cast("array<double>")
-    assigned = points.withColumn("distances", distances).withColumn(
-        "nearest", F.array_position("distances", F.array_min("distances"))
+        examples.rows.select(ORG, "unique_acts", point.alias("point")), min_rows=2_000
     )
-    summaries = assigned.groupBy("nearest").agg(
+    assigned = _with_clusters(points.withColumn("features", array_to_vector("point")), k, seed)
+    summaries = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"), Summarizer.mean(F.col("features")).alias("mean")
     )
-    clusters = sorted(collect_small(summaries, k, "clusters"), key=lambda c: (-c.size, c.nearest))
-    placements = (
-        F.when(
-            F.col("nearest") == cluster.nearest,
-            F.struct(
-                F.lit(number).alias("cluster_no"),
-                _distance_to(cluster.mean.toArray().tolist()).alias("distance"),
-            ),
-        )
-        for number, cluster in enumerate(clusters, 1)
-    )
-    nowhere = F.lit(None).cast("struct<cluster_no int, distance double>")
-    return assigned.withColumn("placement", F.coalesce(*placements, nowhere)).select(
-        ORG, "unique_acts", "placement.*"
+    clusters = sorted(collect_small(summaries, k, "clusters"), key=lambda c: (-c.size, c.cluster))
+    by_size = F.lit([row.cluster for row in clusters]).cast("array<int>")
+    number = F.array_position(by_size, F.col("cluster")).cast("int")
+    mean = F.element_at(_vectors(row.mean.toArray() for row in clusters), number)
+    return assigned.select(
+        ORG, "unique_acts", number.alias("cluster_no"), _distance_to(mean).alias("distance")
     )

@@ -6,7 +6,7 @@ from trialmetry.jobs import incremental
 from trialmetry.operators.changes import status_history
 from trialmetry.plans import sql_parts as sql
 from trialmetry.plans.inputs import output_folder
-from trialmetry.sources.folders import write_table
+from trialmetry.sources.outputs import write_table
 from trialmetry.sources.tables import Tables
 
 # Every distinct event of the log and the feed, with the week in which it first came by the feed.

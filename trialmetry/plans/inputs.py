@@ -1,13 +1,15 @@
 """The frames and folders that the named queries start from."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators.cleaning import attributed, org_events, with_trial_context
 from trialmetry.operators.organisations import activity_usage, goal_profiles, org_profiles
 from trialmetry.sources.folders import fresh_folder
-from trialmetry.sources.raw_csv import restore_exports
+from trialmetry.sources.outputs import write_once
+from trialmetry.sources.raw_csv import folder_fingerprint, restore_exports
 from trialmetry.sources.tables import Tables
 
 # When the event log was exported and the live feeds took over.
@@ -48,6 +50,13 @@ def csv_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def lasting_csv_folder(spark: SparkSession, data_dir: str, target: str) -> str:
+    """The same files below ``target``, restored again only if the archive has changed."""
+    archive = folder_fingerprint(spark, f"{data_dir}/export_lines.parquet")
+    restore = partial(restore_exports, Tables(spark, data_dir).export_lines())
+    return write_once(spark, f"{target}/csv_exports/{archive}", restore)
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """``target``, or a new folder if there is none."""
     return target or fresh_folder(spark, "output")

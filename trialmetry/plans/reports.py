@@ -8,7 +8,8 @@ from trialmetry.jobs.metrics_report import publish_product_metrics
 from trialmetry.operators.cleaning import attributed, clean_events
 from trialmetry.plans import adoption, conversion, engagement, funnel
 from trialmetry.plans.inputs import load_events, output_folder
-from trialmetry.sources.folders import fresh_folder, write_table
+from trialmetry.sources.folders import fresh_folder
+from trialmetry.sources.outputs import write_table
 from trialmetry.sources.tables import Tables
 from trialmetry.threads import in_parallel
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators import sketches
 from trialmetry.plans.inputs import load_events, output_folder
-from trialmetry.sources.folders import write_table
+from trialmetry.sources.outputs import write_table
 from trialmetry.sources.tables import Tables
 
 

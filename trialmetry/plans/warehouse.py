@@ -10,7 +10,7 @@ from trialmetry.jobs.ingest import export_clean_events
 from trialmetry.operators import marts
 from trialmetry.operators.cleaning import clean_events
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import csv_folder, output_folder
+from trialmetry.plans.inputs import lasting_csv_folder, output_folder
 from trialmetry.sources.tables import Tables
 from trialmetry.sources.warehouse import Warehouse
 
@@ -136,7 +136,7 @@ FROM orgs"""
 def build_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build every layer from the raw CSV exports, and return the size of each."""
     rules, warehouse = Tables(spark, data_dir).module_maps()["staging"], _warehouse(spark, target)
-    files = csv_folder(spark, data_dir)
+    files = lasting_csv_folder(spark, data_dir, warehouse.root)
     return layers.build_warehouse(
         spark, files, warehouse.root, rules, schema_prefix=warehouse.schema_prefix
     )

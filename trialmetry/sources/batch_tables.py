@@ -1,16 +1,18 @@
 """Parquet tables that grow in numbered batches, for incremental jobs and ``foreachBatch`` sinks.
 
 A batch becomes visible only once it is fully written, and committing the same number again does
-nothing. A job that stops anywhere can therefore simply repeat its last step.
+nothing. A job that stops anywhere can therefore simply repeat its last step. Each attempt at a
+batch has a folder of its own, so the files of a failed one are never read.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialmetry.sources.folders import complete_children, is_complete, literal_path, mark_complete
+from trialmetry.sources.folders import complete_children, literal_path, mark_complete
 from trialmetry.sources.local import small_frame
 
 BATCH = "batch"
@@ -27,8 +29,8 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, in order."""
-        names = complete_children(self.spark, self.folder)
-        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names)
+        attempts = complete_children(self.spark, self.folder, depth=2)
+        return sorted({int(path.split("/")[0].removeprefix(f"{BATCH}=")) for path in attempts})
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
@@ -36,14 +38,13 @@ class AppendTable:
 
     def holds(self, batch: int) -> bool:
         """Whether the batch is committed."""
-        return is_complete(self.spark, self._folder_of(batch))
+        return self._committed_folder(batch) is not None
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as this batch, unless it is stored already."""
         if not self.holds(batch):
-            folder = self._folder_of(batch)
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(*self.partition_by).parquet(folder)
+            folder = f"{self.folder}/{BATCH}={batch}/attempt={uuid.uuid4()}"
+            rows.write.partitionBy(*self.partition_by).parquet(folder)
             mark_complete(self.spark, folder)
 
     def sink(self, rows: DataFrame, batch: int) -> None:
@@ -58,7 +59,7 @@ class AppendTable:
         empty = small_frame(self.spark, [], f"{self.schema}, {BATCH} bigint")
         if not batches:
             return empty
-        folders = [literal_path(self._folder_of(batch)) for batch in batches]
+        folders = [literal_path(self._committed_folder(batch)) for batch in batches]
         reader = self.spark.read.schema(empty.schema).option("basePath", self.folder)
         return reader.parquet(*folders).select(*empty.columns)
 
@@ -66,8 +67,10 @@ class AppendTable:
         """All committed rows."""
         return self.scan(self.batches()).drop(BATCH)
 
-    def _folder_of(self, batch: int) -> str:
-        return f"{self.folder}/{BATCH}={batch}"
+    def _committed_folder(self, batch: int) -> str | None:
+        folder = f"{self.folder}/{BATCH}={batch}"
+        attempts = complete_children(self.spark, folder)
+        return f"{folder}/{min(attempts)}" if attempts else None
 
 
 @dataclass(frozen=True, kw_only=True)

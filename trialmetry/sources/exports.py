@@ -12,7 +12,8 @@ from trialmetry import schemas
 from trialmetry.functions.parsing import DOUBLED_QUOTES
 from trialmetry.functions.quoting import sql_name
 from trialmetry.operators.feature_matrix import count_columns
-from trialmetry.sources.folders import claim
+from trialmetry.sources.folders import literal_path
+from trialmetry.sources.outputs import current_version, replace_output
 
 _DIALECT = {
     **DOUBLED_QUOTES,
@@ -48,20 +49,26 @@ def write_export(rows: DataFrame, folder: str) -> None:
         for field in rows.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
-    claim(rows.sparkSession, folder)
-    rows.withColumns(times).write.mode("overwrite").options(**_DIALECT).csv(folder)
+    writer = rows.withColumns(times).write.options(**_DIALECT)
+    replace_output(rows.sparkSession, folder, writer.csv)
+
+
+def _files(spark: SparkSession, folder: str) -> str:
+    """The export's current version, or the path itself if another tool wrote it."""
+    return literal_path(current_version(spark, folder) or folder)
 
 
 def read_clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """The exported clean events with their types."""
-    return spark.read.schema(schemas.CLEAN_EVENTS).options(**_READING).csv(folder)
+    return spark.read.schema(schemas.CLEAN_EVENTS).options(**_READING).csv(_files(spark, folder))
 
 
 def read_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The exported feature matrix with its types. Its header tells the activities and goals."""
-    header = [schemas.ORG, *spark.read.options(**_READING).csv(folder).columns[1:]]
+    files = _files(spark, folder)
+    header = [schemas.ORG, *spark.read.options(**_READING).csv(files).columns[1:]]
     types = _PROFILE_TYPES | dict.fromkeys(_DURATIONS, "double")
     types |= dict.fromkeys(count_columns(header), "bigint")
     schema = ", ".join(f"{sql_name(column)} {types.get(column, 'boolean')}" for column in header)
-    matrix = spark.read.schema(schema).options(**_READING).csv(folder)
+    matrix = spark.read.schema(schema).options(**_READING).csv(files)
     return matrix.withColumns({name: F.col(name).cast("int") for name in _DURATIONS})

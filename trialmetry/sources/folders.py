@@ -1,6 +1,5 @@
 """Folders on the cluster's shared file system, and results kept in them."""
 
-import posixpath
 import re
 import tempfile
 import uuid
@@ -38,13 +37,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Store ``rows`` as Parquet in place of an earlier version, and return what was stored."""
-    claim(rows.sparkSession, folder)
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -69,41 +61,18 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
-
-
-def claim(spark: SparkSession, folder: str) -> None:
-    """Mark a new folder as an output of this library, and refuse one that somebody else made.
-
-    The mark lies beside the folder, where replacing the output does not touch it.
-    """
-    parent, name = posixpath.split(folder.rstrip("/"))
-    mark = posixpath.join(parent, f".{name}.trialmetry")
-    if not _exists(spark, mark):
-        if _exists(spark, folder):
-            raise FileExistsError(f"{folder} is not an earlier output, so it is not replaced.")
-        write_text(spark, mark, "")
-
-
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder is fully written, so that readers and restarts can trust it."""
     write_text(spark, f"{folder}/{_COMPLETE}", "")
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder was marked complete."""
-    return _exists(spark, f"{folder}/{_COMPLETE}")
-
-
 def literal_path(folder: str) -> str:
     """The folder's name with the characters escaped that readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
 
 
-def complete_children(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders that were marked complete."""
-    file_system, pattern = _locate(spark, f"{literal_path(folder)}/*/{_COMPLETE}")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def complete_children(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """The relative paths of the subfolders, ``depth`` levels down, that were marked complete."""
+    file_system, pattern = _locate(spark, f"{literal_path(folder)}/{'*/' * depth}{_COMPLETE}")
+    markers = (marker.getPath().toString() for marker in file_system.globStatus(pattern) or [])
+    return ["/".join(marker.split("/")[-depth - 1 : -1]) for marker in markers]

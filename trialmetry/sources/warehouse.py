@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.functions.quoting import sql_string
 from trialmetry.operators.quality import require_key
-from trialmetry.sources.folders import absolute, is_complete, mark_complete, write_table
+from trialmetry.sources.folders import absolute, literal_path
+from trialmetry.sources.outputs import write_once
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,13 @@ class Warehouse:
 
     def publish(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Replace ``schema.table`` with ``rows``, unless ``key`` is null or repeated in them."""
-        folder = self.folder(table)
-        if not is_complete(self.spark, folder):
-            stored = write_table(rows.sortWithinPartitions(key) if key else rows, folder)
+
+        def write_and_audit(version: str) -> None:
+            (rows.sortWithinPartitions(key) if key else rows).write.parquet(version)
             if key:
-                require_key(stored, key)
-            mark_complete(self.spark, folder)
-        self._switch(table, rows)
+                require_key(self.spark.read.schema(rows.schema).parquet(literal_path(version)), key)
+
+        self._switch(table, rows, write_once(self.spark, self.folder(table), write_and_audit))
         return self.spark.table(self.catalog_name(table))
 
     def publish_view(self, view: str, query: str) -> DataFrame:
@@ -57,9 +58,9 @@ class Warehouse:
             f"CREATE SCHEMA IF NOT EXISTS {self.catalog_name(schema)} LOCATION {location}"
         )
 
-    def _switch(self, table: str, rows: DataFrame) -> None:
+    def _switch(self, table: str, rows: DataFrame, folder: str) -> None:
         self._create_schema(table)
-        name, folder, catalog = self.catalog_name(table), self.folder(table), self.spark.catalog
+        name, catalog = self.catalog_name(table), self.spark.catalog
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not a table of this warehouse.")

@@ -14,7 +14,7 @@ from trialmetry.operators.cleaning import attributed, with_trial_context
 from trialmetry.operators.lookback import usage_before_conversion
 from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
 from trialmetry.sources.batch_tables import BATCH, AppendTable, UpsertTable
-from trialmetry.sources.folders import is_complete
+from trialmetry.sources.outputs import current_version
 from trialmetry.streaming import feeds
 from trialmetry.streaming.feeds import CATCH_UP, Trigger
 
@@ -116,7 +116,7 @@ def start_conversion_scores(
     so a target sticks to the model that it started with.
     """
     spark, pinned = deliveries.sparkSession, f"{target}/model_in_use"
-    if not is_complete(spark, pinned):
+    if current_version(spark, pinned) is None:
         FirstWeekModel.load(spark, model_dir).save(spark, pinned)
     model = FirstWeekModel.load(spark, pinned)
     wanted = in_first_week() & (F.col("trial_start") >= moment(trials_from))

@@ -5,14 +5,16 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from trialmetry.config import MAX_DELAY
 from trialmetry.functions.times import epoch_micros, micros, micros_between
 from trialmetry.schemas import EVENT_COLUMNS
 from trialmetry.session import temporary_settings
+from trialmetry.sources.folders import make_folder
 
 # Arguments of ``DataStreamWriter.trigger``; ``{"processingTime": "1 minute"}`` keeps a job running.
 Trigger = Mapping[str, object]
@@ -24,6 +26,12 @@ _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _STARTING = threading.Lock()
 
 
+def watch(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that appear in ``folder``, as a stream. A missing folder is created."""
+    make_folder(spark, folder)
+    return spark.readStream.schema(schema).parquet(folder)
+
+
 def on_time() -> Column:
     """Whether a delivery arrived no earlier than its event and at most ``MAX_DELAY`` after it."""
     delay = micros_between("event_ts", "received_at")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmetry.functions.times import epoch_micros
-from trialmetry.sources.folders import make_folder
-from trialmetry.streaming.feeds import run_to_end
+from trialmetry.streaming.feeds import run_to_end, watch
 
 
 @dataclass(frozen=True)
@@ -22,9 +21,7 @@ class RecordedFeed:
 
     def stream(self) -> DataFrame:
         """Whatever is delivered to the folder, as a stream."""
-        spark = self.rows.sparkSession
-        make_folder(spark, self.folder)
-        return spark.readStream.schema(self.rows.schema).parquet(self.folder)
+        return watch(self.rows.sparkSession, self.folder, self.rows.schema)
 
     def slices(self, count: int) -> list[DataFrame]:
         """The rows in ``count`` equal periods of arrival. Undated rows go in the first."""
