@@ -10,7 +10,7 @@ from tests.compare import assert_rows
 from tests.samples import G1, G2, event_frame, seven_trials, write_tables
 from trialmetry.config import GOALS
 from trialmetry.functions import stats
-from trialmetry.operators import funnel, marts, timing
+from trialmetry.operators import funnel, marts, significance, timing
 from trialmetry.operators.cleaning import clean_events, org_events
 from trialmetry.operators.histograms import equal_width_histogram, unit_histogram
 from trialmetry.operators.organisations import goal_profiles, org_profiles
@@ -144,3 +144,23 @@ def test_other_goals_flow_through_marts_and_funnels(spark):
     assert values(completion, "goal", "goal") == ["All 2", "G1 Core Scheduling", "G2 Again"]
     strict = timing.time_ordered_funnel(org_events(raw), goals)
     assert values(strict, "n_orgs", "stage") == [7, 7, 6]
+
+
+def test_funnel_history_follows_a_trial_until_it_ends(run):
+    january = run("daily_funnel_history").where("snapshot_date < DATE '2024-02-01'")
+    stages = [0] * 2 + [1] * 12 + [3] * 7 + [4] * 9 + [0]
+    assert values(january, "funnel_stage", "snapshot_date") == stages
+
+
+def test_deadline_profile_counts_back_from_the_end(run):
+    expected = [(30, -29, 1, 1 / 3, 1 / 3), (30, -16, 1, 1 / 3, 2 / 3), (30, 0, 1, 1 / 3, 1.0)]
+    assert_rows(run("conversion_deadline_profile"), expected)
+
+
+def test_false_discovery_rates_with_ties_and_an_untested_activity(spark):
+    tests = zip("abcdef", [0.001, 0.02, 0.02, 0.045, 0.9, None])
+    rates = significance.false_discovery_rates(
+        small_frame(spark, tests, "activity_name string, p_value double")
+    )
+    expected = [(0.005, True), (0.1 / 3, True), (0.1 / 3, True), (0.05625, False), (0.9, False)]
+    assert_rows(rates.select("q_value", "significant"), expected)

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmetry.functions.reports import as_rows
+from trialmetry.functions.reports import as_rows, report_total
 from trialmetry.functions.stats import TwoByTwo
-from trialmetry.functions.times import moment, month_label, whole_days_between
+from trialmetry.functions.times import days_between, moment, month_label, whole_days_between
 from trialmetry.operators.histograms import equal_width_histogram
 
 MILESTONE_DAYS = (1, 3, 7, 14, 21, 30)
@@ -108,6 +108,27 @@ def time_to_convert_histogram(profiles: DataFrame, bins: int = 30) -> DataFrame:
     return histogram.select("bin", "lo", "hi", F.col("n").alias("n_converters"))
 
 
+def deadline_profile(profiles: DataFrame) -> DataFrame:
+    """Converters by the length of their trial, to the nearest day, and whole days past its end.
+
+    If the deadline prompts the decision, trials of every length peak around day 0. If time spent
+    with the product does, longer trials peak earlier.
+    """
+    so_far = Window.partitionBy("trial_days").orderBy("days_past_end")
+    n_converters, n_all = F.col("n_converters"), report_total("n_converters", "trial_days")
+    return (
+        converters(profiles)
+        .dropna(subset="trial_end")
+        .groupBy(
+            F.round(days_between("trial_start", "trial_end")).cast("int").alias("trial_days"),
+            whole_days_between("trial_end", "converted_at").alias("days_past_end"),
+        )
+        .agg(F.count("*").alias("n_converters"))
+        .withColumn("share", n_converters / n_all)
+        .withColumn("cumulative_share", F.sum(n_converters).over(so_far) / n_all)
+    )
+
+
 def survival_curve(profiles: DataFrame, cutoff: datetime) -> DataFrame:
     """The Kaplan-Meier estimate of conversion by trial day, as known at ``cutoff``.
 

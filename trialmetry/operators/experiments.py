@@ -1,16 +1,22 @@
-"""Readouts of onboarding A/B tests."""
+"""Planning, auditing and reading out onboarding A/B tests."""
+
+from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goals
 from trialmetry.functions.reports import as_rows
-from trialmetry.functions.stats import TwoByTwo, chi_squared_tail
+from trialmetry.functions.stats import SIGNIFICANCE_LEVEL, TwoByTwo, chi_squared_tail
+from trialmetry.functions.times import week_start
 from trialmetry.schemas import ORG
 
 CONTROL = "control"
 # Arms this unequal are taken for a broken split rather than for chance.
 MISMATCH_LEVEL = 0.001
+# The usual least F statistic at which an arm has moved a goal enough to tell its effect.
+MIN_STRENGTH = 10
 
 
 def _assigned(assignments: DataFrame) -> DataFrame:
@@ -53,6 +59,18 @@ def assignment_audit(assignments: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes(goals: Goals) -> dict[str, str]:
+    """What a test can move, each with the flag of a profile that records it."""
+    outcomes = {f"goal_{goal.number}": goal.flag for goal in goals}
+    return outcomes | {"activated": "trial_activated", "converted": "converted"}
+
+
+def _of_control(name: str, within: str) -> Column:
+    """The column's value on the control arm's row of the same experiment and ``within``."""
+    peers = Window.partitionBy("experiment", within)
+    return F.max(F.when(F.col("arm") == CONTROL, F.col(name))).over(peers)
+
+
 def experiment_readout(
     assignments: DataFrame, profiles: DataFrame, goals: Goals = GOALS
 ) -> DataFrame:
@@ -60,8 +78,6 @@ def experiment_readout(
 
     Members without any event stay in the denominator and fail every outcome.
     """
-    outcomes = {f"goal_{goal.number}": goal.flag for goal in goals}
-    outcomes |= {"activated": "trial_activated", "converted": "converted"}
     arms = (
         experiment_members(assignments)
         .join(profiles, ORG, "left")
@@ -69,23 +85,111 @@ def experiment_readout(
         .agg(
             as_rows(
                 {"outcome": name, "n_orgs": F.count("*"), "n_success": F.count_if(flag)}
-                for name, flag in outcomes.items()
+                for name, flag in _outcomes(goals).items()
             )
         )
     )
-    is_control = F.col("arm") == CONTROL
-
-    def of_control(name: str) -> Column:
-        same_outcome = Window.partitionBy("experiment", "outcome")
-        return F.max(F.when(is_control, F.col(name))).over(same_outcome)
-
     table = TwoByTwo(*map(F.col, ("n_orgs", "n_success", "control_orgs", "control_success")))
-    compared = ~is_control & table.other_size.isNotNull()
-    return arms.withColumns(
-        {"control_orgs": of_control("n_orgs"), "control_success": of_control("n_success")}
-    ).select(
+    compared = (F.col("arm") != CONTROL) & table.other_size.isNotNull()
+    control = {
+        "control_orgs": _of_control("n_orgs", "outcome"),
+        "control_success": _of_control("n_success", "outcome"),
+    }
+    return arms.withColumns(control).select(
         *arms.columns,
         table.rate.alias("success_rate"),
         F.when(compared, table.rate - table.other_rate).alias("rate_diff"),
         F.when(compared, table.p_value).alias("p_value"),
     )
+
+
+def _tally(met: Column) -> Column:
+    """Aggregate: an arm's members, and how many of them met a goal, converted, or did both."""
+    converted = F.col("converted")
+    return F.struct(
+        F.count("*").alias("n"),
+        F.count_if(met).alias("met"),
+        F.count_if(converted).alias("converted"),
+        F.count_if(met & converted).alias("both"),
+    )
+
+
+def _variance_of_mean(arm: Column, if_met: Column | int, if_converted: int) -> Column:
+    """The sampling variance of an arm's mean score, where the two flags add these amounts to it."""
+    mean = (arm.met * if_met + arm.converted * if_converted) / arm.n
+    cells = (
+        (arm.both, if_met + if_converted),
+        (arm.met - arm.both, if_met),
+        (arm.converted - arm.both, if_converted),
+        (arm.n - arm.met - arm.converted + arm.both, 0),
+    )
+    return sum(size * (score - mean) ** 2 for size, score in cells) / arm.n**2
+
+
+def goal_validation(assignments: DataFrame, profiles: DataFrame, goals: Goals = GOALS) -> DataFrame:
+    """Per treatment arm and goal: the conversions gained for each further achiever of the goal.
+
+    Arms are assigned at random, so this ratio of two gaps to control (the Wald estimate) does not
+    depend on which organisations were keen anyway. It is the goal's ``effect`` if the arm
+    ``moves_goal`` clearly and reaches conversion through that goal alone.
+    """
+    arms = (
+        experiment_members(assignments)
+        .join(profiles, ORG, "left")
+        .groupBy("experiment", "arm")
+        .agg(as_rows({"goal_no": goal.number, "own": _tally(F.col(goal.flag))} for goal in goals))
+        .withColumn("control", _of_control("own", "goal_no"))
+    )
+    own, control = F.col("own"), F.col("control")
+    goal_diff, effect = F.col("goal_diff"), F.col("effect")
+
+    def gap(name: str) -> Column:
+        return own[name] / own.n - control[name] / control.n
+
+    def variance(if_met: Column | int, if_converted: int) -> Column:
+        return sum(_variance_of_mean(arm, if_met, if_converted) for arm in (own, control))
+
+    return (
+        arms.where((F.col("arm") != CONTROL) & control.isNotNull())
+        .withColumns({"goal_diff": gap("met"), "conv_diff": gap("converted")})
+        .withColumn("effect", F.try_divide("conv_diff", goal_diff))
+        .withColumn("std_error", F.try_divide(F.sqrt(variance(-effect, 1)), F.abs(goal_diff)))
+        .withColumn("moves_goal", goal_diff**2 > MIN_STRENGTH * variance(1, 0))
+        .drop("own", "control")
+    )
+
+
+def power_plan(
+    profiles: DataFrame,
+    goals: Goals = GOALS,
+    lifts: Sequence[float] = (0.1, 0.25, 0.5),
+    power: float = 0.8,
+) -> DataFrame:
+    """How large and how long a two-arm test must be to detect each relative lift of an outcome.
+
+    Its length assumes that it takes in all sign-ups of a median week. Both are null for an outcome
+    that never happens or cannot rise that far.
+    """
+    outcomes = _outcomes(goals)
+    weeks = profiles.groupBy(week_start("trial_start").alias("week")).agg(
+        F.count("*").alias("n"), *(F.count_if(flag).alias(name) for name, flag in outcomes.items())
+    )
+    scenarios = weeks.agg(
+        as_rows(
+            {
+                "outcome": name,
+                "relative_lift": float(lift),
+                "baseline_rate": F.sum(name) / F.sum("n"),
+                "weekly_sign_ups": F.median(F.when(F.col("week").isNotNull(), F.col("n"))),
+            }
+            for name in outcomes
+            for lift in lifts
+        )
+    )
+    z = NormalDist().inv_cdf(1 - SIGNIFICANCE_LEVEL / 2) + NormalDist().inv_cdf(power)
+    base = F.col("baseline_rate")
+    hoped = base * (1 + F.col("relative_lift"))
+    size = F.try_divide(z**2 * (base * (1 - base) + hoped * (1 - hoped)), (hoped - base) ** 2)
+    return scenarios.withColumn("orgs_per_arm", F.when(hoped <= 1, F.ceil(size))).withColumn(
+        "weeks_needed", F.ceil(2 * F.col("orgs_per_arm") / F.col("weekly_sign_ups"))
+    )

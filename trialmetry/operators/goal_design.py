@@ -9,8 +9,9 @@ from trialmetry.config import GoalRule
 from trialmetry.functions.goals import all_met, events_of, first_unmet, funnel_stage, number_met
 from trialmetry.functions.reports import as_rows
 from trialmetry.functions.stats import TwoByTwo, exact
+from trialmetry.operators.conversion import flag_against_rest
 from trialmetry.operators.feature_matrix import count_of
-from trialmetry.operators.organisations import audiences
+from trialmetry.operators.organisations import audiences, has_converted, settled
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
 from trialmetry.sources.local import small_frame
@@ -65,7 +66,7 @@ def goal_set_progress(events: DataFrame, goal_sets: Mapping[str, Sequence[GoalRu
     if not goal_sets:
         schema = (
             "goal_set string, organization_id string, n_goals int, goals_completed int, "
-            "funnel_stage int, blocking_activity string, activated boolean"
+            "funnel_stage int, blocking_activity string, activated boolean, converted boolean"
         )
         return small_frame(events.sparkSession, [], schema)
     rules = dict.fromkeys(rule for goal_set in goal_sets.values() for rule in goal_set)
@@ -81,12 +82,30 @@ def goal_set_progress(events: DataFrame, goal_sets: Mapping[str, Sequence[GoalRu
             "funnel_stage": funnel_stage(flags),
             "blocking_activity": first_unmet(flags, [rule.activity for rule in goal_set]),
             "activated": all_met(flags),
+            "converted": has_converted(),
         }
 
-    met = events.groupBy(ORG).agg(*(_rule_met(rule).alias(name) for rule, name in names.items()))
+    met = events.groupBy(ORG).agg(
+        settled("converted").alias("converted"),
+        *(_rule_met(rule).alias(name) for rule, name in names.items()),
+    )
     return met.select(as_rows(progress(*entry) for entry in goal_sets.items()))
 
 
+def compare_definitions(progress: DataFrame) -> DataFrame:
+    """Per definition in ``goal_set_progress``: how well its activation tells converters apart."""
+    activated = flag_against_rest(F.col("activated"))
+    caught = F.try_divide(activated.successes, F.count_if("converted"))
+    return progress.groupBy("goal_set", "n_goals").agg(
+        activated.size.alias("n_activated"),
+        activated.share.alias("activation_rate"),
+        activated.rate.alias("conv_if_activated"),
+        activated.other_rate.alias("conv_if_not_activated"),
+        caught.alias("share_of_converters"),
+        activated.p_value.alias("p_value"),
+    )
+
+
 def greedy_goals(
     maps: DataFrame, n_goals: int = 5, thresholds: Sequence[int] = (1, 2, 3, 5, 10)
 ) -> DataFrame:

@@ -5,7 +5,7 @@ activity add nothing to its sums and enter only through the population totals.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goal, Goals
@@ -92,6 +92,22 @@ def significance_summary(tests: DataFrame) -> DataFrame:
     )
 
 
+def false_discovery_rates(tests: DataFrame) -> DataFrame:
+    """Each tested activity's Benjamini-Hochberg ``q_value``, and whether it is still significant.
+
+    Among a few dozen activities, one or two pass an uncorrected test by chance alone.
+    """
+    p_value = F.col("p_value")
+    q_value = F.min("scaled").over(Window.orderBy(p_value.desc()))
+    return (
+        tests.dropna(subset="p_value")
+        .withColumn("scaled", p_value / F.cume_dist().over(Window.orderBy(p_value)))
+        .select(ACTIVITY, p_value, q_value.alias("q_value"))
+        .withColumn("significant", stats.is_significant(F.col("q_value")))
+        .orderBy(p_value, ACTIVITY)
+    )
+
+
 def goal_evaluation(profiles: DataFrame, goals: Goals = GOALS) -> DataFrame:
     """Per goal: its completion, conversion with and without it, and Yates' test of the gap."""
 

@@ -1,16 +1,16 @@
 """When organisations reach their goals. Events without a time do not count here."""
 
-from datetime import timedelta
-from itertools import pairwise
+from datetime import datetime, timedelta
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goal, Goals
 from trialmetry.functions import times
-from trialmetry.functions.reports import as_rows
+from trialmetry.functions.reports import as_rows, report_total
 from trialmetry.operators.ordered import block_width, exact_median
-from trialmetry.operators.organisations import LAST_TRIAL_DAY, settled
+from trialmetry.operators.organisations import LAST_TRIAL_DAY, settled, settled_attributes
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
 
@@ -95,6 +95,55 @@ def activation_curve(
     )
 
 
+def _stage_periods(events: DataFrame, as_of: datetime, goals: Goals) -> DataFrame:
+    """For each trial and ``funnel_stage``: the dates on which it ``entered`` and ``left`` it."""
+    day = F.col("reached_at").cast("date")
+    reached = (
+        goals_reached(events, goals)
+        .groupBy(ORG)
+        .agg(*(F.min(F.when(_serves(goal), day)).alias(goal.flag) for goal in goals))
+    )
+    over = F.least("trial_end", "converted_at", times.moment(as_of)).cast("date")
+    trials = (
+        events.groupBy(ORG)
+        .agg(*settled_attributes())
+        .dropna(subset=["trial_start", "trial_end"])
+        .select(ORG, F.col("trial_start").cast("date").alias("opened"), over.alias("closed"))
+    )
+    steps = [F.col("opened"), *(F.coalesce(goal.flag, "closed") for goal in goals), F.col("closed")]
+    periods = as_rows(
+        {"funnel_stage": stage, "entered": entered, "left": F.least(advanced, "closed")}
+        for stage, (entered, advanced) in enumerate(pairwise(accumulate(steps, F.greatest)))
+    )
+    return trials.join(reached, ORG, "left").select(periods).where(F.col("entered") < F.col("left"))
+
+
+def funnel_history(events: DataFrame, as_of: datetime, goals: Goals = GOALS) -> DataFrame:
+    """For each date before ``as_of``: the trials still running at its end, by funnel stage then.
+
+    A trial adds one where it enters a stage and takes one away where it leaves, so a running sum
+    over the calendar gives every date's figures without a row for each trial and day.
+    """
+    today = F.col("snapshot_date")
+    moves = as_rows(
+        {"snapshot_date": F.col(name), "change": change}
+        for name, change in (("entered", 1), ("left", -1))
+    )
+    calendar = Window.partitionBy("funnel_stage").orderBy(today)
+    until_next_move = F.explode(F.sequence(today, F.date_sub("next_move", 1)))
+    return (
+        _stage_periods(events, as_of, goals)
+        .select("funnel_stage", moves)
+        .groupBy("funnel_stage", today)
+        .agg(F.sum("change").alias("change"))
+        .withColumn("n_orgs", F.sum("change").over(calendar))
+        .withColumn("next_move", F.lead(today).over(calendar))
+        .where(F.col("n_orgs") > 0)
+        .select(until_next_move.alias("snapshot_date"), "funnel_stage", "n_orgs")
+        .withColumn("share", F.col("n_orgs") / report_total("n_orgs", "snapshot_date"))
+    )
+
+
 def _timeline(*keys: str) -> WindowSpec:
     """Rows so far in time. At equal times later goals come first, so they never count as after."""
     order = Window.partitionBy(*keys).orderBy("event_ts", F.desc("goal_no"))

@@ -119,3 +119,20 @@ steps AS (
 SELECT *,
        1 - product(1 - n_converted / n_at_risk) OVER (ORDER BY trial_day) AS cumulative_conversion
 FROM steps"""
+
+
+def conversion_deadline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions around the end of trials of each length, to see if the deadline prompts them."""
+    return conversion.deadline_profile(load_profiles(spark, data_dir))
+
+
+CONVERSION_DEADLINE_PROFILE_SQL = f"""
+WITH {sql.LOG},
+buyers AS (
+    SELECT round({sql.days("trial_start", "trial_end")})::INT AS trial_days,
+           floor({sql.days("trial_end", "converted_at")})::INT AS days_past_end
+    FROM orgs WHERE converted AND trial_days IS NOT NULL AND days_past_end IS NOT NULL)
+SELECT DISTINCT *, count(*) OVER (PARTITION BY trial_days, days_past_end) AS n_converters,
+       n_converters / count(*) OVER (PARTITION BY trial_days) AS share,
+       cume_dist() OVER (PARTITION BY trial_days ORDER BY days_past_end) AS cumulative_share
+FROM buyers"""

@@ -1,10 +1,12 @@
 """Goal completion, the activation funnel and its timing."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators import funnel, timing
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import load_events, load_goal_profiles
+from trialmetry.plans.inputs import EXPORTED_AT, load_events, load_goal_profiles
 
 
 def goal_completion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +132,30 @@ SELECT trial_start_month, trial_day, count(*) AS n_orgs,
 FROM grid GROUP BY trial_start_month, trial_day"""
 
 
+def daily_funnel_history(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT
+) -> DataFrame:
+    """The funnel of running trials as it stood on each date, to watch onboarding over time."""
+    return timing.funnel_history(load_events(spark, data_dir), as_of)
+
+
+DAILY_FUNNEL_HISTORY_SQL = f"""
+WITH {sql.LOG}, {_REACHED},
+running AS (
+    SELECT organization_id,
+           unnest(range(trial_start::DATE, least(trial_end, converted_at, '2024-05-01')::DATE,
+                        INTERVAL 1 DAY))::DATE AS snapshot_date
+    FROM orgs WHERE trial_end IS NOT NULL),
+standing AS (
+    SELECT organization_id, snapshot_date,
+           list(if(reached_at::DATE <= snapshot_date, goal_no, 0)) AS met
+    FROM running LEFT JOIN reached USING (organization_id) GROUP BY ALL)
+SELECT snapshot_date,
+       list_min([g - 1 FOR g IN [1, 2, 3, 4, 5, 6] IF NOT list_contains(met, g)]) AS funnel_stage,
+       count(*) AS n_orgs, count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date) AS share
+FROM standing GROUP BY snapshot_date, funnel_stage"""
+
+
 def time_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict funnel: goals passed one after another in time, and how long each step took."""
     return timing.time_ordered_funnel(load_events(spark, data_dir))

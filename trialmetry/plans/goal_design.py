@@ -30,12 +30,16 @@ SELECT activity_name, min_events, n_achieved, n_achieved / n_all AS completion_r
 FROM levels"""
 
 
-def configured_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every organisation's progress under each configured definition of activation."""
+def _progress(spark: SparkSession, data_dir: str) -> DataFrame:
     goal_sets = Tables(spark, data_dir).goal_sets()
     return goal_design.goal_set_progress(load_events(spark, data_dir), goal_sets)
 
 
+def configured_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every organisation's progress under each configured definition of activation."""
+    return _progress(spark, data_dir).drop("converted")
+
+
 CONFIGURED_GOAL_PROGRESS_SQL = f"""
 WITH {sql.LOG},
 grid AS (
@@ -55,6 +59,25 @@ SELECT goal_set, organization_id, count(*)::INT AS n_goals,
 FROM scored GROUP BY goal_set, organization_id"""
 
 
+def goal_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured definitions of activation side by side, by how they relate to conversion."""
+    return goal_design.compare_definitions(_progress(spark, data_dir))
+
+
+GOAL_DEFINITION_COMPARISON_SQL = f"""
+WITH buyers AS (SELECT DISTINCT organization_id, converted FROM trial_events WHERE converted),
+cells AS (
+    SELECT goal_set, n_goals,
+           count(converted) FILTER (activated) AS a, count(*) FILTER (activated) - a AS b,
+           count(converted) - a AS c, count(*) - a - b - c AS d
+    FROM ({CONFIGURED_GOAL_PROGRESS_SQL}) LEFT JOIN buyers USING (organization_id)
+    GROUP BY goal_set, n_goals)
+SELECT goal_set, n_goals, a + b AS n_activated, (a + b) / (a + b + c + d) AS activation_rate,
+       a / nullif(a + b, 0) AS conv_if_activated, c / nullif(c + d, 0) AS conv_if_not_activated,
+       a / nullif(a + c, 0) AS share_of_converters, {sql.chi2_tail()} AS p_value
+FROM (SELECT *, {sql.YATES} AS chi2 FROM cells)"""
+
+
 def greedy_goal_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data-driven definition of activation, built by adding one realistic goal at a time."""
     return goal_design.greedy_goals(count_maps(load_events(spark, data_dir)))

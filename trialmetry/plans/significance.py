@@ -14,6 +14,12 @@ _DENSE = """dense AS (
           FROM orgs) AS grid
     LEFT JOIN usage USING (organization_id, activity_name))"""
 
+# The organisations of each experiment that were shown exactly one arm.
+_MEMBERS = """members AS (
+    SELECT organization_id, experiment, any_value(arm) AS arm FROM experiment_assignments
+    WHERE organization_id IS NOT NULL AND experiment IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT experiment_assignments.arm) = 1)"""
+
 
 def activity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each activity's count with conversion, and its significance."""
@@ -66,6 +72,23 @@ SELECT activity_name, a AS used_converted, b AS used_not_converted, c AS unused_
 FROM (SELECT *, {sql.YATES} AS chi2 FROM cells) WHERE chi2 IS NOT NULL"""
 
 
+def activity_false_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which activities still go with conversion once the number of tests is allowed for."""
+    return significance.false_discovery_rates(activity_chi_squared(spark, data_dir))
+
+
+ACTIVITY_FALSE_DISCOVERY_SQL = f"""
+WITH ranked AS (
+    SELECT activity_name, p_value, row_number() OVER (ORDER BY p_value) AS i, count(*) OVER () AS m
+    FROM ({ACTIVITY_CHI_SQUARED_SQL}))
+SELECT activity_name, p_value,
+       (SELECT min(later.p_value * m / later.i) FROM ranked later WHERE later.i >= own.i)
+           AS q_value,
+       (SELECT bool_or(later.p_value < 0.05 * later.i / m) FROM ranked later WHERE later.i >= own.i)
+           AS significant
+FROM ranked own"""
+
+
 def activity_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every testable activity, ranked by how much better its users convert than the rest."""
     return significance.activity_lift(load_usage(spark, data_dir))
@@ -126,11 +149,7 @@ def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPERIMENT_READOUT_SQL = f"""
-WITH {sql.LOG},
-members AS (
-    SELECT organization_id, experiment, any_value(arm) AS arm FROM experiment_assignments
-    WHERE organization_id IS NOT NULL AND experiment IS NOT NULL
-    GROUP BY ALL HAVING count(DISTINCT experiment_assignments.arm) = 1),
+WITH {sql.LOG}, {_MEMBERS},
 results AS (
     SELECT experiment, arm, unnest([g1, g2, g3, g4, g5, activated, converted]) AS success,
            unnest(['goal_1', 'goal_2', 'goal_3', 'goal_4', 'goal_5', 'activated', 'converted'])
@@ -173,3 +192,61 @@ SELECT experiment, len(sizes) AS n_arms, n_members, n_in_several_arms,
        if(n_arms > 1, {sql.chi2_tail("len(sizes) - 1")}, NULL) AS p_value,
        coalesce(p_value < 0.001, false) AS ratio_mismatch
 FROM tested"""
+
+
+def experiment_goal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the goals that an A/B test pushed up brought conversions with them."""
+    assignments = Tables(spark, data_dir).experiment_assignments()
+    return experiments.goal_validation(assignments, load_goal_profiles(spark, data_dir))
+
+
+EXPERIMENT_GOAL_VALIDATION_SQL = f"""
+WITH {sql.LOG}, {_MEMBERS},
+results AS (
+    SELECT experiment, arm AS side, unnest(range(1, 6))::INT AS goal_no,
+           unnest([(g IS TRUE)::INT FOR g IN [g1, g2, g3, g4, g5]]) AS met,
+           (converted IS TRUE)::INT AS paid
+    FROM members LEFT JOIN orgs USING (organization_id)),
+rates AS (
+    SELECT experiment, side, goal_no, avg(met) AS met, avg(paid) AS paid FROM results GROUP BY ALL),
+gaps AS (
+    SELECT experiment, own.side AS arm, goal_no, own.met - control.met AS goal_diff,
+           own.paid - control.paid AS conv_diff, conv_diff / nullif(goal_diff, 0) AS effect
+    FROM rates own JOIN rates control USING (experiment, goal_no)
+    WHERE control.side = 'control' AND own.side <> 'control'),
+noise AS (
+    SELECT gaps.*, side, var_pop(paid - effect * met) / count(*) AS of_effect,
+           var_pop(met) / count(*) AS of_goal
+    FROM gaps JOIN results USING (experiment, goal_no)
+    WHERE side IN (arm, 'control') GROUP BY ALL)
+SELECT experiment, arm, goal_no, goal_diff, conv_diff, effect,
+       sqrt(sum(of_effect)) / abs(goal_diff) AS std_error,
+       pow(goal_diff, 2) > 10 * sum(of_goal) AS moves_goal
+FROM noise GROUP BY experiment, arm, goal_no, goal_diff, conv_diff, effect"""
+
+
+def experiment_power_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many organisations and weeks the next A/B test needs to detect a given lift."""
+    return experiments.power_plan(load_goal_profiles(spark, data_dir))
+
+
+# The constant is the sum of the standard normal quantiles at 0.975 and 0.8.
+EXPERIMENT_POWER_PLAN_SQL = f"""
+WITH {sql.LOG},
+weeks AS (
+    SELECT date_trunc('week', trial_start), count(*) AS n
+    FROM orgs WHERE trial_start IS NOT NULL GROUP BY ALL),
+baselines AS (
+    SELECT unnest(['goal_1', 'goal_2', 'goal_3', 'goal_4', 'goal_5', 'activated', 'converted'])
+               AS outcome,
+           unnest([avg(g1::INT), avg(g2::INT), avg(g3::INT), avg(g4::INT), avg(g5::INT),
+                   avg(activated::INT), avg(converted::INT)]) AS p
+    FROM orgs),
+scenarios AS (SELECT *, unnest([0.1, 0.25, 0.5])::DOUBLE AS relative_lift FROM baselines)
+SELECT outcome, relative_lift, p AS baseline_rate, weekly_sign_ups,
+       CASE WHEN p > 0 AND q <= 1 THEN
+           ceil(pow(2.8015852181129683 / (q - p), 2) * (p * (1 - p) + q * (1 - q)))::BIGINT
+       END AS orgs_per_arm,
+       ceil(2 * orgs_per_arm / weekly_sign_ups)::BIGINT AS weeks_needed
+FROM (SELECT *, p * (1 + relative_lift) AS q, (SELECT median(n) FROM weeks) AS weekly_sign_ups
+      FROM scenarios)"""
