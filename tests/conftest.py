@@ -10,6 +10,8 @@ from trialmetry.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
+from trialmetry.operators.joins import join_on_hot_key
 from trialmetry.plans.catalogue import QUERIES
 from trialmetry.session import temporary_settings
 from trialmetry.sources.event_log import EventLog
+from trialmetry.sources.local import small_frame
 from trialmetry.sources.tables import Tables
 
 AREAS = ("adoption", "conversion", "engagement", "funnel", "outreach", "quality", "significance")
@@ -75,3 +79,13 @@ def test_merging_a_load_shuffles_only_the_load(spark, messy_dir, target, explain
     log.merge(tables.trial_events(), None)
     plan = explain(log.missing(tables.event_deliveries()))
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_bytes, method", [(1_000, "Broadcast"), (10, "_salt")])
+def test_a_hot_key_is_salted_unless_the_lookup_is_small(spark, explain, how, max_bytes, method):
+    rows = spark.range(500).withColumn("key", F.nullif(F.least("id", F.lit(3)), F.lit(0)))
+    lookup = small_frame(spark, [(3, "a"), (3, "b"), (1, "c"), (None, "d")], "key long, v string")
+    joined = join_on_hot_key(rows, lookup, "key", how, max_bytes)
+    assert set(re.findall("Broadcast|_salt", explain(joined))) == {method}
+    assert_rows(joined, rows.join(lookup, "key", how))

@@ -31,7 +31,7 @@ def fit_logistic(
 ) -> tuple[float, list[float]]:
     """The intercept and weights of a ridge model on an array of features, taken as they are."""
     inputs = {"label": label.cast("double"), "features": array_to_vector(features)}
-    compact = rows.coalesce(partitions_for(rows.count(), min_rows=2_000))
+    compact = rows.coalesce(partitions_for(rows.count(), min_rows=20_000))
     model = LogisticRegression(
         family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=1_000
     ).fit(compact.withColumns(inputs))

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmetry.operators.joins import join_on_hot_key
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
 from trialmetry.sources.local import small_frame
@@ -33,7 +34,8 @@ def frequent_sets(usage: DataFrame, min_orgs: int = 5, min_share: float = 0.05)
     if support is None:
         found = small_frame(usage.sparkSession, [], "items array<string>, freq bigint")
     else:
-        found = FPGrowth(itemsCol="basket", minSupport=support).fit(baskets).freqItemsets
+        miner = FPGrowth(itemsCol="basket", minSupport=support)
+        found = checkpointed(miner.fit(baskets).freqItemsets)
     # FP-growth lists the items of a set from the rarest up.
     sets = found.withColumn("anchor", F.col("items")[0])
     buyers = (
@@ -44,7 +46,7 @@ def frequent_sets(usage: DataFrame, min_orgs: int = 5, min_share: float = 0.05)
     )
     holds = F.size(F.array_except("items", "basket")) == 0
     return (
-        sets.join(buyers, "anchor")
+        join_on_hot_key(buyers, sets, "anchor")
         .where(holds)
         .select("items", "freq", "count")
         .unionByName(found, allowMissingColumns=True)

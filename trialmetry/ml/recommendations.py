@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trialmetry.functions.times import moment
 from trialmetry.ml.logistic import in_first_week
 from trialmetry.operators.feature_matrix import MAX_ACTIVITIES
+from trialmetry.operators.joins import join_on_hot_key
 from trialmetry.operators.organisations import settled
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
@@ -77,11 +78,14 @@ def next_activities(events: DataFrame, split: datetime, k: int = 3) -> DataFrame
     general = F.lit(np.array(list(general_rates.values())))
 
     rates = array_to_vector(F.coalesce("rates", general))
-    scored = (
+    targets = (
         orgs.where(F.col("trial_start") >= moment(split))
         .where(F.lit(bool(general_rates)))
         .select(ORG, "early", F.explode("early").alias("given"))
-        .join(_conditional_rates(training, names, general), "given", "left")
+    )
+    conditional = checkpointed(_conditional_rates(training, names, general))
+    scored = (
+        join_on_hot_key(targets, conditional, "given", "left")
         .groupBy(ORG, "early")
         .agg(vector_to_array(Summarizer.mean(rates)).alias("scores"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmetry.functions.reports import as_rows
 from trialmetry.functions.times import time_block
 from trialmetry.operators.cleaning import packed_events
 from trialmetry.operators.ordered import block_width, with_previous, with_running
@@ -58,10 +59,19 @@ def status_history(updates: DataFrame) -> DataFrame:
         .select(ORG, "valid_from", "state", F.lit(1).alias("versions"))
     )
     block = time_block("valid_from", block_width(updates))
-    versions = with_running(changes, [ORG], block, ["valid_from"], {"versions": F.sum}).select(
-        ORG, F.col("running_versions").alias("version_no"), "state.*", "valid_from"
+    number, since = F.col("running_versions"), F.col("valid_from")
+    # Each change opens a version and closes the one before. The two halves meet in the aggregation.
+    halves = as_rows(
+        [
+            {"version_no": number, "state": F.col("state"), "valid_from": since, "valid_to": None},
+            {"version_no": number - 1, "state": None, "valid_from": None, "valid_to": since},
+        ]
     )
-    successors = versions.select(
-        ORG, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+    return (
+        with_running(changes, [ORG], block, ["valid_from"], {"versions": F.sum})
+        .select(ORG, halves)
+        .select("*", "state.*")
+        .groupBy(ORG, "version_no")
+        .agg(*(F.max(name).alias(name) for name in (*ATTRIBUTES, "valid_from", "valid_to")))
+        .where(F.col("version_no") > 0)
     )
-    return versions.join(successors, [ORG, "version_no"], "left")

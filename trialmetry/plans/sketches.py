@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialmetry.jobs.audiences import publish_daily_audiences
 from trialmetry.operators import sketches
 from trialmetry.plans.inputs import load_events, output_folder
-from trialmetry.sources.outputs import write_table
 from trialmetry.sources.tables import Tables
 
 
 def approx_active_orgs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Active organisations per module by day, week and month, from stored daily sketches."""
-    tables = Tables(spark, data_dir)
-    daily = sketches.daily_audience_sketches(tables.trial_events(), tables.module_maps()["staging"])
-    stored = write_table(daily, f"{output_folder(spark, target)}/daily_audiences")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, target)
+    stored = publish_daily_audiences(tables.trial_events(), tables.module_maps()["staging"], folder)
     return sketches.active_orgs_by_period(stored)
 
 

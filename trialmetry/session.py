@@ -11,6 +11,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Deduplication overflows the small first-level hash map at once, so probing it only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # The analyses begin with the same stages, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

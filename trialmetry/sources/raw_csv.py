@@ -31,10 +31,9 @@ def export_name(path: Column) -> Column:
 
 
 def restore_exports(export_lines: DataFrame, folder: str) -> None:
-    """Add archived exports to ``folder`` as CSV text again, a large one in many parts."""
+    """Add archived exports to ``folder`` as CSV text again. Each task writes its own parts."""
     (
         export_lines.where(F.col("line_no") != 1)
-        .repartitionByRange("file_name", "line_no")
         .select(_folder_name(F.col("file_name")).alias("export"), "line_text")
         .write.mode("append")
         .partitionBy("export")
@@ -69,14 +68,22 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _data_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
 
 
-def _fields() -> dict[str, Column]:
-    return {name: F.nullif(F.col("record")[name], F.lit("")) for name in EVENT_COLUMNS}
-
-
 def with_text_fields(lines: DataFrame) -> DataFrame:
-    """Add the seven fields as text. Empty fields, and all those of a rejected line, are null."""
-    record = csv_record(F.when(F.col("accepted"), F.col("line_text")), EVENT_COLUMNS)
-    return lines.withColumn("record", record).withColumns(_fields()).drop("record")
+    """Add the seven fields as text. Empty fields, and all those of a rejected line, are null.
+
+    Only lines with a quote need the CSV parser; splitting the others at their commas is faster.
+    """
+    line, accepted = F.col("line_text"), F.col("accepted")
+    quoted = line.contains('"')
+    parsed = {
+        "record": F.when(accepted & quoted, csv_record(line, EVENT_COLUMNS)),
+        "pieces": F.when(accepted & ~quoted, F.split(line, ",")),
+    }
+    fields = {
+        name: F.nullif(F.coalesce(F.get("pieces", position), F.col("record")[name]), F.lit(""))
+        for position, name in enumerate(EVENT_COLUMNS)
+    }
+    return lines.withColumns(parsed).withColumns(fields).drop(*parsed)
 
 
 def with_event_columns(lines: DataFrame) -> DataFrame:
