@@ -68,6 +68,12 @@ def test_clean_then_metrics(spark, tables, csv_dir, target):
     assert_matches_sql(metrics, tables, stated_sql("product_metrics_report"))
 
 
+def test_clean_then_analyse_with_a_small_deep_forest(spark, csv_dir, target):
+    main(["clean", "--input", csv_dir, "--target", target])
+    main(["analyse", "--input", target, "--target", target, "--trees", "5", "--max-depth", "30"])
+    assert read_table(spark, f"{target}/summary").first()[:2] == (7, 9)
+
+
 def test_metrics_with_goals_from_a_file(spark, csv_dir, tmp_path, target):
     goals = tmp_path / "goals.toml"
     goals.write_text(

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.samples import G1, G2, event_frame, seven_trials, write_tables
+from tests.samples import G1, G2, event_frame, seven_trials, trial, write_tables
 from trialmetry.config import GOALS
 from trialmetry.functions import stats
 from trialmetry.operators import funnel, marts, significance, timing
-from trialmetry.operators.cleaning import clean_events, org_events
+from trialmetry.operators.cleaning import clean_events, early_events, org_events
 from trialmetry.operators.histograms import equal_width_histogram, unit_histogram
 from trialmetry.operators.organisations import goal_profiles, org_profiles
 from trialmetry.plans.catalogue import QUERIES
@@ -164,3 +164,11 @@ def test_false_discovery_rates_with_ties_and_an_untested_activity(spark):
     )
     expected = [(0.005, True), (0.1 / 3, True), (0.1 / 3, True), (0.05625, False), (0.9, False)]
     assert_rows(rates.select("q_value", "significant"), expected)
+
+
+def test_late_rows_collapse_but_still_tell_the_outcome(spark):
+    rows = trial("a", {G1: [-1, 7, 7, 7.5, 9], G2: [None, 8]}) + trial("a", {G2: [20]}, converts=15)
+    events = early_events(event_frame(spark, rows), days=7)
+    early = [(G1, -1.0, False), (G1, 7.0, False), (G2, None, False)]
+    late = [(None, None, False), (None, None, True)]
+    assert_rows(events.select("activity_name", "days_into_trial", "converted"), early + late)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.config import GOALS, METRICS_MODULES, STAGING_MODULES, ModuleRules, read_goals
 from trialmetry.jobs import conversion_report, ingest, layers, metrics_report
+from trialmetry.ml.forest import ForestSettings
 from trialmetry.ml.logistic import FirstWeekModel, in_first_week
 from trialmetry.operators.cleaning import attributed
 from trialmetry.operators.feature_matrix import count_maps
@@ -61,8 +62,8 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the conversion analysis from the exports that the clean command wrote."""
-    events = _exported_events(spark, args.input)
-    return conversion_report.publish_conversion_report(events, args.target)
+    events, forest = _exported_events(spark, args.input), ForestSettings(args.trees, args.max_depth)
+    return conversion_report.publish_conversion_report(events, args.target, forest)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,6 +89,8 @@ _OPTIONS = {
     "--before": {**_MOMENT, "required": True, "help": "learn from trials started before this"},
     "--goals": {"type": read_goals, "default": GOALS, "help": "a TOML file of other goals"},
     "--rules": {"help": "a folder that holds module_rules.parquet"},
+    "--trees": {"type": int, "default": ForestSettings.trees, "help": "the size of the forest"},
+    "--max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "at most 30"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; else catch up once"},
     "--model": {"help": "the folder of the model to score with; TARGET/model by default"},
     "--trials-from": {**_MOMENT, "default": datetime.min, "help": "score no earlier trials"},
@@ -98,7 +101,7 @@ _COMMANDS = {
     "clean": (_clean, ["--goals"]),
     "warehouse": (_warehouse, ["--goals", "--rules"]),
     "metrics": (_metrics, ["--goals", "--rules"]),
-    "analyse": (_analyse, []),
+    "analyse": (_analyse, ["--trees", "--max-depth"]),
     "train": (_train, ["--before"]),
     "live": (_live, ["job", "--every", "--goals", "--rules", "--model", "--trials-from"]),
 }

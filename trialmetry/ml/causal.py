@@ -21,6 +21,8 @@ from trialmetry.threads import in_parallel
 
 # Just enough to keep the propensity model finite when a covariate separates the groups.
 PROPENSITY_PENALTY = 1e-4
+# The trial day by which a goal has to be met to count as a possible cause.
+LANDMARK_DAYS = 14
 
 
 def _achieved(goal: Goal) -> Column:
@@ -76,7 +78,9 @@ def _weighted_comparison(orgs: DataFrame, goal: Goal, propensity: Column) -> Dat
     )
 
 
-def goal_effects(events: DataFrame, goals: Goals = GOALS, landmark_days: int = 14) -> DataFrame:
+def goal_effects(
+    events: DataFrame, goals: Goals = GOALS, landmark_days: int = LANDMARK_DAYS
+) -> DataFrame:
     """Per goal: the gap in later conversion from meeting it by the landmark, raw and adjusted.
 
     Only events up to the landmark count and organisations that had converted by then are left out,

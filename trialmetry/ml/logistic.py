@@ -20,6 +20,7 @@ from trialmetry.sources.outputs import read_table, write_table
 
 # The objective is the mean log loss plus half of this times the sum of squared weights.
 RIDGE_PENALTY = 0.01
+FIRST_WEEK_DAYS = 7
 
 
 def fit_logistic(
@@ -58,7 +59,7 @@ def odds_ratios(examples: Examples) -> DataFrame:
 
 def in_first_week() -> Column:
     """Whether a clean event has an activity and lies 0 to 7 days into its row's trial."""
-    return F.col(ACTIVITY).isNotNull() & F.col("days_into_trial").between(0, 7)
+    return F.col(ACTIVITY).isNotNull() & F.col("days_into_trial").between(0, FIRST_WEEK_DAYS)
 
 
 @dataclass(frozen=True)

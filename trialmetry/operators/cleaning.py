@@ -8,8 +8,8 @@ a flood of copies nor one huge organisation overloads a task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmetry.functions.times import days_between, whole_days_between
-from trialmetry.schemas import EVENT_COLUMNS, ORG
+from trialmetry.functions.times import DAY, days_between, interval, whole_days_between
+from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
@@ -49,3 +49,13 @@ def org_events(raw: DataFrame) -> DataFrame:
     Where a result does not depend on copies, Catalyst drops the deduplication and its shuffle.
     """
     return clean_events(attributed(raw))
+
+
+def early_events(raw: DataFrame, days: float) -> DataFrame:
+    """``org_events`` for analyses that count nothing after the first ``days`` of a trial.
+
+    Later rows keep only their organisation's attributes, and so collapse before the shuffle.
+    """
+    late = F.col("event_ts") > F.col("trial_start") + interval(days * DAY)
+    blanked = {name: F.when(late, None).otherwise(F.col(name)) for name in (ACTIVITY, "event_ts")}
+    return org_events(raw.withColumns(blanked))

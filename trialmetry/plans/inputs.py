@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmetry.operators.cleaning import attributed, org_events, with_trial_context
+from trialmetry.operators.cleaning import attributed, early_events, org_events, with_trial_context
 from trialmetry.operators.organisations import activity_usage, goal_profiles, org_profiles
 from trialmetry.sources.folders import fresh_folder
 from trialmetry.sources.outputs import write_once
@@ -23,8 +23,13 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return org_events(Tables(spark, data_dir).trial_events())
 
 
+def load_early_events(spark: SparkSession, data_dir: str, days: float) -> DataFrame:
+    """The same events, without activity and time after the first ``days`` of their trial."""
+    return early_events(Tables(spark, data_dir).trial_events(), days)
+
+
 def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows with their copies, for results that only ask whether something happened."""
+    """All their rows with the copies, for results that only ask whether something happened."""
     return with_trial_context(attributed(Tables(spark, data_dir).trial_events()))
 
 

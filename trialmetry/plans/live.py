@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmetry.ml.logistic import FirstWeekModel, in_first_week
+from trialmetry.ml.logistic import FIRST_WEEK_DAYS, FirstWeekModel, in_first_week
 from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT, csv_folder, load_events
+from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT, csv_folder, load_early_events
 from trialmetry.sources.folders import fresh_folder
 from trialmetry.sources.tables import Tables
 from trialmetry.streaming import conversions, dormancy, goals, ingest, usage
@@ -140,7 +140,7 @@ def stream_conversion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a first-week model, and score new trials with it as their events arrive."""
     target = fresh_folder(spark, "conversion-scores")
     model_dir = f"{target}/model"
-    first_weeks = count_maps(load_events(spark, data_dir), in_first_week())
+    first_weeks = count_maps(load_early_events(spark, data_dir, FIRST_WEEK_DAYS), in_first_week())
     FirstWeekModel.train(first_weeks, before=TRAINING_SPLIT).save(spark, model_dir)
     replay(
         [_deliveries(spark, data_dir)],

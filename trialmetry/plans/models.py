@@ -8,7 +8,13 @@ from trialmetry.jobs.conversion_report import cross_validate
 from trialmetry.ml import causal, forest, logistic, recommendations, segments, uplift
 from trialmetry.ml.examples import Examples
 from trialmetry.operators.feature_matrix import count_maps
-from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT, load_events, output_folder
+from trialmetry.plans.inputs import (
+    EXPORTED_AT,
+    TRAINING_SPLIT,
+    load_early_events,
+    load_events,
+    output_folder,
+)
 from trialmetry.sources.tables import Tables
 
 
@@ -16,6 +22,10 @@ def _examples(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.of(count_maps(load_events(spark, data_dir)))
 
 
+def _first_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_early_events(spark, data_dir, logistic.FIRST_WEEK_DAYS)
+
+
 def logistic_conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity's odds ratio for conversion, with the other activities held fixed."""
     return logistic.odds_ratios(_examples(spark, data_dir))
@@ -37,7 +47,7 @@ def early_conversion_scores(
     spark: SparkSession, data_dir: str, split: datetime = TRAINING_SPLIT
 ) -> DataFrame:
     """Each recent trial's chance of converting, from its first week alone."""
-    return logistic.early_scores(load_events(spark, data_dir), split)
+    return logistic.early_scores(_first_weeks(spark, data_dir), split)
 
 
 def early_score_calibration(
@@ -47,7 +57,7 @@ def early_score_calibration(
     as_of: datetime = EXPORTED_AT,
 ) -> DataFrame:
     """Whether first-week scores came true: predicted and actual conversion of finished trials."""
-    return logistic.score_calibration(load_events(spark, data_dir), split, as_of)
+    return logistic.score_calibration(_first_weeks(spark, data_dir), split, as_of)
 
 
 def org_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +74,7 @@ def next_activity_recommendations(
 
 def activation_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of meeting each goal on conversion, among otherwise similar organisations."""
-    return causal.goal_effects(load_events(spark, data_dir))
+    return causal.goal_effects(load_early_events(spark, data_dir, causal.LANDMARK_DAYS))
 
 
 def nudge_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:

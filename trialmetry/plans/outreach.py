@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialmetry.functions.times import DAY
 from trialmetry.operators import outreach
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import load_events, load_profiles
+from trialmetry.plans.inputs import load_early_events, load_events, load_profiles
 from trialmetry.sources.tables import Tables
 
 
@@ -41,7 +42,8 @@ GROUP BY organization_id, trial_end, last_event_ts"""
 
 def onboarding_nudges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is due the day-3 prompt and the day-20 email, with what they had done by then."""
-    return outreach.due_nudges(load_events(spark, data_dir))
+    last_due = max(nudge.after for nudge in outreach.NUDGES)
+    return outreach.due_nudges(load_early_events(spark, data_dir, last_due / DAY))
 
 
 ONBOARDING_NUDGES_SQL = f"""
