@@ -21,20 +21,32 @@ FURNITURE_WORDS = set(
     pager pagination popup promo recommended related replies reply respond search share sharing side
     sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
 )
-# Those that mark its content.
-CONTENT_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+# Those that mark an article, and content in general.
+ARTICLE_WORDS = {"article", "entry", "main", "post", "story"}
+CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "text"}
 
 MAX_LINK_SHARE = 0.6
 # A slot is part of the template if it varies less than this, relative to the article.
 MIN_VARIETY = 0.4
+# So is a paragraph that this share of a site's different articles have, given so many of them.
+TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 8
 # The author or date of a comment has at most so many characters on average.
 BYLINE_CHARS = 40
 
+_TABLE_PARTS = {"tbody", "tr", "td"}
+
 
 @dataclass(slots=True)
 class Evidence:
-    """Totals over everything that a term matched, without the furniture inside it."""
+    """Totals over everything that a term matched, without the furniture inside it.
+
+    ``distinct`` counts a slot's repeated texts once. ``own`` is the part of that which is neither
+    in links nor in a box of its own.
+    """
 
+    is_box: bool
+    is_furniture: bool
+    recurs: bool
     chars: int = 0
     linked: int = 0
     distinct: int = 0
@@ -42,37 +54,49 @@ class Evidence:
     n_slots: int = 0
     has_title: bool = False
     has_byline: bool = False
-    furniture: bool = False
 
+    @property
+    def is_comment(self) -> bool:
+        """Comments and teasers are repeated boxes that pair a byline with other text."""
+        return self.is_box and self.recurs and self.has_byline and self.n_slots > 1
 
-def _words(term: Term) -> set[str]:
-    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", term.names)}
+    @property
+    def is_links(self) -> bool:
+        """Whether most of the text is in links."""
+        return self.linked > MAX_LINK_SHARE * self.chars
 
 
-def _is_box(term: Term) -> bool:
-    """Whether an element divides the page, as opposed to being a paragraph, list or data table."""
-    if term.tag in LAYOUT:
-        return True
-    return term.tag == "td" and any(inner.tag != TEXT or inner.repeated for inner in term.body)
+def _words(term: Term) -> set[str]:
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", term.names)}
 
 
-def _recurs(term: Term) -> bool:
-    return len(term.pages) > len(set(term.pages))
+def _boxes(terms: list[Term]) -> set[Term]:
+    """The elements that divide the page. A table does so if a cell holds more than one text."""
+    boxes = {term for term in terms if term.tag in LAYOUT}
+    for term in reversed(terms[1:]):
+        holds_blocks = term.parent.tag == "td" and (term.tag != TEXT or term.repeated)
+        if holds_blocks or term.tag in _TABLE_PARTS and term in boxes:
+            boxes.add(term.parent)
+    for term in terms[1:]:
+        if term.tag in _TABLE_PARTS and term.parent in boxes:
+            boxes.add(term)
+    return boxes
 
 
 def _furniture(terms: list[Term]) -> set[Term]:
     """The marked elements. A form or a class like "has-sidebar" around the article is no mark."""
     chars, titled, in_article = Counter(), set(), set()
     for term in reversed(terms[1:]):
-        chars[term] += sum(len(node.text) - node.linked_chars for node in term.nodes)
+        chars[term] += sum({n.text: len(n.text) - n.linked_chars for n in term.nodes}.values())
         chars[term.parent] += chars[term]
         if term.tag in ("h1", "main") or term in titled:
             titled |= {term, term.parent}
     marked = set()
     for term in terms[1:]:
-        if term.tag in ("article", "main") or term.parent in in_article:
+        words = _words(term)
+        if ARTICLE_WORDS & {term.tag, *words} or term.parent in in_article:
             in_article.add(term)
-        named = term.tag == "form" or bool(_words(term) & FURNITURE_WORDS)
+        named = term.tag == "form" or bool(words & FURNITURE_WORDS)
         dominates = 2 * chars[term] > chars[terms[0]]
         frames = term in titled and (term in in_article or named and dominates)
         if (named or term.tag in FURNITURE_TAGS) and not frames or term.parent in marked:
@@ -81,83 +105,94 @@ def _furniture(terms: list[Term]) -> set[Term]:
 
 
 def _weigh(terms: list[Term]) -> dict[Term, Evidence]:
-    furniture = _furniture(terms)
-    evidence = {term: Evidence(furniture=term in furniture) for term in terms}
+    boxes, furniture = _boxes(terms), _furniture(terms)
+    evidence = {
+        term: Evidence(term in boxes, term in furniture, len(term.pages) > len(set(term.pages)))
+        for term in terms
+    }
     for term in reversed(terms[1:]):
-        this, above = evidence[term], evidence[term.parent]
-        if this.furniture:
+        this, above, outer = evidence[term], evidence[term.parent], term.parent
+        if this.is_furniture:
             continue
         if term.tag == TEXT:
             this.chars = sum(len(node.text) for node in term.nodes)
             this.linked = sum(node.linked_chars for node in term.nodes)
             this.distinct = sum(map(len, {node.text for node in term.nodes}))
             this.own, this.n_slots = this.distinct * (1 - this.linked / this.chars), 1
-            short = this.chars <= BYLINE_CHARS * len(term.nodes)
-            this.has_byline = short and (term.parent.tag in LAYOUT or bool(term.parent.names))
+            labelled = outer.tag in LAYOUT or bool(outer.names) and outer.tag not in HEADINGS
+            this.has_byline = labelled and this.chars <= BYLINE_CHARS * len(term.nodes)
+        # A heading that never changes is the name of the site.
+        this.has_title |= term.tag == "h1" and this.distinct > MIN_VARIETY * this.chars
         above.chars += this.chars
         above.linked += this.linked
         above.distinct += this.distinct
         above.n_slots += this.n_slots
-        above.has_title |= this.has_title or term.tag == "h1"
+        above.has_title |= this.has_title
         above.has_byline |= this.has_byline
-        if not _is_box(term) or _recurs(term) and not _is_comment(term, this):
+        if not this.is_box or this.recurs and not this.is_comment:
             above.own += this.own
     return evidence
 
 
-def _is_comment(term: Term, evidence: Evidence) -> bool:
-    """Comments and teasers are repeated boxes that pair a byline with other text."""
-    return _is_box(term) and evidence.has_byline and evidence.n_slots > 1 and _recurs(term)
-
-
 def _score(term: Term, evidence: dict[Term, Evidence]) -> float:
-    """An element's own prose per page, which counts more near a title or a mark of content."""
-    nearby = [term, *filter(None, [term.parent])] if term.parent and term.parent.parent else [term]
-    marked = any(near.tag in CONTENT_WORDS or _words(near) & CONTENT_WORDS for near in nearby)
-    before = term.parent.body[: term.parent.body.index(term)][-2:] if term.parent else []
-    titled = evidence[term].has_title or any(earlier.tag == "h1" for earlier in before)
-    favour = (8 if term.tag == "article" else 2 if marked else 1) * (4 if titled else 1)
-    return evidence[term].own / len(set(term.pages)) * (favour if term.parent else 1)
-
-
-def _frame(core: Term, evidence: dict[Term, Evidence]) -> Term:
-    """The nearest element around the core that is an article or has the title, else the core."""
-    outer, titled = core, None
-    while outer.parent and outer.tag != "article":
-        if titled is None and evidence[outer].has_title:
-            titled = outer
-        outer = outer.parent
-    return outer if outer.parent else titled or core
-
-
-def _article_slots(core: Term, evidence: dict[Term, Evidence]) -> set[Node]:
+    """An element's own prose, on average. It counts more near a title or a mark of content."""
+    found = evidence[term]
+    prose = found.own / len(term.nodes)
+    if term.parent is None or found.is_comment:
+        return prose
+    marked = any(near.tag == "main" or CONTENT_WORDS & _words(near) for near in (term, term.parent))
+    place = term.parent.body.index(term)
+    follows_title = any(other.tag == "h1" for other in term.parent.body[max(place - 2, 0) : place])
+    by_name = 8 if term.tag == "article" else 2 if marked else 1
+    return prose * by_name * (8 if found.has_title else 4 if follows_title else 1)
+
+
+def _path_to_frame(core: Term, evidence: dict[Term, Evidence]) -> list[Term]:
+    """The elements from the core up to the article around it, or else to the one with its title."""
+    path = [core]
+    while path[-1].parent and path[-1].tag != "article":
+        path.append(path[-1].parent)
+    if path[-1].parent:
+        return path
+    titled = (depth for depth, outer in enumerate(path[:3]) if evidence[outer].has_title)
+    return path[: next(titled, 0) + 1]
+
+
+def _own_texts(slot: Term, variety: float) -> list[Node]:
+    """A slot's blocks without the paragraphs that the template puts in every article."""
+    n_pages = len(set(slot.pages))
+    if slot.parent.tag != "p" or n_pages * variety < TEMPLATE_PAGES or variety < MIN_VARIETY:
+        return slot.nodes
+    holders = Counter(text for text, _ in set(zip((node.text for node in slot.nodes), slot.pages)))
+    return [node for node in slot.nodes if holders[node.text] < TEMPLATE_SHARE * n_pages]
+
+
+def _article_blocks(core: Term, evidence: dict[Term, Evidence]) -> set[Node]:
     """The text blocks of the article that has this core."""
-    frame, path = _frame(core, evidence), {core}
+    path = _path_to_frame(core, evidence)
+    frame, around = path[-1], set(path)
     variety = evidence[core].distinct / max(evidence[core].chars, 1)
-    step = core
-    while step is not frame:
-        path.add(step := step.parent)
 
     def belongs(term: Term, beside_core: bool) -> bool:
         found = evidence[term]
-        if found.furniture or not found.chars:
+        if found.is_furniture or not found.chars:
             return False
-        if term in path or term.tag in HEADINGS or found.has_title:
+        if term in around or term.tag == "h1" and frame.parent or found.has_title:
             return True
-        if not (_is_box(term) or term.names):
-            return term.tag not in ("ul", "ol") or found.linked <= MAX_LINK_SHARE * found.chars
-        like_core = (term.tag, term.names) == (core.tag, core.names) and term.tag == "section"
-        return (
-            (not beside_core or not _is_box(term) or like_core or frame.tag == "article")
-            and found.linked <= MAX_LINK_SHARE * found.chars
-            and found.distinct >= MIN_VARIETY * variety * found.chars
-            and not _is_comment(term, found)
-        )
+        plain = term.tag in HEADINGS or not (found.is_box or term.names)
+        if plain and not beside_core:
+            return not (term.tag in ("ul", "ol") and found.is_links)
+        # Beside the core, a box must lie in an article element or be another part like the core.
+        continues = (term.tag, term.names, term.parent) == (core.tag, core.names, frame)
+        in_place = not beside_core or frame.tag == "article" or continues and bool(frame.parent)
+        varies = found.distinct >= MIN_VARIETY * variety * found.chars
+        is_prose = varies and not (found.is_links or found.is_comment)
+        return is_prose and (in_place or not found.is_box)
 
     blocks, pending = set(), [(frame, frame is not core)]
     for term, beside_core in pending:
         if term.tag == TEXT:
-            blocks.update(term.nodes)
+            blocks.update(_own_texts(term, variety))
         inside = (inner for inner in term.body if belongs(inner, beside_core))
         pending.extend((inner, beside_core and inner is not core) for inner in inside)
     return blocks
@@ -176,10 +211,10 @@ def _joined(page: Node, wanted: set[Node]) -> str:
 def main_texts(terms: list[Term]) -> list[str]:
     """The article of each page of a wrapper. A site with several layouts has a core for each."""
     evidence = _weigh(terms)
-    boxes = [term for term in terms[1:] if _is_box(term) and evidence[term].own]
+    boxes = [term for term in terms[1:] if evidence[term].is_box and evidence[term].own]
     cores = {}
     for term in sorted([*boxes, terms[0]], key=lambda term: -_score(term, evidence)):
         for page in term.pages:
             cores.setdefault(page, term)
-    blocks = {core: _article_slots(core, evidence) for core in set(cores.values())}
+    blocks = {core: _article_blocks(core, evidence) for core in set(cores.values())}
     return [_joined(page, blocks[cores[number]]) for number, page in enumerate(terms[0].nodes)]
