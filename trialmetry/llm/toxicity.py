@@ -18,7 +18,7 @@ from trialmetry.llm.frames import stored, text_or_empty
 from trialmetry.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from trialmetry.llm.tokens import chunks, tokenize
 
-STEM_LENGTH = 5
+STEM_LENGTHS = (4, 5, 6)
 # The G statistic at which one test in 1,000 is significant by chance.
 MIN_EVIDENCE = 10.83
 
@@ -38,7 +38,7 @@ class Training:
     max_examples: int = 50_000
     max_features: int = 8_192
     max_cells: int = 4_000_000
-    l1: float = 0.25
+    l1: float = 0.5
     derived_grades: int = 3
 
 
@@ -65,11 +65,14 @@ class ToxicityModel:
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of each word, and of each longer word's stem to cover inflections."""
+    """The row and hash of each word, and of its first letters, which cover its inflections."""
     words = tokenize(texts).words()
-    longer = words.take(words.end - words.start > STEM_LENGTH)
-    hashes = np.concatenate([words.hashes(), ~longer.hashes(STEM_LENGTH)])
-    return np.concatenate([words.row, longer.row]), hashes.view(np.int64)
+    rows, hashes = [words.row], [words.hashes()]
+    for length in STEM_LENGTHS:
+        words = words.take(words.end - words.start > length)
+        rows.append(words.row)
+        hashes.append(~words.hashes(length))
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
 def _cells(texts: pa.Array, features: np.ndarray) -> SparseRows:
