@@ -5,6 +5,8 @@ stage works on all that the one before kept. The filters return whole rows with
 treat a null text as empty, and give an empty table for an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from trialmetry.llm.mixing import mix
 from trialmetry.llm.near_dedup import drop_near_copies
 from trialmetry.llm.queries import read_table
 from trialmetry.llm.toxicity import drop_toxic, fit_toxicity
+from trialmetry.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of tables")
+    parser.add_argument("--save", required=True, help="a new folder for the mix, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.save)
+
+
+if __name__ == "__main__":
+    main()
