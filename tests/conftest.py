@@ -26,8 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+    """The folder that holds the sample tables at each scale. Tests of made-up rows need none."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")

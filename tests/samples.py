@@ -26,6 +26,8 @@ _SCHEMAS = {
     "event_deliveries": schemas.DELIVERIES,
     "trial_updates": schemas.UPDATES,
     "experiment_assignments": schemas.ASSIGNMENTS,
+    "experiment_arms": schemas.ARMS,
+    "signup_traits": schemas.SIGNUPS,
     "goal_rules": schemas.GOAL_RULES,
     "module_rules": schemas.MODULE_RULES,
 }
@@ -138,6 +140,11 @@ ODD_LINES = [
     'o,stray"quote,,,,,',
     'o,"closed"early,,,,,',
     'o, "spaced",,,,,',
+    "\ufeffo,a,,,,,",
+    "o,lone\rreturn,,,,,",
+    'o\r,"and a quote",,,,,',
+    "o,a,,,,,\ro,b,,,,,",
+    "o,a,,,,,2024-01-01 00:00:00\r",
     '#o,"""",2024-02-30 00:00:00,yes,2024-01-01 24:00:00,2024-01-01 00:00:60,2024-1-1 00:00:00',
     " o ,a\\,2024-03-10 02:30:00.000001,tRuE,2024-01-01T00:00:00,2024-01-01,0000-01-01 00:00:00",
     "o,a,2024-01-01 00:00:00.1234567, True,2024-01-01 00:00:00., 2024-01-01 00:00:00,NaT",
@@ -199,6 +206,7 @@ class _Mess:
             "_über 100%+*~/=.csv": ["not,the,usual,header,of,this,log", *ODD_LINES, *lines[1::2]],
             "": ["", "only a broken line"],
             "empty.csv": [HEADER, ""],
+            "marked.csv": ["\ufeff" + HEADER.lower(), "\ufefffirst,a,,,,,", *ODD_LINES],
         }
         return [(name, n, line) for name, text in files.items() for n, line in enumerate(text, 1)]
 
@@ -240,6 +248,19 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "event_deliveries": mess.deliveries(recent + history[:200]),
         "trial_updates": mess.updates(recent + history[:500]),
         "experiment_assignments": mess.assignments(),
+        "experiment_arms": [
+            (1, "prompt", "control", 2, None),
+            (2, "prompt", "early", 1, 3),
+            (3, "prompt", "late", 1, 5),
+            (4, "prompt", "unused", 1, 9),
+            (5, "no control", "a", 1, None),
+            (6, "no control", "b", 0, 0),
+            (7, "never run", "control", 1, None),
+        ],
+        "signup_traits": [
+            (number, org, None, mess.random.choice(["1-9", "250+", None]), 'a "b", ü', "", None)
+            for number, org in enumerate([*mess.orgs[5:], *mess.orgs[:20], None])
+        ],
         "goal_rules": [
             (7, "twice", G1, 1, 0),
             (2, "twice", G1, 5, None),

@@ -1,11 +1,18 @@
 """Planning and validation of A/B tests, against textbook values and a planted effect."""
 
 import random
+from math import erfc
 
 import pytest
 
-from tests.samples import G3, G5, START, after, trial, write_tables
-from trialmetry.plans.significance import experiment_goal_validation, experiment_power_plan
+from tests.compare import assert_rows
+from tests.samples import G3, G5, START, after, seven_trials, trial, write_tables
+from trialmetry.plans.significance import (
+    experiment_assignment_audit,
+    experiment_goal_validation,
+    experiment_power_plan,
+    experiment_readout,
+)
 
 
 def test_sample_sizes_match_the_textbook(spark, tmp_path):
@@ -36,3 +43,17 @@ def test_validation_sees_through_keenness_that_no_column_shows(spark, tmp_path):
     assert goals[3].std_error < 0.01
     assert goals[3].effect == pytest.approx(0.1, abs=3 * goals[3].std_error)
     assert goals[5].effect is None
+
+
+def test_readout_and_audit_of_a_small_test(spark, tmp_path):
+    shown = {"control": "cde", "nudge": ["a", "b", "f", "no events", "e"]}
+    assignments = [(org, "test", arm, START) for arm, orgs in shown.items() for org in orgs]
+    arms = [(1, "test", "control", 2, None), (2, "test", "nudge", 1, 0)]
+    tables = {"experiment_assignments": assignments, "experiment_arms": arms}
+    folder = write_tables(tmp_path, trial_events=seven_trials(), **tables)
+    activated = experiment_readout(spark, folder).where("outcome = 'activated'")
+    expected = [("control", 2, 0, 0.0, None, None), ("nudge", 4, 2, 0.5, 0.5, erfc(0.046875**0.5))]
+    assert_rows(activated.drop("experiment", "outcome"), expected)
+    # Two and four members where four and two were planned give a chi-squared of 3.
+    audit = [("test", 2, 6, 1, 2, 4, erfc(1.5**0.5), False)]
+    assert_rows(experiment_assignment_audit(spark, folder), audit)

@@ -13,14 +13,15 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, fetch
-from tests.samples import ALL_GOALS, G1, G2, G3, G5, START, event_frame, trial, write_tables
+from tests.samples import ALL_GOALS, G1, G2, G3, G5, START, after, event_frame, trial, write_tables
+from trialmetry.jobs.conversion_report import cross_validate
 from trialmetry.ml import forest, logistic, segments
 from trialmetry.ml.examples import Examples
 from trialmetry.operators.cleaning import org_events
 from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans import sql_parts as sql
 from trialmetry.plans.catalogue import QUERIES, stated_sql
-from trialmetry.plans.inputs import TRAINING_SPLIT
+from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT
 from trialmetry.sources.outputs import read_table
 
 
@@ -47,8 +48,10 @@ class Matrix:
 
 
 @pytest.fixture(params=["sample", "messy"])
-def folder(request, data_root, messy_dir):
-    return messy_dir if request.param == "messy" else f"{data_root}/sf0.01"
+def folder(request, messy_dir):
+    if request.param == "messy":
+        return messy_dir
+    return f"{request.getfixturevalue('data_root')}/sf0.01"
 
 
 @pytest.fixture
@@ -150,6 +153,33 @@ def test_forest_finds_a_planted_threshold_and_repeats(spark):
     assert ranking == forest.feature_importance(examples_of(spark, rows[::-1] * 2)).collect()
 
 
+def test_forest_finds_a_rule_that_is_deeper_than_five_levels(spark):
+    draw, rows = random.Random(5), []
+    for org in range(400):
+        lacking = None if org % 2 else draw.randrange(12)
+        days = {f"step {n}": [0] for n in range(12) if n != lacking}
+        rows += trial(f"o{org}", days, converts=9 if lacking is None else None)
+    scores = forest.out_of_fold_scores(examples_of(spark, rows), forest.ForestSettings(40, folds=2))
+    assert all((row.score > 0.5) == row.converted for row in scores.collect())
+
+
+def test_the_leaf_share_leaves_the_top_of_a_fully_grown_forest_alone(run, data_root):
+    grown = forest.ForestSettings(trees=30, max_depth=30, min_leaf_share=0)
+    rankings = [
+        run("forest_feature_importance", f"{data_root}/sf0.01", settings)[:5]
+        for settings in (forest.ForestSettings(trees=30), grown)
+    ]
+    assert rankings[0] == rankings[1]
+
+
+def test_the_mean_auc_is_undefined_unless_every_fold_has_one(spark, target):
+    trials = (trial(f"o{n}", {G1: range(n + 1)}, converts=None if n > 2 else 1) for n in range(9))
+    events = org_events(event_frame(spark, [row for rows in trials for row in rows]))
+    assert not cross_validate(events, target, forest.ForestSettings(trees=3)).dropna().isEmpty()
+    report = json.loads(Path(target, "reports/cross_validation.json").read_text())
+    assert report == {"mean_auc": None, "std_auc": None}
+
+
 def test_cross_validation_is_stratified_exact_and_useful(run, data_root, target):
     folder = f"{data_root}/sf0.01"
     matrix, rows = Matrix.of(folder), sorted(run("forest_cross_validated_auc", folder, target))
@@ -319,6 +349,46 @@ def test_adjustment_tells_a_real_effect_from_mere_keenness(run, tmp_path):
     assert effects[1].n_achievers == 0 and effects[1].effect is None
 
 
+def test_unfinished_trials_do_not_pass_for_an_effect(run, tmp_path):
+    rows = []
+    for n in range(1_600):
+        start, punched, converts = after(EXPORTED_AT, -1 - n // 16), n % 2, n // 2 % 4 == 0
+        paid = converts and after(start, 30) < EXPORTED_AT
+        rows += trial(f"o{n}", {G1: [0], G3: [12] * punched}, start, 30 if paid else None)
+    folder = write_tables(tmp_path, trial_events=[row for row in rows if row[2] < EXPORTED_AT])
+    (punching,) = [row for row in run("activation_causal_effect", folder) if row.goal_no == 3]
+    assert punching.effect == pytest.approx(0, abs=1e-3) and punching.n_unobserved == 59 * 16
+    plan = run("experiment_power_plan", folder)
+    assert {row.baseline_rate for row in plan if row.outcome == "converted"} == {0.25}
+
+
+def test_usage_caused_by_a_nudge_at_sign_up_is_no_feature(spark, run, tmp_path, target):
+    draw, events, assignments, signups = random.Random(7), [], [], []
+    for n in range(4_000):
+        org, arm = f"{('tiny', 'huge')[n % 2]}-{n}", draw.choice(["control", "nudge"])
+        converts = draw.random() < 0.2 + 0.4 * (n % 2 and arm == "nudge")
+        hours = [hour / 24 for hour in range(6 if arm == "nudge" else 1)]
+        events += trial(org, {G1: hours}, converts=30 if converts else None)
+        assignments.append((org, "test", arm, START))
+        signups.append((n, org, START, org[:4], None, None, None))
+    tables = dict(trial_events=events, experiment_assignments=assignments, signup_traits=signups)
+
+    def fit(nudge_day: int) -> tuple[list, set[str]]:
+        arms = [(1, "test", "control", 1, None), (2, "test", "nudge", 1, nudge_day)]
+        folder = write_tables(tmp_path / str(nudge_day), experiment_arms=arms, **tables)
+        scores = run("nudge_uplift_scores", folder, target)
+        uneven = read_table(spark, f"{target}/feature_balance").where("abs(z) > 4").collect()
+        return scores, {row.feature for row in uneven}
+
+    scores, uneven = fit(nudge_day=0)
+    assert not uneven
+    for band, expected in (("tiny", 0), ("huge", 0.4)):
+        own = [r.uplift for r in scores if r.outcome == "converted" and band in r.organization_id]
+        assert np.mean(own) == pytest.approx(expected, abs=0.06)
+    events += trial("tiny-0", {G1: [0.5]})
+    assert fit(nudge_day=1)[1] == {"volume"}
+
+
 def test_uplift_finds_the_organisations_that_respond(run, tmp_path):
     draw, events, assignments = random.Random(6), [], [("nobody", "no control", "nudge", START)]
     for n in range(4_000):
@@ -328,7 +398,10 @@ def test_uplift_finds_the_organisations_that_respond(run, tmp_path):
         hours = [hour / 24 for hour in range(12 if busy else 1)]
         events += trial(org, {draw.choice(ALL_GOALS): hours}, converts=30 if converts else None)
         assignments.append((org, "test", arm, START))
-    folder = write_tables(tmp_path, trial_events=events, experiment_assignments=assignments)
+    arms = [(1, "test", "control", 1, None), (2, "test", "nudge", 1, 3)]
+    folder = write_tables(
+        tmp_path, trial_events=events, experiment_assignments=assignments, experiment_arms=arms
+    )
     uplifts = defaultdict(list)
     for row in run("nudge_uplift_scores", folder):
         uplifts[row.outcome, row.organization_id[:4]].append(row.uplift)

@@ -1,5 +1,6 @@
 """Every query returns what its SQL states, on sample, messy, barren and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,16 +13,19 @@ STATED = [name for name in QUERIES if stated_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_root, messy_dir, tmp_path_factory):
+def checks(request, spark, messy_dir, tmp_path_factory):
     """The selected cases, running a few at a time because each alone leaves most cores idle."""
     folders = {
-        "sample": f"{data_root}/sf0.01",
         "messy": messy_dir,
         "barren": write_tables(tmp_path_factory.mktemp("barren"), **barren_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = f"{request.getfixturevalue('data_root')}/sf0.01"
 
     def check(name: str, tables: str) -> None:
+        if tables not in folders:
+            pytest.skip("TEST_DATA_DIR is not set")
         result = QUERIES[name](spark, folders[tables])
         if name in STATED:
             assert_matches_sql(result, folders[tables], stated_sql(name))

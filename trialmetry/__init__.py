@@ -5,4 +5,4 @@
 all of these to a folder of input tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

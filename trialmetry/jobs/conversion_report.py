@@ -1,6 +1,6 @@
 """The conversion analysis: four independent methods ask which usage goes with paying."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.config import ANALYSIS_TIERS
@@ -17,17 +17,22 @@ from trialmetry.sources.outputs import write_table
 from trialmetry.threads import in_parallel
 
 
+def _auc_spread(settings: forest.ForestSettings) -> dict[str, Column]:
+    """Aggregates: the mean and deviation of the folds' AUCs; null unless every fold has one."""
+    complete = F.count("fold_auc") == settings.folds
+    figures = {"mean_auc": F.avg("fold_auc"), "std_auc": F.stddev_pop("fold_auc")}
+    return {name: F.when(complete, figure).alias(name) for name, figure in figures.items()}
+
+
 def cross_validate(
     events: DataFrame, target: str, settings: forest.ForestSettings = forest.ForestSettings()
 ) -> DataFrame:
     """Report the forest's mean AUC over the folds, and return the held-out scores behind it."""
     scores = forest.out_of_fold_scores(Examples.of(count_maps(events)), settings)
     aucs = checkpointed(forest.fold_aucs(scores))
-    auc = F.col("fold_auc")
-    spread = aucs.agg(F.avg(auc).alias("mean_auc"), F.stddev_pop(auc).alias("std_auc"))
-    report(spread, target, "cross_validation")
+    report(aucs.agg(*_auc_spread(settings).values()), target, "cross_validation")
     one_row_per_fold = F.broadcast(aucs)
-    return scores.join(one_row_per_fold, "fold", "left").select(*scores.columns, auc)
+    return scores.join(one_row_per_fold, "fold", "left").select(*scores.columns, "fold_auc")
 
 
 def publish_conversion_report(
@@ -68,8 +73,7 @@ def publish_conversion_report(
         "min_tier_rate": (tiers, F.min("conv_rate")),
         "max_tier_rate": (tiers, F.max("conv_rate")),
         "top_forest_activity": (importance, significance.best_activity("importance")),
-        "mean_auc": (aucs, F.avg("fold_auc")),
-        "std_auc": (aucs, F.stddev_pop("fold_auc")),
+        **{name: (aucs, figure) for name, figure in _auc_spread(settings).items()},
     }
     summary = events.sparkSession.range(1, numPartitions=1).select(
         *(table.agg(figure).scalar().alias(name) for name, (table, figure) in findings.items())

@@ -1,58 +1,114 @@
 """Markov attribution: how much conversion depends on each activity of the adoption journey."""
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmetry.operators.feature_matrix import MAX_ACTIVITIES
+from trialmetry.schemas import ACTIVITY
+from trialmetry.sources.folders import checkpointed
 from trialmetry.sources.local import collect_small, small_frame
 
+# What is solved locally: the distinct steps as three numbers each, and a dense matrix of the
+# well-connected states, which takes 128 MB at the limit.
+MAX_EDGES = 2_000_000
+MAX_DENSE_STATES = 4_000
+# A state is bypassed instead if that takes no more than this many edges.
+MAX_BYPASS_EDGES = 256
+
+# Activities are known by a hash of their name, and these two states by numbers of their own.
+START, CONVERTED = 0, 1
+
 
 def step_counts(paths: DataFrame) -> DataFrame:
-    """Per ``state``: the map ``onward`` of steps to other activities, all steps, and conversions.
+    """How often each ``state``, the hash of an activity or the start, leads to each ``next``.
 
-    The start of a path is the null state.
+    Paths that end unconverted lead to a null state.
     """
-    nowhere = F.array(F.lit(None).cast("string"))
+    end = F.when(F.col("converted"), CONVERTED).cast("long")
+    states = F.transform("path", lambda activity: F.xxhash64(activity))
     steps = F.arrays_zip(
-        F.concat(nowhere, "path").alias("state"), F.concat("path", nowhere).alias("next")
-    )
-    ends = F.col("next").isNull()
-    onward = F.when(~ends, F.struct("next", "n"))
-    return (
-        paths.select("converted", F.inline(steps))
-        .groupBy("state", "next")
-        .agg(F.count("*").alias("n"), F.count_if(ends & F.col("converted")).alias("n_converting"))
-        .groupBy("state")
-        .agg(
-            F.map_from_entries(F.collect_list(onward)).alias("onward"),
-            F.sum("n").alias("n_steps"),
-            F.sum("n_converting").alias("n_converting"),
-        )
+        F.array_prepend("path", F.lit(None).cast("string")).alias(ACTIVITY),
+        F.array_prepend(states, F.lit(START).cast("long")).alias("state"),
+        F.array_append(states, end).alias("next"),
     )
+    return paths.select(F.inline(steps)).groupBy(ACTIVITY, "state", "next").count()
+
+
+def _bypass_sparse_states(onward: dict, inward: dict) -> list[tuple]:
+    """Reroute the chain around little-connected states, and return what each one had."""
+
+    def bypass_edges(state: int) -> int:
+        return len(inward[state]) * len(onward[state])
+
+    removed = []
+    for state in sorted(onward, key=bypass_edges):
+        if state in (START, CONVERTED) or bypass_edges(state) > MAX_BYPASS_EDGES:
+            continue
+        exits = onward.pop(state)
+        stay = 1 / (1 - exits.pop(state, 0))
+        entries = {source: onward[source].pop(state) for source in inward.pop(state) - {state}}
+        for target, leaving in exits.items():
+            inward[target].remove(state)
+            inward[target].update(entries)
+            for source, entering in entries.items():
+                onward[source][target] = onward[source].get(target, 0) + entering * stay * leaving
+        removed.append((state, stay, entries, exits))
+    return removed
+
+
+def conversion_through(edges: Iterable[tuple[int, int | None, int]]) -> dict[int, float]:
+    """For each state: the chance that a walk from the start passes it and ends converted.
+
+    With ``V[i, j]`` the expected visits to j from i, that is ``V[start, j] / V[j, j]`` times
+    ``V[j, converted]``. Stray activities are bypassed first, and only the rest is inverted. The few
+    entries of V that the bypassed states need then follow one by one (Erisman and Tinney, 1975).
+    """
+    steps, inward = defaultdict(dict, {START: {}, CONVERTED: {}}), defaultdict(set)
+    for state, target, count in edges:
+        steps[state][target] = count
+        inward[target].add(state)
+    onward = {}
+    for state, counts in steps.items():
+        total = sum(counts.values())
+        onward[state] = {target: n / total for target, n in counts.items() if target is not None}
+    removed = _bypass_sparse_states(onward, inward)
+    if len(onward) > MAX_DENSE_STATES:
+        raise ValueError(f"Expected at most {MAX_DENSE_STATES:,} well-connected activities.")
+
+    index, system = {state: n for n, state in enumerate(onward)}, np.eye(len(onward))
+    for state, moves in onward.items():
+        system[index[state], [index[target] for target in moves]] -= list(moves.values())
+    dense, sparse = np.linalg.inv(system), {}
+
+    def visits(source: int, target: int) -> float:
+        found = sparse.get((source, target))
+        return dense[index[source], index[target]] if found is None else found
+
+    for state, stay, entries, exits in reversed(removed):
+        for target in {*entries, CONVERTED}:
+            sparse[state, target] = stay * sum(p * visits(k, target) for k, p in exits.items())
+        for source in [*{*exits, START}, state]:
+            sparse[source, state] = stay * sum(p * visits(source, i) for i, p in entries.items())
+        sparse[state, state] += stay
+    return {j: visits(START, j) / visits(j, j) * visits(j, CONVERTED) for j in steps}
 
 
 def removal_effects(paths: DataFrame) -> DataFrame:
     """For each activity on the ``adoption_paths``: conversion with and without passing through it.
 
     Spark reduces the paths to a chain with one state per activity, however many organisations
-    walk it. With its fundamental matrix V, a walk from the start visits state j with probability
-    V[start, j] / V[j, j], so one inversion serves all activities and walks of any length.
+    walk it. One solution of that chain serves all activities and walks of any length.
     """
-    schema = "activity_name string, conv_with double, conv_without double"
-    states = collect_small(step_counts(paths), MAX_ACTIVITIES + 1, "states")
-    states.sort(key=lambda row: (row.state is not None, row.state))
-    index = {row.state: position for position, row in enumerate(states)}
-    rows = []
-    if states:
-        moves = np.zeros((len(states), len(states)))
-        for row in states:
-            for target, count in row.onward.items():
-                moves[index[row.state], index[target]] = count / row.n_steps
-        visits = np.linalg.inv(np.eye(len(states)) - moves)
-        converts = visits @ [row.n_converting / row.n_steps for row in states]
-        avoiding = np.maximum(converts[0] - visits[0] / visits.diagonal() * converts, 0)
-        rows = [(row.state, converts[0], avoiding[index[row.state]]) for row in states[1:]]
-    return small_frame(paths.sparkSession, rows, schema).withColumn(
-        "removal_effect", 1 - F.try_divide("conv_without", "conv_with")
-    )
+    steps = checkpointed(step_counts(paths))
+    edges = collect_small(steps.drop(ACTIVITY), MAX_EDGES, "distinct steps")
+    through = conversion_through(sorted(edges, key=lambda edge: (edge.state, edge.next or 0)))
+    overall = through[START]
+    rows = ((state, overall, max(overall - share, 0.0)) for state, share in through.items())
+    schema = "state long, conv_with double, conv_without double"
+    solved = small_frame(paths.sparkSession, rows, schema)
+    names = steps.select(ACTIVITY, "state").dropna().distinct()
+    effect = 1 - F.try_divide("conv_without", "conv_with")
+    return names.join(solved, "state").drop("state").withColumn("removal_effect", effect)

@@ -5,17 +5,22 @@ Achievers are compared with similar organisations by overlap weights (Li, Morgan
 the covariates capture why organisations meet a goal; an A/B test remains the proof.
 """
 
+from collections.abc import Iterable
+from datetime import datetime
 from functools import partial, reduce
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goal, Goals
 from trialmetry.functions.times import EPOCH, days_between, moment
 from trialmetry.ml.logistic import fit_logistic, probability
+from trialmetry.ml.traits import first_answers, trait_indicators
 from trialmetry.operators.conversion import flag_against_rest
 from trialmetry.operators.feature_matrix import count_maps, count_of
-from trialmetry.operators.organisations import has_converted
+from trialmetry.operators.organisations import FOLLOW_UP_DAYS, converted_within, observed_for
+from trialmetry.schemas import ORG
 from trialmetry.sources.folders import checkpointed
 from trialmetry.threads import in_parallel
 
@@ -33,12 +38,12 @@ def _other_volume(goal: Goal) -> Column:
     return F.log1p(F.col("total_events") - count_of(goal.activity))
 
 
-def _covariates(goal: Goal, goals: Goals) -> Column:
-    """What makes organisations alike: other usage, other goals, and when they signed up."""
+def _covariates(goal: Goal, goals: Goals, traits: Iterable[Column]) -> Column:
+    """What makes organisations alike: other usage, other goals, and when and how they signed up."""
     other_breadth = F.col("unique_acts") - (count_of(goal.activity) > 0).cast("int")
     start_in_months = days_between(moment(EPOCH), "trial_start") / 30
     others = (_achieved(other).cast("double") for other in goals if other.activity != goal.activity)
-    return F.array(_other_volume(goal), F.log1p(other_breadth), start_in_months, *others)
+    return F.array(_other_volume(goal), F.log1p(other_breadth), start_in_months, *others, *traits)
 
 
 def _weighted_comparison(orgs: DataFrame, goal: Goal, propensity: Column) -> DataFrame:
@@ -79,20 +84,32 @@ def _weighted_comparison(orgs: DataFrame, goal: Goal, propensity: Column) -> Dat
 
 
 def goal_effects(
-    events: DataFrame, goals: Goals = GOALS, landmark_days: int = LANDMARK_DAYS
+    events: DataFrame,
+    signups: DataFrame,
+    as_of: datetime,
+    goals: Goals = GOALS,
+    landmark_days: int = LANDMARK_DAYS,
+    follow_up_days: int = FOLLOW_UP_DAYS,
 ) -> DataFrame:
     """Per goal: the gap in later conversion from meeting it by the landmark, raw and adjusted.
 
     Only events up to the landmark count and organisations that had converted by then are left out,
     so usage that follows a purchase cannot pass for its cause. ``usage_gap_before`` and
     ``usage_gap_after`` show how far weighting closed the groups' gap in log volume of other events.
+
+    Every trial gets the same ``follow_up_days`` from its start to convert in. Those that had not
+    had them by ``as_of``, when the log ends, are left out and counted in ``n_unobserved``.
     """
+    answers = first_answers(signups)
+    traits = trait_indicators(answers).values()
     converted_early = days_between("trial_start", "converted_at") <= landmark_days
-    orgs = checkpointed(
+    started = checkpointed(
         count_maps(events, F.col("days_into_trial").between(0, landmark_days))
         .where(F.col("trial_start").isNotNull() & ~F.coalesce(converted_early, F.lit(False)))
-        .withColumn("converted", has_converted())
+        .withColumn("converted", converted_within(follow_up_days))
+        .join(answers, ORG, "left")
     )
+    orgs = started.where(observed_for(follow_up_days, as_of))
     achievers = (F.count_if(_achieved(goal)) for goal in goals)
     n_orgs, *n_achievers = orgs.agg(F.count("*"), *achievers).first()
     contested = {goal for goal, count in zip(goals, n_achievers) if 0 < count < n_orgs}
@@ -100,10 +117,12 @@ def goal_effects(
     def effect(goal: Goal) -> DataFrame:
         propensity = F.lit(0.5)
         if goal in contested:
-            covariates = _covariates(goal, goals)
-            model = fit_logistic(orgs, _achieved(goal), covariates, PROPENSITY_PENALTY)
+            covariates = _covariates(goal, goals, traits)
+            features = array_to_vector(covariates)
+            model = fit_logistic(orgs, _achieved(goal), features, PROPENSITY_PENALTY)
             propensity = probability(*model, covariates)
         return _weighted_comparison(orgs, goal, propensity)
 
     effects = in_parallel(events.sparkSession, *(partial(effect, goal) for goal in goals))
-    return reduce(DataFrame.union, effects)
+    n_unobserved = F.lit(started.count() - n_orgs).cast("long")
+    return reduce(DataFrame.union, effects).withColumn("n_unobserved", n_unobserved)

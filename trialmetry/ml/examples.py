@@ -1,16 +1,20 @@
-"""Training examples: one row per organisation, with its activity counts as features."""
+"""Training examples: one row per organisation, with its activity counts as sparse features."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trialmetry.operators.feature_matrix import activity_catalogue, count_of
+from trialmetry.operators.feature_matrix import activity_catalogue
+from trialmetry.operators.joins import join_on_hot_key
 from trialmetry.operators.organisations import has_converted
-from trialmetry.schemas import ORG
+from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
+from trialmetry.sources.local import small_frame
 
 # A forest keeps one draw per tree for each row, so its partitions are sized in rows, not bytes.
 MAX_ROWS_PER_PARTITION = 100_000
@@ -27,15 +31,27 @@ def partitions_for(n_rows: int, min_rows: int) -> int:
     return max(1, min(SPREAD, n_rows // min_rows), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
-def count_array(activities: Sequence[str]) -> Column:
-    """The row's map ``counts`` as an array in the order of ``activities``."""
-    names = F.lit(list(activities)).cast("array<string>")
-    return F.transform(names, lambda activity: count_of(activity).cast("double"))
+def with_cells(maps: DataFrame, lookup: DataFrame, cell: Column) -> DataFrame:
+    """Add the sorted array ``cells``: a ``cell`` for each entry of ``counts`` found in ``lookup``.
+
+    A cell may use the lookup's columns and the entry's count ``n``. The work follows the entries
+    that an organisation has, however many activities there are.
+    """
+    entries = maps.select(ORG, F.explode("counts").alias(ACTIVITY, "n"))
+    by_org = join_on_hot_key(entries, lookup, ACTIVITY).groupBy(ORG)
+    cells = by_org.agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    return maps.join(cells, ORG, "left").withColumn("cells", F.coalesce("cells", F.array()))
 
 
-def log_count_array(activities: Sequence[str]) -> Column:
-    """``ln(1 + count)`` for each activity, which keeps very large organisations in proportion."""
-    return F.transform(count_array(activities), lambda count: F.log1p(count))
+def sparse_vector(size: int, cells: Column) -> Column:
+    """An MLlib vector from sorted structs of ``position`` and ``value``.
+
+    Spark has no function for this, but reads the stored form of a vector from JSON in the JVM.
+    """
+    fields = {"type": 0, "size": size, "indices": cells.position, "values": cells.value}
+    stored_form = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    text = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT())).vector
 
 
 @dataclass(frozen=True)
@@ -64,6 +80,20 @@ class Examples:
         """Whether there are features and both outcomes occur."""
         return bool(self.users) and 0 < self.n_converted < self.n_orgs
 
+    def featured(self, value: Callable[[Column], Column] = F.log1p) -> DataFrame:
+        """The rows with the ``value`` of each count as ``cells`` and as the vector ``features``.
+
+        The default, ``ln(1 + count)``, keeps very large organisations in proportion.
+        """
+        positions = small_frame(
+            self.rows.sparkSession, enumerate(self.users), f"position int, {ACTIVITY} string"
+        )
+        cell = F.struct("position", value(F.col("n")).cast("double").alias("value"))
+        # MLlib needs at least one feature; without any activity it gets a constant one.
+        features = sparse_vector(max(len(self.users), 1), F.col("cells"))
+        rows = with_cells(self.rows, positions, cell).drop("counts")
+        return rows.withColumn("features", features)
+
     def in_fixed_order(self, rows: DataFrame, min_rows: int) -> DataFrame:
         """Lay ``rows`` out by organisation alone, so that seeded sampling repeats anywhere."""
         partitions = partitions_for(self.n_orgs, min_rows)

@@ -4,12 +4,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.functions.reports import report_rank
-from trialmetry.ml.examples import Examples, count_array
+from trialmetry.ml.examples import Examples
 from trialmetry.operators.ordered import with_running
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
@@ -19,32 +19,24 @@ from trialmetry.threads import in_parallel
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each further level of depth doubles the model and the statistics shuffled to grow it."""
+    """Trees grow as deep as MLlib allows, but a leaf holds ``min_leaf_share`` of the organisations.
+
+    That share, rounded down to at least one organisation, bounds the model however large the log
+    is: by default a tree has under 1,000 leaves. With 0, trees grow until their leaves are pure.
+    """
 
     trees: int = 300
-    max_depth: int = 5
+    max_depth: int = 30
     seed: int = 42
     folds: int = 5
+    min_leaf_share: float = 0.002
 
 
-class _Model(RandomForestClassificationModel):
-    """Leaves the single trees in the JVM. PySpark would wrap each one, which takes seconds."""
-
-    trees = None
-
-
-class _Classifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> _Model:
-        return _Model(java_model)
-
-
-def _with_features(rows: DataFrame, examples: Examples, min_rows: int) -> DataFrame:
-    # MLlib needs at least one feature; without any activity it gets a constant one.
-    features = array_to_vector(count_array(examples.activities or [""]))
-    return examples.in_fixed_order(rows.withColumn("features", features).drop("counts"), min_rows)
+def _counted(examples: Examples) -> DataFrame:
+    return examples.featured(value=lambda count: count).select(ORG, "converted", "features")
 
 
-def _fit(rows: DataFrame, settings: ForestSettings) -> _Model | None:
+def _fit(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel | None:
     """A forest in which both outcomes weigh the same in total; ``None`` if one is missing.
 
     Each row weighs as much as the other outcome has rows. Whole weights add up exactly in any
@@ -54,9 +46,10 @@ def _fit(rows: DataFrame, settings: ForestSettings) -> _Model | None:
     n_converted, n_others = rows.agg(F.count_if(converted), F.count_if(~converted)).first()
     if not (n_converted and n_others):
         return None
-    forest = _Classifier(
+    forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
+        minInstancesPerNode=max(1, int(settings.min_leaf_share * (n_converted + n_others))),
         seed=settings.seed,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
@@ -71,8 +64,7 @@ def feature_importance(
     """Activities ranked by their share of the impurity decrease of a forest fitted on everyone."""
     importances = [0.0] * len(examples.users)
     if examples.learnable:
-        orgs = examples.rows.select(ORG, "converted", "counts")
-        rows = _with_features(orgs, examples, min_rows=1_000)
+        rows = examples.in_fixed_order(_counted(examples), min_rows=1_000)
         importances = _fit(rows, settings).featureImportances.toArray()
     table = small_frame(
         examples.rows.sparkSession,
@@ -95,9 +87,9 @@ def out_of_fold_scores(
     examples: Examples, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Each organisation's ``fold``, and its ``score`` from a forest fitted on the other folds."""
-    orgs = examples.rows.select(ORG, "converted", "counts")
-    dealt = with_stratified_folds(orgs, settings.folds, settings.seed)
-    rows = _with_features(dealt, examples, min_rows=4_000)
+    outcomes = examples.rows.select(ORG, "converted")
+    dealt = with_stratified_folds(outcomes, settings.folds, settings.seed).select(ORG, "fold")
+    rows = examples.in_fixed_order(_counted(examples).join(dealt, ORG), min_rows=4_000)
 
     def score(fold: int) -> DataFrame:
         held_out = rows.where(F.col("fold") == fold)

@@ -1,18 +1,17 @@
 """Logistic models of conversion: adjusted odds ratios, and scores from the first week alone."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmetry.functions.times import moment
-from trialmetry.ml.examples import Examples, log_count_array, partitions_for
-from trialmetry.operators.feature_matrix import count_maps, count_of
+from trialmetry.ml.examples import Examples, partitions_for, sparse_vector, with_cells
+from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
 from trialmetry.sources.local import small_frame
@@ -30,28 +29,41 @@ def fit_logistic(
     penalty: float = RIDGE_PENALTY,
     tolerance: float = 1e-4,
 ) -> tuple[float, list[float]]:
-    """The intercept and weights of a ridge model on an array of features, taken as they are."""
-    inputs = {"label": label.cast("double"), "features": array_to_vector(features)}
-    compact = rows.coalesce(partitions_for(rows.count(), min_rows=20_000))
+    """The intercept and weights of a ridge model on a vector of features, taken as they are."""
+    inputs = {"label": label.cast("double"), "features": features}
+    compact = rows.withColumns(inputs).select(*inputs)
+    compact = compact.repartition(partitions_for(rows.count(), min_rows=20_000))
     model = LogisticRegression(
         family="binomial", regParam=penalty, standardization=False, tol=tolerance, maxIter=1_000
-    ).fit(compact.withColumns(inputs))
+    ).fit(compact)
     return model.intercept, model.coefficients.toArray().tolist()
 
 
-def probability(intercept: float | None, weights: Sequence[float], features: Column) -> Column:
-    """What such a model predicts for an array of features; null without an intercept."""
-    terms = F.zip_with(F.lit(list(weights)), features, lambda weight, value: weight * value)
-    margin = F.aggregate(terms, F.lit(intercept).cast("double"), lambda total, term: total + term)
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles, added in order."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def dot(weights: Column, features: Column) -> Column:
+    """The inner product of two arrays."""
+    return array_sum(F.zip_with(weights, features, lambda weight, value: weight * value))
+
+
+def _logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def probability(intercept: float, weights: Sequence[float], features: Column) -> Column:
+    """What such a model predicts for an array of features."""
+    return _logistic(intercept + dot(F.lit(list(weights)), features))
+
+
 def odds_ratios(examples: Examples) -> DataFrame:
     """How each activity's ``ln(1 + count)`` changes the odds of conversion, all else equal."""
     rows = []
     if examples.learnable:
-        features = log_count_array(examples.activities)
-        _, weights = fit_logistic(examples.rows, F.col("converted"), features, tolerance=1e-12)
+        orgs = examples.featured()
+        _, weights = fit_logistic(orgs, F.col("converted"), F.col("features"), tolerance=1e-12)
         rows = zip(examples.users, examples.users.values(), map(math.exp, weights))
     schema = "activity_name string, n_orgs_using bigint, odds_ratio double"
     return small_frame(examples.rows.sparkSession, rows, schema)
@@ -81,14 +93,19 @@ class FirstWeekModel:
         examples = Examples.of(first_week_maps.where(F.col("trial_start") < moment(before)))
         if not examples.learnable:
             return cls([], [0.0], _log_odds(examples.n_converted, examples.n_orgs))
-        features = _first_week_features(examples.activities, count_of, F.col("total_events"))
-        intercept, weights = fit_logistic(examples.rows, F.col("converted"), features)
-        return cls(examples.activities, weights, intercept)
-
-    def score(self, count: Callable[[str], Column], total: Column) -> Column:
-        """The probability, given expressions for each activity's count and for the total."""
-        features = _first_week_features(self.activities, count, total)
-        return probability(self.intercept, self.weights, features)
+        last = len(examples.users)
+        volume = F.struct(F.lit(last).alias("position"), F.log1p("total_events").alias("value"))
+        features = sparse_vector(last + 1, F.array_append("cells", volume))
+        intercept, weights = fit_logistic(examples.featured(), F.col("converted"), features)
+        return cls(examples.activities, [weights[last], *weights[:last]], intercept)
+
+    def with_score(self, maps: DataFrame) -> DataFrame:
+        """Add the probability as ``score`` to organisations' ``counts`` and ``total_events``."""
+        by_activity = zip(self.activities, self.weights[1:])
+        weights = small_frame(maps.sparkSession, by_activity, f"{ACTIVITY} string, weight double")
+        terms = with_cells(maps, weights, F.col("weight") * F.log1p("n"))
+        usage = self.weights[0] * F.log1p("total_events") + array_sum(F.col("cells"))
+        return terms.withColumn("score", _logistic(usage + self.intercept)).drop("cells")
 
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
         """Replace the model stored in ``folder``, and return it as one row."""
@@ -101,12 +118,6 @@ class FirstWeekModel:
         return cls(*read_table(spark, folder).first())
 
 
-def _first_week_features(
-    activities: Sequence[str], count: Callable[[str], Column], total: Column
-) -> Column:
-    return F.transform(F.array(total, *map(count, activities)), lambda n: F.log1p(n))
-
-
 def _log_odds(successes: int, trials: int) -> float | None:
     if trials == 0:
         return None
@@ -117,8 +128,8 @@ def _log_odds(successes: int, trials: int) -> float | None:
 
 def _scored_trials(events: DataFrame, split: datetime) -> DataFrame:
     maps = checkpointed(count_maps(events, in_first_week()))
-    score = FirstWeekModel.train(maps, before=split).score(count_of, F.col("total_events"))
-    return maps.where(F.col("trial_start") >= moment(split)).withColumn("score", score)
+    recent = maps.where(F.col("trial_start") >= moment(split))
+    return FirstWeekModel.train(maps, before=split).with_score(recent)
 
 
 def early_scores(events: DataFrame, split: datetime) -> DataFrame:

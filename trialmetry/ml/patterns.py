@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.operators.joins import join_on_hot_key
@@ -16,47 +16,55 @@ from trialmetry.sources.local import small_frame
 MAX_ITEMS_PER_TASK = 1_000_000
 
 
-def _min_support(n_rows: int, min_orgs: int, min_share: float) -> float | None:
+def _required(n_rows: int, min_orgs: int, min_share: float) -> int:
+    return max(min_orgs, math.ceil(Fraction(str(min_share)) * n_rows), 1)
+
+
+def _min_support(n_rows: int, required: int) -> float | None:
     """The share that MLlib rounds up to exactly the required count; ``None`` if out of reach."""
-    required = max(min_orgs, math.ceil(Fraction(str(min_share)) * n_rows), 1)
     return (required - 0.5) / n_rows if required <= n_rows else None
 
 
 def frequent_sets(usage: DataFrame, min_orgs: int = 5, min_share: float = 0.05) -> DataFrame:
     """Every set of activities held by enough organisations, and the conversion of its holders.
 
-    Converters are counted by merging those with equal baskets, and checking each set only against
-    the baskets that contain its rarest activity.
+    Each basket also holds its outcome as an item. At least half the holders of a frequent set share
+    an outcome, so mining at half the support counts that outcome, and the other is the rest. No
+    set is ever matched against the baskets.
     """
-    basket = F.sort_array(F.collect_list(ACTIVITY)).alias("basket")
-    baskets = checkpointed(usage.groupBy(ORG, "converted").agg(basket).drop(ORG))
-    support = _min_support(baskets.count(), min_orgs, min_share)
+    usage = checkpointed(usage.select(ORG, ACTIVITY, "converted", "counts_org"))
+    n_orgs = usage.where("counts_org").count()
+    required = _required(n_orgs, min_orgs, min_share)
+    common = usage.groupBy(ACTIVITY).count().where(F.col("count") >= required).select(ACTIVITY)
+    # A prefix keeps the activities apart from the two outcomes.
+    items = F.collect_list(F.concat(F.lit(":"), ACTIVITY))
+    basket = F.array_append(items, F.col("converted").cast("string")).alias("basket")
+    held = join_on_hot_key(usage, checkpointed(common), ACTIVITY)
+    baskets = checkpointed(held.groupBy(ORG, "converted").agg(basket).select("basket"))
+
+    support = _min_support(baskets.count(), math.ceil(required / 2))
     if support is None:
         found = small_frame(usage.sparkSession, [], "items array<string>, freq bigint")
     else:
-        miner = FPGrowth(itemsCol="basket", minSupport=support)
-        found = checkpointed(miner.fit(baskets).freqItemsets)
-    # FP-growth lists the items of a set from the rarest up.
-    sets = found.withColumn("anchor", F.col("items")[0])
-    buyers = (
-        baskets.where("converted")
-        .groupBy("basket")
-        .count()
-        .withColumn("anchor", F.explode("basket"))
-    )
-    holds = F.size(F.array_except("items", "basket")) == 0
+        found = FPGrowth(itemsCol="basket", minSupport=support).fit(baskets).freqItemsets
+    activities = F.sort_array(F.filter("items", lambda item: item.startswith(":")))
+
+    def holders(which: Column) -> Column:
+        return F.max(F.when(which, F.col("freq")))
+
+    n_holders = holders(F.size("items") == F.size(activities))
+    n_lost = holders(F.array_contains("items", "false"))
+    n_converted = F.coalesce(holders(F.array_contains("items", "true")), n_holders - n_lost)
+    names = F.transform("set", lambda item: F.substr(item, F.lit(2)))
     return (
-        join_on_hot_key(buyers, sets, "anchor")
-        .where(holds)
-        .select("items", "freq", "count")
-        .unionByName(found, allowMissingColumns=True)
-        .groupBy("items", "freq")
-        .agg(F.zeroifnull(F.sum("count")).alias("n_converted"))
+        found.groupBy(activities.alias("set"))
+        .agg(n_holders.alias("n_orgs"), (n_converted / n_holders).alias("conv_rate"))
+        .where(F.col("n_orgs") >= required)
         .select(
-            F.array_join(F.sort_array("items"), "|").alias("activities"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("n_orgs"),
-            (F.col("n_converted") / F.col("freq")).alias("conv_rate"),
+            F.array_join(names, "|").alias("activities"),
+            F.size("set").alias("set_size"),
+            "n_orgs",
+            "conv_rate",
         )
     )
 
@@ -66,7 +74,7 @@ def frequent_paths(paths: DataFrame, min_orgs: int = 5, min_share: float = 0.02)
     steps = F.transform("path", lambda activity: F.array(activity))
     sequences = checkpointed(paths.select(steps.alias("sequence")))
     n_paths, longest = sequences.agg(F.count("*"), F.max(F.size("sequence"))).first()
-    support = _min_support(n_paths, min_orgs, min_share)
+    support = _min_support(n_paths, _required(n_paths, min_orgs, min_share))
     if support is None:
         found = small_frame(paths.sparkSession, [], "sequence array<array<string>>, freq bigint")
     else:

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -10,15 +9,17 @@ from pyspark.sql import functions as F
 
 from trialmetry.functions.times import moment
 from trialmetry.ml.logistic import in_first_week
-from trialmetry.operators.feature_matrix import MAX_ACTIVITIES
 from trialmetry.operators.joins import join_on_hot_key
 from trialmetry.operators.organisations import settled
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
-from trialmetry.sources.local import collect_small
+from trialmetry.sources.local import constant
 
 # A rate seen in few organisations is pulled towards the general one, as if by this many more.
 PRIOR_WEIGHT = 20
+# So many of the most adopted activities get rates that depend on the first week. The others, too
+# rare to learn that from, compete with their general rate.
+PERSONALISED = 128
 
 
 def _adoptions(events: DataFrame) -> DataFrame:
@@ -37,34 +38,50 @@ def _adoptions(events: DataFrame) -> DataFrame:
     )
 
 
-def _general_rates(training: DataFrame) -> dict[str, float]:
-    """Per activity: the smoothed share who adopted it later, of those who had not at first."""
-    uses = training.select("later", F.explode(F.concat("early", "later")).alias(ACTIVITY))
-    n_later = F.count_if(F.array_contains("later", F.col(ACTIVITY)))
+def _general_rates(training: DataFrame, count: int) -> list[tuple[str, float]]:
+    """The ``count`` highest shares who adopted an activity later, of those who had not at first."""
+    uses = F.posexplode(F.concat("early", "later")).alias("position", ACTIVITY)
+    n_later = F.count_if(F.col("position") >= F.col("n_early"))
     n_eligible = training.count() - F.count("*") + n_later
-    rates = uses.groupBy(ACTIVITY).agg((n_later + 0.5) / (n_eligible + 1))
-    return dict(sorted(collect_small(rates, MAX_ACTIVITIES, "distinct activities")))
+    rates = (
+        training.select(F.size("early").alias("n_early"), "early", "later")
+        .select("n_early", uses)
+        .groupBy(ACTIVITY)
+        .agg(((n_later + 0.5) / (n_eligible + 1)).alias("rate"))
+    )
+    return rates.orderBy(F.desc("rate"), ACTIVITY).take(count)
 
 
 def _conditional_rates(training: DataFrame, names: Column, general: Column) -> DataFrame:
     """The same ``rates``, as an array in the order of ``names``, given one first-week activity."""
 
+    def holds(column: str) -> Column:
+        flags = F.transform(names, lambda name: F.array_contains(column, name).cast("double"))
+        return array_to_vector(flags).alias(f"has_{column}")
+
     def holders(column: str) -> Column:
-        holds = F.transform(names, lambda name: F.array_contains(column, name).cast("double"))
-        return vector_to_array(Summarizer.sum(array_to_vector(holds))).alias(f"n_{column}")
+        return vector_to_array(Summarizer.sum(F.col(f"has_{column}"))).alias(f"n_{column}")
 
     def smoothed(rate: Column, position: Column) -> Column:
         n_eligible = F.col("n_orgs") - F.col("n_early")[position]
         return (F.col("n_later")[position] + PRIOR_WEIGHT * rate) / (n_eligible + PRIOR_WEIGHT)
 
     return (
-        training.withColumn("given", F.explode("early"))
+        training.select("early", holds("early"), holds("later"))
+        .withColumn("given", F.explode("early"))
         .groupBy("given")
         .agg(F.count("*").alias("n_orgs"), holders("early"), holders("later"))
         .select("given", F.transform(general, smoothed).alias("rates"))
     )
 
 
+def _options(names: Column, scores: Column) -> Column:
+    def option(name: Column, score: Column) -> Column:
+        return F.struct((-score).alias("cost"), name.alias(ACTIVITY))
+
+    return F.zip_with(names, scores, option)
+
+
 def next_activities(events: DataFrame, split: datetime, k: int = 3) -> DataFrame:
     """The ``k`` most promising untried activities for each trial that started from ``split`` on.
 
@@ -73,26 +90,32 @@ def next_activities(events: DataFrame, split: datetime, k: int = 3) -> DataFrame
     """
     orgs = checkpointed(_adoptions(events))
     training = orgs.where(F.col("trial_start") < moment(split))
-    general_rates = _general_rates(training)
-    names = F.lit(list(general_rates)).cast("array<string>")
-    general = F.lit(np.array(list(general_rates.values())))
-
-    rates = array_to_vector(F.coalesce("rates", general))
-    targets = (
-        orgs.where(F.col("trial_start") >= moment(split))
-        .where(F.lit(bool(general_rates)))
-        .select(ORG, "early", F.explode("early").alias("given"))
+    targets = orgs.where(F.col("trial_start") >= moment(split)).select(ORG, "early")
+    # Whatever a target has tried, its best k rare activities are among this many.
+    (n_rare,) = targets.agg(k + F.zeroifnull(F.max(F.size("early")))).first()
+    ranked = _general_rates(training, PERSONALISED + n_rare)
+    common, rare = (
+        constant(dict(part), "map<string, double>")
+        for part in (ranked[:PERSONALISED], ranked[PERSONALISED:])
     )
+    names, general = F.map_keys(common), F.map_values(common)
+
+    givens = targets.where(F.lit(bool(ranked))).select(ORG, F.explode("early").alias("given"))
     conditional = checkpointed(_conditional_rates(training, names, general))
+    mean_rates = Summarizer.mean(array_to_vector(F.coalesce("rates", general)))
     scored = (
-        join_on_hot_key(targets, conditional, "given", "left")
-        .groupBy(ORG, "early")
-        .agg(vector_to_array(Summarizer.mean(rates)).alias("scores"))
+        join_on_hot_key(givens, conditional, "given", "left")
+        .groupBy(ORG)
+        .agg(vector_to_array(mean_rates).alias("scores"))
+        .join(targets, ORG)
     )
-    options = F.zip_with(
-        "scores", names, lambda score, name: F.struct((-score).alias("cost"), name.alias(ACTIVITY))
+    options = _options(names, F.col("scores"))
+    best_rare = F.slice(F.map_keys(rare), 1, k + F.size("early"))
+    spares = F.slice(F.array_except(best_rare, "early"), 1, k)
+    untried = F.concat(
+        F.filter(options, lambda option: ~F.array_contains("early", option[ACTIVITY])),
+        _options(spares, F.transform(spares, lambda name: rare[name])),
     )
-    untried = F.filter(options, lambda option: ~F.array_contains("early", option[ACTIVITY]))
     return scored.select(ORG, F.posexplode(F.slice(F.sort_array(untried), 1, k))).select(
         ORG,
         (F.col("pos") + 1).alias("rec_rank"),

@@ -1,33 +1,37 @@
 """Usage segments learned from the activity mix, as an alternative to the engagement tiers."""
 
-from collections.abc import Iterable, Sequence
+import logging
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.config import MART_TIERS
 from trialmetry.functions.labels import engagement_tier
-from trialmetry.ml.examples import Examples, log_count_array
+from trialmetry.ml.examples import Examples
+from trialmetry.ml.logistic import array_sum
 from trialmetry.schemas import ORG
-from trialmetry.sources.local import collect_small
-
-MAX_STARTS = 10
+from trialmetry.sources.local import collect_small, constant
 
+log = logging.getLogger("trialmetry")
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+MAX_STARTS = 10
 
 
-def _distance_to(centre: Column) -> Column:
-    return F.sqrt(_total(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b))))
+def _distance_to(means: list[np.ndarray], number: Column) -> Column:
+    """From the row's sparse ``cells`` to the mean with that number, counted from 1."""
+    centre = constant([mean.tolist() for mean in means], "array<array<double>>")[number - 1]
+    squares = constant([np.cumsum(mean * mean)[-1] for mean in means], "array<double>")
 
+    def squared(difference) -> Column:
+        terms = F.transform("cells", lambda cell: difference(cell, centre[cell.position]))
+        return array_sum(F.transform(terms, lambda term: term * term))
 
-def _vectors(vectors: Iterable[Sequence[float]]) -> Column:
-    return F.array(*(F.lit(np.array(vector)) for vector in vectors)).cast("array<array<double>>")
+    elsewhere = F.greatest(squares[number - 1] - squared(lambda _, mean: mean), F.lit(0.0))
+    return F.sqrt(elsewhere + squared(lambda cell, mean: cell.value - mean))
 
 
 def _tier_cost(points: DataFrame) -> float:
@@ -36,15 +40,13 @@ def _tier_cost(points: DataFrame) -> float:
     tiers = points.groupBy(tier).agg(
         F.count("*").alias("n"), Summarizer.variance(F.col("features")).alias("variances")
     )
-    return tiers.agg(F.sum((F.col("n") - 1) * _total(vector_to_array("variances")))).first()[0]
+    return tiers.agg(F.sum((F.col("n") - 1) * array_sum(vector_to_array("variances")))).first()[0]
 
 
 def _with_clusters(points: DataFrame, k: int, seed: int) -> DataFrame:
     """Add ``cluster`` by k-means. It starts afresh until none is empty and it beats the tiers."""
-    distinct = points.select("point").distinct().take(k + 1)
-    if len(distinct) <= k:
-        centres = _vectors(sorted(row.point for row in distinct))
-        return points.withColumn("cluster", F.array_position(centres, F.col("point")))
+    if len(points.select("cells").distinct().take(k + 1)) <= k:
+        return points.withColumn("cluster", F.xxhash64("cells"))
     cost_to_beat, attempts = _tier_cost(points), {}
     for start in range(MAX_STARTS):
         means = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-3, predictionCol="cluster")
@@ -54,23 +56,20 @@ def _with_clusters(points: DataFrame, k: int, seed: int) -> DataFrame:
         attempts[n_empty, cost] = model
         if n_empty == 0 and cost <= cost_to_beat:
             break
+    else:
+        log.warning("No start of %d gave %d clusters tighter than the tiers.", MAX_STARTS, k)
     return attempts[min(attempts)].transform(points)
 
 
 def usage_clusters(examples: Examples, k: int = 4, seed: int = 42) -> DataFrame:
     """Each organisation's cluster, numbered from the largest, and its distance to their mean."""
-    point = log_count_array(examples.activities or [""])
-    points = examples.in_fixed_order(
-        examples.rows.select(ORG, "unique_acts", point.alias("point")), min_rows=2_000
-    )
-    assigned = _with_clusters(points.withColumn("features", array_to_vector("point")), k, seed)
+    points = examples.in_fixed_order(examples.featured(), min_rows=2_000)
+    assigned = _with_clusters(points, k, seed)
     summaries = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"), Summarizer.mean(F.col("features")).alias("mean")
     )
     clusters = sorted(collect_small(summaries, k, "clusters"), key=lambda c: (-c.size, c.cluster))
-    by_size = F.lit([row.cluster for row in clusters]).cast("array<int>")
-    number = F.array_position(by_size, F.col("cluster")).cast("int")
-    mean = F.element_at(_vectors(row.mean.toArray() for row in clusters), number)
-    return assigned.select(
-        ORG, "unique_acts", number.alias("cluster_no"), _distance_to(mean).alias("distance")
-    )
+    by_size = F.lit([row.cluster for row in clusters]).cast("array<bigint>")
+    number = F.array_position(by_size, F.col("cluster").cast("long")).cast("int")
+    distance = _distance_to([row.mean.toArray() for row in clusters], number).alias("distance")
+    return assigned.select(ORG, "unique_acts", number.alias("cluster_no"), distance)

@@ -2,23 +2,30 @@
 
 Every arm gets a ridge model of each outcome, and uplift is the treated prediction minus the control
 one. A ridge model needs only sums of products, so one aggregation fits all of them.
+
+Features are what was known before a test's first nudge: sign-up traits, the trial's length, and
+usage until then. Later usage would be partly the nudge's own doing.
 """
 
 from collections import defaultdict
-from itertools import combinations_with_replacement
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goals
 from trialmetry.functions.goals import all_met, goal_met
 from trialmetry.functions.times import days_between
+from trialmetry.ml.logistic import dot
+from trialmetry.ml.traits import first_answers, trait_indicators
 from trialmetry.operators.experiments import CONTROL, experiment_members
 from trialmetry.operators.organisations import settled
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
-from trialmetry.sources.local import collect_small, small_frame
+from trialmetry.sources.local import collect_small, constant, small_frame
 
 OUTCOMES = ("activated", "converted")
 FOLDS = 5
@@ -26,99 +33,159 @@ MAX_ARMS = 2_000
 # Slopes shrink as if this many more organisations had shown no trend.
 RIDGE = 25.0
 
-_N_FEATURES = 4
+
+def _nudge_days(arms: DataFrame) -> dict[str, int]:
+    """Per experiment, the trial day of its earliest nudge. An unknown day may be day 0."""
+    live = arms.where((F.col("arm") != CONTROL) & (F.col("planned_weight") > 0))
+    days = live.groupBy("experiment").agg(F.min(F.zeroifnull("nudge_day")))
+    return dict(collect_small(days, MAX_ARMS, "planned experiments"))
 
 
-def _members(
-    assignments: DataFrame, events: DataFrame, goals: Goals, baseline_days: float
-) -> DataFrame:
-    """Each member's ``fold``, outcomes and ``features``: 1, volume, breadth and trial length."""
-    baseline = F.when(F.col("days_into_trial") <= baseline_days, F.col(ACTIVITY))
+def _organisations(events: DataFrame, goals: Goals, nudge_days: set[int]) -> DataFrame:
+    """Outcomes, trial length, and the map ``usage`` from a day to volume and breadth before it."""
+    days = sorted(day for day in nudge_days if day > 0)
+    per_activity = events.groupBy(ORG, ACTIVITY).agg(
+        *(F.count_if(F.col("days_into_trial") < day).alias(f"before_{day}") for day in days),
+        F.count("*"),
+    )
+    entries = [F.lit(0), F.array(F.lit(0.0), F.lit(0.0))]
+    for day in days:
+        used = F.col(f"before_{day}")
+        entries += [F.lit(day), F.array(F.log1p(F.sum(used)), F.log1p(F.count_if(used > 0)))]
+    usage = per_activity.dropna().groupBy(ORG).agg(F.create_map(*entries).alias("usage"))
     length = days_between(settled("trial_start"), settled("trial_end"))
-    orgs = events.groupBy(ORG).agg(
-        F.log1p(F.count(baseline)).alias("volume"),
-        F.log1p(F.count_distinct(baseline)).alias("breadth"),
+    outcomes = events.groupBy(ORG).agg(
         F.log(length / 30).alias("length"),
         all_met([goal_met(goal) for goal in goals]).cast("double").alias("activated"),
         settled("converted").cast("double").alias("converted"),
     )
-    members = experiment_members(assignments).join(orgs, ORG, "left").fillna(0.0)
-    return members.select(
-        ORG,
-        "experiment",
-        "arm",
-        F.pmod(F.hash(ORG), FOLDS).alias("fold"),
-        F.array(F.lit(1.0), "volume", "breadth", "length").alias("features"),
-        *OUTCOMES,
-    )
+    return outcomes.join(usage, ORG, "left")
 
 
-def _moments(members: DataFrame) -> dict[tuple[str, str], np.ndarray]:
+def _moments(members: DataFrame, width: int) -> dict[tuple[str, str], np.ndarray]:
     """Per experiment and arm: for each fold, the sums of products of features and outcomes."""
-    values = [F.col("features")[i] for i in range(_N_FEATURES)] + list(map(F.col, OUTCOMES))
-    pairs = list(combinations_with_replacement(range(len(values)), 2))
-    sums = members.groupBy("experiment", "arm", "fold").agg(
-        F.array(*(F.sum(values[i] * values[j]) for i, j in pairs))
-    )
-    moments = defaultdict(lambda: np.zeros((FOLDS, len(values), len(values))))
-    for experiment, arm, fold, products in collect_small(sums, MAX_ARMS * FOLDS, "folds of arms"):
-        for (i, j), product in zip(pairs, products):
-            moments[experiment, arm][fold, [i, j], [j, i]] = product
+    values = members.withColumn("values", F.concat("features", F.array(*OUTCOMES)))
+    products = F.flatten(F.transform("values", lambda a: F.transform("values", lambda b: a * b)))
+    folds = values.groupBy("experiment", "arm", "fold")
+    sums = folds.agg(Summarizer.sum(array_to_vector(products)))
+    moments = defaultdict(lambda: np.zeros((FOLDS, width, width)))
+    for experiment, arm, fold, total in collect_small(sums, MAX_ARMS * FOLDS, "folds of arms"):
+        moments[experiment, arm][fold] = total.toArray().reshape(width, width)
     return dict(moments)
 
 
 def _weights_without(moments: np.ndarray, fold: int) -> list[list[float] | None]:
     """For each outcome, the ridge weights learned from the other folds; ``None`` if empty."""
-    sums = np.delete(moments, fold, axis=0).sum(axis=0)[:_N_FEATURES]
+    n_features = moments.shape[1] - len(OUTCOMES)
+    sums = np.delete(moments, fold, axis=0).sum(axis=0)[:n_features]
     if sums[0, 0] == 0:
         return [None] * len(OUTCOMES)
-    penalty = np.diag([0.0] + [RIDGE] * (_N_FEATURES - 1))
-    return np.linalg.solve(sums[:, :_N_FEATURES] + penalty, sums[:, _N_FEATURES:]).T.tolist()
+    penalty = np.diag([0.0] + [RIDGE] * (n_features - 1))
+    return np.linalg.solve(sums[:, :n_features] + penalty, sums[:, n_features:]).T.tolist()
 
 
 def _prediction(weights: str) -> Column:
-    value = sum(F.col(weights)[i] * F.col("features")[i] for i in range(_N_FEATURES))
+    value = dot(F.col(weights), F.col("features"))
     return F.when(value < 0, 0.0).when(value > 1, 1.0).otherwise(value)
 
 
-def uplift_scores(
-    assignments: DataFrame, events: DataFrame, goals: Goals = GOALS, baseline_days: float = 1
-) -> DataFrame:
-    """Per member, treatment ``arm`` and ``outcome``: its chance without and with the nudge.
-
-    Features come from the first ``baseline_days``, which should end before the nudges take effect.
-    Each member is scored by models that never saw it, so ranking by ``uplift`` and comparing the
-    arms that were really assigned is a fair check of the scores.
-    """
-    members = checkpointed(_members(assignments, events, goals, baseline_days))
-    moments = _moments(members)
-    models = (
-        (experiment, fold, arm, *model)
-        for (experiment, arm), treated in moments.items()
-        if arm != CONTROL and (experiment, CONTROL) in moments
-        for fold in range(FOLDS)
-        for model in zip(
-            OUTCOMES,
-            _weights_without(moments[experiment, CONTROL], fold),
-            _weights_without(treated, fold),
+@dataclass(frozen=True)
+class UpliftModel:
+    """The members of the tests with their features, the features' names, and each arm's moments."""
+
+    members: DataFrame
+    names: list[str]
+    moments: dict[tuple[str, str], np.ndarray]
+
+    @classmethod
+    def fit(
+        cls,
+        assignments: DataFrame,
+        arms: DataFrame,
+        signups: DataFrame,
+        events: DataFrame,
+        goals: Goals = GOALS,
+    ) -> "UpliftModel":
+        """A test that ``arms`` does not plan is taken to nudge at sign-up, and uses no usage."""
+        nudge_days, answers = _nudge_days(arms), first_answers(signups)
+        nudge_day = constant(nudge_days, "map<string, int>")[F.col("experiment")]
+        usage = F.col("usage")[nudge_day]
+        features = {"volume": usage[0], "breadth": usage[1], "trial_length": F.col("length")}
+        features |= trait_indicators(answers)
+        members = checkpointed(
+            experiment_members(assignments)
+            .join(_organisations(events, goals, set(nudge_days.values())), ORG, "left")
+            .join(answers, ORG, "left")
+            .select(
+                ORG,
+                "experiment",
+                "arm",
+                F.pmod(F.hash(ORG), FOLDS).alias("fold"),
+                F.array(F.lit(1.0), *map(F.zeroifnull, features.values())).alias("features"),
+                *(F.zeroifnull(outcome).alias(outcome) for outcome in OUTCOMES),
+            )
         )
-    )
-    schema = (
-        "experiment string, fold int, arm string, outcome string, "
-        "control_weights array<double>, treated_weights array<double>"
-    )
-    checked_size = F.broadcast(small_frame(members.sparkSession, models, schema))
-    return (
-        members.withColumnRenamed("arm", "assigned_arm")
-        .join(checked_size, ["experiment", "fold"])
-        .select(
-            "experiment",
-            "arm",
-            "outcome",
-            ORG,
-            "assigned_arm",
-            _prediction("control_weights").alias("control_rate"),
-            _prediction("treated_weights").alias("treated_rate"),
+        return cls(members, list(features), _moments(members, 1 + len(features) + len(OUTCOMES)))
+
+    def _comparisons(self) -> list[tuple[str, str, np.ndarray, np.ndarray]]:
+        return [
+            (experiment, arm, self.moments[experiment, CONTROL], treated)
+            for (experiment, arm), treated in self.moments.items()
+            if arm != CONTROL and (experiment, CONTROL) in self.moments
+        ]
+
+    def balance(self) -> DataFrame:
+        """Per treatment arm and feature: its mean there and in control, and their gap's ``z``.
+
+        Arms are filled at random, so a large gap means that the feature came after the nudge.
+        """
+
+        def mean_and_noise(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sums = moments.sum(axis=0)
+            size, mean = sums[0, 0], sums[0] / sums[0, 0]
+            return mean[1:], (np.maximum(sums.diagonal() / size - mean**2, 0) / size)[1:]
+
+        rows = [
+            (experiment, arm, *figures)
+            for experiment, arm, control, treated in self._comparisons()
+            for figures in zip(self.names, *mean_and_noise(control), *mean_and_noise(treated))
+        ]
+        schema = (
+            "experiment string, arm string, feature string, "
+            "control_mean double, control_noise double, treated_mean double, treated_noise double"
+        )
+        z = F.expr("try_divide(treated_mean - control_mean, sqrt(control_noise + treated_noise))")
+        table = small_frame(self.members.sparkSession, rows, schema)
+        return table.withColumn("z", z).drop("control_noise", "treated_noise")
+
+    def scores(self) -> DataFrame:
+        """Per member, treatment ``arm`` and ``outcome``: its chance without and with the nudge.
+
+        Each member is scored by models that never saw it, so ranking by ``uplift`` and comparing
+        the arms that were really assigned is a fair check of the scores.
+        """
+        models = (
+            (experiment, fold, arm, *model)
+            for experiment, arm, *sides in self._comparisons()
+            for fold in range(FOLDS)
+            for model in zip(OUTCOMES, *(_weights_without(side, fold) for side in sides))
+        )
+        schema = (
+            "experiment string, fold int, arm string, outcome string, "
+            "control_weights array<double>, treated_weights array<double>"
+        )
+        checked_size = F.broadcast(small_frame(self.members.sparkSession, models, schema))
+        return (
+            self.members.withColumnRenamed("arm", "assigned_arm")
+            .join(checked_size, ["experiment", "fold"])
+            .select(
+                "experiment",
+                "arm",
+                "outcome",
+                ORG,
+                "assigned_arm",
+                _prediction("control_weights").alias("control_rate"),
+                _prediction("treated_weights").alias("treated_rate"),
+            )
+            .withColumn("uplift", F.col("treated_rate") - F.col("control_rate"))
         )
-        .withColumn("uplift", F.col("treated_rate") - F.col("control_rate"))
-    )

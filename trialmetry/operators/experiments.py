@@ -1,6 +1,7 @@
 """Planning, auditing and reading out onboarding A/B tests."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from trialmetry.config import GOALS, Goals
 from trialmetry.functions.reports import as_rows
 from trialmetry.functions.stats import SIGNIFICANCE_LEVEL, TwoByTwo, chi_squared_tail
 from trialmetry.functions.times import week_start
+from trialmetry.operators.organisations import FOLLOW_UP_DAYS, converted_within, observed_for
 from trialmetry.schemas import ORG
 
 CONTROL = "control"
@@ -33,28 +35,36 @@ def experiment_members(assignments: DataFrame) -> DataFrame:
     return _assigned(assignments).dropna(subset="arm")
 
 
-def assignment_audit(assignments: DataFrame) -> DataFrame:
-    """Per experiment: organisations shown several arms, and a test that the arms are equally large.
+def assignment_audit(assignments: DataFrame, arms: DataFrame) -> DataFrame:
+    """Per experiment: organisations shown several arms, and a test of the arms' planned sizes.
 
     A sample ratio mismatch means that the arms were not filled at random, in which case a readout
-    may only show who was put where.
+    may only show who was put where. Members in an arm that is unplanned or switched off are one
+    too. A test that ``arms`` gives no weight at all is taken to have equal arms.
     """
-    size = F.when(F.col("arm").isNotNull(), F.col("count"))
-    n_arms, n_members = F.count(size), F.zeroifnull(F.sum(size))
-    chi2 = F.when(n_arms > 1, n_arms * F.var_pop(size) / F.avg(size))
+    in_arm, weight = F.col("arm").isNotNull(), F.col("weight")
+    size = F.when(in_arm & (F.col("n") > 0), F.col("n"))
+    has_plan = F.max("planned").over(Window.partitionBy("experiment")) > 0
+    planned = F.when(has_plan, F.zeroifnull("planned")).otherwise(in_arm.cast("int"))
+    n_members, degrees = F.zeroifnull(F.sum(size)), F.count_if(weight > 0) - 1
+    fit = F.sum(F.try_divide(size**2, weight)) * F.sum(weight) / F.sum(size) - F.sum(size)
+    p_value = chi_squared_tail(F.when(degrees > 0, F.abs(F.round(fit, 9))), degrees)
     return (
         _assigned(assignments)
+        .unionByName(arms.select("experiment", "arm", "planned_weight"), allowMissingColumns=True)
         .groupBy("experiment", "arm")
-        .count()
+        .agg(F.count(ORG).alias("n"), F.sum("planned_weight").alias("planned"))
+        .withColumn("weight", planned)
         .groupBy("experiment")
         .agg(
-            n_arms.alias("n_arms"),
+            F.count(size).alias("n_arms"),
             n_members.alias("n_members"),
-            (F.sum("count") - n_members).alias("n_in_several_arms"),
+            (F.sum("n") - n_members).alias("n_in_several_arms"),
             F.min(size).alias("smallest_arm"),
             F.max(size).alias("largest_arm"),
-            chi_squared_tail(chi2, n_arms - 1).alias("p_value"),
+            F.when(F.bool_or((size > 0) & (weight <= 0)), 0.0).otherwise(p_value).alias("p_value"),
         )
+        .where(F.col("n_members") + F.col("n_in_several_arms") > 0)
         .withColumn("ratio_mismatch", F.coalesce(F.col("p_value") < MISMATCH_LEVEL, F.lit(False)))
     )
 
@@ -161,17 +171,22 @@ def goal_validation(assignments: DataFrame, profiles: DataFrame, goals: Goals =
 
 def power_plan(
     profiles: DataFrame,
+    as_of: datetime,
     goals: Goals = GOALS,
     lifts: Sequence[float] = (0.1, 0.25, 0.5),
     power: float = 0.8,
+    follow_up_days: int = FOLLOW_UP_DAYS,
 ) -> DataFrame:
     """How large and how long a two-arm test must be to detect each relative lift of an outcome.
 
     Its length assumes that it takes in all sign-ups of a median week. Both are null for an outcome
-    that never happens or cannot rise that far.
+    that never happens or cannot rise that far. The baseline comes from the trials that had had
+    ``follow_up_days`` by ``as_of``, and counts conversions within them.
     """
     outcomes = _outcomes(goals)
-    weeks = profiles.groupBy(week_start("trial_start").alias("week")).agg(
+    finished = profiles.where(observed_for(follow_up_days, as_of))
+    finished = finished.withColumn("converted", converted_within(follow_up_days))
+    weeks = finished.groupBy(week_start("trial_start").alias("week")).agg(
         F.count("*").alias("n"), *(F.count_if(flag).alias(name) for name, flag in outcomes.items())
     )
     scenarios = weeks.agg(

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goals
-from trialmetry.functions.quoting import sql_name
 from trialmetry.operators.organisations import has_converted, profile_columns, settled_attributes
 from trialmetry.schemas import ACTIVITY, ORG
-from trialmetry.sources.local import collect_small
+from trialmetry.sources.local import constant
 
-# Spark's own limit for pivots. The long tables have no limit on the number of activities.
-MAX_ACTIVITIES = 10_000
+# The default for the most count columns of an export, which is also Spark's limit for pivots.
+MAX_WIDTH = 10_000
+# What the list of activity names may take in local memory, at 100 bytes each besides their text.
+MAX_CATALOGUE_BYTES = 256 * 2**20
 
 _BEFORE_COUNTS, _AFTER_COUNTS = "trial_active_days", "engagement_tier"
 _POSITION = re.compile(r"\A[0-9]+:")
@@ -56,7 +57,10 @@ def count_of(activity: Column | str) -> Column:
 def activity_catalogue(maps: DataFrame) -> dict[str, int]:
     """The observed activities in name order, each with its number of organisations."""
     users = maps.select(F.explode(F.map_keys("counts"))).groupBy("col").count()
-    return dict(sorted(collect_small(users, MAX_ACTIVITIES, "distinct activities")))
+    (size,) = users.agg(F.zeroifnull(F.sum(F.octet_length("col") + 100))).first()
+    if size > MAX_CATALOGUE_BYTES:
+        raise ValueError(f"The activity names take {size:,} bytes, too many to use as features.")
+    return dict(sorted(users.collect()))
 
 
 def sparse_usage(maps: DataFrame) -> DataFrame:
@@ -80,14 +84,15 @@ def _column_names(activities: Sequence[str], reserved: Sequence[str]) -> Iterato
 def feature_matrix(maps: DataFrame, activities: Sequence[str], goals: Goals = GOALS) -> DataFrame:
     """The profile of each organisation, with a zero-filled column for each activity."""
     flags = {goal.flag: count_of(goal.activity) >= goal.min_events for goal in goals}
-    profiles = maps.withColumns(flags).select(*profile_columns(goals), "counts")
+    zeros = constant(dict.fromkeys(activities, 0), "map<string, bigint>")
+    filled = F.map_zip_with(zeros, "counts", lambda _, zero, count: F.coalesce(count, zero))
+    row = F.map_values(filled).alias("row")
+    profiles = maps.withColumns(flags).select(*profile_columns(goals), row)
     names = profiles.columns[:-1]
-    cells = (
-        count_of(activity).alias(name)
-        for activity, name in zip(activities, _column_names(activities, names))
-    )
-    split = names.index(_AFTER_COUNTS)
-    return profiles.select(*names[:split], *cells, *names[split:])
+    cells = (f"row[{position}] AS cell_{position}" for position in range(len(activities)))
+    before, after = names[: names.index(_AFTER_COUNTS)], names[names.index(_AFTER_COUNTS) :]
+    matrix = profiles.selectExpr(*before, *cells, *after)
+    return matrix.toDF(*before, *_column_names(activities, names), *after)
 
 
 def count_columns(header: Sequence[str]) -> dict[str, str]:
@@ -98,23 +103,27 @@ def count_columns(header: Sequence[str]) -> dict[str, str]:
 
 def matrix_profiles(matrix: DataFrame) -> DataFrame:
     """The matrix without its count columns."""
-    return matrix.drop(*count_columns(matrix.columns))
+    counts = count_columns(matrix.columns)
+    return matrix.select(*(name for name in matrix.columns if name not in counts))
 
 
-def _cells(matrix: DataFrame) -> Column:
-    cells = (
-        F.struct(F.lit(activity).alias(ACTIVITY), F.col(sql_name(column)).alias("event_count"))
-        for column, activity in count_columns(matrix.columns).items()
-    )
-    return F.array(*cells).cast(f"array<struct<{ACTIVITY} string, event_count bigint>>")
+def _packed(matrix: DataFrame) -> DataFrame:
+    """Each organisation's outcome, and its count columns as an array ``cells`` of named counts."""
+    counts = count_columns(matrix.columns)
+    plain = {column: f"cell_{position}" for position, column in enumerate(counts)}
+    names = constant(list(counts.values()), "array<string>").alias(ACTIVITY)
+    values = F.expr(f"array({', '.join(plain.values())})").cast("array<bigint>")
+    cells = F.arrays_zip(names, values).cast(f"array<struct<{ACTIVITY} string, event_count long>>")
+    renamed = matrix.toDF(*(plain.get(column, column) for column in matrix.columns))
+    return renamed.select(ORG, "converted", cells.alias("cells"))
 
 
 def matrix_cells(matrix: DataFrame) -> DataFrame:
     """The count columns in long form: one row per organisation and activity, zeros included."""
-    return matrix.select(ORG, F.inline(_cells(matrix)))
+    return _packed(matrix).select(ORG, F.inline("cells"))
 
 
 def matrix_usage(matrix: DataFrame) -> DataFrame:
     """The non-zero cells of the matrix as a ``usage`` frame."""
-    used = F.filter(_cells(matrix), lambda cell: cell.event_count > 0)
-    return sparse_usage(matrix.select(ORG, "converted", F.map_from_entries(used).alias("counts")))
+    used = F.filter("cells", lambda cell: cell.event_count > 0)
+    return sparse_usage(_packed(matrix).withColumn("counts", F.map_from_entries(used)))

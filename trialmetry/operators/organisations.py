@@ -4,6 +4,8 @@ Each is one partial aggregation of the events, so an organisation of any size sh
 before anything is joined or sorted. Catalyst prunes the columns that an analysis does not read.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from trialmetry.functions.goals import all_met, flag_columns, goal_met
 from trialmetry.functions.labels import engagement_tier
 from trialmetry.functions.reports import report_total
 from trialmetry.functions.stats import TwoByTwo
-from trialmetry.functions.times import trial_day, whole_days_between
+from trialmetry.functions.times import days_between, moment, trial_day, whole_days_between
 from trialmetry.operators.cleaning import org_events
 from trialmetry.schemas import ACTIVITY, ATTRIBUTES, ORG
 
 LAST_TRIAL_DAY = 30
+# Many organisations buy only after their trial, so an outcome is awaited for twice its length.
+FOLLOW_UP_DAYS = 60
 
 
 def settled(attribute: str) -> Column:
@@ -34,6 +38,17 @@ def has_converted(flag: Column | str = "converted") -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
+def observed_for(days: int, as_of: datetime) -> Column:
+    """Whether a trial started at least ``days`` before ``as_of``; null without a start."""
+    return days_between("trial_start", moment(as_of)) >= days
+
+
+def converted_within(days: int) -> Column:
+    """The outcome ``days`` after the start. A conversion without a time is taken to be in them."""
+    too_late = days_between("trial_start", "converted_at") > days
+    return has_converted() & ~F.coalesce(too_late, F.lit(False))
+
+
 def profile_columns(goals: Goals) -> list[Column | str]:
     """The columns of a profile, from an organisation's attributes, totals and goal flags."""
     flags = flag_columns(goals)

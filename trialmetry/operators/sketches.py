@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.config import ModuleRules
@@ -10,9 +10,11 @@ from trialmetry.functions.modules import first_module
 from trialmetry.functions.reports import as_rows
 from trialmetry.functions.times import month_label, month_start, week_start
 from trialmetry.schemas import ACTIVITY, ORG
+from trialmetry.sources.folders import checkpointed
 
 # 2**14 slots give distinct counts a standard error of about 0.8%.
 LOG2_SKETCH_SLOTS = 14
+SKETCHES_PER_BLOCK = 16
 
 
 def daily_audience_sketches(raw: DataFrame, rules: ModuleRules) -> DataFrame:
@@ -44,26 +46,33 @@ def active_orgs_by_period(sketches: DataFrame) -> DataFrame:
 def activity_overlap(raw: DataFrame) -> DataFrame:
     """For every two activities, roughly how many organisations used either and how many both.
 
-    Only the activities' theta sketches are paired; organisations and events never are.
+    Only the activities' theta sketches are paired; organisations and events never are. They travel
+    in blocks, and a task pairs two blocks, so a sketch is copied per block and not per partner.
     """
-    by_name = Window.orderBy(ACTIVITY)
-    audiences = (
+    audiences = checkpointed(
         raw.dropna(subset=[ORG, ACTIVITY])
-        .groupBy(ACTIVITY)
+        .groupBy(F.col(ACTIVITY).alias("name"))
         .agg(F.theta_sketch_agg(F.xxhash64(ORG), LOG2_SKETCH_SLOTS).alias("sketch"))
-        .withColumn("position", F.row_number().over(by_name))
     )
-    earlier = audiences.toDF("activity_a", "sketch_a", "position")
-    later = audiences.where(F.col("position") > 1).select(
-        F.col(ACTIVITY).alias("activity_b"),
-        F.col("sketch").alias("sketch_b"),
-        F.explode(F.sequence(F.lit(1), F.col("position") - 1)).alias("position"),
+    last = max(audiences.count() - 1, 0) // SKETCHES_PER_BLOCK
+    block = F.col("block")
+    blocks = audiences.groupBy(F.pmod(F.xxhash64("name"), F.lit(last + 1)).alias("block")).agg(
+        F.collect_list(F.struct("name", "sketch")).alias("members")
+    )
+    lower = blocks.select(block, F.explode(F.sequence(block, F.lit(last))), "members")
+    upper = blocks.select(F.explode(F.sequence(F.lit(0), block)), block, "members")
+    pairs = (
+        lower.toDF("low", "high", "these")
+        .join(upper.toDF("low", "high", "those"), ["low", "high"])
+        .withColumn("a", F.explode("these"))
+        .withColumn("b", F.explode("those"))
+        .where((F.col("low") < F.col("high")) | (F.col("a.name") < F.col("b.name")))
     )
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG2_SKETCH_SLOTS))
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    return earlier.join(later, "position").select(
-        "activity_a",
-        "activity_b",
+    either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", LOG2_SKETCH_SLOTS))
+    both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
+    return pairs.select(
+        F.least("a.name", "b.name").alias("activity_a"),
+        F.greatest("a.name", "b.name").alias("activity_b"),
         either.alias("approx_either"),
         F.least(both, either).alias("approx_both"),
     )

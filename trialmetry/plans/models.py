@@ -5,8 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.jobs.conversion_report import cross_validate
-from trialmetry.ml import causal, forest, logistic, recommendations, segments, uplift
+from trialmetry.ml import causal, forest, logistic, recommendations, segments
 from trialmetry.ml.examples import Examples
+from trialmetry.ml.forest import ForestSettings
+from trialmetry.ml.uplift import UpliftModel
 from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans.inputs import (
     EXPORTED_AT,
@@ -15,6 +17,7 @@ from trialmetry.plans.inputs import (
     load_events,
     output_folder,
 )
+from trialmetry.sources.outputs import write_table
 from trialmetry.sources.tables import Tables
 
 
@@ -31,16 +34,21 @@ def logistic_conversion_drivers(spark: SparkSession, data_dir: str) -> DataFrame
     return logistic.odds_ratios(_examples(spark, data_dir))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Activities ranked by their importance in a random forest that predicts conversion."""
-    return forest.feature_importance(_examples(spark, data_dir))
+    return forest.feature_importance(_examples(spark, data_dir), settings)
 
 
 def forest_cross_validated_auc(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """How well activity counts predict conversion: held-out scores and the AUC of five folds."""
-    return cross_validate(load_events(spark, data_dir), output_folder(spark, target))
+    return cross_validate(load_events(spark, data_dir), output_folder(spark, target), settings)
 
 
 def early_conversion_scores(
@@ -72,12 +80,25 @@ def next_activity_recommendations(
     return recommendations.next_activities(load_events(spark, data_dir), split)
 
 
-def activation_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The effect of meeting each goal on conversion, among otherwise similar organisations."""
-    return causal.goal_effects(load_early_events(spark, data_dir, causal.LANDMARK_DAYS))
-
-
-def nudge_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each tested nudge would move each organisation to activate or convert."""
-    assignments = Tables(spark, data_dir).experiment_assignments()
-    return uplift.uplift_scores(assignments, load_events(spark, data_dir))
+def activation_causal_effect(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT
+) -> DataFrame:
+    """The effect of meeting each goal on conversion, among otherwise similar finished trials."""
+    events = load_early_events(spark, data_dir, causal.LANDMARK_DAYS)
+    return causal.goal_effects(events, Tables(spark, data_dir).signup_traits(), as_of)
+
+
+def nudge_uplift_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How much each tested nudge would move each organisation to activate or convert.
+
+    The table ``feature_balance`` in the target shows whether the arms were alike beforehand.
+    """
+    tables = Tables(spark, data_dir)
+    model = UpliftModel.fit(
+        tables.experiment_assignments(),
+        tables.experiment_arms(),
+        tables.signup_traits(),
+        load_events(spark, data_dir),
+    )
+    write_table(model.balance(), f"{output_folder(spark, target)}/feature_balance")
+    return model.scores()

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmetry.jobs.conversion_report import publish_conversion_report
 from trialmetry.jobs.ingest import export_clean_events, export_feature_matrix
 from trialmetry.jobs.metrics_report import publish_product_metrics
+from trialmetry.ml.forest import ForestSettings
 from trialmetry.operators.cleaning import attributed, clean_events
+from trialmetry.operators.feature_matrix import MAX_WIDTH
 from trialmetry.plans import adoption, conversion, engagement, funnel
 from trialmetry.plans.inputs import load_events, output_folder
 from trialmetry.sources.folders import fresh_folder
@@ -15,14 +17,18 @@ from trialmetry.threads import in_parallel
 
 
 def conversion_driver_report(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Test usage against conversion by correlation, chi-squared, forest and tier, and sum up."""
-    return publish_conversion_report(load_events(spark, data_dir), output_folder(spark, target))
+    events, folder = load_events(spark, data_dir), output_folder(spark, target)
+    return publish_conversion_report(events, folder, settings)
 
 
 def product_metrics_report(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, max_width: int = MAX_WIDTH
 ) -> DataFrame:
     """Write both CSV exports, and publish the nine product metrics from them as one long table."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, target)
@@ -30,7 +36,7 @@ def product_metrics_report(
     in_parallel(
         spark,
         lambda: export_clean_events(clean, folder),
-        lambda: export_feature_matrix(attributed(clean), folder),
+        lambda: export_feature_matrix(attributed(clean), folder, max_width=max_width),
     )
     return publish_product_metrics(spark, folder, folder, tables.module_maps()["metrics"])
 

@@ -1,10 +1,12 @@
 """Statistical tests of activities, goals and experiments against conversion."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators import experiments, significance
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import load_goal_profiles, load_usage
+from trialmetry.plans.inputs import EXPORTED_AT, load_goal_profiles, load_usage
 from trialmetry.sources.tables import Tables
 
 # Every organisation's count of every activity, zeros included.
@@ -170,8 +172,9 @@ FROM (SELECT *, {sql.YATES} AS chi2 FROM cells)"""
 
 
 def experiment_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each A/B test can be trusted: mixed exposure and unequal arms."""
-    return experiments.assignment_audit(Tables(spark, data_dir).experiment_assignments())
+    """Whether each A/B test can be trusted: mixed exposure, and arms off their planned sizes."""
+    tables = Tables(spark, data_dir)
+    return experiments.assignment_audit(tables.experiment_assignments(), tables.experiment_arms())
 
 
 EXPERIMENT_ASSIGNMENT_AUDIT_SQL = f"""
@@ -180,16 +183,27 @@ WITH shown AS (
     WHERE organization_id IS NOT NULL AND experiment IS NOT NULL AND arm IS NOT NULL GROUP BY ALL),
 splits AS (
     SELECT experiment, count(*) FILTER (len(arms) = 1) AS n_members,
-           count(*) FILTER (len(arms) > 1) AS n_in_several_arms,
-           coalesce(map_values(histogram(arms[1]) FILTER (len(arms) = 1))::BIGINT[], []) AS sizes
+           count(*) FILTER (len(arms) > 1) AS n_in_several_arms
     FROM shown GROUP BY experiment),
+filled AS (
+    SELECT experiment, arms[1] AS arm, count(*) AS n FROM shown WHERE len(arms) = 1 GROUP BY ALL),
+planned AS (
+    SELECT experiment, arm, sum(planned_weight) AS weight FROM experiment_arms
+    GROUP BY ALL HAVING weight > 0),
+weights AS (
+    FROM planned
+    UNION ALL SELECT experiment, arm, 1 FROM filled ANTI JOIN planned USING (experiment)),
+shares AS (SELECT *, weight / sum(weight) OVER (PARTITION BY experiment) AS share FROM weights),
 tested AS (
-    SELECT *,
-           list_sum([pow(n - n_members / len(sizes), 2) FOR n IN sizes]) / list_avg(sizes) AS chi2
-    FROM splits)
-SELECT experiment, len(sizes) AS n_arms, n_members, n_in_several_arms,
-       list_min(sizes) AS smallest_arm, list_max(sizes) AS largest_arm,
-       if(n_arms > 1, {sql.chi2_tail("len(sizes) - 1")}, NULL) AS p_value,
+    SELECT experiment, n_members, n_in_several_arms, count(n) AS n_arms, min(n) AS smallest_arm,
+           max(n) AS largest_arm, count(share) - 1 AS degrees,
+           bool_or(n > 0 AND share IS NULL) AS strays,
+           sum(pow(coalesce(n, 0) - share * n_members, 2) / nullif(share * n_members, 0)) AS chi2
+    FROM splits LEFT JOIN (FROM filled FULL JOIN shares USING (experiment, arm)) USING (experiment)
+    GROUP BY ALL)
+SELECT experiment, n_arms, n_members, n_in_several_arms, smallest_arm, largest_arm,
+       CASE WHEN strays THEN 0 WHEN degrees > 0 AND n_members > 0 THEN {sql.chi2_tail("degrees")}
+       END AS p_value,
        coalesce(p_value < 0.001, false) AS ratio_mismatch
 FROM tested"""
 
@@ -225,23 +239,27 @@ SELECT experiment, arm, goal_no, goal_diff, conv_diff, effect,
 FROM noise GROUP BY experiment, arm, goal_no, goal_diff, conv_diff, effect"""
 
 
-def experiment_power_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_power_plan(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT
+) -> DataFrame:
     """How many organisations and weeks the next A/B test needs to detect a given lift."""
-    return experiments.power_plan(load_goal_profiles(spark, data_dir))
+    return experiments.power_plan(load_goal_profiles(spark, data_dir), as_of)
 
 
 # The constant is the sum of the standard normal quantiles at 0.975 and 0.8.
 EXPERIMENT_POWER_PLAN_SQL = f"""
 WITH {sql.LOG},
-weeks AS (
-    SELECT date_trunc('week', trial_start), count(*) AS n
-    FROM orgs WHERE trial_start IS NOT NULL GROUP BY ALL),
+finished AS (
+    SELECT * REPLACE (
+        converted AND (converted_at > trial_start + INTERVAL 60 DAY) IS NOT TRUE AS converted)
+    FROM orgs WHERE trial_start + INTERVAL 60 DAY <= TIMESTAMP '{EXPORTED_AT}'),
+weeks AS (SELECT date_trunc('week', trial_start), count(*) AS n FROM finished GROUP BY ALL),
 baselines AS (
     SELECT unnest(['goal_1', 'goal_2', 'goal_3', 'goal_4', 'goal_5', 'activated', 'converted'])
                AS outcome,
            unnest([avg(g1::INT), avg(g2::INT), avg(g3::INT), avg(g4::INT), avg(g5::INT),
                    avg(activated::INT), avg(converted::INT)]) AS p
-    FROM orgs),
+    FROM finished),
 scenarios AS (SELECT *, unnest([0.1, 0.25, 0.5])::DOUBLE AS relative_lift FROM baselines)
 SELECT outcome, relative_lift, p AS baseline_rate, weekly_sign_ups,
        CASE WHEN p > 0 AND q <= 1 THEN

@@ -33,3 +33,10 @@ GOAL_RULES = (
 MODULE_RULES = (
     "rule_id bigint, rule_set string, match_kind string, match_text string, module_name string"
 )
+ARMS = "arm_id bigint, experiment string, arm string, planned_weight int, nudge_day int"
+
+# What an organisation says about itself on the sign-up form.
+TRAITS = ("size_band", "industry", "channel", "device")
+SIGNUPS = "signup_id bigint, organization_id string, submitted_at timestamp_ntz, " + ", ".join(
+    f"{trait} string" for trait in TRAITS
+)

@@ -25,6 +25,8 @@ _DIALECT = {
 # A null is written as nothing and empty text as "". The reader tells them apart only if its null
 # token is something else, so it gets two code points that Unicode reserves as never being text.
 _READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\ufdd0\ufdd1"}
+# The parser reserves a slot per column, and by default too few for a very wide matrix.
+_MAX_COLUMNS = 250_000
 
 # The feature matrix's columns that are neither activity counts, durations nor flags.
 _PROFILE_TYPES = {
@@ -65,10 +67,10 @@ def read_clean_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The exported feature matrix with its types. Its header tells the activities and goals."""
-    files = _files(spark, folder)
-    header = [schemas.ORG, *spark.read.options(**_READING).csv(files).columns[1:]]
+    files, options = _files(spark, folder), {**_READING, "maxColumns": _MAX_COLUMNS}
+    header = [schemas.ORG, *spark.read.options(**options).csv(files).columns[1:]]
     types = _PROFILE_TYPES | dict.fromkeys(_DURATIONS, "double")
     types |= dict.fromkeys(count_columns(header), "bigint")
     schema = ", ".join(f"{sql_name(column)} {types.get(column, 'boolean')}" for column in header)
-    matrix = spark.read.schema(schema).options(**_READING).csv(files)
+    matrix = spark.read.schema(schema).options(**options).csv(files)
     return matrix.withColumns({name: F.col(name).cast("int") for name in _DURATIONS})

@@ -8,6 +8,8 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
+# By default a file stream skips files dated a week before the newest, as a copy often leaves them.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="trialmetry-")
     if context.getCheckpointDir() is None:
@@ -61,6 +63,19 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds."""
+    file_system, path = _locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that a folder is fully written, so that readers and restarts can trust it."""
     write_text(spark, f"{folder}/{_COMPLETE}", "")

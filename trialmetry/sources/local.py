@@ -1,12 +1,17 @@
 """The only bridge between DataFrames and local Python values, with a size check on the way in."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# More weeks or months than this mean that a clock is broken.
+MAX_PERIODS = 10_000
+
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a configuration table or summary. Fails rather than cut off a larger one."""
@@ -21,3 +26,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def constant(value: object, kind: str) -> Column:
+    """A list or dict as one literal, where ``lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})

@@ -43,6 +43,14 @@ class Tables:
         """Which arm of each A/B test an organisation was shown."""
         return self._read("experiment_assignments", schemas.ASSIGNMENTS)
 
+    def experiment_arms(self) -> DataFrame:
+        """The plan of each A/B test: its arms' relative sizes and the days of their nudges."""
+        return self._read("experiment_arms", schemas.ARMS)
+
+    def signup_traits(self) -> DataFrame:
+        """The sign-up forms, sent before the trials start."""
+        return self._read("signup_traits", schemas.SIGNUPS)
+
     def goal_sets(self) -> dict[str, list[GoalRule]]:
         """The candidate definitions of activation, each with its goals in order."""
         rows = collect_small(self._read("goal_rules", schemas.GOAL_RULES), MAX_RULES, "goal rules")
