@@ -6,16 +6,18 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pytest
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, fetch
-from tests.samples import G1, ODD_NAMES, csv_line, event_frame, seven_trials
+from tests.samples import G1, ODD_NAMES, csv_line, event_frame, seven_trials, write_tables
 from trialmetry.jobs import ingest
 from trialmetry.operators.cleaning import clean_events, org_events
 from trialmetry.operators.feature_matrix import matrix_cells
-from trialmetry.plans.ingest import ingest_event_csv
+from trialmetry.plans.ingest import ingest_csv_by_header, ingest_event_csv
 from trialmetry.schemas import EXPORT_LINES
+from trialmetry.session import temporary_settings
 from trialmetry.sources import exports, raw_csv
 from trialmetry.sources.local import small_frame
 from trialmetry.sources.outputs import read_table
@@ -47,7 +49,7 @@ def test_every_short_mix_of_quotes_and_commas(spark):
     lines = [head + ",,,,," for head in heads]
     archive = small_frame(spark, [("f", n, line) for n, line in enumerate(lines, 2)], EXPORT_LINES)
     expected = [fields for fields in map(split_strictly, lines) if fields and len(fields) == 7]
-    assert_rows(raw_csv.accepted_events(raw_csv.archived_lines(archive)), expected)
+    assert_rows(raw_csv.archived_fields(archive), expected)
 
 
 def test_whole_files_with_headers(spark, tmp_path, target):
@@ -65,6 +67,51 @@ def test_whole_files_with_headers(spark, tmp_path, target):
         assert_rows(read_table(spark, f"{target}/quarantine"), [("a b+c%.csv", 'x,"open')])
 
 
+def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path, target):
+    (tmp_path / "in").mkdir()
+    lines = ["organization_id,activity_name,event_ts", *[raw_csv.HEADER] * 50, "a\rb,,,,,,"]
+    (tmp_path / "in" / "large.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "in" / "small.csv").write_text("o,a,2024-01-01 00:00:00,,,,\nkept,,,,,,")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        landed = ingest.ingest_csv(spark, str(tmp_path / "in"), target)
+    expected = [("ORGANIZATION_ID", 50), ("a\rb", 1), ("kept", 1)]
+    assert_rows(landed.groupBy("organization_id").count(), expected)
+
+
+def test_a_reordered_file_is_refused_or_read_by_name(spark, tmp_path, target):
+    (tmp_path / "in").mkdir()
+    rows = [raw_csv.HEADER.split(","), *seven_trials()]
+    (tmp_path / "in" / "back.csv").write_text("\n".join(csv_line(row[::-1]) for row in rows))
+    with pytest.raises(raw_csv.ReorderedHeader, match="back.csv"):
+        ingest.ingest_csv(spark, str(tmp_path / "in"), target)
+    landed = ingest.ingest_csv(spark, str(tmp_path / "in"), target, by_header=True)
+    assert_rows(landed, [("back.csv", *event) for event in seven_trials()])
+
+
+def test_each_archived_file_is_read_by_its_own_header(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(raw_csv, "LINES_PER_PART", 2)
+    other = '\ufeffTrial_End,"x,y",event_ts,trial_start,converted_at,converted,"ACTIVITY_NAME"'
+    files = {
+        "other.csv": [
+            f"{other},organization_id",
+            "2024-02-01,,2024-01-01T01:02:03.5,2024-01-01T01:02,2024-02-30,TRUE,a,o",
+            "",
+            "one,field,too,few,,,",
+            ',,,,,,"",p',
+        ],
+        "lacking.csv": [raw_csv.HEADER.replace("CONVERTED,", "PAID,"), "o,,,,,,"],
+        "repeating.csv": [f"{raw_csv.HEADER},event_ts", "o,,,,,,,"],
+        "malformed.csv": [f'{raw_csv.HEADER},"open', "o,,,,,,,"],
+    }
+    lines = [(name, n, line) for name, text in files.items() for n, line in enumerate(text, 1)]
+    folder = write_tables(tmp_path / "tables", export_lines=[*lines, ("bare.csv", 2, "o,,,,,,")])
+    timed = (datetime(2024, 1, 1, 1, 2, 3, 500_000), True, None, None, datetime(2024, 2, 1))
+    expected = [("other.csv", "o", "a", *timed), ("other.csv", "p", *[None] * 6)]
+    assert_rows(ingest_csv_by_header(spark, folder, target), expected)
+    assert_rows(read_table(spark, f"{target}/quarantine"), [("other.csv", "one,field,too,few,,,")])
+    assert_rows(read_table(spark, f"{target}/refused_files"), zip([*files, "bare.csv"][1:]))
+
+
 def test_every_line_is_skipped_rejected_or_landed(spark, messy_dir, target):
     n_landed = ingest_event_csv(spark, messy_dir, target).count()
     n_rejected = read_table(spark, f"{target}/quarantine").count()

@@ -13,7 +13,7 @@ from trialmetry.jobs import conversion_report, ingest, layers, metrics_report
 from trialmetry.ml.forest import ForestSettings
 from trialmetry.ml.logistic import FirstWeekModel, in_first_week
 from trialmetry.operators.cleaning import attributed
-from trialmetry.operators.feature_matrix import count_maps
+from trialmetry.operators.feature_matrix import MAX_WIDTH, count_maps
 from trialmetry.plans.catalogue import QUERIES
 from trialmetry.session import build_session
 from trialmetry.sources.exports import read_clean_events
@@ -21,7 +21,7 @@ from trialmetry.sources.tables import Tables
 from trialmetry.streaming.feeds import CATCH_UP
 from trialmetry.streaming.inbox import LIVE_JOBS, LiveSettings, run_live_job
 
-_QUERY_OPTIONS = ("target", "as_of", "split")
+_QUERY_OPTIONS = ("target", "as_of", "split", "max_width")
 
 
 def _query_options(args: argparse.Namespace) -> dict[str, object]:
@@ -43,8 +43,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean a folder of raw CSV files, and export the clean events and the feature matrix."""
-    clean = ingest.clean_csv(spark, args.input, args.target)
-    ingest.export_feature_matrix(attributed(clean), args.target, args.goals)
+    clean = ingest.clean_csv(spark, args.input, args.target, args.by_header)
+    width = args.max_width or MAX_WIDTH
+    ingest.export_feature_matrix(attributed(clean), args.target, args.goals, width)
     return clean
 
 
@@ -62,7 +63,8 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the conversion analysis from the exports that the clean command wrote."""
-    events, forest = _exported_events(spark, args.input), ForestSettings(args.trees, args.max_depth)
+    events = _exported_events(spark, args.input)
+    forest = ForestSettings(args.trees, args.max_depth, min_leaf_share=args.min_leaf_share)
     return conversion_report.publish_conversion_report(events, args.target, forest)
 
 
@@ -91,17 +93,24 @@ _OPTIONS = {
     "--rules": {"help": "a folder that holds module_rules.parquet"},
     "--trees": {"type": int, "default": ForestSettings.trees, "help": "the size of the forest"},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth, "help": "at most 30"},
+    "--min-leaf-share": {
+        "type": float,
+        "default": ForestSettings.min_leaf_share,
+        "help": "the least share of the organisations in a leaf",
+    },
+    "--by-header": {"action": "store_true", "help": "pick columns by name, and read ISO times"},
+    "--max-width": {"type": int, "help": "the most activity columns of the feature matrix"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; else catch up once"},
     "--model": {"help": "the folder of the model to score with; TARGET/model by default"},
     "--trials-from": {**_MOMENT, "default": datetime.min, "help": "score no earlier trials"},
 }
 # Each command, with its options beyond the ones that all of them take.
 _COMMANDS = {
-    "run": (_run, ["query", "--as-of", "--split"]),
-    "clean": (_clean, ["--goals"]),
+    "run": (_run, ["query", "--as-of", "--split", "--max-width"]),
+    "clean": (_clean, ["--goals", "--by-header", "--max-width"]),
     "warehouse": (_warehouse, ["--goals", "--rules"]),
     "metrics": (_metrics, ["--goals", "--rules"]),
-    "analyse": (_analyse, ["--trees", "--max-depth"]),
+    "analyse": (_analyse, ["--trees", "--max-depth", "--min-leaf-share"]),
     "train": (_train, ["--before"]),
     "live": (_live, ["job", "--every", "--goals", "--rules", "--model", "--trials-from"]),
 }

@@ -1,7 +1,5 @@
 """Strict parsing of CSV lines and their fields. What cannot be read becomes null."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,27 +8,32 @@ DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # An RFC 4180 field. Possessive quantifiers keep the match linear on long or broken lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_DATE, _CLOCK = r"\A(?!0000)\d{4}-\d\d-\d\d", r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_EXPORT_TIME, _ISO_TIME = rf"{_DATE} {_CLOCK}\z", rf"{_DATE}(?:[ T]{_CLOCK})?\z"
 
 
-def is_csv_record(line: Column, n_fields: int) -> Column:
-    """Whether a line is exactly ``n_fields`` comma-separated fields with valid quoting.
+def csv_fields(line: Column) -> Column:
+    """The unquoted, untrimmed fields of a line; null if its quoting is not valid.
 
-    Spark's CSV parser repairs stray and unclosed quotes silently, so they are caught here.
+    Spark's CSV parser is not used, because it repairs stray and unclosed quotes silently.
     """
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z")
-    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), well_quoted).otherwise(n_commas == n_fields - 1)
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(well_quoted, F.transform(fields, unquoted))
 
-def csv_record(line: Column, names: Sequence[str]) -> Column:
-    """The unquoted, untrimmed text fields of a valid line, as a struct."""
-    return F.from_csv(line, ", ".join(f"{name} string" for name in names), DOUBLED_QUOTES)
 
+def parse_time(text: Column, iso: bool = False) -> Column:
+    """A real ``yyyy-MM-dd HH:mm:ss`` time with up to six decimals.
 
-def parse_time(text: Column) -> Column:
-    """A real ``yyyy-MM-dd HH:mm:ss`` time with up to six decimals."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    With ``iso``, a ``T`` may stand for the space, and a date alone means its midnight.
+    """
+    return F.when(text.rlike(_ISO_TIME if iso else _EXPORT_TIME), text.try_cast("timestamp_ntz"))
 
 
 def parse_flag(text: Column) -> Column:
@@ -39,8 +42,8 @@ def parse_flag(text: Column) -> Column:
     return F.when(word == "true", True).when(word == "false", False)
 
 
-def parse_as(text: Column, kind: str) -> Column:
+def parse_as(text: Column, kind: str, iso_times: bool = False) -> Column:
     """A text field as a ``string``, ``boolean`` or ``timestamp_ntz`` value."""
     if kind == "string":
         return text
-    return {"boolean": parse_flag, "timestamp_ntz": parse_time}[kind](text)
+    return parse_flag(text) if kind == "boolean" else parse_time(text, iso_times)

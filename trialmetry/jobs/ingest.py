@@ -1,13 +1,20 @@
 """Jobs that turn raw CSV exports into typed rows, clean events and the feature matrix."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmetry.config import GOALS, Goals
-from trialmetry.jobs.reporting import report
+from trialmetry.jobs.reporting import report, reports
 from trialmetry.operators import quality
-from trialmetry.operators.cleaning import clean_events
-from trialmetry.operators.feature_matrix import activity_catalogue, count_maps, feature_matrix
+from trialmetry.operators.cleaning import with_trial_context
+from trialmetry.operators.feature_matrix import (
+    MAX_WIDTH,
+    activity_catalogue,
+    count_maps,
+    feature_matrix,
+)
 from trialmetry.schemas import EVENT_COLUMNS
 from trialmetry.sources import exports, raw_csv
 from trialmetry.sources.folders import checkpointed, fresh_folder
@@ -18,15 +25,48 @@ CLEAN_EXPORT = "clean_events"
 MATRIX_EXPORT = "feature_matrix"
 
 
-def ingest_csv(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
-    """Land well-formed lines in ``target/raw_events`` and the others in ``target/quarantine``."""
+def screen_headers(lines: DataFrame, target: str) -> DataFrame:
+    """Each file's layout. Those without a usable header are listed in ``target/refused_files``."""
+    layouts = checkpointed(raw_csv.header_layouts(lines))
+    name = raw_csv.export_name(F.col("path")).alias("file_name")
+    refused = layouts.where(~F.col("usable")).select(name).distinct()
+    refused = write_table(refused, f"{target}/refused_files")
+    report(refused.agg(F.count("*").alias("n_files")), target, "refused_files")
+    return layouts
+
+
+def _land(
+    spark: SparkSession,
+    input_dir: str,
+    target: str,
+    by_header: bool,
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Parse the files once, ``store`` their well-formed lines and quarantine the others."""
     lines = raw_csv.read_lines(spark, input_dir)
-    landed, _ = in_parallel(
-        spark,
-        lambda: write_table(raw_csv.accepted_events(lines), f"{target}/raw_events"),
-        lambda: write_table(raw_csv.rejected_lines(lines), f"{target}/quarantine"),
-    )
-    return landed
+    with raw_csv.parsed(lines, screen_headers(lines, target) if by_header else None) as parsed:
+        stored, _ = in_parallel(
+            spark,
+            lambda: store(parsed.where("accepted")),
+            lambda: write_table(raw_csv.rejected_lines(parsed), f"{target}/quarantine"),
+        )
+    return stored
+
+
+def ingest_csv(
+    spark: SparkSession, input_dir: str, target: str, by_header: bool = False
+) -> DataFrame:
+    """Land well-formed lines in ``target/raw_events`` and the others in ``target/quarantine``.
+
+    ``by_header`` suits exports of other tools: columns are picked by each file's header, ISO and
+    date-only times are read too, and each row has its ``file_name``.
+    """
+    origin = [raw_csv.export_name(F.col("path")).alias("file_name")] if by_header else []
+
+    def store(events: DataFrame) -> DataFrame:
+        return write_table(events.select(*origin, *EVENT_COLUMNS), f"{target}/raw_events")
+
+    return _land(spark, input_dir, target, by_header, store)
 
 
 def export_clean_events(clean: DataFrame, target: str) -> DataFrame:
@@ -36,31 +76,40 @@ def export_clean_events(clean: DataFrame, target: str) -> DataFrame:
     return exports.read_clean_events(clean.sparkSession, folder)
 
 
-def _nulls_and_duplicates(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    return raw.agg(
-        F.count("*").alias("n_rows"),
-        (F.count("*") - clean.count()).alias("n_duplicates_removed"),
-        *(F.count_if(F.col(name).isNull()).alias(f"n_null_{name}") for name in EVENT_COLUMNS),
-    )
+def clean_csv(
+    spark: SparkSession, input_dir: str, target: str, by_header: bool = False
+) -> DataFrame:
+    """The cleaning job: parse, audit, drop exact duplicates, add trial context and export."""
 
+    def store(events: DataFrame) -> DataFrame:
+        distinct = with_trial_context(quality.with_copies(events))
+        return write_table(distinct, fresh_folder(spark, "clean-events"))
 
-def clean_csv(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
-    """The cleaning job: ingest, audit, drop exact duplicates, add trial context and export."""
-    raw = ingest_csv(spark, input_dir, target)
-    clean = write_table(clean_events(raw), fresh_folder(spark, "clean-events"))
-    exported, *_ = in_parallel(
+    clean = _land(spark, input_dir, target, by_header, store)
+    audits = clean.agg(
+        F.struct(*quality.raw_figures()).alias("nulls_and_duplicates"),
+        F.struct(*quality.consistency_figures()).alias("conversion_consistency"),
+        F.struct(*quality.window_figures()).alias("out_of_window"),
+    )
+    exported, _ = in_parallel(
         spark,
-        lambda: export_clean_events(clean, target),
-        lambda: report(_nulls_and_duplicates(raw, clean), target, "nulls_and_duplicates"),
-        lambda: report(quality.conversion_consistency(clean), target, "conversion_consistency"),
-        lambda: report(quality.out_of_window_report(clean), target, "out_of_window"),
+        lambda: export_clean_events(clean.drop("copies"), target),
+        lambda: reports(audits, target),
     )
     return exported
 
 
-def export_feature_matrix(events: DataFrame, target: str, goals: Goals = GOALS) -> DataFrame:
-    """Export the wide feature matrix as CSV, and return it as read back."""
+def export_feature_matrix(
+    events: DataFrame, target: str, goals: Goals = GOALS, max_width: int = MAX_WIDTH
+) -> DataFrame:
+    """Export the wide feature matrix as CSV, and return it as read back.
+
+    It fails if there are more than ``max_width`` activities, which few CSV tools could open.
+    """
     maps = checkpointed(count_maps(events))
+    activities = list(activity_catalogue(maps))
+    if len(activities) > max_width:
+        raise ValueError(f"Raise max_width to export {len(activities):,} activities.")
     folder = f"{target}/{MATRIX_EXPORT}"
-    exports.write_export(feature_matrix(maps, list(activity_catalogue(maps)), goals), folder)
+    exports.write_export(feature_matrix(maps, activities, goals), folder)
     return exports.read_feature_matrix(events.sparkSession, folder)

@@ -4,6 +4,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trialmetry.sources.folders import write_text
 from trialmetry.sources.local import collect_small
@@ -11,9 +12,15 @@ from trialmetry.sources.local import collect_small
 log = logging.getLogger("trialmetry")
 
 
+def reports(sections: DataFrame, target: str) -> None:
+    """Log each struct column of one row, and keep it as ``target/reports/COLUMN.json``."""
+    (row,) = collect_small(sections, 1, "row of reports")
+    for name, figures in row.asDict(recursive=True).items():
+        text = json.dumps(figures)
+        log.info("%s: %s", name, text)
+        write_text(sections.sparkSession, f"{target}/reports/{name}.json", text + "\n")
+
+
 def report(figures: DataFrame, target: str, name: str) -> None:
     """Log one row of figures, and keep it as ``target/reports/name.json``."""
-    (row,) = collect_small(figures, 1, f"row in the report {name}")
-    text = json.dumps(row.asDict())
-    log.info("%s: %s", name, text)
-    write_text(figures.sparkSession, f"{target}/reports/{name}.json", text + "\n")
+    reports(figures.select(F.struct("*").alias(name)), target)

@@ -65,14 +65,15 @@ def null_profile(fields: DataFrame) -> DataFrame:
     )
 
 
-def _with_copies(raw: DataFrame) -> DataFrame:
+def with_copies(raw: DataFrame) -> DataFrame:
+    """Each distinct event with its number of ``copies``."""
     return raw.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """One row: exact duplicates, and clean rows that share organisation, activity and time."""
     moments = (
-        _with_copies(raw)
+        with_copies(raw)
         .groupBy(ORG, ACTIVITY, "event_ts")
         .agg(
             F.sum("copies").alias("n_rows"),
@@ -103,7 +104,7 @@ def near_duplicates(raw: DataFrame, within: timedelta = timedelta(seconds=1)) ->
     reach = F.array_distinct(F.array(own_block, next_block))
     in_block = Window.partitionBy(ORG, ACTIVITY, "block").orderBy("event_ts")
     gaps = (
-        _with_copies(raw.dropna(subset=[ORG, ACTIVITY, "event_ts"]))
+        with_copies(raw.dropna(subset=[ORG, ACTIVITY, "event_ts"]))
         .select("*", F.posexplode(reach).alias("blocks_ahead", "block"))
         .withColumn("gap", micros_between(F.lag("event_ts").over(in_block), "event_ts"))
         .where(F.col("blocks_ahead") == 0)
@@ -121,30 +122,53 @@ def near_duplicates(raw: DataFrame, within: timedelta = timedelta(seconds=1)) ->
     )
 
 
-def conversion_consistency(clean: DataFrame) -> DataFrame:
-    """One row: events whose conversion flag contradicts their conversion time, or is unknown."""
+def consistency_figures() -> list[Column]:
+    """Aggregates: events whose conversion flag contradicts their conversion time, or is unknown."""
     converted = F.col("converted")
     contradicts = converted == F.col("converted_at").isNull()
-    return clean.where(contradicts | converted.isNull()).agg(
-        F.count_if(converted).alias("converted_no_ts"),
-        F.count_if(~converted).alias("not_converted_with_ts"),
+    return [
+        F.count_if(contradicts & converted).alias("converted_no_ts"),
+        F.count_if(contradicts & ~converted).alias("not_converted_with_ts"),
         F.count_if(converted.isNull()).alias("unknown_flag"),
         F.count_distinct(F.when(contradicts, F.col(ORG))).alias("n_orgs_affected"),
-    )
+    ]
 
 
-def out_of_window_report(clean: DataFrame) -> DataFrame:
-    """One row: events before their trial, after it, or at an unknown place in it."""
+def conversion_consistency(clean: DataFrame) -> DataFrame:
+    """The ``consistency_figures`` as one row."""
+    return clean.agg(*consistency_figures())
+
+
+def window_figures() -> list[Column]:
+    """Aggregates: events before their trial, after it, or at an unknown place in it."""
     day, length = F.col("days_into_trial"), F.col("trial_length_days")
     n_outside = F.count_if(~F.col("event_within_trial"))
-    return clean.agg(
+    return [
         F.count("*").alias("n_events"),
         F.count_if((day < 0) & length.isNotNull()).alias("n_before"),
         F.count_if((day >= 0) & (day > length)).alias("n_after"),
         F.count_if(day.isNull() | length.isNull()).alias("n_unknown"),
         n_outside.alias("n_outside"),
         percent(n_outside, F.count("*")).alias("pct_outside"),
-    )
+    ]
+
+
+def out_of_window_report(clean: DataFrame) -> DataFrame:
+    """The ``window_figures`` as one row."""
+    return clean.agg(*window_figures())
+
+
+def raw_figures() -> list[Column]:
+    """Aggregates over ``with_copies``: the raw rows, their duplicates, and nulls per column."""
+
+    def rows(where: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(where, F.col("copies"))))
+
+    return [
+        rows(F.lit(True)).alias("n_rows"),
+        (rows(F.lit(True)) - F.count("*")).alias("n_duplicates_removed"),
+        *(rows(F.col(name).isNull()).alias(f"n_null_{name}") for name in EVENT_COLUMNS),
+    ]
 
 
 def _varies(name: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.jobs import ingest
-from trialmetry.operators.feature_matrix import matrix_cells, matrix_profiles
+from trialmetry.operators.feature_matrix import MAX_WIDTH, matrix_cells, matrix_profiles
 from trialmetry.plans import sql_parts as sql
 from trialmetry.plans.inputs import csv_folder, load_events, output_folder
 
@@ -16,6 +16,43 @@ def ingest_event_csv(spark: SparkSession, data_dir: str, target: str | None = No
 INGEST_EVENT_CSV_SQL = f"WITH {sql.CSV_LINES} SELECT {sql.EVENT_COLUMNS} FROM csv_rows"
 
 
+def ingest_csv_by_header(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Land CSV exports by the names in their headers, and refuse files that lack a column."""
+    files = csv_folder(spark, data_dir, own_headers=True)
+    return ingest.ingest_csv(spark, files, output_folder(spark, target), by_header=True)
+
+
+_FIELD = '("(?:[^"]|"")*"|[^",]*),'
+
+INGEST_CSV_BY_HEADER_SQL = f"""
+WITH lines AS (
+    SELECT *, if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text) || ',' AS text
+    FROM export_lines WHERE line_text <> ''),
+records AS (
+    SELECT file_name, line_no,
+           [nullif(CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+            FOR f IN regexp_extract_all(text, '{_FIELD}', 1)] AS fields
+    FROM lines WHERE regexp_full_match(text, '({_FIELD})*')),
+headers AS (
+    SELECT file_name, [if(lower(f) = 'event_ts', 'timestamp', lower(f)) FOR f IN fields] AS names,
+           [list_position(names, name)
+            FOR name IN string_split(replace('{sql.EVENT_COLUMNS}', 'event_ts', 'timestamp'), ', ')
+            IF len([n FOR n IN names IF n = name]) = 1] AS places
+    FROM records WHERE line_no = 1),
+picked AS (
+    SELECT file_name, list_select(fields, places) AS f FROM records JOIN headers USING (file_name)
+    WHERE line_no <> 1 AND len(places) = 7 AND len(fields) = len(names))
+SELECT file_name, f[1] AS organization_id, f[2] AS activity_name,
+       {sql.parsed_time("f[3]", iso=True)} AS event_ts,
+       CASE lower(f[4]) WHEN 'true' THEN true WHEN 'false' THEN false END AS converted,
+       {sql.parsed_time("f[5]", iso=True)} AS converted_at,
+       {sql.parsed_time("f[6]", iso=True)} AS trial_start,
+       {sql.parsed_time("f[7]", iso=True)} AS trial_end
+FROM picked"""
+
+
 def clean_event_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse, audit and deduplicate the CSV exports, and export the clean events."""
     return ingest.clean_csv(spark, csv_folder(spark, data_dir), output_folder(spark, target))
@@ -24,10 +61,12 @@ def clean_event_export(spark: SparkSession, data_dir: str, target: str | None =
 CLEAN_EVENT_EXPORT_SQL = f"WITH {sql.CSV_LINES} {sql.with_context('csv_rows')}"
 
 
-def org_feature_matrix(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def org_feature_matrix(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_width: int = MAX_WIDTH
+) -> DataFrame:
     """Export the wide feature matrix, and return its columns other than the activity counts."""
-    events = load_events(spark, data_dir)
-    return matrix_profiles(ingest.export_feature_matrix(events, output_folder(spark, target)))
+    events, folder = load_events(spark, data_dir), output_folder(spark, target)
+    return matrix_profiles(ingest.export_feature_matrix(events, folder, max_width=max_width))
 
 
 ORG_FEATURE_MATRIX_SQL = f"""
@@ -43,11 +82,11 @@ FROM orgs"""
 
 
 def feature_matrix_reload(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, max_width: int = MAX_WIDTH
 ) -> DataFrame:
     """Export the feature matrix, read it back, and return its activity counts in long form."""
-    events = load_events(spark, data_dir)
-    return matrix_cells(ingest.export_feature_matrix(events, output_folder(spark, target)))
+    events, folder = load_events(spark, data_dir), output_folder(spark, target)
+    return matrix_cells(ingest.export_feature_matrix(events, folder, max_width=max_width))
 
 
 FEATURE_MATRIX_RELOAD_SQL = f"""

@@ -48,10 +48,10 @@ def load_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_usage(load_events(spark, data_dir))
 
 
-def csv_folder(spark: SparkSession, data_dir: str) -> str:
+def csv_folder(spark: SparkSession, data_dir: str, own_headers: bool = False) -> str:
     """A new folder that holds the archived exports as CSV text."""
     folder = fresh_folder(spark, "csv-exports")
-    restore_exports(Tables(spark, data_dir).export_lines(), folder)
+    restore_exports(Tables(spark, data_dir).export_lines(), folder, own_headers)
     return folder
 
 

@@ -1,18 +1,21 @@
 """Audits of the event log and of the live feed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.operators import feed_quality, quality
 from trialmetry.operators.cleaning import clean_events, org_events
+from trialmetry.operators.tracking import tracking_anomalies
 from trialmetry.plans import sql_parts as sql
+from trialmetry.plans.inputs import EXPORTED_AT
 from trialmetry.sources import raw_csv
 from trialmetry.sources.tables import Tables
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the CSV exports: values that are missing, and values lost in parsing."""
-    lines = raw_csv.archived_lines(Tables(spark, data_dir).export_lines())
-    return quality.null_profile(raw_csv.with_text_fields(lines.where("accepted")))
+    return quality.null_profile(raw_csv.archived_fields(Tables(spark, data_dir).export_lines()))
 
 
 NULL_PROFILE_SQL = f"""
@@ -170,3 +173,27 @@ SELECT event_ts::DATE AS event_date, count(*) AS n_events, count(account) AS n_c
            AS n_other_trial_start,
        count(account) FILTER (trial_end IS DISTINCT FROM account.trial_end) AS n_other_trial_end
 FROM paired GROUP BY event_date"""
+
+
+def tracking_anomaly_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT
+) -> DataFrame:
+    """Each activity's daily reach against its usual one, with alerts for drops and spikes."""
+    return tracking_anomalies(Tables(spark, data_dir).trial_events(), as_of.date())
+
+
+TRACKING_ANOMALY_ALERTS_SQL = f"""
+WITH reaches AS (
+    SELECT activity_name, event_ts::DATE AS day, count(DISTINCT organization_id) AS reach
+    FROM trial_events WHERE activity_name IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL),
+dates AS (
+    SELECT DISTINCT activity_name, day + unnest([0, 7, 14, 21, 28]) AS calendar_date FROM reaches),
+looks AS (SELECT *, calendar_date - unnest([0, 7, 14, 21, 28]) AS day FROM dates),
+figures AS (
+    SELECT activity_name, calendar_date,
+           max(coalesce(reach, 0)) FILTER (day = calendar_date) AS n_orgs,
+           median(coalesce(reach, 0)) FILTER (day < calendar_date) AS expected_orgs
+    FROM looks LEFT JOIN reaches USING (activity_name, day) GROUP BY ALL)
+SELECT *, (n_orgs - expected_orgs) / greatest(sqrt(expected_orgs), 1) AS deviation,
+       CASE WHEN deviation < -4 THEN 'drop' WHEN deviation > 4 THEN 'spike' END AS alert
+FROM figures WHERE calendar_date < DATE '{EXPORTED_AT.date()}' AND n_orgs + expected_orgs > 0"""

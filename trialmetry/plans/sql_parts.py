@@ -100,8 +100,10 @@ ON_TIME = """on_time AS (
     WHERE received_at BETWEEN event_ts AND event_ts + INTERVAL 72 HOUR)"""
 
 
-def _time(field: str) -> str:
-    pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+def parsed_time(field: str, iso: bool = False) -> str:
+    """A text field as a time, or null. With ``iso``, a T or a date alone is read too."""
+    clock = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+    pattern = r"\d{4}-\d\d-\d\d" + (f"([ T]{clock})?" if iso else f" {clock}")
     return f"""CASE WHEN regexp_full_match({field}, '{pattern}') AND {field} >= '0001'
                     THEN try_cast({field} AS TIMESTAMP) END"""
 
@@ -117,10 +119,10 @@ CSV_LINES = f"""csv_fields AS (
     FROM export_lines WHERE line_no <> 1 AND line_text <> ''),
 csv_lines AS (
     SELECT *, fields[1] AS organization_id, fields[2] AS activity_name,
-           {_time("fields[3]")} AS event_ts,
+           {parsed_time("fields[3]")} AS event_ts,
            CASE lower(fields[4]) WHEN 'true' THEN true WHEN 'false' THEN false END AS converted,
-           {_time("fields[5]")} AS converted_at,
-           {_time("fields[6]")} AS trial_start,
-           {_time("fields[7]")} AS trial_end
+           {parsed_time("fields[5]")} AS converted_at,
+           {parsed_time("fields[6]")} AS trial_start,
+           {parsed_time("fields[7]")} AS trial_end
     FROM csv_fields),
 csv_rows AS (SELECT * FROM csv_lines WHERE accepted)"""

@@ -1,20 +1,31 @@
 """The raw CSV exports of the event log.
 
 Files are read line by line, so they split across tasks and a broken quote cannot swallow the
-lines after it. An export is either one file that starts with a header, or a folder
-``export=NAME.parts`` of headerless parts, which is how ``restore_exports`` writes a large one.
+lines after it. A line ends at a line feed, with or without a carriage return before it, and the
+first line of every file is its header. An export is one file, or a folder ``export=NAME.parts`` of
+files, which is how ``restore_exports`` writes it.
 """
 
+import string
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmetry.functions.parsing import csv_record, is_csv_record, parse_as
+from trialmetry.functions.parsing import csv_fields, parse_as
 from trialmetry.schemas import EVENT_COLUMNS, EVENT_TYPES
+from trialmetry.sources.folders import ANY_FILE_AGE
 
 HEADER = "ORGANIZATION_ID,ACTIVITY_NAME,TIMESTAMP,CONVERTED,CONVERTED_AT,TRIAL_START,TRIAL_END"
+LINES_PER_PART = 1_000_000
+
+_PART_PATTERN = r"/export=([^/]*)\.parts/part=[^/]*/[^/]*\z"
+_IN_ORDER = list(range(len(EVENT_COLUMNS)))
 
-_HEADER_PATTERN = r"(?i)\A" + ",".join(f'"?{name}"?' for name in HEADER.split(",")) + r"\z"
-_PART_PATTERN = r"/export=([^/]*)\.parts/[^/]*\z"
+
+class ReorderedHeader(ValueError):
+    """A file that is read by position has its columns in another order."""
 
 
 def _folder_name(file_name: Column) -> Column:
@@ -30,71 +41,153 @@ def export_name(path: Column) -> Column:
     return F.url_decode(F.when(path.rlike(_PART_PATTERN), of_part).otherwise(of_file))
 
 
-def restore_exports(export_lines: DataFrame, folder: str) -> None:
-    """Add archived exports to ``folder`` as CSV text again. Each task writes its own parts."""
+def restore_exports(export_lines: DataFrame, folder: str, own_headers: bool = False) -> None:
+    """Add archived exports to ``folder`` as CSV text again, in parts that each have a header.
+
+    That is the standard header, or with ``own_headers`` the export's line 1, empty if it has none.
+    """
+    is_header = F.col("line_no") == 1
+    lines = export_lines.select(
+        _folder_name(F.col("file_name")).alias("export"),
+        F.floor(F.col("line_no") / LINES_PER_PART).alias("part"),
+        "line_no",
+        "line_text",
+    )
+    headers = lines.select("export", "part").distinct()
+    if own_headers:
+        first_lines = lines.where(is_header).select("export", "line_text")
+        headers = headers.join(first_lines, "export", "left").fillna({"line_text": ""})
+    else:
+        headers = headers.withColumn("line_text", F.lit(HEADER))
     (
-        export_lines.where(F.col("line_no") != 1)
-        .select(_folder_name(F.col("file_name")).alias("export"), "line_text")
+        lines.where(~is_header)
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition("export", "part")
+        .sortWithinPartitions("export", "part", F.asc_nulls_first("line_no"))
+        .drop("line_no")
         .write.mode("append")
-        .partitionBy("export")
-        .text(folder)
+        .partitionBy("export", "part")
+        .text(folder, lineSep="\r\n")
     )
 
 
-def _screened(lines: DataFrame) -> DataFrame:
+def _file_lines(reader, folder: str) -> DataFrame:
+    reader = reader.schema("line_text string").options(recursiveFileLookup=True, lineSep="\n")
     line = F.col("line_text")
-    return lines.where(line != "").withColumn("accepted", is_csv_record(line, len(EVENT_COLUMNS)))
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return reader.text(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        bare.alias("line_text"),
+    )
 
 
-def _data_lines(reader, folder: str) -> DataFrame:
-    text = reader.schema("line_text string").option("recursiveFileLookup", True).text(folder)
-    header = F.col("line_text").rlike(_HEADER_PATTERN) & ~F.col("path").rlike(_PART_PATTERN)
-    lines = text.select(F.col("_metadata.file_path").alias("path"), "line_text")
-    return _screened(lines.where(~header))
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the folder's files, to be handed to ``parsed``."""
+    return _file_lines(spark.read, folder)
 
 
-def archived_lines(export_lines: DataFrame) -> DataFrame:
-    """The archive's lines but headers and empty ones, with whether each is ``accepted``."""
-    return _screened(export_lines.where(F.col("line_no") != 1))
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The lines of ``read_lines`` as a stream that picks up new files, whatever their age."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return _file_lines(reader, folder)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``line_text`` and ``accepted`` for all lines but headers and empty ones."""
-    return _data_lines(spark.read, folder)
+def _placed(lines: DataFrame) -> DataFrame:
+    """A split is read in order, so the least ``place`` of a file is that of its header."""
+    place = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    return lines.withColumn("place", place).drop("in_first_split")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of ``read_lines`` as a stream that picks up new files."""
-    return _data_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+def _layouts(placed: DataFrame) -> DataFrame:
+    """Per file: its header's ``place`` and ``width``, and the ``positions`` of the seven fields.
+
+    A field that the header lacks or repeats has no position.
+    """
+    firsts = placed.dropna(subset="place").groupBy("path")
+    firsts = firsts.agg(F.min("place").alias("place"), F.min_by("line_text", "place").alias("line"))
+    upper = F.translate("line", string.ascii_lowercase, string.ascii_uppercase)
+    names = F.transform(
+        csv_fields(upper), lambda name: F.when(name == "EVENT_TS", "TIMESTAMP").otherwise(name)
+    )
 
+    def position(name: str) -> Column:
+        once = F.array_size(F.array_remove("names", name)) == F.array_size("names") - 1
+        return F.when(once, F.array_position("names", name) - 1).cast("int")
 
-def with_text_fields(lines: DataFrame) -> DataFrame:
-    """Add the seven fields as text. Empty fields, and all those of a rejected line, are null.
+    positions = F.array(*map(position, HEADER.split(","))).alias("positions")
+    named = firsts.withColumn("names", names)
+    return named.select("path", "place", F.array_size("names").alias("width"), positions)
 
-    Only lines with a quote need the CSV parser; splitting the others at their commas is faster.
-    """
-    line, accepted = F.col("line_text"), F.col("accepted")
-    quoted = line.contains('"')
-    parsed = {
-        "record": F.when(accepted & quoted, csv_record(line, EVENT_COLUMNS)),
-        "pieces": F.when(accepted & ~quoted, F.split(line, ",")),
-    }
+
+def header_layouts(lines: DataFrame) -> DataFrame:
+    """How each file's header arranges the fields, and whether it is ``usable``: it has all once."""
+    usable = F.forall("positions", lambda position: position.isNotNull())
+    return _layouts(_placed(lines)).drop("place").withColumn("usable", usable)
+
+
+def _with_fields(lines: DataFrame, width: Column | int, positions: Column | list) -> DataFrame:
+    """Add whether a line is ``accepted``, and its seven fields as text; empty ones are null."""
     fields = {
-        name: F.nullif(F.coalesce(F.get("pieces", position), F.col("record")[name]), F.lit(""))
-        for position, name in enumerate(EVENT_COLUMNS)
+        name: F.when(F.col("accepted"), F.nullif(F.get("pieces", positions[n]), F.lit("")))
+        for n, name in enumerate(EVENT_COLUMNS)
     }
-    return lines.withColumns(parsed).withColumns(fields).drop(*parsed)
+    return (
+        lines.withColumn("pieces", csv_fields(F.col("line_text")))
+        .withColumn("accepted", F.array_size("pieces").eqNullSafe(width))
+        .withColumns(fields)
+        .drop("pieces")
+    )
 
 
-def with_event_columns(lines: DataFrame) -> DataFrame:
-    """Add the seven fields with their types. Unreadable values become null; the line stays."""
-    typed = {name: parse_as(F.col(name), kind) for name, kind in EVENT_TYPES.items()}
-    return with_text_fields(lines).withColumns(typed)
+def archived_fields(export_lines: DataFrame) -> DataFrame:
+    """The seven fields, as text, of each well-formed data line of the archive."""
+    lines = _with_fields(export_lines.where(F.col("line_no") != 1), len(_IN_ORDER), _IN_ORDER)
+    return accepted_events(lines)
+
+
+def _refuse_reordered(layouts: DataFrame) -> None:
+    misplaced = F.transform("positions", lambda position, expected: position != expected)
+    reordered = layouts.where(F.array_contains(misplaced, True))
+    if examples := reordered.select(export_name(F.col("path"))).take(5):
+        names = ", ".join(name for (name,) in examples)
+        raise ReorderedHeader(f"The columns of {names} are in another order; read them by header.")
+
+
+@contextmanager
+def parsed(lines: DataFrame, layouts: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The data lines, parsed once and cached for the block. Headers and empty lines are left out.
+
+    Each has its ``path``, whether it is ``accepted``, and the typed fields or else its
+    ``line_text``. Unreadable values become null. Fields are taken by position, and a header that
+    puts one elsewhere raises ``ReorderedHeader``. Given ``header_layouts``, they are taken by name
+    instead, ISO times are read too, and files without a usable header are left out.
+    """
+    rows, by_header = _placed(lines), layouts is not None
+    if by_header:
+        # Like the headers below, this has a small row per file, as Spark's own file list does.
+        rows = rows.join(F.broadcast(layouts.where("usable")), "path")
+        rows = _with_fields(rows, F.col("width"), F.col("positions"))
+    else:
+        rows = _with_fields(rows, len(_IN_ORDER), _IN_ORDER)
+    typed = {name: parse_as(F.col(name), kind, by_header) for name, kind in EVENT_TYPES.items()}
+    # A line with an event time is neither rejected nor a header, so its text is not needed again.
+    text = F.when(F.col("event_ts").isNull(), F.col("line_text")).alias("line_text")
+    rows = rows.withColumns(typed).select("path", "place", "accepted", text, *EVENT_COLUMNS)
+    headers = _layouts(rows.persist()).persist()
+    try:
+        if not by_header:
+            _refuse_reordered(headers)
+        data = rows.join(F.broadcast(headers.select("place")), "place", "anti")
+        yield data.where(~F.col("line_text").eqNullSafe("")).drop("place")
+    finally:
+        headers.unpersist()
+        rows.unpersist()
 
 
 def accepted_events(lines: DataFrame) -> DataFrame:
-    """One typed row for each well-formed line."""
-    return with_event_columns(lines.where("accepted")).select(*EVENT_COLUMNS)
+    """One row for each well-formed line."""
+    return lines.where("accepted").select(*EVENT_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
