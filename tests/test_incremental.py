@@ -6,13 +6,13 @@ from pathlib import Path
 
 from tests.compare import assert_matches_sql, assert_rows, fetch
 from tests.failures import stop_at_commit
-from tests.samples import G1, G2, START, after, event_frame, trial
+from tests.samples import G1, G2, G3, START, after, event_frame, trial
 from trialmetry import schemas
 from trialmetry.jobs.incremental import ActivationStatus, ActivityCounts, OrganisationTable
-from trialmetry.operators.changes import narrowed_to
+from trialmetry.operators import changes
 from trialmetry.plans import incremental as plans
 from trialmetry.plans.sql_parts import EVENT_COLUMNS
-from trialmetry.sources.batch_tables import UpsertTable
+from trialmetry.sources.batch_tables import PartedTable, UpsertTable, hash_part
 from trialmetry.sources.event_log import EventLog
 from trialmetry.sources.local import small_frame
 from trialmetry.sources.tables import Tables
@@ -64,8 +64,8 @@ def test_files_left_by_a_killed_merge_never_enter_the_log(spark, tmp_path):
 
 def test_counts_survive_a_stop_and_overlapping_feeds(spark, messy_dir, target):
     tables = Tables(spark, messy_dir)
-    feed, counts = tables.event_deliveries(), ActivityCounts(tables.trial_events(), target)
-    counts.start()
+    feed, counts = tables.event_deliveries(), ActivityCounts(spark, target)
+    counts.start(tables.trial_events())
     with stop_at_commit("counts/batch=1"):
         counts.upsert(feed.where("delivery_id < 1000"))
     counts.upsert(feed.where("delivery_id >= 500"))
@@ -93,17 +93,44 @@ def test_refresh_rewrites_only_affected_months_and_empties_a_vacated_one(spark,
     status = ActivationStatus(spark, target)
     status.start(history)
     with stop_at_commit("months/batch=1"):
-        status.refresh(history, feed)
+        status.refresh(feed)
     assert_rows(status.moves(), [])
 
     for _ in range(2):
-        status.refresh(history, feed)
+        status.refresh(feed)
         assert_rows(status.read(), [("still", 1, False, "2024-01"), ("mover", 1, True, "2024-02")])
         assert_rows(status.moves(), [("mover", 0, 1, False, True, False)])
     assert len(list(Path(target).rglob("month=2024-01"))) == 1
 
 
-def test_a_large_feed_is_not_broadcast(spark):
-    history, feed = spark.range(10), spark.range(3)
-    assert_rows(narrowed_to(history, feed, ["id"], limit=3), feed)
-    assert narrowed_to(history, feed, ["id"], limit=2) is history
+def test_refreshes_remember_earlier_feeds(spark, tmp_path):
+    history = trial("a", {G1: [0, 1]}) + trial("b", {G1: [0]})
+    first = trial("a", {G1: [2], G2: [0, 1, 2]}) + trial("b", {G1: [0, 1]})
+    second = trial("a", {G3: [3]}, converts=4) + trial("b", {G1: [1]})
+    status, rebuilt = (ActivationStatus(spark, str(tmp_path / name)) for name in "xy")
+    status.start(event_frame(spark, history))
+    for feed, stage in ((first, 2), (second, 3), (first, 3)):
+        status.refresh(event_frame(spark, feed))
+        assert_rows(status.read().select("organization_id", "stage"), [("a", stage), ("b", 0)])
+    rebuilt.start(event_frame(spark, history + first + second))
+    assert_rows(status.read(), rebuilt.read())
+
+
+def test_a_feed_is_broadcast_unless_it_has_many_distinct_keys(spark, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_BROADCAST_HASHES", 3)
+    history, repetitive = spark.range(10), spark.range(99).selectExpr("id % 3 AS id")
+    assert_rows(changes.narrowed_to(history, repetitive, ["id"]), spark.range(3))
+    assert changes.narrowed_to(history, spark.range(4), ["id"]) is history
+
+
+def test_a_parted_table_opens_no_more_files_as_it_ages(spark, target):
+    schema, opened = "k string, v int", []
+    table = PartedTable(spark, f"{target}/odd [name]", schema, hash_part("k"), ["k"], max_pieces=3)
+    table.commit(small_frame(spark, [(key, 0) for key in "abcdef"], schema), 0)
+    for batch in range(1, 10):
+        change = small_frame(spark, [("a", batch)], schema)
+        opened.append(len(table.read_for(change, batch - 1).inputFiles()))
+        table.commit(change, batch)
+        assert_rows(table.added_in(batch).drop("part"), change)
+    assert opened == [1, 2, 3] * 3
+    assert_rows(table.read(), [("a", 9), *((key, 0) for key in "bcdef")])

@@ -1,7 +1,10 @@
 """Streaming results depend neither on batch boundaries nor on stops."""
 
+import os
+import time
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,16 +16,17 @@ from trialmetry import schemas
 from trialmetry.functions.times import moment
 from trialmetry.ml.logistic import FirstWeekModel, in_first_week
 from trialmetry.operators.cleaning import org_events
-from trialmetry.operators.feature_matrix import count_maps, count_of
+from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans import live
 from trialmetry.plans.ingest import INGEST_EVENT_CSV_SQL
 from trialmetry.plans.inputs import EXPORTED_AT
 from trialmetry.plans.sql_parts import CSV_LINES, LOG, ON_TIME, with_context
 from trialmetry.sources.local import small_frame
-from trialmetry.sources.raw_csv import restore_exports
+from trialmetry.sources.raw_csv import HEADER, restore_exports
 from trialmetry.sources.tables import Tables
 from trialmetry.streaming import conversions, dormancy, goals, ingest, usage
-from trialmetry.streaming.feeds import run_to_end, thinned
+from trialmetry.streaming.feeds import out_of_order, run_to_end, thinned
+from trialmetry.streaming.inbox import run_live_job
 from trialmetry.streaming.replay import RecordedFeed, replay
 
 
@@ -68,6 +72,50 @@ def test_cleaning_keeps_every_delivery_in_one_of_two_tables(spark, messy_dir, fe
     assert_matches_sql(ingest.read_mistimed_deliveries(spark, target), messy_dir, mistimed)
 
 
+def backdate(files) -> None:
+    month_ago = time.time() - timedelta(days=30).total_seconds()
+    for file in files:
+        os.utime(file, (month_ago, month_ago))
+
+
+def test_a_csv_file_with_an_old_date_is_ingested_once(spark, tmp_path, target):
+    (tmp_path / "in").mkdir()
+    for name in ("fresh", "old", "later"):
+        (tmp_path / "in" / name).write_text(f"{HEADER}\n{name},,,,,,")
+        backdate(tmp_path.glob("in/old"))
+        run_to_end(ingest.start_csv_ingest(spark, str(tmp_path / "in"), target))
+    landed = ingest.landed_events(spark, target).read().select("organization_id")
+    assert_rows(landed, [("fresh",), ("old",), ("later",)])
+
+
+@pytest.mark.parametrize(
+    "job", ["clean_events", "hourly_usage", "dormancy_alerts", "conversion_context"]
+)
+def test_an_old_file_that_comes_out_of_order_is_set_aside(spark, tmp_path, target, job):
+    folder = tmp_path / "inbox" / "event_deliveries"
+    on_days = [(n, after(START, n), "o", G1, after(START, n), *[None] * 4) for n in (9, 10, 7, 5)]
+    for rows in (on_days[:1], on_days[1:2], on_days[2:]):
+        before = set(folder.glob("*.parquet"))
+        small_frame(spark, rows, schemas.DELIVERIES).write.parquet(str(folder), mode="append")
+        if before:
+            backdate(set(folder.glob("*.parquet")) - before)
+        result = run_live_job(spark, job, str(folder.parent), target)
+    assert_rows(out_of_order(spark, target, job).read(), on_days[3:])
+    if job in ("clean_events", "hourly_usage"):
+        assert result.count() >= 3
+
+
+def test_a_backfill_resumes_and_a_repeated_one_doubles_nothing(spark, messy_dir, target):
+    with stop_at_commit("target/clean_events/batch=1"):
+        live.stream_clean_events(spark, messy_dir, target)
+    mistimed = f"WITH {ON_TIME} FROM event_deliveries EXCEPT FROM on_time"
+    for _ in range(2):
+        clean = live.stream_clean_events(spark, messy_dir, target)
+        assert_matches_sql(clean, messy_dir, live.STREAM_CLEAN_EVENTS_SQL)
+        assert_matches_sql(ingest.read_mistimed_deliveries(spark, target), messy_dir, mistimed)
+    assert "RocksDB" in Path(target, "checkpoints/clean_events/offsets/0").read_text()
+
+
 def test_a_flood_of_copies_shrinks_before_the_shuffle(spark):
     flood = spark.range(100_000, numPartitions=2).select(F.when(F.col("id") > 0, "same").alias("x"))
     kept = [row.x for row in thinned(flood).collect()]
@@ -94,7 +142,7 @@ def test_each_activation_is_announced_once(spark, messy_dir, feed, target):
 
 def test_dormancy_boundaries_to_the_microsecond(spark, feed, target):
     def alerts_after(*sightings):
-        rows = [(0, time + delay, org, None, time, *[None] * 4) for org, time, delay in sightings]
+        rows = [(0, seen + delay, org, None, seen, *[None] * 4) for org, seen, delay in sightings]
         feed.deliver(small_frame(spark, rows, schemas.DELIVERIES))
         run_to_end(dormancy.start_dormancy_alerts(feed.stream(), target))
         return dormancy.read_dormancy_alerts(spark, target)
@@ -139,9 +187,8 @@ def test_live_scores_equal_batch_scores(spark, feed, tmp_path, target):
 
     replay_with_a_stop(feed, start, "conversion_scores")
     events = org_events(feed.rows.where(F.col("trial_start") >= moment(EXPORTED_AT)))
-    expected = count_maps(events.where(in_first_week())).select(
-        "organization_id", "total_events", model.score(count_of, F.col("total_events"))
-    )
+    scored = model.with_score(count_maps(events.where(in_first_week())))
+    expected = scored.select("organization_id", "total_events", "score")
     assert expected.count() > 30
     assert_rows(conversions.read_conversion_scores(spark, target), expected)
 

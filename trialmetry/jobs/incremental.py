@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 
 from trialmetry import schemas
 from trialmetry.config import GOALS, Goals
-from trialmetry.functions.goals import flag_columns, funnel_stage
+from trialmetry.functions.goals import funnel_stage, goal_met
 from trialmetry.functions.times import month_label, week_start
-from trialmetry.operators.changes import latest_updates, narrowed_to, unseen_events
-from trialmetry.operators.cleaning import attributed, org_events
-from trialmetry.operators.organisations import goal_profiles, settled_attributes
+from trialmetry.operators.changes import goal_evidence, latest_updates, narrowed_to
+from trialmetry.operators.cleaning import attributed
+from trialmetry.operators.organisations import has_converted, settled, settled_attributes
 from trialmetry.schemas import ACTIVITY, ATTRIBUTES, EVENT_COLUMNS, ORG
 from trialmetry.sources.batch_tables import BATCH, AppendTable, UpsertTable
 from trialmetry.sources.event_log import EventLog
 from trialmetry.sources.folders import checkpointed
-from trialmetry.sources.local import collect_small, small_frame
-
-# More weeks or months than this mean that a clock is broken.
-MAX_PERIODS = 10_000
+from trialmetry.sources.local import MAX_PERIODS, collect_small, small_frame
 
 
 def merge_weekly_loads(
@@ -30,7 +27,7 @@ def merge_weekly_loads(
     """Merge the feed into the stored clean log week by week, and return the ledger of loads.
 
     The log starts as the distinct rows of ``history``. A load is skipped if the ledger shows it as
-    finished with as many deliveries as it has now.
+    finished with as many deliveries as it has now. A load reads only the months of its events.
     """
     spark = history.sparkSession
     log = EventLog(spark, f"{target}/event_log", buckets)
@@ -38,7 +35,10 @@ def merge_weekly_loads(
     ledger = UpsertTable(spark, f"{target}/loads", schema, key=["load_week"])
     if not ledger.batches():
         log.merge(history, load_week=None)
-        ledger.commit(small_frame(spark, [], schema), 0)
+        n_rows = log.read().count()
+        ledger.commit(small_frame(spark, [(None, None, n_rows, n_rows)], schema), 0)
+    entries = ledger.read().select("load_week", "n_inserted")
+    inserted = dict(collect_small(entries, MAX_PERIODS, "weekly loads"))
 
     loads = deliveries.withColumn("load_week", week_start("received_at"))
     sizes = loads.groupBy("load_week").agg(F.count("*").alias("n_delivered"))
@@ -46,17 +46,17 @@ def merge_weekly_loads(
     for week, n_delivered in sorted(collect_small(pending, MAX_PERIODS, "weekly loads")):
         in_load = F.col("load_week") == week
         log.merge(loads.where(in_load), week)
-        n_inserted, n_rows = log.read().agg(F.count_if(in_load), F.count("*")).first()
-        entry = small_frame(spark, [(week, n_delivered, n_inserted, n_rows)], schema)
-        ledger.commit(entry, ledger.next_batch())
-    return ledger.read()
+        inserted[week] = log.read(months_of=loads.where(in_load)).where(in_load).count()
+        entry = (week, n_delivered, inserted[week], sum(inserted.values()))
+        ledger.commit(small_frame(spark, [entry], schema), ledger.next_batch())
+    return ledger.read().dropna(subset="load_week")
 
 
 class ActivityCounts:
     """The stored count and first and last time of each organisation's activities.
 
-    ``history`` is the log that the table starts from; it stays where it is. Events accepted from
-    feeds are kept beside the counts, so that an event sent again is recognised in either place.
+    The counted events are kept in an ``EventLog`` beside it, so that an event sent again is
+    recognised without shuffling the history.
     """
 
     _SCHEMA = (
@@ -64,22 +64,23 @@ class ActivityCounts:
         "first_event_ts timestamp_ntz, last_event_ts timestamp_ntz, added_events bigint"
     )
 
-    def __init__(self, history: DataFrame, folder: str):
-        spark = history.sparkSession
-        self._history = history.select(*EVENT_COLUMNS)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._log = EventLog(spark, f"{folder}/event_log")
         self._accepted = AppendTable(spark, f"{folder}/accepted_events", schemas.EVENTS)
         self._counts = UpsertTable(spark, f"{folder}/counts", self._SCHEMA, key=[ORG, ACTIVITY])
 
-    def start(self) -> None:
+    def start(self, history: DataFrame) -> None:
         """Write the counts of the history, unless they are stored already."""
-        counts = self._tally(org_events(self._history))
-        self._counts.commit(counts.withColumn("added_events", F.lit(0).cast("long")), 0)
+        if not self._counts.holds(0):
+            self._log.merge(attributed(history))
+            counts = self._tally(self._log.read())
+            self._counts.commit(counts.withColumn("added_events", F.lit(0).cast("long")), 0)
 
     def upsert(self, feed: DataFrame) -> None:
         """Add the feed's unseen events to the counts, writing only the rows that change."""
         self._count_accepted()
-        known = self._history.unionByName(self._accepted.read())
-        self._accepted.commit(unseen_events(attributed(feed), known), self._counts.next_batch())
+        unseen = self._log.missing(attributed(feed)).select("event.*")
+        self._accepted.commit(unseen, self._counts.next_batch())
         self._count_accepted()
 
     def read(self) -> DataFrame:
@@ -98,6 +99,7 @@ class ActivityCounts:
         if not self._accepted.holds(batch):
             return
         events = self._accepted.scan([batch])
+        self._log.merge(events)
         stored = narrowed_to(self._counts.read(), events, [ORG, ACTIVITY])
         added = self._tally(events).withColumns(
             {"added_events": F.col("event_count"), "changed": F.lit(True)}
@@ -167,10 +169,14 @@ class ActivationStatus:
     """The stored funnel stage and outcome of each organisation, by month of trial start.
 
     A refresh writes new copies of the affected months and then switches the small ``months`` table
-    over to them in one step. That also empties a month whose last organisation moved away.
+    over to them in one step. That also empties a month whose last organisation moved away. Each
+    row keeps the few events that decide its goals, so a refresh needs only the feed.
     """
 
-    _SCHEMA = "organization_id string, stage int, converted boolean, month string"
+    _SCHEMA = (
+        "organization_id string, stage int, converted boolean, trial_start timestamp_ntz, "
+        f"evidence array<struct<{schemas.EVENTS}>>, month string"
+    )
     _MONTHS = "month string, current_batch bigint"
 
     def __init__(self, spark: SparkSession, folder: str, goals: Goals = GOALS):
@@ -180,18 +186,21 @@ class ActivationStatus:
 
     def start(self, history: DataFrame) -> None:
         """Write the status of every organisation in the log, unless it is stored already."""
-        self._rows.commit(self._status(history), 0)
+        self._rows.commit(self._status(attributed(history)), 0)
         months = self._rows.scan([0]).select("month", F.col(BATCH).alias("current_batch"))
         self._months.commit(months.distinct(), 0)
 
-    def refresh(self, history: DataFrame, feed: DataFrame) -> None:
-        """Recompute the organisations in ``feed``. ``history`` holds all events before it."""
+    def refresh(self, feed: DataFrame) -> None:
+        """Recompute the organisations in ``feed``, from it and all that came before."""
         feed = attributed(feed).select(*EVENT_COLUMNS)
         touched = checkpointed(feed.select(ORG).distinct())
-        events = narrowed_to(history, touched, [ORG]).select(*EVENT_COLUMNS).union(feed)
-        fresh = checkpointed(self._status(events).join(touched, ORG, "left_semi"))
-        stored = self.read()
-        affected = stored.join(touched, ORG, "left_semi").unionByName(fresh).select("month")
+        stored = self._stored()
+        before = checkpointed(narrowed_to(stored, touched, [ORG]).join(touched, ORG, "left_semi"))
+        events = feed.unionByName(before.select(F.inline("evidence"))).unionByName(
+            before.select(ORG, "converted", "trial_start"), allowMissingColumns=True
+        )
+        fresh = checkpointed(self._status(events))
+        affected = before.unionByName(fresh).select("month")
         months = [row.month for row in collect_small(affected.distinct(), MAX_PERIODS, "months")]
         kept = stored.where(F.col("month").isin(months)).join(touched, ORG, "left_anti")
         batch = self._rows.next_batch()
@@ -201,6 +210,9 @@ class ActivationStatus:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The status now, or after refresh number ``as_of``, where 0 is the start."""
+        return self._stored(as_of).select(ORG, "stage", "converted", "month")
+
+    def _stored(self, as_of: int | None = None) -> DataFrame:
         months = collect_small(self._months.read(as_of), MAX_PERIODS, "months")
         current = [f"{month}/{batch}" for month, batch in months]
         rows = self._rows.scan(sorted({batch for _, batch in months}))
@@ -220,10 +232,14 @@ class ActivationStatus:
             .withColumn("newly_activated", activated)
         )
 
-    def _status(self, raw: DataFrame) -> DataFrame:
-        return goal_profiles(raw, self._goals).select(
-            ORG,
-            funnel_stage(flag_columns(self._goals)).alias("stage"),
-            "converted",
-            F.coalesce(month_label("trial_start"), F.lit("unknown")).alias("month"),
+    def _status(self, events: DataFrame) -> DataFrame:
+        attributes = events.groupBy(ORG).agg(*settled_attributes())
+        facts = goal_evidence(events, self._goals).unionByName(attributes, allowMissingColumns=True)
+        proof = F.when(F.col(ACTIVITY).isNotNull(), F.struct(*EVENT_COLUMNS))
+        return facts.groupBy(ORG).agg(
+            funnel_stage([goal_met(goal) for goal in self._goals]).alias("stage"),
+            has_converted(settled("converted")).alias("converted"),
+            settled("trial_start").alias("trial_start"),
+            F.collect_list(proof).alias("evidence"),
+            F.coalesce(month_label(settled("trial_start")), F.lit("unknown")).alias("month"),
         )

@@ -2,32 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmetry.config import Goals
 from trialmetry.functions.reports import as_rows
 from trialmetry.functions.times import time_block
 from trialmetry.operators.cleaning import packed_events
 from trialmetry.operators.ordered import block_width, with_previous, with_running
-from trialmetry.schemas import ATTRIBUTES, EVENT_COLUMNS, ORG
+from trialmetry.schemas import ACTIVITY, ATTRIBUTES, EVENT_COLUMNS, ORG
 
 # Eight bytes each: 32 MB of keys.
 MAX_BROADCAST_HASHES = 4_000_000
 
 
-def narrowed_to(
-    history: DataFrame, feed: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_HASHES
-) -> DataFrame:
+def narrowed_to(history: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``history`` that share ``keys`` with the feed, without a shuffle.
 
-    If the feed has at most ``limit`` rows, the hashes of its keys are broadcast as a filter.
-    Otherwise all of ``history`` is returned, so callers must still match the keys exactly.
+    If the feed has at most ``MAX_BROADCAST_HASHES`` distinct keys, their hashes are broadcast as a
+    filter. Otherwise all of ``history`` is returned, so callers must still match the keys exactly.
     """
-    if feed.count() > limit:
-        return history
     digest = F.xxhash64(*keys)
-    wanted = F.broadcast(feed.select(digest.alias("_digest")))
-    return history.join(wanted, digest == F.col("_digest"), "left_semi")
+    wanted = feed.select(digest.alias("_digest")).distinct()
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return history
+    return history.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
+
+
+def goal_evidence(events: DataFrame, goals: Goals, *order: str) -> DataFrame:
+    """The distinct events that decide the goals: as many of each activity as a goal needs.
+
+    Together with any later events they give the same flags as all events would. Each keeps its
+    least value of the columns ``order``, and the first by those are chosen.
+    """
+    needed = {goal.activity: goal.min_events for goal in sorted(goals, key=lambda g: g.min_events)}
+    limit = F.coalesce(*(F.when(F.col(ACTIVITY) == name, k) for name, k in needed.items()))
+    turn = Window.partitionBy(ORG, ACTIVITY).orderBy(*order, *EVENT_COLUMNS[2:])
+    return (
+        events.where(F.col(ACTIVITY).isin(list(needed)))
+        .groupBy(*EVENT_COLUMNS)
+        .agg(F.count("*"), *(F.min(name).alias(name) for name in order))
+        .withColumn("rank", F.row_number().over(turn))
+        .where((F.col("rank") <= max(needed.values())) & (F.col("rank") <= limit))
+        .select(*EVENT_COLUMNS, *order)
+    )
 
 
 def unseen_events(feed: DataFrame, history: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def upsert_activity_counts(
 ) -> DataFrame:
     """Update the stored activity counts from the feed, counting no re-sent event twice."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, target)
-    counts = incremental.ActivityCounts(tables.trial_events(), f"{folder}/activity_counts")
-    counts.start()
+    counts = incremental.ActivityCounts(spark, f"{folder}/activity_counts")
+    counts.start(tables.trial_events())
     counts.upsert(tables.event_deliveries())
     return counts.read()
 
@@ -112,7 +112,7 @@ def refresh_activation_mart(
     tables, folder = Tables(spark, data_dir), output_folder(spark, target)
     status = incremental.ActivationStatus(spark, f"{folder}/activation_status")
     status.start(tables.trial_events())
-    status.refresh(tables.trial_events(), tables.event_deliveries())
+    status.refresh(tables.event_deliveries())
     return status.moves()
 
 

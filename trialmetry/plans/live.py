@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled from the recorded feeds. Each returns its final table."""
+"""The streaming jobs, backfilled from the recorded feeds. Each returns its final table.
+
+Run again with the same ``target``, a backfill carries on where it stopped.
+"""
 
 from functools import partial
 
@@ -7,23 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmetry.ml.logistic import FIRST_WEEK_DAYS, FirstWeekModel, in_first_week
 from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans import sql_parts as sql
-from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT, csv_folder, load_early_events
-from trialmetry.sources.folders import fresh_folder
+from trialmetry.plans.inputs import EXPORTED_AT, TRAINING_SPLIT, load_early_events, output_folder
+from trialmetry.sources.outputs import current_version, write_once
+from trialmetry.sources.raw_csv import restore_exports
 from trialmetry.sources.tables import Tables
 from trialmetry.streaming import conversions, dormancy, goals, ingest, usage
 from trialmetry.streaming.feeds import run_to_end
 from trialmetry.streaming.replay import RecordedFeed, replay
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> RecordedFeed:
+def _deliveries(spark: SparkSession, data_dir: str, target: str) -> RecordedFeed:
     rows = Tables(spark, data_dir).event_deliveries()
-    return RecordedFeed(rows, "received_at", fresh_folder(spark, "deliveries"))
+    return RecordedFeed(rows, "received_at", f"{target}/replayed/event_deliveries")
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pick up CSV exports as they arrive, land their events, and return the manifest per file."""
-    target = fresh_folder(spark, "csv-ingest")
-    run_to_end(ingest.start_csv_ingest(spark, csv_folder(spark, data_dir), target))
+    target = output_folder(spark, target)
+    restore = partial(restore_exports, Tables(spark, data_dir).export_lines())
+    files = write_once(spark, f"{target}/replayed/exports", restore)
+    run_to_end(ingest.start_csv_ingest(spark, files, target))
     return ingest.read_manifest(spark, target)
 
 
@@ -36,20 +42,24 @@ SELECT file_name, count(*) FILTER (accepted) AS n_accepted,
 FROM csv_lines GROUP BY file_name"""
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the live feed: drop repeats, add trial context and set mistimed deliveries aside."""
-    target = fresh_folder(spark, "clean-feed")
-    replay([_deliveries(spark, data_dir)], partial(ingest.start_cleaning, target=target))
+    target = output_folder(spark, target)
+    start = partial(ingest.start_cleaning, target=target)
+    replay([_deliveries(spark, data_dir, target)], start)
     return ingest.read_clean_events(spark, target)
 
 
 STREAM_CLEAN_EVENTS_SQL = f"WITH {sql.ON_TIME} {sql.with_context('on_time')}"
 
 
-def stream_goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_goal_progress(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Track each organisation's goals live and announce the moment it activates."""
-    target = fresh_folder(spark, "goal-progress")
-    replay([_deliveries(spark, data_dir)], partial(goals.start_goal_progress, target=target))
+    target = output_folder(spark, target)
+    start = partial(goals.start_goal_progress, target=target)
+    replay([_deliveries(spark, data_dir, target)], start)
     return goals.read_goal_progress(spark, target)
 
 
@@ -70,12 +80,14 @@ SELECT organization_id, n_goals AS goals_completed, stage AS funnel_stage,
 FROM orgs"""
 
 
-def stream_hourly_module_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_module_usage(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Live hourly usage of each product module, free of repeated deliveries."""
-    target = fresh_folder(spark, "hourly-usage")
+    target = output_folder(spark, target)
     rules = Tables(spark, data_dir).module_maps()["staging"]
     start = partial(usage.start_hourly_usage, rules=rules, target=target)
-    replay([_deliveries(spark, data_dir)], start)
+    replay([_deliveries(spark, data_dir, target)], start)
     return usage.read_hourly_usage(spark, target)
 
 
@@ -90,10 +102,13 @@ SELECT date_trunc('hour', event_ts) AS hour_start, module_name, count(*) AS n_ev
 FROM classified GROUP BY ALL"""
 
 
-def stream_dormancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dormancy_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Raise an alert when an organisation has been silent for a week."""
-    target = fresh_folder(spark, "dormancy")
-    replay([_deliveries(spark, data_dir)], partial(dormancy.start_dormancy_alerts, target=target))
+    target = output_folder(spark, target)
+    start = partial(dormancy.start_dormancy_alerts, target=target)
+    replay([_deliveries(spark, data_dir, target)], start)
     return dormancy.read_dormancy_alerts(spark, target)
 
 
@@ -113,13 +128,15 @@ FROM spells GROUP BY organization_id, spell
 HAVING (SELECT max(event_ts) FROM moments) > quiet_since + INTERVAL 10 DAY"""
 
 
-def stream_conversion_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conversion_context(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Join the live conversion and event feeds to show what each buyer did in its last week."""
-    target = fresh_folder(spark, "conversion-context")
+    target = output_folder(spark, target)
     rows = Tables(spark, data_dir).trial_updates()
-    updates = RecordedFeed(rows, "updated_at", fresh_folder(spark, "updates"))
+    updates = RecordedFeed(rows, "updated_at", f"{target}/replayed/trial_updates")
     start = partial(conversions.start_conversion_context, target=target)
-    replay([updates, _deliveries(spark, data_dir)], start)
+    replay([updates, _deliveries(spark, data_dir, target)], start)
     return conversions.read_conversion_context(spark, target)
 
 
@@ -136,14 +153,17 @@ FROM conversions c LEFT JOIN (SELECT DISTINCT {sql.EVENT_COLUMNS} FROM on_time)
 GROUP BY ALL"""
 
 
-def stream_conversion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conversion_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Train and store a first-week model, and score new trials with it as their events arrive."""
-    target = fresh_folder(spark, "conversion-scores")
+    target = output_folder(spark, target)
     model_dir = f"{target}/model"
-    first_weeks = count_maps(load_early_events(spark, data_dir, FIRST_WEEK_DAYS), in_first_week())
-    FirstWeekModel.train(first_weeks, before=TRAINING_SPLIT).save(spark, model_dir)
+    if current_version(spark, model_dir) is None:
+        maps = count_maps(load_early_events(spark, data_dir, FIRST_WEEK_DAYS), in_first_week())
+        FirstWeekModel.train(maps, before=TRAINING_SPLIT).save(spark, model_dir)
     replay(
-        [_deliveries(spark, data_dir)],
+        [_deliveries(spark, data_dir, target)],
         lambda feed: conversions.start_conversion_scores(feed, model_dir, EXPORTED_AT, target),
     )
     return conversions.read_conversion_scores(spark, target)

@@ -5,17 +5,30 @@ nothing. A job that stops anywhere can therefore simply repeat its last step. Ea
 batch has a folder of its own, so the files of a failed one are never read.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialmetry.sources.folders import complete_children, literal_path, mark_complete
-from trialmetry.sources.local import small_frame
+from trialmetry.sources.folders import (
+    children,
+    complete_children,
+    literal_path,
+    mark_complete,
+    read_text,
+    write_text,
+)
+from trialmetry.sources.local import MAX_PERIODS, collect_small, small_frame
 
-BATCH = "batch"
+BATCH, PART = "batch", "part"
+
+
+def _newest(versions: DataFrame, key: Sequence[str], order: str = BATCH) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(order)))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", BATCH)
 
 
 @dataclass(frozen=True)
@@ -40,28 +53,37 @@ class AppendTable:
         """Whether the batch is committed."""
         return self._committed_folder(batch) is not None
 
-    def commit(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as this batch, unless it is stored already."""
+    def commit(
+        self, rows: DataFrame, batch: int, note: Mapping | Callable[[str], Mapping] | None = None
+    ) -> None:
+        """Store ``rows`` as this batch, unless it is stored already.
+
+        A small ``note`` is kept with it, which a function may derive from the written folder.
+        """
         if not self.holds(batch):
             folder = f"{self.folder}/{BATCH}={batch}/attempt={uuid.uuid4()}"
             rows.write.partitionBy(*self.partition_by).parquet(folder)
+            if note is not None:
+                text = json.dumps(note(folder) if callable(note) else note)
+                write_text(self.spark, f"{folder}/_note.json", text)
             mark_complete(self.spark, folder)
 
-    def sink(self, rows: DataFrame, batch: int) -> None:
-        """Commit a micro-batch. A repeated one still runs, so that its stream saves its state."""
-        if self.holds(batch):
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.commit(rows, batch)
+    def note(self, batch: int) -> dict:
+        """The note of a batch; empty if the batch is not committed."""
+        folder = self._committed_folder(batch)
+        return json.loads(read_text(self.spark, f"{folder}/_note.json")) if folder else {}
 
     def scan(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number in the column ``batch``."""
+        return self.scan_folders([self._committed_folder(batch) for batch in batches])
+
+    def scan_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The same for folders of committed batches, or of their partitions."""
         empty = small_frame(self.spark, [], f"{self.schema}, {BATCH} bigint")
-        if not batches:
+        if not folders:
             return empty
-        folders = [literal_path(self._committed_folder(batch)) for batch in batches]
         reader = self.spark.read.schema(empty.schema).option("basePath", self.folder)
-        return reader.parquet(*folders).select(*empty.columns)
+        return reader.parquet(*map(literal_path, folders)).select(*empty.columns)
 
     def read(self) -> DataFrame:
         """All committed rows."""
@@ -88,14 +110,14 @@ class UpsertTable(AppendTable):
         """Upsert ``rows``, which hold each key at most once, unless this batch is stored."""
         if batch > 0 and batch % self.snapshot_every == 0:
             changes = rows.withColumn(BATCH, F.lit(batch))
-            rows = self._newest(changes.unionByName(self.scan(self._needed(batch - 1))))
+            rows = _newest(changes.unionByName(self.scan(self._needed(batch - 1))), self.key)
         super().commit(rows, batch)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``as_of``."""
         batches = self._needed(as_of)
         rows = self.scan(batches)
-        return self._newest(rows) if len(batches) > 1 else rows.drop(BATCH)
+        return _newest(rows, self.key) if len(batches) > 1 else rows.drop(BATCH)
 
     def _needed(self, as_of: int | None) -> list[int]:
         last = self.next_batch() - 1 if as_of is None else as_of
@@ -106,6 +128,69 @@ class UpsertTable(AppendTable):
                 break
         return needed
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", BATCH)
+
+def hash_part(key: str, parts: int = 16) -> Column:
+    """Divides a ``PartedTable`` evenly by a key."""
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
+class PartedTable:
+    """A table of which a batch reads only some parts, at a cost that does not grow with its age.
+
+    ``part`` gives a row's part as a number or date. Batches add rows, or with a ``key`` upsert
+    them, and are numbered from 0 without gaps. Each notes which folders now make up each part, so
+    nothing is listed. Once a part has ``max_pieces`` of them, the next batch rewrites it as one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        part: Column,
+        key: Sequence[str] = (),
+        max_pieces: int = 9,
+    ):
+        self._files = AppendTable(spark, folder, f"{schema}, added_in long, {PART} string", [PART])
+        self._part, self._key, self._max_pieces = part.cast("string"), key, max_pieces
+
+    def commit(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` as this batch, unless it is stored already."""
+        pieces = self._files.note(batch - 1)
+        full = [part for part, folders in pieces.items() if len(folders) >= self._max_pieces]
+        rows = rows.withColumns({"added_in": F.lit(batch).cast("long"), PART: self._part})
+        if full:
+            rows = self._merged(rows.unionByName(self._scan([pieces.pop(part) for part in full])))
+
+        def with_written(folder: str) -> dict[str, list[str]]:
+            place = folder.removeprefix(f"{self._files.folder}/")
+            for name in children(self._files.spark, folder):
+                if name.startswith(f"{PART}="):
+                    pieces.setdefault(name.removeprefix(f"{PART}="), []).append(f"{place}/{name}")
+            return pieces
+
+        self._files.commit(rows.hint("rebalance", PART), batch, with_written)
+
+    def read(self, as_of: int | None = None, parts: DataFrame | None = None) -> DataFrame:
+        """The table now or after batch ``as_of``; with a column of ``parts``, only those."""
+        pieces = self._files.note(self._files.next_batch() - 1 if as_of is None else as_of)
+        if parts is not None and pieces:
+            names = parts.toDF(PART).select(F.col(PART).cast("string")).distinct()
+            wanted = collect_small(names, MAX_PERIODS, "parts")
+            pieces = {part: pieces[part] for (part,) in wanted if part in pieces}
+        return self._merged(self._scan(pieces.values())).drop("added_in", PART)
+
+    def read_for(self, rows: DataFrame, as_of: int) -> DataFrame:
+        """The parts, after batch ``as_of``, to which these rows would belong."""
+        return self.read(as_of, rows.select(self._part))
+
+    def added_in(self, batch: int) -> DataFrame:
+        """The rows that a batch was given, with their ``part``."""
+        return self._files.scan([batch]).where(F.col("added_in") == batch).drop("added_in", BATCH)
+
+    def _scan(self, pieces) -> DataFrame:
+        folders = [f"{self._files.folder}/{piece}" for of_part in pieces for piece in of_part]
+        return self._files.scan_folders(folders).drop(BATCH)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return _newest(rows, self._key, "added_in") if self._key else rows

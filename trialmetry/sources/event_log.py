@@ -4,22 +4,29 @@ import hashlib
 import secrets
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmetry.functions.quoting import sql_string
+from trialmetry.functions.times import month_label
 from trialmetry.operators.changes import narrowed_to
 from trialmetry.schemas import EVENT_COLUMNS, EVENTS
 from trialmetry.session import temporary_settings
 from trialmetry.sources.folders import absolute, complete_children, mark_complete
+from trialmetry.sources.local import MAX_PERIODS, collect_small
+
+
+def _month(time: str) -> Column:
+    return F.coalesce(month_label(time), F.lit("unknown")).alias("event_month")
 
 
 class EventLog:
-    """A table bucketed by the whole event, in which each row names the load that brought it.
+    """A table partitioned by event month and bucketed by the whole event.
 
-    Equal events share a bucket, so only the load moves to find out which of its rows are new,
-    and the buckets stay even however large one organisation is. ``buckets`` counts only when the
-    log is created, and defaults to the session's number of shuffle partitions.
+    A load meets only its own months. Equal events share a bucket, so only the load moves to find
+    out which of its rows are new, and the buckets stay even however large one organisation is.
+    ``buckets`` counts only when the log is created, and defaults to the session's number of shuffle
+    partitions. Each row names the load that brought it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
@@ -29,30 +36,42 @@ class EventLog:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         location = absolute(spark, f"{folder}/{buckets}-buckets")
         mark_complete(spark, location)
-        self._spark = spark
+        self._spark, self._buckets = spark, buckets
         self._table = f"event_log_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (event struct<{EVENTS}>, load_week date) "
-            f"USING parquet CLUSTERED BY (event) INTO {buckets} BUCKETS "
+            f"CREATE TABLE IF NOT EXISTS {self._table} "
+            f"(event struct<{EVENTS}>, load_week date, event_month string) USING parquet "
+            f"PARTITIONED BY (event_month) CLUSTERED BY (event) INTO {buckets} BUCKETS "
             f"LOCATION {sql_string(location)}"
         )
+        if layouts:
+            spark.catalog.recoverPartitions(self._table)
 
-    def read(self) -> DataFrame:
-        """The seven event columns and ``load_week``, which is null for the starting rows."""
-        return self._spark.table(self._table).select("event.*", "load_week")
+    def read(self, months_of: DataFrame | None = None) -> DataFrame:
+        """The seven event columns and ``load_week``, optionally only for some events' months."""
+        return self._stored(months_of).select("event.*", "load_week")
 
     def missing(self, raw: DataFrame) -> DataFrame:
         """The distinct events of ``raw`` that the log does not hold, packed in ``event``."""
         load = raw.select(F.struct(*EVENT_COLUMNS).alias("event"))
-        stored = self._spark.table(self._table)
-        if stored.isEmpty():
+        if self._stored().isEmpty():
             return load.distinct()
-        return load.distinct().join(narrowed_to(stored, load, ["event"]), "event", "left_anti")
+        known = narrowed_to(self._stored(raw), load, ["event"])
+        return load.distinct().join(known, "event", "left_anti")
 
-    def merge(self, raw: DataFrame, load_week: date | None) -> None:
+    def merge(self, raw: DataFrame, load_week: date | None = None) -> None:
         """Insert the missing events. Repeating an interrupted merge completes it."""
-        rows = self.missing(raw).withColumn("load_week", F.lit(load_week).cast("date"))
+        rows = self.missing(raw).repartition(self._buckets, "event")
+        rows = rows.select("event", F.lit(load_week).cast("date"), _month("event.event_ts"))
         # An attempt id of its own keeps the commit from adopting the files of a killed merge.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         with temporary_settings(self._spark, attempt):
             rows.write.insertInto(self._table)
+
+    def _stored(self, months_of: DataFrame | None = None) -> DataFrame:
+        table = self._spark.table(self._table)
+        if months_of is None:
+            return table
+        wanted = months_of.select(_month("event_ts")).distinct()
+        months = [month for (month,) in collect_small(wanted, MAX_PERIODS, "months")]
+        return table.where(F.col("event_month").isin(months))

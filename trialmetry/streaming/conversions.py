@@ -1,31 +1,36 @@
-"""Live views of conversion: what buyers did just before, and who is on track to buy."""
+"""Live views of conversion: what buyers did just before, and who is on track to buy.
+
+Both need events again at any later time, so state in the stream would grow for ever. They keep
+them in tables instead, divided by week, of which a batch reads only the weeks that it needs.
+"""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trialmetry.functions.goals import events_of
 from trialmetry.functions.times import interval, moment, week_start
 from trialmetry.ml.logistic import FirstWeekModel, in_first_week
-from trialmetry.operators.changes import narrowed_to
+from trialmetry.operators.changes import narrowed_to, unseen_events
 from trialmetry.operators.cleaning import attributed, with_trial_context
 from trialmetry.operators.lookback import usage_before_conversion
-from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
-from trialmetry.sources.batch_tables import BATCH, AppendTable, UpsertTable
+from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, EVENTS, ORG
+from trialmetry.session import cached
+from trialmetry.sources.batch_tables import PART, PartedTable, UpsertTable, hash_part
 from trialmetry.sources.outputs import current_version
 from trialmetry.streaming import feeds
 from trialmetry.streaming.feeds import CATCH_UP, Trigger
 
 
-def _arrivals(spark: SparkSession, target: str) -> AppendTable:
-    """Distinct events by their ``week``, and distinct conversions under the null week."""
+def _arrivals(spark: SparkSession, target: str) -> PartedTable:
+    """Distinct events, and distinct conversions, which have a ``converted_at`` and no event."""
     schema = (
         "organization_id string, activity_name string, event_ts timestamp_ntz, "
-        "converted_at timestamp_ntz, week date"
+        "converted_at timestamp_ntz"
     )
-    return AppendTable(spark, f"{target}/arrivals", schema, partition_by=["week"])
+    week = week_start(F.coalesce("event_ts", "converted_at"))
+    return PartedTable(spark, f"{target}/arrivals", schema, week)
 
 
 def _context(spark: SparkSession, target: str) -> UpsertTable:
@@ -36,27 +41,34 @@ def _context(spark: SparkSession, target: str) -> UpsertTable:
     return UpsertTable(spark, f"{target}/conversion_context", schema, key=[ORG, "converted_at"])
 
 
-def _affected(arrivals: DataFrame, batch: int, span: timedelta) -> DataFrame:
+def _weeks(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS")))
+
+
+def _conversions(arrivals: DataFrame) -> DataFrame:
+    return arrivals.dropna(subset="converted_at").select(ORG, "converted_at")
+
+
+def _unseen(log: PartedTable, rows: DataFrame, batch: int) -> DataFrame:
+    """A batch's events, which the stream has deduplicated, and its conversions not yet stored."""
+    reported = _conversions(rows).distinct()
+    known = log.read(batch - 1, reported.select(week_start("converted_at")))
+    new = reported.join(_conversions(known), reported.columns, "anti")
+    return rows.dropna(subset="event_ts").unionByName(new, allowMissingColumns=True)
+
+
+def _affected(log: PartedTable, batch: int, span: timedelta) -> DataFrame:
     """The conversions that arrived in this batch, or may have gained events in it."""
-    is_new, end = F.col(BATCH) == batch, F.col("converted_at")
+    arrived, end = log.added_in(batch), F.col("converted_at")
     news = (
-        arrivals.where(is_new & F.col("week").isNotNull())
-        .groupBy(ORG)
-        .agg(F.min("event_ts").alias("oldest"), F.max("event_ts").alias("newest"))
+        arrived.dropna(subset="event_ts")
+        .groupBy(ORG, PART)
+        .agg(F.min("event_ts").alias("after"), (F.max("event_ts") + interval(span)).alias("until"))
     )
-    return (
-        arrivals.where(F.col("week").isNull())
-        .join(news, ORG, "left")
-        .where(is_new | (F.col("oldest") < end) & (F.col("newest") >= end - interval(span)))
-        .select(ORG, end)
-    )
-
-
-def _events_near(conversions: DataFrame, arrivals: DataFrame, span: timedelta) -> DataFrame:
-    """The stored events that these conversions may need, read only from the weeks concerned."""
-    first, last = F.min("converted_at") - interval(span), F.max("converted_at")
-    weeks = conversions.agg(F.unix_date(week_start(first)), F.unix_date(week_start(last))).first()
-    return narrowed_to(arrivals.where(F.unix_date("week").between(*weeks)), conversions, [ORG])
+    nearby = log.read(batch, news.select(_weeks(F.col("after"), F.col("until"))))
+    gaining = (F.col("after") < end) & (end <= F.col("until"))
+    gainers = _conversions(nearby).join(news, ORG).where(gaining)
+    return _conversions(gainers).union(_conversions(arrived)).distinct()
 
 
 def start_conversion_context(
@@ -68,28 +80,25 @@ def start_conversion_context(
 ) -> list[StreamingQuery]:
     """Keep each conversion joined with its organisation's on-time events in the ``span`` before.
 
-    A conversion may be reported any time later, so a stream-stream join would have to hold every
-    event in its state for ever. Both sides go to a table instead, of which each batch reads only
-    the weeks that it needs. Either stream may run ahead of the other.
+    A conversion may be reported any time later, and either stream may run ahead of the other.
     """
-    conversions = feeds.thinned(updates.where("converted").select(ORG, "converted_at").dropna())
-    events = feeds.first_arrivals(feeds.on_time_events(attributed(deliveries)), "event_ts").select(
-        ORG, ACTIVITY, "event_ts", week_start("event_ts").alias("week")
-    )
+    conversions = updates.where("converted").select(ORG, "converted_at").dropna()
+    deliveries = attributed(deliveries)
+    events = feeds.first_arrivals(feeds.on_time_events(deliveries), "event_ts")
+    events = events.select(ORG, ACTIVITY, "event_ts")
     log, context = _arrivals(updates.sparkSession, target), _context(updates.sparkSession, target)
+    end = F.col("converted_at")
 
     def update(rows: DataFrame, batch: int) -> None:
-        log.sink(rows, batch)
-        arrivals = log.scan(log.batches())
-        affected = _affected(arrivals, batch, span).persist()
-        try:
-            recent = _events_near(affected, arrivals, span)
+        log.commit(_unseen(log, rows, batch), batch)
+        with cached(_affected(log, batch, span)) as affected:
+            stored = log.read(batch, affected.select(_weeks(end - interval(span), end)))
+            recent = narrowed_to(stored.dropna(subset="event_ts"), affected, [ORG])
             context.commit(usage_before_conversion(affected, recent, span), batch)
-        finally:
-            affected.unpersist()
 
-    both = events.unionByName(conversions.dropDuplicates(), allowMissingColumns=True)
-    return [feeds.start_stream(both, target, "conversion_context", trigger, update)]
+    both = events.unionByName(conversions, allowMissingColumns=True)
+    query = feeds.start_watermarked(both, deliveries, target, "conversion_context", trigger, update)
+    return [query]
 
 
 def read_conversion_context(spark: SparkSession, target: str) -> DataFrame:
@@ -97,9 +106,29 @@ def read_conversion_context(spark: SparkSession, target: str) -> DataFrame:
     return _context(spark, target).read()
 
 
-def _scores(spark: SparkSession, target: str) -> UpsertTable:
-    schema = "organization_id string, first_week_events bigint, score double"
-    return UpsertTable(spark, f"{target}/conversion_scores", schema, key=[ORG])
+def _first_week_events(spark: SparkSession, target: str) -> PartedTable:
+    return PartedTable(spark, f"{target}/first_week_events", EVENTS, week_start("event_ts"))
+
+
+def _scores(spark: SparkSession, target: str) -> PartedTable:
+    schema = "organization_id string, total_events bigint, counts map<string, bigint>, score double"
+    return PartedTable(spark, f"{target}/conversion_scores", schema, hash_part(ORG), key=[ORG])
+
+
+def _with_more_events(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The new ``counts`` and ``total_events`` of the organisations that have these events."""
+    earlier = stored.join(events.select(ORG).distinct(), ORG, "semi")
+    return (
+        earlier.select(ORG, F.explode("counts").alias(ACTIVITY, "n"))
+        .union(events.select(ORG, ACTIVITY, F.lit(1)))
+        .groupBy(ORG, ACTIVITY)
+        .agg(F.sum("n").alias("n"))
+        .groupBy(ORG)
+        .agg(
+            F.sum("n").alias("total_events"),
+            F.map_from_entries(F.collect_list(F.struct(ACTIVITY, "n"))).alias("counts"),
+        )
+    )
 
 
 def start_conversion_scores(
@@ -111,29 +140,27 @@ def start_conversion_scores(
 ) -> list[StreamingQuery]:
     """Upsert the stored model's score for new trials as their first-week events arrive.
 
-    Nothing is dropped for lateness, so the state holds every first-week event of those trials.
-    On a cluster, keep it in the RocksDB state store. The state also counts the model's activities,
-    so a target sticks to the model that it started with.
+    Nothing is dropped for lateness. A target sticks to the model that it started with, so that
+    equal counts have equal scores.
     """
     spark, pinned = deliveries.sparkSession, f"{target}/model_in_use"
     if current_version(spark, pinned) is None:
         FirstWeekModel.load(spark, model_dir).save(spark, pinned)
     model = FirstWeekModel.load(spark, pinned)
+    seen, scores = _first_week_events(spark, target), _scores(spark, target)
+
+    def update(rows: DataFrame, batch: int) -> None:
+        seen.commit(unseen_events(rows, seen.read_for(rows, batch - 1)), batch)
+        events = seen.added_in(batch)
+        with cached(_with_more_events(scores.read_for(events, batch - 1), events)) as counted:
+            scores.commit(model.with_score(counted), batch)
+
     wanted = in_first_week() & (F.col("trial_start") >= moment(trials_from))
     events = with_trial_context(attributed(deliveries)).where(wanted).select(*EVENT_COLUMNS)
-    scores = (
-        feeds.thinned(events)
-        .dropDuplicates()
-        .groupBy(ORG)
-        .agg(
-            F.count("*").alias("first_week_events"),
-            model.score(events_of, F.count("*")).alias("score"),
-        )
-    )
-    upsert = _scores(spark, target).sink
-    return [feeds.start_stream(scores, target, "conversion_scores", trigger, upsert)]
+    return [feeds.start_stream(events, target, "conversion_scores", trigger, update)]
 
 
 def read_conversion_scores(spark: SparkSession, target: str) -> DataFrame:
     """The current score of every new trial with a first-week event."""
-    return _scores(spark, target).read()
+    volume = F.col("total_events").alias("first_week_events")
+    return _scores(spark, target).read().select(ORG, volume, "score")

@@ -10,6 +10,7 @@ from trialmetry.config import MAX_DELAY
 from trialmetry.functions.times import epoch_micros, micros
 from trialmetry.operators.cleaning import attributed
 from trialmetry.schemas import ORG
+from trialmetry.sources.batch_tables import AppendTable
 from trialmetry.streaming import feeds
 from trialmetry.streaming.feeds import CATCH_UP, Trigger
 
@@ -24,6 +25,10 @@ _SETTINGS = {
 }
 
 
+def _alerts(spark: SparkSession, target: str) -> AppendTable:
+    return AppendTable(spark, f"{target}/dormancy_alerts", _ALERTS)
+
+
 def start_dormancy_alerts(
     deliveries: DataFrame,
     target: str,
@@ -38,8 +43,9 @@ def start_dormancy_alerts(
     # Watermarks count in milliseconds. On a clock with one millisecond for each real microsecond,
     # they decide the boundary cases exactly.
     clock = F.timestamp_millis(epoch_micros("event_ts"))
+    deliveries = attributed(deliveries)
     spells = (
-        feeds.thinned(attributed(deliveries).where(feeds.on_time()).select(ORG, "event_ts"))
+        feeds.thinned(deliveries.where(feeds.on_time()).select(ORG, "event_ts"))
         .withColumn("clock", clock)
         .withWatermark("clock", f"{micros(MAX_DELAY) + 1} milliseconds")
         .dropDuplicates()
@@ -51,9 +57,13 @@ def start_dormancy_alerts(
         )
         .drop("session_window")
     )
-    return [feeds.start_stream(spells, target, "dormancy_alerts", trigger, settings=_SETTINGS)]
+    append = _alerts(deliveries.sparkSession, target).commit
+    query = feeds.start_watermarked(
+        spells, deliveries, target, "dormancy_alerts", trigger, append, "append", _SETTINGS
+    )
+    return [query]
 
 
 def read_dormancy_alerts(spark: SparkSession, target: str) -> DataFrame:
     """All alerts raised so far."""
-    return spark.read.schema(_ALERTS).parquet(f"{target}/dormancy_alerts")
+    return _alerts(spark, target).read()

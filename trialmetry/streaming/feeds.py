@@ -1,5 +1,6 @@
 """What the streaming jobs share: the rule for lateness, deduplication, and starting a query."""
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import timedelta
@@ -12,24 +13,41 @@ from pyspark.sql.types import StructType
 
 from trialmetry.config import MAX_DELAY
 from trialmetry.functions.times import epoch_micros, micros, micros_between
-from trialmetry.schemas import EVENT_COLUMNS
-from trialmetry.session import temporary_settings
-from trialmetry.sources.folders import make_folder
+from trialmetry.schemas import DELIVERIES, EVENT_COLUMNS
+from trialmetry.session import cached, temporary_settings
+from trialmetry.sources.batch_tables import AppendTable
+from trialmetry.sources.folders import ANY_FILE_AGE, make_folder
+
+log = logging.getLogger("trialmetry")
 
 # Arguments of ``DataStreamWriter.trigger``; ``{"processingTime": "1 minute"}`` keeps a job running.
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
+BatchHandler = Callable[[DataFrame, int], None]
 
 # Expired deduplication state can wait for the next batch with data; it emits nothing.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# State outgrows the heap on a large feed, so it goes to disk unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # A query copies the session's settings as it starts, so only one may start at a time.
 _STARTING = threading.Lock()
 
 
-def watch(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream. A missing folder is created."""
+def watch(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear in ``folder``, whatever their age, as a stream.
+
+    A backlog is taken oldest first in batches of ``batch_bytes``. A missing folder is created.
+    """
     make_folder(spark, folder)
-    return spark.readStream.schema(schema).parquet(folder)
+    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**ANY_FILE_AGE, **bound).parquet(folder)
 
 
 def on_time() -> Column:
@@ -65,6 +83,7 @@ def first_arrivals(
 
     In arrival order, no on-time event lies more than ``MAX_DELAY`` behind an earlier one. Waiting
     ``slack`` longer than that therefore bounds the state without ever dropping such an event.
+    Start the query with ``start_watermarked``, which accounts for deliveries out of that order.
     """
     delay = f"{micros(MAX_DELAY + slack)} microseconds"
     clocked = rows.withColumn("clock", F.timestamp_micros(epoch_micros(time)))
@@ -76,17 +95,63 @@ def start_stream(
     target: str,
     name: str,
     trigger: Trigger,
-    on_batch: Callable[[DataFrame, int], None] | None = None,
+    on_batch: BatchHandler | None = None,
+    mode: str = "update",
     settings: Mapping[str, str] = _NO_IDLE_BATCHES,
 ) -> StreamingQuery:
-    """Hand each batch's new and changed rows to ``on_batch``, or append them to ``target/name``."""
+    """Hand each batch's rows in output ``mode`` to ``on_batch``, or append to ``target/name``."""
+    spark = rows.sparkSession
     writer = rows.writeStream.option("checkpointLocation", f"{target}/checkpoints/{name}")
     if on_batch:
-        writer = writer.outputMode("update").foreachBatch(on_batch)
+        writer = writer.outputMode(mode).foreachBatch(on_batch)
     else:
         writer = writer.format("parquet").option("path", f"{target}/{name}")
-    with _STARTING, temporary_settings(rows.sparkSession, settings):
-        return writer.trigger(**trigger).start()
+    with _STARTING:
+        state = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        with temporary_settings(spark, {**state, **settings}):
+            return writer.trigger(**trigger).start()
+
+
+def out_of_order(spark: SparkSession, target: str, name: str) -> AppendTable:
+    """The on-time deliveries that reached the query ``name`` too far behind newer ones.
+
+    Its result may lack them. A backfill of the same feed into a new target counts them all.
+    """
+    return AppendTable(spark, f"{target}/out_of_order/{name}", DELIVERIES)
+
+
+def start_watermarked(
+    rows: DataFrame,
+    deliveries: DataFrame,
+    target: str,
+    name: str,
+    trigger: Trigger,
+    on_batch: BatchHandler,
+    mode: str = "update",
+    settings: Mapping[str, str] = _NO_IDLE_BATCHES,
+) -> StreamingQuery:
+    """``start_stream`` for ``rows`` that a watermark derives from ``deliveries``.
+
+    A watermark drops what lies behind it without a word. The deliveries therefore also travel
+    beside the rows, in the same batches, and those that it may have dropped go to ``out_of_order``
+    with a warning before the batch commits.
+    """
+    aside = out_of_order(rows.sparkSession, target, name)
+    time = epoch_micros("delivery.event_ts")
+
+    def account(both: DataFrame, batch: int) -> None:
+        before = F.lit(aside.note(batch - 1).get("newest")).cast("long")
+        behind = time < before - micros(MAX_DELAY)
+        with cached(both):
+            newest, n_behind = both.agg(F.greatest(F.max(time), before), F.count_if(behind)).first()
+            if n_behind:
+                log.warning("%s set %d deliveries aside in %s", name, n_behind, aside.folder)
+            aside.commit(both.where(behind).select("delivery.*"), batch, {"newest": newest})
+            on_batch(both.dropna(subset="row").select("row.*"), batch)
+
+    witnesses = deliveries.where(on_time()).select(F.struct("*").alias("delivery"))
+    both = rows.select(F.struct("*").alias("row")).unionByName(witnesses, allowMissingColumns=True)
+    return start_stream(both, target, name, trigger, account, mode, settings)
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:

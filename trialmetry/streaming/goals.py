@@ -4,17 +4,17 @@ Events count however late they come, so no watermark could bound a deduplication
 organisation keeps only its evidence: the first k distinct events of each goal that needs k.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmetry import schemas
 from trialmetry.config import GOALS, Goals
 from trialmetry.functions.goals import all_met, funnel_stage, goal_met, number_met
-from trialmetry.operators.changes import narrowed_to
+from trialmetry.operators.changes import goal_evidence, narrowed_to
 from trialmetry.operators.cleaning import attributed
 from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
-from trialmetry.sources.batch_tables import AppendTable, UpsertTable
+from trialmetry.sources.batch_tables import AppendTable, PartedTable, hash_part
 from trialmetry.streaming.feeds import CATCH_UP, Trigger, start_stream
 
 _PROGRESS = (
@@ -24,8 +24,8 @@ _PROGRESS = (
 )
 
 
-def _progress(spark: SparkSession, target: str) -> UpsertTable:
-    return UpsertTable(spark, f"{target}/goal_progress", _PROGRESS, key=[ORG])
+def _progress(spark: SparkSession, target: str) -> PartedTable:
+    return PartedTable(spark, f"{target}/goal_progress", _PROGRESS, hash_part(ORG), key=[ORG])
 
 
 def _notices(spark: SparkSession, target: str) -> AppendTable:
@@ -33,21 +33,6 @@ def _notices(spark: SparkSession, target: str) -> AppendTable:
     return AppendTable(spark, f"{target}/activation_notices", schema)
 
 
-def _evidence(arrivals: DataFrame, goals: Goals) -> DataFrame:
-    """The distinct goal events that arrived first, as many of each activity as a goal needs."""
-    needed = {goal.activity: goal.min_events for goal in sorted(goals, key=lambda g: g.min_events)}
-    limit = F.coalesce(*(F.when(F.col(ACTIVITY) == name, k) for name, k in needed.items()))
-    order = Window.partitionBy(ORG, ACTIVITY).orderBy("received_at", *EVENT_COLUMNS[2:])
-    return (
-        arrivals.where(F.col(ACTIVITY).isin(list(needed)))
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.min("received_at").alias("received_at"))
-        .withColumn("rank", F.row_number().over(order))
-        .where((F.col("rank") <= max(needed.values())) & (F.col("rank") <= limit))
-        .drop("rank")
-    )
-
-
 def _advance(stored: DataFrame, deliveries: DataFrame, batch: int, goals: Goals) -> DataFrame:
     """The new progress rows of the organisations that have deliveries in this batch."""
     touched = (
@@ -60,7 +45,7 @@ def _advance(stored: DataFrame, deliveries: DataFrame, batch: int, goals: Goals)
         deliveries.select(*EVENT_COLUMNS, "received_at")
     )
     facts = touched.select(ORG, "last_received_at", "activated_in_batch").unionByName(
-        _evidence(arrivals, goals), allowMissingColumns=True
+        goal_evidence(arrivals, goals, "received_at"), allowMissingColumns=True
     )
     flags = [goal_met(goal) for goal in goals]
     proof = F.when(F.col(ACTIVITY).isNotNull(), F.struct(*EVENT_COLUMNS, "received_at"))
@@ -82,9 +67,9 @@ def start_goal_progress(
 
     def update(rows: DataFrame, batch: int) -> None:
         progress = _progress(rows.sparkSession, target)
-        stored = narrowed_to(progress.read(as_of=batch - 1), rows, [ORG])
+        stored = narrowed_to(progress.read_for(rows, batch - 1), rows, [ORG])
         progress.commit(_advance(stored, rows, batch, goals), batch)
-        activated = progress.scan([batch]).where(F.col("activated_in_batch") == batch)
+        activated = progress.added_in(batch).where(F.col("activated_in_batch") == batch)
         _notices(rows.sparkSession, target).commit(activated.select(ORG, "activated_at"), batch)
 
     return [start_stream(attributed(deliveries), target, "goal_progress", trigger, update)]

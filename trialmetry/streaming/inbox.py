@@ -1,7 +1,8 @@
 """Runs the live jobs by name over an inbox, the folder into which collectors drop their files.
 
 It has the subfolders ``event_deliveries`` and ``trial_updates`` for Parquet files, and ``exports``
-for raw CSV files. A file must appear whole, and deliveries in the order in which they arrived.
+for raw CSV files. A file must appear whole. Deliveries should come in the order in which they
+arrived; the jobs with a watermark set aside those that come days behind (``feeds.out_of_order``).
 """
 
 from dataclasses import dataclass, field
@@ -12,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialmetry import schemas
 from trialmetry.config import GOALS, STAGING_MODULES, Goals, ModuleRules
-from trialmetry.session import temporary_settings
 from trialmetry.sources.folders import make_folder
 from trialmetry.streaming import conversions, dormancy, goals, ingest, usage
 from trialmetry.streaming.feeds import CATCH_UP, Trigger, run_to_end, watch
@@ -28,24 +28,21 @@ LIVE_JOBS = {
     "conversion_scores": conversions.read_conversion_scores,
 }
 
-# Deduplication state outgrows the heap on a large feed, so it goes to disk unless told otherwise.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class LiveSettings:
-    """When the jobs run and what they go by. Only scoring needs the last two."""
+    """When the jobs run and what they go by.
+
+    Only scoring needs ``model_dir`` and ``trials_from``. A backlog of Parquet files is worked off
+    in batches of ``batch_bytes``.
+    """
 
     trigger: Trigger = field(default_factory=lambda: CATCH_UP)
     goals: Goals = GOALS
     rules: ModuleRules = STAGING_MODULES
     model_dir: str | None = None
     trials_from: datetime = datetime.min
+    batch_bytes: int = 16 * 2**30
 
 
 def _start(
@@ -55,7 +52,7 @@ def _start(
     if job == "csv_ingest":
         make_folder(spark, f"{inbox}/exports")
         return ingest.start_csv_ingest(spark, f"{inbox}/exports", target, trigger)
-    feed = watch(spark, f"{inbox}/event_deliveries", schemas.DELIVERIES)
+    feed = watch(spark, f"{inbox}/event_deliveries", schemas.DELIVERIES, settings.batch_bytes)
     match job:
         case "clean_events":
             return ingest.start_cleaning(feed, target, trigger)
@@ -66,7 +63,7 @@ def _start(
         case "dormancy_alerts":
             return dormancy.start_dormancy_alerts(feed, target, trigger)
         case "conversion_context":
-            updates = watch(spark, f"{inbox}/trial_updates", schemas.UPDATES)
+            updates = watch(spark, f"{inbox}/trial_updates", schemas.UPDATES, settings.batch_bytes)
             return conversions.start_conversion_context(updates, feed, target, trigger)
         case "conversion_scores":
             model_dir = settings.model_dir or f"{target}/model"
@@ -80,8 +77,5 @@ def run_live_job(
     spark: SparkSession, job: str, inbox: str, target: str, settings: LiveSettings = LiveSettings()
 ) -> DataFrame:
     """Run a job from where it last stopped, and return its table once the trigger ends it."""
-    state = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    with temporary_settings(spark, state):
-        queries = _start(spark, job, inbox, target, settings)
-    run_to_end(queries)
+    run_to_end(_start(spark, job, inbox, target, settings))
     return LIVE_JOBS[job](spark, target)

@@ -42,21 +42,17 @@ def start_csv_ingest(
 
     def land(lines: DataFrame, batch: int) -> None:
         accepted, time = F.col("accepted"), F.col("event_ts")
-        parsed = raw_csv.with_event_columns(lines).persist()
-        figures = parsed.groupBy("path").agg(
-            F.count_if(accepted).alias("n_accepted"),
-            F.count_if(~accepted).alias("n_rejected"),
-            F.count_if(accepted & time.isNull()).alias("n_null_event_ts"),
-            F.min(time).alias("first_event_ts"),
-            F.max(time).alias("last_event_ts"),
-        )
-        try:
-            events = parsed.where(accepted).select(*schemas.EVENT_COLUMNS)
-            landed_events(spark, target).commit(events, batch)
+        with raw_csv.parsed(lines) as parsed:
+            figures = parsed.groupBy("path").agg(
+                F.count_if(accepted).alias("n_accepted"),
+                F.count_if(~accepted).alias("n_rejected"),
+                F.count_if(accepted & time.isNull()).alias("n_null_event_ts"),
+                F.min(time).alias("first_event_ts"),
+                F.max(time).alias("last_event_ts"),
+            )
+            landed_events(spark, target).commit(raw_csv.accepted_events(parsed), batch)
             quarantine(spark, target).commit(raw_csv.rejected_lines(parsed), batch)
             _file_figures(spark, target).commit(figures, batch)
-        finally:
-            parsed.unpersist()
 
     lines = raw_csv.stream_lines(spark, input_dir, files_per_batch)
     return [feeds.start_stream(lines, target, "csv_ingest", trigger, land)]
@@ -76,21 +72,26 @@ def read_manifest(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def _clean_events(spark: SparkSession, target: str) -> AppendTable:
+    return AppendTable(spark, f"{target}/clean_events", schemas.CLEAN_EVENTS)
+
+
 def start_cleaning(
     deliveries: DataFrame, target: str, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
     """Append each on-time event once, with its trial context, and set other deliveries aside."""
     events = feeds.first_arrivals(feeds.on_time_events(deliveries), "event_ts").drop("clock")
+    clean, append = with_trial_context(events), _clean_events(events.sparkSession, target).commit
     mistimed = deliveries.where(~feeds.on_time())
     return [
-        feeds.start_stream(with_trial_context(events), target, "clean_events", trigger),
+        feeds.start_watermarked(clean, deliveries, target, "clean_events", trigger, append),
         feeds.start_stream(mistimed, target, "mistimed_deliveries", trigger),
     ]
 
 
 def read_clean_events(spark: SparkSession, target: str) -> DataFrame:
     """The clean events appended so far."""
-    return spark.read.schema(schemas.CLEAN_EVENTS).parquet(f"{target}/clean_events")
+    return _clean_events(spark, target).read()
 
 
 def read_mistimed_deliveries(spark: SparkSession, target: str) -> DataFrame:

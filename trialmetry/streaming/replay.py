@@ -1,5 +1,6 @@
 """Backfills a streaming job by playing a recorded feed into a watched folder."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmetry.functions.times import epoch_micros
+from trialmetry.sources.folders import literal_path, make_folder
 from trialmetry.streaming.feeds import run_to_end, watch
 
+ROWS_PER_SLICE = 100_000_000
+
 
 @dataclass(frozen=True)
 class RecordedFeed:
@@ -24,11 +28,20 @@ class RecordedFeed:
         return watch(self.rows.sparkSession, self.folder, self.rows.schema)
 
     def slices(self, count: int) -> list[DataFrame]:
-        """The rows in ``count`` equal periods of arrival. Undated rows go in the first."""
+        """The rows not yet in the folder, in ``count`` equal periods of the feed's arrivals.
+
+        Undated rows go in the first. A slice that was delivered in part yields its other rows.
+        """
         arrival = epoch_micros(self.arrival)
         first, last = self.rows.agg(F.min(arrival), F.max(arrival)).first()
         period = F.zeroifnull(F.floor((arrival - first) / (F.lit(last) - first + 1) * count))
-        return [self.rows.where(F.least(period, F.lit(count - 1)) == n) for n in range(count)]
+        periods = [F.least(period, F.lit(count - 1)) == n for n in range(count)]
+        spark = self.rows.sparkSession
+        make_folder(spark, self.folder)
+        delivered = spark.read.schema(self.rows.schema).parquet(literal_path(self.folder))
+        if not delivered.inputFiles():
+            return [self.rows.where(within) for within in periods]
+        return [self.rows.where(within).exceptAll(delivered.where(within)) for within in periods]
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows to the folder."""
@@ -36,13 +49,17 @@ class RecordedFeed:
 
 
 def replay(
-    feeds: Sequence[RecordedFeed], start: Callable[..., Sequence[StreamingQuery]], slices: int = 2
+    feeds: Sequence[RecordedFeed],
+    start: Callable[..., Sequence[StreamingQuery]],
+    slices: int | None = None,
 ) -> None:
-    """Backfill a streaming job from recorded feeds, oldest slice first.
+    """Backfill a streaming job from recorded feeds, oldest slice first. Repeating it resumes it.
 
     ``start`` gets one stream per feed. The job catches up and stops after each slice, so a batch
-    never sees part of a slice and its watermark cannot run ahead of rows still to come.
+    never sees part of a slice and its watermark cannot run ahead of rows still to come. By default
+    there are two slices, or as many as keep them near ``ROWS_PER_SLICE``.
     """
+    slices = slices or max(2, *(math.ceil(feed.rows.count() / ROWS_PER_SLICE) for feed in feeds))
     for parts in zip(*(feed.slices(slices) for feed in feeds)):
         for feed, rows in zip(feeds, parts):
             feed.deliver(rows)

@@ -27,7 +27,8 @@ def start_hourly_usage(
     Streams cannot count distinct values, so each delivery is split into one row for the event and
     one for its organisation's visit. After one deduplication, both figures are plain counts.
     """
-    rows = feeds.on_time_events(attributed(deliveries)).select(
+    deliveries = attributed(deliveries)
+    rows = feeds.on_time_events(deliveries).select(
         hour_start("event_ts").alias("hour_start"),
         first_module(rules).alias("module_name"),
         ORG,
@@ -40,8 +41,8 @@ def start_hourly_usage(
         .agg(F.count_if(~is_visit).alias("n_events"), F.count_if(is_visit).alias("n_orgs"))
         .drop("clock")
     )
-    upsert = _table(deliveries.sparkSession, target).sink
-    return [feeds.start_stream(figures, target, "hourly_usage", trigger, upsert)]
+    upsert = _table(deliveries.sparkSession, target).commit
+    return [feeds.start_watermarked(figures, deliveries, target, "hourly_usage", trigger, upsert)]
 
 
 def read_hourly_usage(spark: SparkSession, target: str) -> DataFrame:
