@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from trialmetry.operators import changes
 from trialmetry.operators.joins import join_on_hot_key
 from trialmetry.plans.catalogue import QUERIES
 from trialmetry.session import temporary_settings
@@ -63,6 +64,10 @@ def test_one_scan_no_join_and_few_shuffles(plan_of, name, shuffles):
     assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (1, 0, shuffles)
 
 
+def test_the_marts_need_no_window(plan_of):
+    assert "Window" not in plan_of("mart_reconciliation")
+
+
 def test_adoption_skips_deduplication_and_reads_three_columns(plan_of):
     plan = plan_of("activity_chi_squared")
     assert "struct<organization_id:string,activity_name:string,converted:boolean>" in plan
@@ -74,11 +79,17 @@ def test_only_the_first_goal_events_are_shuffled_by_organisation(plan_of):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan) and "In(activity_name" in plan
 
 
-def test_merging_a_load_shuffles_only_the_load(spark, messy_dir, target, explain):
+@pytest.mark.parametrize("limit", [0, changes.MAX_BROADCAST_HASHES])
+def test_a_load_meets_only_its_months_of_the_log_and_never_moves_them(
+    spark, messy_dir, target, explain, monkeypatch, limit
+):
+    monkeypatch.setattr(changes, "MAX_BROADCAST_HASHES", limit)
     tables, log = Tables(spark, messy_dir), EventLog(spark, target)
     log.merge(tables.trial_events(), None)
-    plan = explain(log.missing(tables.event_deliveries()))
-    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    plan = explain(log.missing(tables.event_deliveries().where("month(event_ts) = 5")))
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(event") == 1
+    assert re.search(r"PartitionFilters: \[[^]]*event_month#\d+ = 2024-05", plan)
+    assert ("Broadcast" in plan) == bool(limit)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -1,6 +1,8 @@
 """Publishing tables safely, and restarting a build."""
 
+import json
 import os
+import shutil
 import uuid
 from pathlib import Path
 from unittest import mock
@@ -8,14 +10,16 @@ from unittest import mock
 import pytest
 
 from tests.compare import assert_rows
-from tests.samples import csv_line, seven_trials, write_tables
+from tests.samples import START, csv_line, module_rules, seven_trials, write_tables
 from trialmetry.jobs import layers
+from trialmetry.operators import marts
 from trialmetry.operators.quality import KeyViolation
+from trialmetry.plans.catalogue import QUERIES
 from trialmetry.plans.inputs import lasting_csv_folder
 from trialmetry.sources.folders import shared_folder
 from trialmetry.sources.local import collect_small, small_frame
 from trialmetry.sources.raw_csv import HEADER
-from trialmetry.sources.warehouse import Warehouse
+from trialmetry.sources.warehouse import Warehouse, read_published
 
 
 @pytest.fixture
@@ -72,7 +76,7 @@ def test_a_stopped_build_resumes_and_new_input_starts_another(spark, tmp_path, t
     def build():
         return layers.build_warehouse(spark, str(folder), target, schema_prefix=prefix)
 
-    with mock.patch.object(layers, "publish_goals", side_effect=InterruptedError):
+    with mock.patch.object(layers, "publish_marts", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
             build()
     finished = set(Path(target, "staging").rglob("*.parquet"))
@@ -95,13 +99,50 @@ def test_a_stopped_build_resumes_and_new_input_starts_another(spark, tmp_path, t
     assert {row.n_orgs for row in build().collect()} == {8}
 
 
+def test_the_newest_pair_of_audited_marts_is_found_without_a_catalog(spark, tmp_path, target):
+    update = (1, "b", START, True, None, None, None)
+    tables = write_tables(tmp_path / "tables", trial_events=seven_trials(), trial_updates=[update])
+    QUERIES["republish_marts"](spark, tables, target)
+    both = (layers.GOALS_MART, layers.ACTIVATION_MART)
+    scored, activation = read_published(spark, target, *both)
+    with mock.patch.object(marts, "activation_mart", return_value=activation.union(activation)):
+        with pytest.raises(KeyViolation):
+            layers.publish_marts(Warehouse(spark, target), scored.where("converted"))
+
+    elsewhere = shutil.copytree(target, str(tmp_path / "copy [1]"))
+    found = read_published(spark, elsewhere, *both)
+    stamps = {row.created_at for mart in found for row in mart.collect()}
+    assert len(stamps) == 1 and [mart.count() for mart in found] == [7, 7]
+    updated = found[1].where("trial_start IS NULL").select("organization_id", "converted")
+    assert_rows(updated, [("b", True)])
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, target, layers.COUNTS)
+
+
+@pytest.mark.parametrize(
+    "query, name, figures",
+    [
+        ("org_activity_counts", "org_activity_counts", [27, 14, 7, 9]),
+        ("goals_mart", "events_without_organisation", [1]),
+        ("activation_mart", "activation", [7, 6, 5, 5, 3, 3, 2, 28.6, 42.9, 1, 1, 2, 3]),
+        ("product_metrics_report", "exports_loaded", [51, 7]),
+    ],
+)
+def test_jobs_report_their_figures(spark, tmp_path, target, query, name, figures):
+    events = [*seven_trials(), *[(None,) * 7] * 2]
+    tables = write_tables(tmp_path / "tables", trial_events=events, module_rules=module_rules())
+    QUERIES[query](spark, tables, target)
+    assert list(json.loads(Path(target, f"reports/{name}.json").read_text()).values()) == figures
+
+
 def test_an_archive_is_restored_again_only_if_it_changed(spark, tmp_path, target):
     lines = [("a.csv", number, "org,,,,,,") for number in (2, 3)]
     tables = write_tables(tmp_path / "tables", export_lines=lines[:1])
     first = lasting_csv_folder(spark, tables, target)
     assert lasting_csv_folder(spark, tables, target) == first
     write_tables(tables, export_lines=lines)
-    assert spark.read.text(lasting_csv_folder(spark, tables, target)).count() == 2
+    restored = spark.read.text(lasting_csv_folder(spark, tables, target)).select("value")
+    assert_rows(restored, [(HEADER,), ("org,,,,,,",), ("org,,,,,,",)])
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,13 +1,25 @@
 """Results worked out by hand, as a guard against a query and its SQL sharing a mistake."""
 
 from dataclasses import replace
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.samples import G1, G2, event_frame, seven_trials, trial, write_tables
+from tests.samples import (
+    G1,
+    G2,
+    G3,
+    START,
+    after,
+    event_frame,
+    module_rules,
+    seven_trials,
+    trial,
+    write_tables,
+)
 from trialmetry.config import GOALS
 from trialmetry.functions import stats
 from trialmetry.operators import funnel, marts, significance, timing
@@ -20,7 +32,17 @@ from trialmetry.sources.local import small_frame
 
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
-    folder = write_tables(tmp_path_factory.mktemp("seven"), trial_events=seven_trials())
+    flags = [(0, False), (1, False), (2, True), (3, False)]
+    updates = [(day, "a", after(START, day), flag, None, START, None) for day, flag in flags]
+    times = (after(START, day) for day in (-0.5, 1.5, 2, 2.5))
+    sent = [(n, START, "a", G1, time, False, None, START, None) for n, time in enumerate(times)]
+    folder = write_tables(
+        tmp_path_factory.mktemp("seven"),
+        trial_events=seven_trials(),
+        module_rules=module_rules(),
+        trial_updates=updates,
+        event_deliveries=sent,
+    )
     return lambda name: QUERIES[name](spark, folder)
 
 
@@ -74,6 +96,68 @@ def test_engagement_divides_by_all_organisations_of_an_outcome(run):
     assert weeks == [4, 1, 0, 1, 3, 1, 1, 1]
 
 
+def test_module_adoption_and_depth(run):
+    modules = [
+        ("Scheduling", 7, 1.0, 3 / 7, 0.0, 3_000 / 7),
+        ("Time&Attendance", 5, 5 / 7, 0.4, 0.5, 0.8),
+        ("Communication", 3, 3 / 7, 2 / 3, 0.25, 8 / 3),
+        ("Absence Mgmt", 1, 1 / 7, 0.0, 0.5, 0.0),
+        ("Payroll&Finance", 1, 1 / 7, 0.0, 0.5, 0.0),
+    ]
+    assert_rows(run("module_adoption"), modules)
+    depths = [(G2, 5, 3.0, 3.0, 3.0, 1), (G1, 7, 3.0, 20 / 7, 3.0, 2), (G3, 5, 1.0, 1.0, 1.0, 3)]
+    assert_rows(run("engagement_depth"), depths)
+
+
+def test_survival_curve(run):
+    conversions = [(1, 7, 1, 0, 1 / 7), (14, 6, 1, 0, 2 / 7), (30, 5, 1, 0, 3 / 7)]
+    censored = [(day, left, 0, 1, 3 / 7) for day, left in ((47, 4), (61, 3), (62, 2), (90, 1))]
+    assert_rows(run("conversion_survival_curve"), conversions + censored)
+
+
+def test_retention_by_cohort_and_by_date(run):
+    cohort = run("cohort_retention_matrix").where("cohort_week = DATE '2024-02-26'")
+    weeks = [(1, 3, 3, 1, 0, 0), (2, 3, 1, 1 / 3, 2, 0), (3, 3, 0, 0, 1, 0), (4, 3, 0, 0, 0, 0)]
+    assert_rows(cohort.drop("cohort_week"), weeks)
+    returns = run("cohort_retention_matrix").where("n_returned > 0")
+    assert_rows(returns, [(date(2024, 3, 11), 4, 1, 1, 1.0, 0, 1)])
+    active = {row[0]: row[1:] for row in run("rolling_active_orgs").collect()}
+    assert active[date(2024, 2, 1)] == (2, 3, 3, 2 / 3)
+    assert active[date(2024, 3, 1)] == (3, 3, 4, 3 / 4)
+
+
+def test_nudges_count_what_came_strictly_before_them(run):
+    prompts = run("onboarding_nudges").where("nudge = 'time_tracking_prompt'")
+    expected = [("a", 3, 1), ("c", 2, 0), ("d", 3, 1), ("e", 6, 2), ("g", 6, 2)]
+    assert_rows(prompts.drop("nudge", "due_at"), expected)
+    emails = run("onboarding_nudges").where("nudge = 'trial_ending_email'")
+    assert values(emails, "organization_id", "due_at") == ["a", "b", "d", "e", "g"]
+
+
+def test_account_history_and_drift(run):
+    second, third = after(START, 2), after(START, 3)
+    versions = [(1, False, START, second), (2, True, second, third), (3, False, third, None)]
+    history = run("trial_status_history")
+    assert_rows(history.select("version_no", "converted", "valid_from", "valid_to"), versions)
+    days = [(date(2023, 12, 31), 1, 0, 0), (date(2024, 1, 2), 1, 1, 0), (date(2024, 1, 3), 2, 2, 2)]
+    assert_rows(run("attribute_drift_report"), [(*day, 0, 0, 0) for day in days])
+
+
+def test_a_renamed_activity_raises_a_drop_and_a_spike(spark, tmp_path):
+    rows = [r for n in range(25) for r in trial(f"o{n}", {"old": [0, 0, 7, 14, 21], "new": [28]})]
+    folder = write_tables(tmp_path, trial_events=rows)
+    alerts = QUERIES["tracking_anomaly_alerts"](spark, folder, datetime(2024, 1, 30))
+    expected = [
+        ("old", date(2024, 1, 1), 25, 0.0, 25.0, "spike"),
+        ("old", date(2024, 1, 8), 25, 0.0, 25.0, "spike"),
+        ("old", date(2024, 1, 15), 25, 12.5, 12.5**0.5, None),
+        ("old", date(2024, 1, 22), 25, 25.0, 0.0, None),
+        ("old", date(2024, 1, 29), 0, 25.0, -5.0, "drop"),
+        ("new", date(2024, 1, 29), 25, 0.0, 25.0, "spike"),
+    ]
+    assert_rows(alerts, expected)
+
+
 def test_correlation(run):
     row = run("activity_correlation").where(F.col("activity_name") == G2).first()
     assert (row.correlation, row.p_value) == pytest.approx((-0.091287, 0.845671), abs=1e-6)

@@ -61,6 +61,28 @@ def publish_activation(warehouse: Warehouse, scored: DataFrame, goals: Goals = G
     return activation
 
 
+def publish_marts(
+    warehouse: Warehouse, scored: DataFrame, goals: Goals = GOALS
+) -> tuple[DataFrame, DataFrame]:
+    """Replace both marts in one step and with one build time, if both have sound keys."""
+    of_goals = warehouse.build(GOALS_MART, marts.with_build_time(scored), key=ORG)
+    built_at = of_goals.rows.agg(F.max("created_at")).scalar()
+    classified = marts.activation_mart(of_goals.rows, goals).withColumn("created_at", built_at)
+    activation = warehouse.build(ACTIVATION_MART, classified, key=ORG)
+    warehouse.release({GOALS_MART: of_goals, ACTIVATION_MART: activation})
+    report(marts.reconciliation(activation.rows, goals), warehouse.root, "activation")
+    return of_goals.rows, activation.rows
+
+
+def _land(warehouse: Warehouse, input_dir: str) -> DataFrame:
+    """Parse the files once into the quarantine and the landing table, unless that is done."""
+    if (landed := warehouse.finished(LANDING)) is not None:
+        return landed
+    with raw_csv.parsed(raw_csv.read_lines(warehouse.spark, input_dir)) as lines:
+        warehouse.build(QUARANTINE, raw_csv.rejected_lines(lines))
+        return warehouse.build(LANDING, clean_events(raw_csv.accepted_events(lines))).rows
+
+
 def _layer_size(layer: str, rows: DataFrame, n_events: Column, goals: Goals) -> DataFrame:
     missing = F.lit(None).cast("long")
     if ACTIVITY in rows.columns:
@@ -98,13 +120,11 @@ def build_warehouse(
     build_id = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
     warehouse = Warehouse(spark, target, schema_prefix, build_id)
 
-    lines = raw_csv.read_lines(spark, input_dir)
-    warehouse.publish(QUARANTINE, raw_csv.rejected_lines(lines))
-    staged = publish_staging(warehouse, clean_events(raw_csv.accepted_events(lines)), rules)
+    staged = publish_staging(warehouse, _land(warehouse, input_dir), rules)
+    warehouse.publish(QUARANTINE, warehouse.finished(QUARANTINE))
     counts = publish_counts(warehouse, staged)
     report_unattributed(warehouse, staged)
-    scored = publish_goals(warehouse, counts, goals)
-    activation = publish_activation(warehouse, scored, goals)
+    scored, activation = publish_marts(warehouse, marts.goals_mart(counts, goals), goals)
 
     layers = (
         ("landing", spark.table(warehouse.catalog_name(LANDING)), F.lit(1)),

@@ -37,13 +37,13 @@ def staging_events(clean: DataFrame, rules: ModuleRules) -> DataFrame:
     return clean.selectExpr(*staging_columns(rules))
 
 
-def org_activity_counts(staged: DataFrame, early_days: Sequence[int] = (7, 14)) -> DataFrame:
-    """One row per organisation and activity: usage, early usage and the organisation's attributes.
+def activity_totals(staged: DataFrame, early_days: Sequence[int] = (7, 14)) -> DataFrame:
+    """One row per organisation and activity: usage, early usage and those events' attributes.
 
-    The attributes are settled over these aggregated rows, so the events are read only once.
+    This is all that the goals mart needs.
     """
     day = F.col("days_into_trial")
-    counts = (
+    return (
         attributed(staged)
         .groupBy(ORG, ACTIVITY, "module_name")
         .agg(
@@ -55,8 +55,16 @@ def org_activity_counts(staged: DataFrame, early_days: Sequence[int] = (7, 14))
             *settled_attributes(),
         )
     )
+
+
+def org_activity_counts(staged: DataFrame, early_days: Sequence[int] = (7, 14)) -> DataFrame:
+    """The ``activity_totals`` with the attributes of the whole organisation on every row.
+
+    They are settled over these aggregated rows, so the events are read only once.
+    """
     attributes = {name: settled(name).over(Window.partitionBy(ORG)) for name in ATTRIBUTES}
-    return counts.withColumns(attributes).selectExpr("*", _DAYS_TO_CONVERT)
+    counts = activity_totals(staged, early_days).withColumns(attributes)
+    return counts.selectExpr("*", _DAYS_TO_CONVERT)
 
 
 def _counter(activity: str, counted: str) -> Column:
@@ -97,6 +105,14 @@ def goals_mart(
     )
 
 
+def with_account_state(scored: DataFrame, states: DataFrame) -> DataFrame:
+    """The goals mart with the attributes of ``states``, nulls included, where it has a row."""
+    known = states.select(ORG, F.struct(*ATTRIBUTES).alias("state"))
+    current = F.coalesce("state", F.struct(*ATTRIBUTES))
+    updated = scored.join(known, ORG, "left").withColumns({a: current[a] for a in ATTRIBUTES})
+    return updated.withColumn("days_to_convert", F.expr(_DAYS_TO_CONVERT)).drop("state")
+
+
 def activation_mart(scored: DataFrame, goals: Goals = GOALS) -> DataFrame:
     """Classify each row of the goals mart: activated or not, where it stalled, tier and segment."""
     flags = flag_columns(goals)

@@ -8,11 +8,13 @@ from trialmetry.config import ModuleRules
 from trialmetry.jobs import layers
 from trialmetry.jobs.ingest import export_clean_events
 from trialmetry.operators import marts
+from trialmetry.operators.changes import latest_updates
 from trialmetry.operators.cleaning import clean_events
 from trialmetry.plans import sql_parts as sql
 from trialmetry.plans.inputs import lasting_csv_folder, output_folder
+from trialmetry.schemas import EVENT_COLUMNS, ORG
 from trialmetry.sources.tables import Tables
-from trialmetry.sources.warehouse import Warehouse
+from trialmetry.sources.warehouse import Warehouse, read_published
 
 
 def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
@@ -26,7 +28,7 @@ def _staged(tables: Tables, rules: ModuleRules = ()) -> DataFrame:
 
 
 def _scored(tables: Tables) -> DataFrame:
-    return marts.goals_mart(marts.org_activity_counts(_staged(tables)))
+    return marts.goals_mart(marts.activity_totals(_staged(tables)))
 
 
 def staging_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def goals_mart(spark: SparkSession, data_dir: str, target: str | None = None) ->
     """Publish each organisation's usage counters and the trial goals that it met."""
     warehouse, staged = _warehouse(spark, target), _staged(Tables(spark, data_dir))
     layers.report_unattributed(warehouse, staged)
-    return layers.publish_goals(warehouse, marts.org_activity_counts(staged)).drop("created_at")
+    return layers.publish_goals(warehouse, marts.activity_totals(staged)).drop("created_at")
 
 
 GOALS_MART_SQL = f"""
@@ -163,6 +165,54 @@ SELECT unnest(['goals', 'activation']), count(*), count(*), NULL,
 FROM orgs"""
 
 
+def republish_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish both marts, rebuild them with the feeds, and return the build that readers find.
+
+    The rebuild adds the delivered events, however late, and takes each organisation's attributes
+    from its newest account update. The result is read back through the target's manifest alone.
+    """
+    tables, first = Tables(spark, data_dir), _warehouse(spark, target)
+    layers.publish_marts(first, _scored(tables))
+
+    events = clean_events(tables.trial_events().union(tables.event_deliveries()[EVENT_COLUMNS]))
+    scored = marts.goals_mart(marts.activity_totals(marts.staging_events(events, ())))
+    current = marts.with_account_state(scored, latest_updates(tables.trial_updates()))
+    layers.publish_marts(Warehouse(spark, first.root, first.schema_prefix), current)
+
+    goals, activation = read_published(spark, first.root, layers.GOALS_MART, layers.ACTIVATION_MART)
+    counters = ("shifts_created", "total_events", "goals_completed_count")
+    dates = ("trial_start", "trial_end", "converted", "converted_at", "days_to_convert")
+    verdicts = ("sequential_funnel_stage", "trial_activated", "activation_conversion_segment")
+    both = activation.drop(*counters).join(goals.select(ORG, *counters), ORG)
+    return both.select(ORG, *dates, *counters, *verdicts)
+
+
+REPUBLISH_MARTS_SQL = f"""
+WITH merged AS (FROM trial_events UNION SELECT {sql.EVENT_COLUMNS} FROM event_deliveries),
+orgs AS ({sql.orgs_of("merged")}),
+winners AS (
+    FROM trial_updates WHERE updated_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY organization_id ORDER BY updated_at DESC, update_id DESC) = 1),
+states AS (
+    SELECT organization_id, trial_start, trial_end, converted, converted_at FROM winners
+    UNION ALL
+    SELECT organization_id, trial_start, trial_end, flag, converted_at
+    FROM orgs ANTI JOIN winners USING (organization_id))
+SELECT s.*,
+       CASE WHEN s.converted THEN {sql.days("s.trial_start", "s.converted_at")} END
+           AS days_to_convert,
+       (SELECT count(*) FROM merged m WHERE m.organization_id = s.organization_id
+           AND activity_name = 'Scheduling.Shift.Created') AS shifts_created,
+       n_events AS total_events, n_goals AS goals_completed_count,
+       stage AS sequential_funnel_stage, activated AS trial_activated,
+       CASE WHEN activated AND s.converted THEN 'Activated & Converted'
+            WHEN activated AND NOT s.converted THEN 'Activated, Not Converted'
+            WHEN s.converted THEN 'Converted without Activation'
+            ELSE 'Not Activated, Not Converted' END AS activation_conversion_segment
+FROM states s JOIN orgs USING (organization_id)"""
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures by which to check the marts: goal counts, percentages and segments."""
     return marts.reconciliation(marts.activation_mart(_scored(Tables(spark, data_dir))))

@@ -1,24 +1,52 @@
-"""Publishes tables to the session's catalog by writing, auditing and only then switching over."""
+"""Publishes tables by writing them, auditing them, and only then switching over."""
 
+import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmetry.functions.quoting import sql_string
 from trialmetry.operators.quality import require_key
-from trialmetry.sources.folders import absolute, literal_path
-from trialmetry.sources.outputs import write_once
+from trialmetry.sources.folders import absolute, literal_path, read_text, write_text
+from trialmetry.sources.outputs import current_version, replace_output, write_once
+
+
+def _manifest(spark: SparkSession, root: str) -> dict[str, str]:
+    """Each published table's folder, relative to ``root``."""
+    version = current_version(spark, f"{root}/published")
+    return json.loads(read_text(spark, f"{version}/tables.json")) if version else {}
+
+
+def read_published(spark: SparkSession, root: str, *tables: str) -> list[DataFrame]:
+    """The current builds of the given ``schema.table`` names, found without any catalog.
+
+    They are looked up at one moment, so tables that were published together come from one build.
+    """
+    folders = _manifest(spark, root)
+    if missing := [table for table in tables if table not in folders]:
+        raise FileNotFoundError(f"{root} has no published {', '.join(missing)}.")
+    return [spark.read.parquet(literal_path(f"{root}/{folders[table]}")) for table in tables]
+
+
+@dataclass(frozen=True)
+class Build:
+    """A table that is written and audited, but not yet published."""
+
+    folder: str
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Catalog tables whose files lie below ``root``.
+    """Tables whose files lie below ``root``, listed in a manifest there and in the catalog.
 
-    Each build of a table gets its own folder, and the catalog moves to it in one step, so readers
+    Each build of a table gets its own folder, and the manifest moves to it in one step, so readers
     see the old build or the new one and never a part of either. Building again under the same
     ``build_id`` reuses the tables that are finished. Earlier builds stay on disk for rollback.
-    ``schema_prefix`` keeps the schemas of different environments apart.
+    ``schema_prefix`` keeps the schemas of different environments apart. A root takes one writer
+    at a time.
     """
 
     spark: SparkSession
@@ -34,15 +62,43 @@ class Warehouse:
         """Where this build keeps ``schema.table``."""
         return absolute(self.spark, "/".join([self.root, *table.split("."), self.build_id]))
 
-    def publish(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
-        """Replace ``schema.table`` with ``rows``, unless ``key`` is null or repeated in them."""
+    def finished(self, table: str) -> DataFrame | None:
+        """The rows of ``schema.table``, if this build has written it already."""
+        version = current_version(self.spark, self.folder(table))
+        return self.spark.read.parquet(literal_path(version)) if version else None
+
+    def build(self, table: str, rows: DataFrame, key: str | None = None) -> Build:
+        """Write ``rows`` for ``schema.table``. Fails if ``key`` is null or repeated in them."""
+
+        def read(version: str) -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(literal_path(version))
 
         def write_and_audit(version: str) -> None:
             (rows.sortWithinPartitions(key) if key else rows).write.parquet(version)
             if key:
-                require_key(self.spark.read.schema(rows.schema).parquet(literal_path(version)), key)
+                require_key(read(version), key)
+
+        version = write_once(self.spark, self.folder(table), write_and_audit)
+        return Build(version, read(version))
+
+    def release(self, builds: Mapping[str, Build]) -> None:
+        """Make these builds current all at once, and then point the catalog at each."""
+        for table in builds:
+            self._require_ours(table)
+        root = absolute(self.spark, self.root)
+        folders = {table: build.folder.removeprefix(f"{root}/") for table, build in builds.items()}
+        manifest = json.dumps(_manifest(self.spark, root) | folders, indent=2)
+        replace_output(
+            self.spark,
+            f"{root}/published",
+            lambda version: write_text(self.spark, f"{version}/tables.json", manifest),
+        )
+        for table, build in builds.items():
+            self._switch(table, build)
 
-        self._switch(table, rows, write_once(self.spark, self.folder(table), write_and_audit))
+    def publish(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Replace ``schema.table`` with ``rows``, unless ``key`` is null or repeated in them."""
+        self.release({table: self.build(table, rows, key)})
         return self.spark.table(self.catalog_name(table))
 
     def publish_view(self, view: str, query: str) -> DataFrame:
@@ -58,15 +114,18 @@ class Warehouse:
             f"CREATE SCHEMA IF NOT EXISTS {self.catalog_name(schema)} LOCATION {location}"
         )
 
-    def _switch(self, table: str, rows: DataFrame, folder: str) -> None:
+    def _require_ours(self, table: str) -> None:
+        name, catalog = self.catalog_name(table), self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not a table of this warehouse.")
+
+    def _switch(self, table: str, build: Build) -> None:
         self._create_schema(table)
         name, catalog = self.catalog_name(table), self.spark.catalog
         if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not a table of this warehouse.")
-            if self.spark.table(name).dtypes == rows.dtypes:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(folder)}")
+            if self.spark.table(name).dtypes == build.rows.dtypes:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(build.folder)}")
                 return
             # Dropping an external table only forgets its name; its files stay.
             self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, path=folder, source="parquet", schema=rows.schema)
+        catalog.createTable(name, path=build.folder, source="parquet", schema=build.rows.schema)
