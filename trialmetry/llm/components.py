@@ -36,8 +36,8 @@ def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """The labels of the graph whose stored ``edges`` have two columns of different nodes.
 
-    Earlier ``labels`` count as further edges. Each round hooks every node to its smallest
-    neighbour, and two rounds at least halve the unfinished components.
+    Earlier ``labels`` count as further edges. Each pass hooks every node to its smallest
+    neighbour, and two passes at least halve the unfinished components.
     """
     edges = edges.toDF("a", "b")
     if labels is not None and not edges.isEmpty():

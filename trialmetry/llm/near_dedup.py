@@ -3,10 +3,10 @@
 Each member of a bucket is compared with the bucket's centre, so a group of a million copies costs
 about a million comparisons. Every link is confirmed on the full shingle sets.
 
-A centre can be unlike members that resemble each other. So that no such link is lost, a bucket
-whose remaining members lie in several components gets new centres, until it is settled. Before
-that, members leave if they share too few shingles with other components to reach the threshold.
-This empties the buckets that only a common passage has filled.
+A centre can be unlike members that resemble each other. So that no such link is lost, the members
+of buckets that still span several components are settled exactly. They are bucketed anew by their
+rarest shingles, of which similar sets must share one (the prefix and position filters of Xiao et
+al., 2008). That leaves out those that only have a passage in common, and further stars do the rest.
 """
 
 from fractions import Fraction
@@ -19,9 +19,9 @@ from trialmetry.llm.components import connected_components, with_root
 from trialmetry.llm.frames import lookup, spare_name, stored
 from trialmetry.llm.minhash import Banding, as_lists, shingle_sets
 
-# Each further round gives an unsettled bucket this many times more centres, up to the maximum.
+# Each further pass gives an unsettled bucket this many times more centres, up to the maximum.
 # Within that maximum, Spark picks a bucket's centres before the shuffle.
-CENTRE_GROWTH = 16
+CENTRE_GROWTH = 64
 MAX_CENTRES = 1000
 
 
@@ -43,42 +43,48 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return stored(members, "bucket-members")
 
 
-def _confirmed(stars: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The star edges whose full sets are similar enough, and whether they are ``identical``."""
-    edges = stored(stars.select("doc_id", "centre").distinct(), "star-edges")
-    pairs = lookup(edges, sets.toDF("centre", "centre_shingles"), "centre", spread_by="doc_id")
-    common = F.size(F.array_intersect("shingles", "centre_shingles"))
-    sizes = F.size("shingles"), F.size("centre_shingles")
-    return stored(
-        pairs.join(sets, "doc_id")
-        .where(_reaches(common, *sizes, threshold))
-        .select("doc_id", "centre", (F.col("shingles") == F.col("centre_shingles")).alias("same")),
-        "links",
-    )
+def _by_member(stars: DataFrame) -> DataFrame:
+    """Each document with its ``centres``. A centre is among its own."""
+    return stars.groupBy("doc_id").agg(F.collect_set("centre").alias("centres"))
+
+
+def _confirmed(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The edges to ``centres`` whose full sets are similar enough, or even the ``same``."""
+    hubs = sets.where(F.array_contains("centres", F.col("doc_id")))
+    hubs = hubs.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("others"))
+    spokes = sets.select("doc_id", F.explode("centres").alias("centre"), "shingles")
+    pairs = lookup(spokes.where(F.col("doc_id") != F.col("centre")), hubs, "centre", "doc_id")
+    common = F.size(F.array_intersect("shingles", "others"))
+    links = pairs.where(_reaches(common, F.size("shingles"), F.size("others"), threshold))
+    same = F.col("shingles") == F.col("others")
+    return stored(links.select("doc_id", "centre", same.alias("same")), "links")
+
+
+def _mixed() -> Column:
+    return (F.min("component") != F.max("component")).alias("mixed")
 
 
 def _unsettled(members: DataFrame, labels: DataFrame, *statistics: Column) -> DataFrame:
     """The members of buckets that span several components, with ``statistics`` of their bucket."""
     members = with_root(members, labels, "doc_id", "component", spread_by="bucket")
-    mixed = (F.min("component") != F.max("component")).alias("mixed")
-    buckets = members.groupBy("bucket").agg(mixed, *statistics).where("mixed").drop("mixed")
+    buckets = members.groupBy("bucket").agg(_mixed(), *statistics).where("mixed").drop("mixed")
     return lookup(members, stored(buckets, "unsettled-buckets"), "bucket", spread_by="doc_id")
 
 
-def _foreign_overlap(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each member's ``size``, and the number of its shingles that other components have too."""
-    docs = members.select("doc_id", "component").distinct().join(sets, "doc_id")
-    shingles = stored(docs, "unsettled-sets").select(
-        "doc_id", "component", F.size("shingles").alias("size"), "shingles"
-    )
-    shingles = shingles.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    spread = shingles.groupBy("shingle").agg(
-        (F.min("component") != F.max("component")).alias("foreign"), F.count("*").alias("count")
-    )
-    foreign = stored(spread.where("foreign"), "foreign-shingles")
-    held = lookup(shingles, foreign.select("shingle"), "shingle", "doc_id", key_counts=foreign)
-    overlap = held.groupBy("doc_id").agg(F.min("size").alias("size"), F.count("*").alias("overlap"))
-    return stored(overlap, "foreign-overlap")
+def _prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Bucket documents by each shingle that could be the rarest they share with another component.
+
+    ``overlap`` is the most that they could then share: that shingle and all commoner ones.
+    """
+    sized = sets.withColumn("size", F.size("shingles"))
+    shingles = sized.select("doc_id", "component", "size", F.explode("shingles").alias("bucket"))
+    foreign = shingles.groupBy("bucket").agg(_mixed(), F.count("*").alias("count")).where("mixed")
+    foreign = stored(foreign.drop("mixed"), "foreign-shingles")
+    held = lookup(shingles, foreign, "bucket", spread_by="doc_id", key_counts=foreign)
+    overlap = F.rank().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
+    ranked = held.select("bucket", "doc_id", "size", overlap.alias("overlap"))
+    within_reach = _reaches(F.col("overlap"), F.col("size"), F.col("overlap"), threshold)
+    return stored(ranked.where(within_reach), "prefix-buckets")
 
 
 def _hopeful(members: DataFrame, labels: DataFrame, threshold: Fraction) -> DataFrame:
@@ -105,38 +111,31 @@ def _settle(
     members: DataFrame, sets: DataFrame, labels: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """Extend ``labels`` by further stars until no bucket can join two components."""
-    members = stored(_unsettled(members, labels), "unsettled-members")
-    if members.isEmpty():
+    unsettled = _unsettled(members, labels).select("doc_id", "component").distinct()
+    unsettled = stored(unsettled, "unsettled-documents")
+    if unsettled.isEmpty():
         return labels
-    size, overlap, hub = F.col("size"), F.col("overlap"), F.col("hub")
-    linkable = _foreign_overlap(members, sets).where(_reaches(overlap, size, overlap, threshold))
-    members, n_centres = members.join(linkable, "doc_id"), 1
+    sets = stored(sets.drop("centres").join(unsettled, "doc_id"), "unsettled-sets")
+    members, n_centres, hub = _prefix_buckets(sets, threshold), 1, F.col("hub")
     while not (members := _hopeful(members, labels, threshold)).isEmpty():
         n_centres = min(n_centres * CENTRE_GROWTH, MAX_CENTRES)
         centres = _next_centres(members, n_centres)
-        stars = lookup(members, centres, "bucket", spread_by="doc_id").where(
+        spokes = lookup(members, centres, "bucket", spread_by="doc_id").where(
             (F.col("component") != hub.component)
-            & _reaches(F.least(overlap, hub.overlap), size, hub["size"], threshold)
+            & _reaches(F.least("overlap", hub.overlap), F.col("size"), hub["size"], threshold)
         )
-        links = _confirmed(stars.withColumn("centre", hub.doc_id), sets, threshold)
+        ends = F.explode(F.array("doc_id", hub.doc_id)).alias("doc_id")
+        stars = _by_member(spokes.select(ends, hub.doc_id.alias("centre")))
+        links = _confirmed(stored(sets.join(stars, "doc_id"), "stars"), threshold)
         labels = connected_components(links.select("doc_id", "centre"), labels)
         members = members.join(centres.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "anti")
     return labels
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
-) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
-
-    Words are split at ASCII white space with A-Z lower-cased. Two documents are linked if the
-    Jaccard similarity of their sets of ``shingle_words`` consecutive words reaches ``threshold``.
-    A component is named after its smallest id, which is the one kept. Lower thresholds need a
-    ``banding`` with fewer rows.
-
-    A text with fewer words is one shingle. A text without words, a null text and a row without an
-    id link to nothing and are kept. Rows that share an id share its component.
-    """
+def _sketch_and_label(
+    docs: DataFrame, shingle_words: int, threshold: float, banding: Banding
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's sketch, and the component labels of the documents that are not kept."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be in (0, 1].")
     exact = Fraction(threshold).limit_denominator(10**6)
@@ -153,28 +152,44 @@ def near_duplicate_groups(
     sketches = texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
     sketches = stored(sketches, "sketches")
     members = _shared_buckets(sketches)
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(candidates.select("doc_id", shingles("text").alias("shingles")), "shingle-sets")
+    candidates = texts.join(_by_member(members), "doc_id")
+    sets = stored(candidates.withColumn("shingles", shingles("text")).drop("text"), "shingle-sets")
 
-    spokes = members.where(F.col("doc_id") != F.col("centre"))
-    links = _confirmed(spokes, sets, exact)
+    links = _confirmed(sets, exact)
     labels = connected_components(links.select("doc_id", "centre"))
+    spokes = members.where(F.col("doc_id") != F.col("centre")).drop("centre")
     # A document with the same set as a smaller one has no link that this one lacks.
     distinct = spokes.join(links.where("same").select("doc_id"), "doc_id", "anti")
-    labels = _settle(distinct.select("bucket", "doc_id"), sets, labels, exact)
+    return sketches, _settle(distinct, sets, labels, exact)
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
+) -> DataFrame:
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    component = F.coalesce("root", "doc_id")
+    Words are split at ASCII white space with A-Z lower-cased. Two documents are linked if the
+    Jaccard similarity of their sets of ``shingle_words`` consecutive words reaches ``threshold``.
+    A component is named after its smallest id, which is the one kept. Lower thresholds need a
+    ``banding`` with fewer rows.
+
+    A text with fewer words is one shingle. A text without words, a null text and a row without an
+    id link to nothing and are kept. Rows that share an id share its component.
+    """
+    sketches, labels = _sketch_and_label(docs, shingle_words, threshold, banding)
     return sketches.join(labels, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",
-        component.alias("component_id"),
+        F.coalesce("root", "doc_id").alias("component_id"),
         F.col("root").isNull().alias("kept"),
     )
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
+) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold)
+    _, labels = _sketch_and_label(docs, shingle_words, threshold, banding)
     copy = spare_name("copy")
-    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias(copy))
+    copies = labels.select(F.col("node").alias(copy))
     return docs.join(copies, F.col("doc_id") == F.col(copy), "anti")

@@ -2,7 +2,7 @@
 
 The first page is the first wrapper. Each further token stream is aligned with it, and a mismatch
 generalises it: differing texts become a slot, a token that one side lacks becomes optional, and a
-token that comes round again makes a repeated group. The contents of matched elements are then
+token that recurs makes a repeated group. The contents of matched elements are then
 aligned in the same way. Every term remembers what it matched, so aligning also extracts.
 """
 
@@ -87,9 +87,9 @@ def _align(element: Term) -> None:
             term.nodes.append(node)
             term.pages.append(page)
     for group in groups(body):
-        rounds = len(element.nodes) + sum(restarts[term] for term in group)
+        passes = len(element.nodes) + sum(restarts[term] for term in group)
         for term in group:
-            term.optional = visits[term] < rounds
+            term.optional = visits[term] < passes
 
 
 def infer(pages: list[Node]) -> list[Term]:
