@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import pages
 from trialmetry.llm import queries
-from trialmetry.llm.url_filter import BloomFilter, canonical_url, judge_urls, rule_table
+from trialmetry.llm.bloom import BloomFilter
+from trialmetry.llm.url_filter import canonical_url, judge_urls, rule_table
 from trialmetry.sources.local import small_frame
 
 # All addresses are made up for the tests.
@@ -70,7 +71,7 @@ def test_the_exact_join_removes_false_hits(spark, large_tables, bits_per_entry):
 
 def test_the_filter_misses_nothing_and_passes_little(spark):
     probes = spark.range(105_000).withColumn("entry", F.col("id").cast("string"))
-    hits = BloomFilter.of(probes.where("id < 5000")).possible_hits(probes)
+    hits = BloomFilter.of(probes.where("id < 5000"), "entry").possible_hits(probes)
     listed, unlisted = hits.agg(F.count_if(hits.id < 5_000), F.count_if(hits.id >= 5_000)).first()
     assert listed == 5_000 and 0 < unlisted < 300
 

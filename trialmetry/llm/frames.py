@@ -82,6 +82,7 @@ def lookup(
     spread_by: str,
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """An inner or left join on ``key`` that never gathers the ``rows`` of a hot key in one task.
 
@@ -91,7 +92,8 @@ def lookup(
     partition, which bounds their broadcast.
 
     Both sides are read more than once, so they should be stored or cheap. A caller that already
-    has the ``count`` of rows for each key saves a shuffle by passing it as ``key_counts``.
+    has the ``count`` of rows for each key saves a shuffle by passing it as ``key_counts``. With
+    ``hashed``, a shuffled table of short rows is put in hash tables instead of being sorted.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
@@ -108,4 +110,5 @@ def lookup(
 
     sliced = salted(rows, F.pmod(F.xxhash64(spread_by), slices))
     copies = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    copies = copies.hint("shuffle_hash") if hashed else copies
     return sliced.join(copies, [key, "_salt"], how).drop("_salt")

@@ -5,22 +5,14 @@ of the lists discards nearly all unlisted forms where the pages are read. The po
 an exact hash join, which removes the false ones.
 """
 
-import math
-import operator
 from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmetry.llm.bloom import BloomFilter
 from trialmetry.llm.frames import ascii_lower, lookup, stored, text_or_empty
 
-# A block is one cache line of eight words, and an entry sets one bit in each.
-BLOCK_WORDS = 8
-# Bounds the broadcast filter to 64 MB. Longer lists only send more false hits to the exact join.
-MAX_BLOCKS = 2**20
-
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that track a visit and do not choose the page.
 _TRACKING = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
@@ -55,43 +47,6 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
-@dataclass(frozen=True)
-class BloomFilter:
-    """A blocked Bloom filter of the strings in a column ``entry``, as one row per used block."""
-
-    n_blocks: int
-    blocks: DataFrame
-
-    @staticmethod
-    def _block(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("entry"), F.lit(n_blocks)).alias("block")
-
-    @staticmethod
-    def _bits() -> dict[str, Column]:
-        """The entry's bit in each word, each chosen by six bits of a second hash."""
-        second, one = F.xxhash64(F.lit(BLOCK_WORDS), "entry"), F.lit(1).cast("long")
-        places = (F.shiftright(second, 6 * n).bitwiseAND(63) for n in range(BLOCK_WORDS))
-        return {
-            f"word_{n}": F.call_function("shiftleft", one, place.cast("int"))
-            for n, place in enumerate(places)
-        }
-
-    @classmethod
-    def of(cls, entries: DataFrame, bits_per_entry: float = 16) -> "BloomFilter":
-        """Build the filter. With 16 bits per entry, about one unlisted string in 1,000 passes."""
-        wanted = math.ceil(entries.count() * bits_per_entry / (64 * BLOCK_WORDS))
-        n_blocks = min(max(wanted, 1), MAX_BLOCKS)
-        words = (F.bit_or(bit).alias(word) for word, bit in cls._bits().items())
-        return cls(n_blocks, stored(entries.groupBy(cls._block(n_blocks)).agg(*words), "bloom"))
-
-    def possible_hits(self, probes: DataFrame) -> DataFrame:
-        """The rows whose ``entry`` may be listed. No listed one is missing; nothing is shuffled."""
-        present = (F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits().items())
-        located = probes.select("*", self._block(self.n_blocks))
-        tested = located.join(F.broadcast(self.blocks), "block")
-        return tested.where(reduce(operator.and_, present)).select(*probes.columns)
-
-
 def _page_entry() -> Column:
     # No host holds a question mark, so a listed page is never mistaken for a rule.
     return F.concat(F.lit("?"), canonical_url())
@@ -156,8 +111,8 @@ def judge_urls(
     )
     forms = F.array_append(_rule_forms(entries), _page_entry())
     probes = urls.select("page", F.explode(forms).alias("entry"))
-    possible = BloomFilter.of(entries, bits_per_entry).possible_hits(probes)
-    hits = lookup(possible, entries.hint("shuffle_hash"), "entry", spread_by="page")
+    possible = BloomFilter.of(entries, "entry", bits_per_entry).possible_hits(probes)
+    hits = lookup(possible, entries, "entry", spread_by="page", hashed=True)
 
     rule = F.when(F.col("n_labels").isNotNull(), F.col("entry"))
     precedence = F.struct(F.length(rule).alias("length"), "blocks", rule.alias("rule"))
