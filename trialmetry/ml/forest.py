@@ -53,6 +53,8 @@ def _fit(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificatio
         seed=settings.seed,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
+        # Otherwise every level sends all the trees grown so far to the tasks.
+        cacheNodeIds=True,
     )
     weight = F.when(converted, n_others).otherwise(n_converted)
     return forest.fit(rows.withColumns({"label": converted.cast("double"), "weight": weight}))
