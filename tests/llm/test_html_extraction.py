@@ -110,6 +110,9 @@ def test_a_lone_page_is_judged_by_its_structure(layout, n):
         ("<p>seen</p><p hidden>no</p><div style='display: none'>no</div>", "seen"),
         ("</div>bare text<script>never closed", "bare text"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
+        ("<nav><a href=/>Home</a><article><h1>T</h1><p>open menu</article>", "T\nopen menu"),
+        ("<div class=has-sidebar><div><p>no title</div><div class=sidebar>x</div>", "no title"),
+        ("<div><h1>T</h1>" + "<div>part</div>" * 30_000, "T" + "\npart" * 30_000),
         ("<p>&#" + "9" * 5_000 + ";", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],

@@ -28,7 +28,7 @@ CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "text"}
 MAX_LINK_SHARE = 0.6
 # A slot is part of the template if it varies less than this, relative to the article.
 MIN_VARIETY = 0.4
-# So is a paragraph that this share of a site's different articles have, given so many of them.
+# Outside an article element, so is a paragraph that this share of at least so many pages have.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 8
 # The author or date of a comment has at most so many characters on average.
 BYLINE_CHARS = 40
@@ -83,23 +83,40 @@ def _boxes(terms: list[Term]) -> set[Term]:
     return boxes
 
 
+def _holders(terms: list[Term], *tags: str) -> set[Term]:
+    """The elements with one of the tags, and all those around them."""
+    found = set()
+    for term in reversed(terms[1:]):
+        if term.tag in tags or term in found:
+            found |= {term, term.parent}
+    return found
+
+
 def _furniture(terms: list[Term]) -> set[Term]:
-    """The marked elements. A form or a class like "has-sidebar" around the article is no mark."""
-    chars, titled, in_article = Counter(), set(), set()
+    """The marked elements and their contents."""
+    chars = Counter()
     for term in reversed(terms[1:]):
         chars[term] += sum({n.text: len(n.text) - n.linked_chars for n in term.nodes}.values())
         chars[term.parent] += chars[term]
-        if term.tag in ("h1", "main") or term in titled:
-            titled |= {term, term.parent}
-    marked = set()
+    titled, around_article = _holders(terms, "h1", "main"), _holders(terms, "article", "main")
+
+    def wraps_the_page(term: Term) -> bool:
+        """A form, a class like "has-sidebar" or a menu left unclosed can hold the article."""
+        share = chars[term] / max(chars[terms[0]], 1)
+        if term.tag in FURNITURE_TAGS and term not in around_article:
+            return False
+        if titled:
+            return term in titled and share > 0.5
+        return share > 0.9 and sum(inner.tag in LAYOUT for inner in term.body) > 1
+
+    marked, in_article = set(), set()
     for term in terms[1:]:
         words = _words(term)
         if ARTICLE_WORDS & {term.tag, *words} or term.parent in in_article:
             in_article.add(term)
-        named = term.tag == "form" or bool(words & FURNITURE_WORDS)
-        dominates = 2 * chars[term] > chars[terms[0]]
-        frames = term in titled and (term in in_article or named and dominates)
-        if (named or term.tag in FURNITURE_TAGS) and not frames or term.parent in marked:
+        suspect = term.tag in FURNITURE_TAGS or term.tag == "form" or words & FURNITURE_WORDS
+        heads_article = term in titled and term in in_article
+        if term.parent in marked or suspect and not (heads_article or wraps_the_page(term)):
             marked.add(term)
     return marked
 
@@ -192,7 +209,7 @@ def _article_blocks(core: Term, evidence: dict[Term, Evidence]) -> set[Node]:
     blocks, pending = set(), [(frame, frame is not core)]
     for term, beside_core in pending:
         if term.tag == TEXT:
-            blocks.update(_own_texts(term, variety))
+            blocks.update(term.nodes if frame.tag == "article" else _own_texts(term, variety))
         inside = (inner for inner in term.body if belongs(inner, beside_core))
         pending.extend((inner, beside_core and inner is not core) for inner in inside)
     return blocks

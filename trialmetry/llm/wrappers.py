@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from trialmetry.llm.markup import TEXT, Node
 
 _BOXES = {"div", "section", "table", "tr", "td"}
+# More boxes of one kind side by side are a list, even if every page has the same number.
+MAX_LAYOUT_BOXES = 8
 
 
 @dataclass(slots=True, eq=False)
@@ -46,7 +48,8 @@ def _roles(parents: list[Node]) -> list[list[tuple]]:
 
     streams = [[role(child) for child in parent.children] for parent in parents]
     for box, count in Counter(streams[0]).items():
-        if box[-1] == 0 and count > 1 and all(stream.count(box) == count for stream in streams):
+        is_few = box[-1] == 0 and 1 < count <= MAX_LAYOUT_BOXES
+        if is_few and all(stream.count(box) == count for stream in streams):
             for stream in streams:
                 places = iter(range(count))
                 stream[:] = [(*box, next(places)) if token == box else token for token in stream]
