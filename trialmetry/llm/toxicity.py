@@ -21,6 +21,9 @@ from trialmetry.llm.tokens import chunks, tokenize
 STEM_LENGTHS = (4, 5, 6)
 # The G statistic at which one test in 1,000 is significant by chance.
 MIN_EVIDENCE = 10.83
+# How many times as common a feature must be in toxic texts. In a large sample, everyday words pass
+# the test alone, merely because toxic texts tend to be longer.
+MIN_LIFT = 2
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,8 @@ def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
 
     n, n_toxic = F.col("n"), F.col("n_toxic")
     evidence = 2 * (surprise(n_toxic, n) + surprise(toxic - n_toxic, total - n))
-    telling = counts.where((n_toxic * total > n * toxic) & (evidence >= MIN_EVIDENCE))
+    lifted = n_toxic * (total - toxic) >= MIN_LIFT * (n - n_toxic) * toxic
+    telling = counts.where(lifted & (evidence >= MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features).toArrow()
     return best["feature"].to_numpy()[np.cumsum(best["n"].to_numpy()) <= training.max_cells]
 
