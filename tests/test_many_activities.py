@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.compare import assert_rows
 from tests.samples import G1, G2, G3, START, trial, write_tables
 from trialmetry.ml.forest import ForestSettings
 from trialmetry.plans.catalogue import QUERIES
@@ -42,9 +43,9 @@ def test_the_forest_ranks_every_name(run):
     assert ranking.count() == N_ACTIVITIES
 
 
-def test_the_wide_export_needs_its_width_raised(run):
+def test_the_wide_export_needs_its_width_raised(spark, tmp_path):
+    folder = write_tables(tmp_path, trial_events=trial("noisy", STRAYS)[:1_200])
     with pytest.raises(ValueError, match="max_width"):
-        run("feature_matrix_reload")
-    cells = run("feature_matrix_reload", max_width=N_ACTIVITIES)
-    n_strays = "count_if(activity_name LIKE 'Stray%' AND event_count = 1)"
-    assert cells.selectExpr("count(*)", n_strays).first() == (42 * N_ACTIVITIES, len(STRAYS))
+        QUERIES["feature_matrix_reload"](spark, folder, max_width=1_000)
+    cells = QUERIES["feature_matrix_reload"](spark, folder, max_width=1_200)
+    assert_rows(cells, [("noisy", name, 1) for name in list(STRAYS)[:1_200]])
