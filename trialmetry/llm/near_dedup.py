@@ -15,20 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmetry.llm.bloom import BloomFilter
 from trialmetry.llm.components import connected_components, with_root
 from trialmetry.llm.frames import lookup, spare_name, stored
 from trialmetry.llm.minhash import Banding, as_lists, shingle_sets
 
 # Each further pass gives an unsettled bucket this many times more centres, up to the maximum.
 # Within that maximum, Spark picks a bucket's centres before the shuffle.
-CENTRE_GROWTH = 64
+CENTRE_GROWTH = 128
 MAX_CENTRES = 1000
 
 
 def _reaches(common: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
     """Whether sets with so many ``common`` elements reach the Jaccard threshold, in integers."""
-    common = common.cast("long")
-    return common * threshold.denominator >= (size_a - common + size_b) * threshold.numerator
+    share, whole = threshold.as_integer_ratio()
+    return common.cast("long") * (whole + share) >= (size_a.cast("long") + size_b) * share
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -39,6 +40,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         F.min("doc_id").alias("centre"), F.count("*").alias("count")
     )
     shared = stored(shared.where(F.col("count") > 1), "shared-buckets")
+    # Most documents are alone in their buckets, and need not be shuffled again to find that out.
+    entries = BloomFilter.of(shared, "bucket").possible_hits(entries)
     members = lookup(entries, shared.drop("count"), "bucket", "doc_id", key_counts=shared)
     return stored(members, "bucket-members")
 
@@ -88,21 +91,23 @@ def _prefix_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _hopeful(members: DataFrame, labels: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that could still link two components within their bucket."""
+    """The members that could still link two components, and which are ``outside`` the main one."""
     size, overlap = F.col("size"), F.col("overlap")
     # The smaller set of a linked pair overlaps enough for a partner of its own size.
     promising = F.max(_reaches(overlap, size, size, threshold)).alias("promising")
-    rows = _unsettled(members, labels, F.min(size).alias("least_size"), promising)
+    # A component that holds most of a bucket is its median, which a small sketch can find.
+    tag = F.shiftright(F.xxhash64("component"), 12)
+    main = F.percentile_approx(tag, 0.5, 20).alias("main")
+    rows = _unsettled(members, labels, F.min(size).alias("least_size"), promising, main)
     rows = rows.where(F.col("promising") & _reaches(overlap, size, F.col("least_size"), threshold))
-    return stored(rows.drop("least_size", "promising"), "hopeful-members")
+    rows = rows.withColumn("outside", tag != F.col("main"))
+    return stored(rows.drop("least_size", "promising", "main"), "hopeful-members")
 
 
 def _next_centres(members: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` members of each bucket. Small components go first, as that settles it."""
-    weights = stored(members.groupBy("component").count(), "component-weights")
-    weighed = lookup(members, weights, "component", spread_by="doc_id", key_counts=weights)
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("count", "doc_id"))
-    chosen = weighed.withColumn("turn", turn).where(F.col("turn") <= count)
+    """Up to ``count`` members of each bucket. Every new link has an end outside its main part."""
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
+    chosen = members.where("outside").withColumn("turn", turn).where(F.col("turn") <= count)
     hub = F.struct("doc_id", "component", "size", "overlap")
     return stored(chosen.select("bucket", hub.alias("hub")), "centres")
 
@@ -117,7 +122,7 @@ def _settle(
         return labels
     sets = stored(sets.drop("centres").join(unsettled, "doc_id"), "unsettled-sets")
     members, n_centres, hub = _prefix_buckets(sets, threshold), 1, F.col("hub")
-    while not (members := _hopeful(members, labels, threshold)).isEmpty():
+    while not (members := _hopeful(members, labels, threshold)).where("outside").isEmpty():
         n_centres = min(n_centres * CENTRE_GROWTH, MAX_CENTRES)
         centres = _next_centres(members, n_centres)
         spokes = lookup(members, centres, "bucket", spread_by="doc_id").where(
