@@ -105,9 +105,16 @@ def _hopeful(members: DataFrame, labels: DataFrame, threshold: Fraction) -> Data
 
 
 def _next_centres(members: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` members of each bucket. Every new link has an end outside its main part."""
-    turn = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-    chosen = members.where("outside").withColumn("turn", turn).where(F.col("turn") <= count)
+    """Up to ``count`` members of each bucket.
+
+    A single one is the most typical, which gathers a group of variants at one comparison each.
+    More are taken from outside the main component, where every further link has an end.
+    """
+    if count > 1:
+        members = members.where("outside")
+    typicality = F.col("overlap") / F.col("size")
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(typicality.desc(), "doc_id"))
+    chosen = members.withColumn("turn", turn).where(F.col("turn") <= count)
     hub = F.struct("doc_id", "component", "size", "overlap")
     return stored(chosen.select("bucket", hub.alias("hub")), "centres")
 
@@ -123,8 +130,8 @@ def _settle(
     sets = stored(sets.drop("centres").join(unsettled, "doc_id"), "unsettled-sets")
     members, n_centres, hub = _prefix_buckets(sets, threshold), 1, F.col("hub")
     while not (members := _hopeful(members, labels, threshold)).where("outside").isEmpty():
-        n_centres = min(n_centres * CENTRE_GROWTH, MAX_CENTRES)
         centres = _next_centres(members, n_centres)
+        n_centres = min(n_centres * CENTRE_GROWTH, MAX_CENTRES)
         spokes = lookup(members, centres, "bucket", spread_by="doc_id").where(
             (F.col("component") != hub.component)
             & _reaches(F.least("overlap", hub.overlap), F.col("size"), hub["size"], threshold)
