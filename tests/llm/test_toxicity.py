@@ -42,6 +42,22 @@ def test_grades_share_weights_over_ordered_thresholds(spark, model):
     assert [row.toxic for row in scores] == [False, True, True, True]
 
 
+def test_abuse_is_learned_although_long_clean_texts_share_its_stem(spark):
+    clean = [prose(n, 20) for n in range(60)] + [f"{prose(n, 5_000)} grolkery" for n in range(12)]
+    toxic = [f"{prose(n, 20)} " + " ".join(f"grolk{n}{end}" for end in "aeiou") for n in "bcd"]
+    grades = enumerate([0] * len(clean) + [1] * len(toxic))
+    fitted = fit_toxicity(documents(spark, clean + toxic), labels(spark, grades))
+    unseen = ["grolkxa grolkxe grolkxi grolkxo grolkxu", "grolkery", prose(99, 5_000)]
+    scores = score_toxicity(documents(spark, unseen), fitted)
+    assert_rows(scores.select("doc_id", "toxic"), [(0, True), (1, False), (2, False)])
+
+
+def test_a_word_that_one_toxic_text_repeats_stays_harmless(spark):
+    texts = [prose(n, 20) for n in range(60)] + ["teapot " * 500]
+    fitted = fit_toxicity(documents(spark, texts), labels(spark, enumerate([0] * 60 + [1])))
+    assert not score_toxicity(documents(spark, ["teapot " * 400]), fitted).first().toxic
+
+
 def test_odd_rows(spark, model):
     clean = [(1, None), (2, ""), (3, prose(1, 200_000)), (None, "fine"), (4, "fine"), (4, "fine")]
     toxic = [(4, "zib"), (None, "zib"), (5, prose(1, 200_000) + " zib")]

@@ -21,9 +21,11 @@ from trialmetry.llm.tokens import chunks, tokenize
 STEM_LENGTHS = (4, 5, 6)
 # The G statistic at which one test in 1,000 is significant by chance.
 MIN_EVIDENCE = 10.83
-# How many times as common a feature must be in toxic texts. In a large sample, everyday words pass
-# the test alone, merely because toxic texts tend to be longer.
-MIN_LIFT = 2
+# How many times as frequent a feature must be in toxic text. In a large sample, everyday words pass
+# the test alone, merely because toxic texts differ a little in language or topic.
+MIN_LIFT = 4
+# One text is no evidence, however often it repeats a word.
+MIN_TEXTS = 2
 
 
 @dataclass(frozen=True)
@@ -90,16 +92,17 @@ def _cells(texts: pa.Array, features: np.ndarray) -> SparseRows:
     return SparseRows(cell // width, cell % width, np.log2(1 + count))
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each feature: its texts, its occurrences, and those in toxic texts."""
     for batch in batches:
         toxic = batch["grade"].to_numpy() > 0
         for first, run in chunks(batch["text"]):
             row, hashes = _features(run)
             column, features = pd.factorize(hashes)
-            column, row = np.divmod(pd.unique(column * len(run) + row), len(run))
-            holders = (column, column[toxic[row + first]])
-            counts = (np.bincount(held, minlength=len(features)) for held in holders)
-            yield pa.record_batch([features, *counts], ["feature", "n", "n_toxic"])
+            once_per_text = pd.unique(column * len(run) + row) // len(run)
+            tallied = (once_per_text, column, column[toxic[row + first]])
+            counts = (np.bincount(found, minlength=len(features)) for found in tallied)
+            yield pa.record_batch([features, *counts], ["feature", "n_texts", "n", "n_toxic"])
 
 
 def _sample(docs: DataFrame, labels: DataFrame, grade: str, size: int) -> DataFrame:
@@ -114,12 +117,18 @@ def _sample(docs: DataFrame, labels: DataFrame, grade: str, size: int) -> DataFr
 
 
 def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
-    """The features that are clearly more common in toxic texts, by the G-test, strongest first."""
-    total, toxic = sample.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
+    """The features that are clearly more frequent in toxic text, by the G-test, strongest first.
+
+    Frequencies are per byte, so a chance occurrence in a long clean text hardly counts against a
+    feature, while several in a short toxic one all count for it.
+    """
+    size = F.octet_length("text")
+    sizes = sample.agg(F.sum(size), F.sum(F.when(F.col("grade") > 0, size))).first()
+    total, toxic = (n_bytes or 0 for n_bytes in sizes)
     if not 0 < toxic < total:
         return np.zeros(0, np.int64)
-    counts = sample.mapInArrow(_document_frequencies, "feature long, n long, n_toxic long")
-    counts = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    parts = sample.mapInArrow(_feature_counts, "feature long, n_texts long, n long, n_toxic long")
+    counts = parts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
     def surprise(n_toxic: Column, n: Column) -> Column:
         sides = (n_toxic, toxic / total), (n - n_toxic, 1 - toxic / total)
@@ -127,10 +136,10 @@ def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
 
     n, n_toxic = F.col("n"), F.col("n_toxic")
     evidence = 2 * (surprise(n_toxic, n) + surprise(toxic - n_toxic, total - n))
-    lifted = n_toxic * (total - toxic) >= MIN_LIFT * (n - n_toxic) * toxic
-    telling = counts.where(lifted & (evidence >= MIN_EVIDENCE))
+    lifted = n_toxic / toxic >= MIN_LIFT * (n - n_toxic) / (total - toxic)
+    telling = counts.where(lifted & (evidence >= MIN_EVIDENCE) & (F.col("n_texts") >= MIN_TEXTS))
     best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features).toArrow()
-    return best["feature"].to_numpy()[np.cumsum(best["n"].to_numpy()) <= training.max_cells]
+    return best["feature"].to_numpy()[np.cumsum(best["n_texts"].to_numpy()) <= training.max_cells]
 
 
 def _collect_cells(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
