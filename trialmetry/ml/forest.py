@@ -1,8 +1,10 @@
 """A random forest that predicts conversion from activity counts: importances and held-out AUC."""
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,12 +12,16 @@ from pyspark.sql import functions as F
 
 from trialmetry.functions.reports import report_rank
 from trialmetry.ml.examples import Examples
+from trialmetry.ml.histogram_forest import HistogramForest
 from trialmetry.operators.ordered import with_running
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources.folders import checkpointed
 from trialmetry.sources.local import small_frame
 from trialmetry.threads import in_parallel
 
+# MLlib rereads a few kilobytes per organisation at every level, which only smaller logs can afford.
+MAX_MLLIB_ORGS = 20_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -32,11 +38,25 @@ class ForestSettings:
     min_leaf_share: float = 0.002
 
 
+@dataclass(frozen=True)
+class _MllibForest:
+    model: RandomForestClassificationModel
+
+    def importances(self) -> np.ndarray:
+        return self.model.featureImportances.toArray()
+
+    def scored(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+
+
 def _counted(examples: Examples) -> DataFrame:
-    return examples.featured(value=lambda count: count).select(ORG, "converted", "features")
+    counts = "cells" if examples.n_orgs > MAX_MLLIB_ORGS else "features"
+    return examples.featured(value=lambda count: count).select(ORG, "converted", counts)
 
 
-def _fit(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel | None:
+def _fit(
+    examples: Examples, rows: DataFrame, settings: ForestSettings, fits_at_once: int = 1
+) -> HistogramForest | _MllibForest | None:
     """A forest in which both outcomes weigh the same in total; ``None`` if one is missing.
 
     Each row weighs as much as the other outcome has rows. Whole weights add up exactly in any
@@ -46,10 +66,22 @@ def _fit(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificatio
     n_converted, n_others = rows.agg(F.count_if(converted), F.count_if(~converted)).first()
     if not (n_converted and n_others):
         return None
+    min_leaf = max(1, int(settings.min_leaf_share * (n_converted + n_others)))
+    if examples.n_orgs > MAX_MLLIB_ORGS:
+        return HistogramForest.fit(
+            rows,
+            max(len(examples.users), 1),
+            (n_others, n_converted),
+            n_trees=settings.trees,
+            max_depth=settings.max_depth,
+            min_leaf=min_leaf,
+            seed=settings.seed,
+            cores=math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once),
+        )
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=max(1, int(settings.min_leaf_share * (n_converted + n_others))),
+        minInstancesPerNode=min_leaf,
         seed=settings.seed,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
@@ -57,7 +89,8 @@ def _fit(rows: DataFrame, settings: ForestSettings) -> RandomForestClassificatio
         cacheNodeIds=True,
     )
     weight = F.when(converted, n_others).otherwise(n_converted)
-    return forest.fit(rows.withColumns({"label": converted.cast("double"), "weight": weight}))
+    labelled = rows.withColumns({"label": converted.cast("double"), "weight": weight})
+    return _MllibForest(forest.fit(labelled))
 
 
 def feature_importance(
@@ -67,7 +100,7 @@ def feature_importance(
     importances = [0.0] * len(examples.users)
     if examples.learnable:
         rows = examples.in_fixed_order(_counted(examples), min_rows=1_000)
-        importances = _fit(rows, settings).featureImportances.toArray()
+        importances = _fit(examples, rows, settings).importances()
     table = small_frame(
         examples.rows.sparkSession,
         zip(examples.users, examples.users.values(), importances),
@@ -95,10 +128,10 @@ def out_of_fold_scores(
 
     def score(fold: int) -> DataFrame:
         held_out = rows.where(F.col("fold") == fold)
-        model = _fit(rows.where(F.col("fold") != fold), settings)
+        model = _fit(examples, rows.where(F.col("fold") != fold), settings, settings.folds)
         if model is None:
             return held_out.withColumn("score", F.lit(None).cast("double"))
-        return model.transform(held_out).withColumn("score", vector_to_array("probability")[1])
+        return model.scored(held_out)
 
     numbers = range(1, settings.folds + 1)
     folds = in_parallel(rows.sparkSession, *(partial(score, number) for number in numbers))

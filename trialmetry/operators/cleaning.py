@@ -5,11 +5,20 @@ collapse inside each task before the shuffle, and the shuffle is keyed on the wh
 a flood of copies nor one huge organisation overloads a task.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmetry.functions.times import DAY, days_between, interval, whole_days_between
+from trialmetry.operators.joins import join_on_hot_key
 from trialmetry.schemas import ACTIVITY, EVENT_COLUMNS, ORG
+from trialmetry.sources.folders import checkpointed
+
+# The most rows of one organisation, copies included, that are brought together in one task.
+MAX_ORG_ROWS = 20_000
+# Clustered rows compress so well that tasks sized by shuffled bytes would spill.
+ROWS_PER_TASK = 500_000
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
@@ -38,6 +47,23 @@ def clean_events(raw: DataFrame) -> DataFrame:
     return with_trial_context(distinct_events(raw))
 
 
+def clustered_events(raw: DataFrame, max_org_rows: int = MAX_ORG_ROWS) -> DataFrame:
+    """The rows of ``clean_events``, with the events of an organisation next to each other.
+
+    Shuffles and files then compress its repeated id and attributes, and counts per organisation
+    shrink before their own shuffle. A first pass finds the organisations with more than
+    ``max_org_rows`` rows, which are deduplicated by the whole row instead of in one task.
+    """
+    keyed = raw.select(*EVENT_COLUMNS, F.xxhash64(ORG).alias("_org"))
+    large = checkpointed(keyed.groupBy("_org").count().where(F.col("count") > max_org_rows))
+    rows, is_large = join_on_hot_key(keyed, large, "_org", "left"), F.col("count").isNotNull()
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(raw.count() / ROWS_PER_TASK))
+    together = rows.where(~is_large).select(*EVENT_COLUMNS).repartition(tasks, ORG)
+    events = distinct_events(rows.where(is_large)).union(distinct_events(together))
+    return with_trial_context(events.sortWithinPartitions(ORG))
+
+
 def attributed(rows: DataFrame) -> DataFrame:
     """The rows that name an organisation."""
     return rows.where(F.col(ORG).isNotNull())

@@ -5,7 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmetry.operators.cleaning import attributed, early_events, org_events, with_trial_context
+from trialmetry.operators.cleaning import (
+    attributed,
+    clustered_events,
+    early_events,
+    org_events,
+    with_trial_context,
+)
 from trialmetry.operators.organisations import activity_usage, goal_profiles, org_profiles
 from trialmetry.sources.folders import fresh_folder
 from trialmetry.sources.outputs import write_once
@@ -23,6 +29,11 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return org_events(Tables(spark, data_dir).trial_events())
 
 
+def load_clustered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same events with each organisation's together, for jobs that count every one of them."""
+    return clustered_events(attributed(Tables(spark, data_dir).trial_events()))
+
+
 def load_early_events(spark: SparkSession, data_dir: str, days: float) -> DataFrame:
     """The same events, without activity and time after the first ``days`` of their trial."""
     return early_events(Tables(spark, data_dir).trial_events(), days)

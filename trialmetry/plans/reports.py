@@ -9,7 +9,7 @@ from trialmetry.ml.forest import ForestSettings
 from trialmetry.operators.cleaning import attributed, clean_events
 from trialmetry.operators.feature_matrix import MAX_WIDTH
 from trialmetry.plans import adoption, conversion, engagement, funnel
-from trialmetry.plans.inputs import load_events, output_folder
+from trialmetry.plans.inputs import load_clustered_events, output_folder
 from trialmetry.sources.folders import fresh_folder
 from trialmetry.sources.outputs import write_table
 from trialmetry.sources.tables import Tables
@@ -23,7 +23,7 @@ def conversion_driver_report(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Test usage against conversion by correlation, chi-squared, forest and tier, and sum up."""
-    events, folder = load_events(spark, data_dir), output_folder(spark, target)
+    events, folder = load_clustered_events(spark, data_dir), output_folder(spark, target)
     return publish_conversion_report(events, folder, settings)
 
 
