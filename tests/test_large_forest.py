@@ -102,3 +102,12 @@ def test_the_report_on_many_organisations_finds_a_planted_rule(events, target):
     (summary,) = publish_conversion_report(events, target, SMALL).collect()
     assert (summary.n_orgs, summary.top_forest_activity) == (N_ORGS, "c")
     assert summary.mean_auc == 1
+
+
+@pytest.mark.parametrize("activity, auc", [("activity_name", 1), ("string(NULL)", 0.5)])
+def test_cross_validation_scores_each_of_many_organisations(events, target, activity, auc):
+    events = events.withColumn("activity_name", F.expr(activity))
+    scores = cross_validate(events, target, SMALL).collect()
+    assert sorted(int(row.organization_id) for row in scores) == list(range(N_ORGS))
+    assert {(row.fold, row.fold_auc) for row in scores} == {(1, auc), (2, auc)}
+    assert all(0 <= row.score <= 1 for row in scores)

@@ -13,6 +13,7 @@ from trialmetry.operators.feature_matrix import count_maps
 from trialmetry.plans.inputs import (
     EXPORTED_AT,
     TRAINING_SPLIT,
+    load_clustered_events,
     load_early_events,
     load_events,
     output_folder,
@@ -48,7 +49,8 @@ def forest_cross_validated_auc(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """How well activity counts predict conversion: held-out scores and the AUC of five folds."""
-    return cross_validate(load_events(spark, data_dir), output_folder(spark, target), settings)
+    events = load_clustered_events(spark, data_dir)
+    return cross_validate(events, output_folder(spark, target), settings)
 
 
 def early_conversion_scores(
