@@ -40,3 +40,12 @@ def test_a_large_organisation_stays_spread_over_tasks(spark, raw):
         events = clustered_events(raw.withColumn(ORG, F.lit("one")), max_org_rows=100)
         sizes = [n for _, n in events.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_the_metrics_job_exports_compressed_events_by_organisation(spark, raw, messy_dir, target):
+    QUERIES["product_metrics_report"](spark, messy_dir, target)
+    files = [file.read_bytes() for file in Path(target, "clean_events").rglob("part-*")]
+    assert files and all(gzip.decompress(file).startswith(b"organization_id,") for file in files)
+    exported = read_clean_events(spark, f"{target}/clean_events").collect()
+    assert_rows(exported, clean_events(raw))
+    assert_together([row[ORG] for row in exported])

@@ -6,7 +6,7 @@ from trialmetry.jobs.conversion_report import publish_conversion_report
 from trialmetry.jobs.ingest import export_clean_events, export_feature_matrix
 from trialmetry.jobs.metrics_report import publish_product_metrics
 from trialmetry.ml.forest import ForestSettings
-from trialmetry.operators.cleaning import attributed, clean_events
+from trialmetry.operators.cleaning import attributed, clustered_events
 from trialmetry.operators.feature_matrix import MAX_WIDTH
 from trialmetry.plans import adoption, conversion, engagement, funnel
 from trialmetry.plans.inputs import load_clustered_events, output_folder
@@ -32,7 +32,8 @@ def product_metrics_report(
 ) -> DataFrame:
     """Write both CSV exports, and publish the nine product metrics from them as one long table."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, target)
-    clean = write_table(clean_events(tables.trial_events()), fresh_folder(spark, "clean-events"))
+    events = clustered_events(tables.trial_events())
+    clean = write_table(events, fresh_folder(spark, "clean-events"))
     in_parallel(
         spark,
         lambda: export_clean_events(clean, folder),

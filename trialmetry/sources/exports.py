@@ -25,6 +25,8 @@ _DIALECT = {
 # A null is written as nothing and empty text as "". The reader tells them apart only if its null
 # token is something else, so it gets two code points that Unicode reserves as never being text.
 _READING = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "\ufdd0\ufdd1"}
+# Reading takes each file whole in any case, so gzip costs no parallelism.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # The parser reserves a slot per column, and by default too few for a very wide matrix.
 _MAX_COLUMNS = 250_000
 
@@ -44,14 +46,14 @@ _PROFILE_TYPES = {
 _DURATIONS = ("days_to_convert", "trial_active_days")
 
 
-def write_export(rows: DataFrame, folder: str) -> None:
+def write_export(rows: DataFrame, folder: str, gzip: bool = False) -> None:
     """Replace the export in ``folder``. Each task writes its own file with its own header."""
     times = {
         field.name: F.col(sql_name(field.name)).cast("string")
         for field in rows.schema
         if isinstance(field.dataType, TimestampNTZType)
     }
-    writer = rows.withColumns(times).write.options(**_DIALECT)
+    writer = rows.withColumns(times).write.options(**_DIALECT, **(_GZIP if gzip else {}))
     replace_output(rows.sparkSession, folder, writer.csv)
 
 
