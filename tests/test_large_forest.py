@@ -111,3 +111,14 @@ def test_cross_validation_scores_each_of_many_organisations(events, target, acti
     assert sorted(int(row.organization_id) for row in scores) == list(range(N_ORGS))
     assert {(row.fold, row.fold_auc) for row in scores} == {(1, auc), (2, auc)}
     assert all(0 <= row.score <= 1 for row in scores)
+
+
+def test_importances_of_many_organisations_repeat_in_any_layout(spark, events):
+    def ranking():
+        return forest.feature_importance(Examples.of(count_maps(events)), SMALL).collect()
+
+    first = ranking()
+    assert first[0].activity_name == "c" and first[-1] == ("constant", N_ORGS, 0.0, 4)
+    assert sum(row.importance for row in first) == pytest.approx(1)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert ranking() == first

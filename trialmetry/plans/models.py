@@ -23,7 +23,7 @@ from trialmetry.sources.tables import Tables
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.of(count_maps(load_events(spark, data_dir)))
+    return Examples.of(count_maps(load_clustered_events(spark, data_dir)))
 
 
 def _first_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
