@@ -49,3 +49,10 @@ def test_the_metrics_job_exports_compressed_events_by_organisation(spark, raw, m
     exported = read_clean_events(spark, f"{target}/clean_events").collect()
     assert_rows(exported, clean_events(raw))
     assert_together([row[ORG] for row in exported])
+
+
+def test_the_landing_table_is_stored_by_organisation(spark, messy_dir, target):
+    QUERIES["staging_events"](spark, messy_dir, target)
+    files = Path(target, "staging").rglob("part-*.parquet")
+    assert_together([org for file in files for org in pq.read_table(file)[ORG].to_pylist()])
+    assert {file.suffix for file in Path(target, "clean_events").rglob("part-*")} == {".gz"}

@@ -11,7 +11,7 @@ from trialmetry.config import GOALS, STAGING_MODULES, Goals, ModuleRules
 from trialmetry.functions.goals import all_met, flag_columns
 from trialmetry.jobs.reporting import report
 from trialmetry.operators import marts
-from trialmetry.operators.cleaning import clean_events
+from trialmetry.operators.cleaning import clustered_events
 from trialmetry.operators.quality import table_profile
 from trialmetry.schemas import ACTIVITY, ORG
 from trialmetry.sources import raw_csv
@@ -80,7 +80,7 @@ def _land(warehouse: Warehouse, input_dir: str) -> DataFrame:
         return landed
     with raw_csv.parsed(raw_csv.read_lines(warehouse.spark, input_dir)) as lines:
         warehouse.build(QUARANTINE, raw_csv.rejected_lines(lines))
-        return warehouse.build(LANDING, clean_events(raw_csv.accepted_events(lines))).rows
+        return warehouse.build(LANDING, clustered_events(raw_csv.accepted_events(lines))).rows
 
 
 def _layer_size(layer: str, rows: DataFrame, n_events: Column, goals: Goals) -> DataFrame:

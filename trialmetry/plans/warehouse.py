@@ -9,7 +9,7 @@ from trialmetry.jobs import layers
 from trialmetry.jobs.ingest import export_clean_events
 from trialmetry.operators import marts
 from trialmetry.operators.changes import latest_updates
-from trialmetry.operators.cleaning import clean_events
+from trialmetry.operators.cleaning import clean_events, clustered_events
 from trialmetry.plans import sql_parts as sql
 from trialmetry.plans.inputs import lasting_csv_folder, output_folder
 from trialmetry.schemas import EVENT_COLUMNS, ORG
@@ -34,7 +34,7 @@ def _scored(tables: Tables) -> DataFrame:
 def staging_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the clean CSV into the landing table and publish the staging view over it."""
     tables, warehouse = Tables(spark, data_dir), _warehouse(spark, target)
-    exported = export_clean_events(clean_events(tables.trial_events()), warehouse.root)
+    exported = export_clean_events(clustered_events(tables.trial_events()), warehouse.root)
     return layers.publish_staging(warehouse, exported, tables.module_maps()["staging"])
 
 
